@@ -1,6 +1,6 @@
 """Date keys, calendar parts and timestamps. None depends on the session's time zone or locale."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 SUNDAY, SATURDAY = 1, 7
 
 
+def utc_now() -> datetime:
+    """The present moment as load times are stored: UTC, in whole seconds, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def date_literal(day: date) -> Column:
     """A constant date."""
     return F.lit(day.isoformat()).cast("date")

@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,9 @@ from starmart.mart import SalesMart
 from starmart.runtime import materialize
 
 _SHARES = {f"q{quarter}_share": quarter for quarter in range(1, 5)}
-_TERM_SLOTS = 2**15
+_VOCABULARY_SIZE = 2**16
+# A term needs this many products behind it before it says anything about a category.
+_MIN_PRODUCTS_PER_TERM = 3
 
 
 def seasonal_segments(mart: SalesMart, segments: int = 5, min_facts: int = 10, seed: int = 0) -> DataFrame:
@@ -21,7 +23,7 @@ def seasonal_segments(mart: SalesMart, segments: int = 5, min_facts: int = 10, s
     shares = ((F.count_if(F.quarter("order_date") == q) / F.count("*")).alias(name) for name, q in _SHARES.items())
     totals = mart.product_totals([], [F.count("*").alias("fact_count"), *shares])
     products = materialize(totals.where(F.col("fact_count") >= min_facts))
-    if products.isEmpty():
+    if len(products.select(*_SHARES).distinct().take(2)) < 2:
         return products.withColumn("segment", F.lit(0))
 
     points = products.withColumn("features", array_to_vector(F.array(*_SHARES)))
@@ -42,18 +44,19 @@ def suggest_categories(products: DataFrame, is_held_out: Column) -> DataFrame:
     )
     is_training = F.isnotnull("actual_category") & ~F.col("is_held_out")
     training, unseen = described.where(is_training), described.where(~is_training)
-    if training.isEmpty():
+    if not (examples := training.count()):
         return unseen.select("product_id", "actual_category", F.lit(None).cast("string").alias("predicted_category"))
 
     labels = StringIndexer(inputCol="actual_category", outputCol="label").fit(training)
-    stages = [HashingTF(inputCol="terms", outputCol="features", numFeatures=_TERM_SLOTS, binary=True), NaiveBayes()]
-    model = Pipeline(stages=stages).fit(labels.transform(training))
+    counting = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
+    counting.setMinDF(min(_MIN_PRODUCTS_PER_TERM, examples))
+    model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.1)]).fit(labels.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0])
     return naming.transform(model.transform(unseen)).select("product_id", "actual_category", "predicted_category")
 
 
 def _terms() -> Column:
-    """The words of a product's name, and a term for each of its other attributes."""
+    """The words of a product's name, a term for each other attribute, and one that all products share."""
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     attributes = {
         "item_group": fold_label("item_group"),
@@ -63,4 +66,4 @@ def _terms() -> Column:
         "price_band": F.floor(F.log2("retail_price") * 2),
     }
     tagged = (F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in attributes.items())
-    return F.concat(words, F.array(*tagged))
+    return F.concat(words, F.array(*tagged, F.lit("#product")))

@@ -15,7 +15,9 @@ from starmart.operators.series import fill_gaps
 from starmart.runtime import materialize
 
 # Keeps the fit finite where a month or weekday has no sales at all.
-_RIDGE = 1e-3
+_RIDGE = 1e-5
+# A trend fitted to a short history can explode, so forecasts stop at this multiple of the busiest day.
+_MAX_GROWTH = 4
 
 
 def with_demand_features(days: DataFrame, calendar: DateRange, extra: Sequence[Column] = ()) -> DataFrame:
@@ -53,12 +55,13 @@ def forecast_regions(mart: SalesMart, first_forecast_day: date) -> DataFrame:
         ~is_history & (F.col("level") > 0)
     )
 
+    totals = daily.where(is_history).groupBy("date").agg(F.sum("lines").alias("lines"))
+    all_past_lines, busiest_day = totals.agg(F.sum("lines"), F.max("lines")).first()
     forecast = F.lit(0.0)
-    if all_past_lines := daily.agg(past_lines).first()[0]:
-        totals = daily.where(is_history).groupBy("date").agg(F.sum("lines").alias("lines"))
+    if all_past_lines:
         model = fit_demand(with_demand_features(totals, calendar))
         future = model.transform(with_demand_features(future, calendar))
-        forecast = F.col("prediction") * F.col("level") / all_past_lines
+        forecast = F.least("prediction", F.lit(busiest_day * _MAX_GROWTH)) * F.col("level") / all_past_lines
     return future.select(
         "region_id",
         F.col("date").alias("forecast_date"),

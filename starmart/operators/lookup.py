@@ -1,8 +1,6 @@
 """The join of many rows to a lookup table, for tables of any size and keys of any skew."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -51,11 +49,10 @@ def lookup(
             keys.append(_SALT)
 
     table_keys = {key: f"_table_{key}" for key in keys}
-    matches = [
-        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
-        for key, other in table_keys.items()
-    ]
-    condition = reduce(operator.and_, matches if where is None else [*matches, where])
+    equals = "<=>" if null_safe else "="
+    condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in table_keys.items()))
+    if where is not None:
+        condition &= where
     return rows.join(table.withColumnsRenamed(table_keys), condition, how).drop(_SALT, *table_keys.values())
 
 

@@ -13,8 +13,9 @@ DISTINCT_SKETCHES = "distinct_sketches"
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misses a rank by about 0.1% of the values.
+_KLL_SIZE = 2500
+_MAX_CENTS = 2**63 - 1
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters a frequency is off by less than 0.1% of all rows.
 _TRACKED_VALUES = 3000
@@ -46,18 +47,22 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(mart: SalesMart) -> DataFrame:
-    """The median and upper quantiles of the known line revenues per year and category."""
-    estimates = F.percentile_approx("net", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
+    """The median and upper quantiles of the known line revenues per year and category.
+
+    The sketch holds whole cents rather than doubles, so each estimate is an amount that really occurs.
+    """
+    cents = F.coalesce((net() * 100).try_cast("long"), F.when(net() > 0, _MAX_CENTS).otherwise(-_MAX_CENTS))
+    sketches = (
         mart.facts("product_category")
         .dropna(subset=["quantity", "unit_price", "discount_amount"])
-        .withColumn("net", net())
         .groupBy(F.year("order_date").alias("order_year"), "product_category")
-        .agg(
-            F.count("*").alias("value_count"),
-            *(as_money(estimates[index]).alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
     )
+    quantiles = {
+        name: as_money(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)).cast("decimal(20,0)") / 100)
+        for name, share in _QUANTILES.items()
+    }
+    return sketches.withColumns(quantiles).drop("sketch")
 
 
 def hot_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0075) -> DataFrame:

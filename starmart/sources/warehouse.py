@@ -76,9 +76,10 @@ class Snapshot:
     def _scan(self, name: str, table: Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema)
-        if table.partition_by:
-            reader = reader.option("basePath", str(self.root / name))
-        return reader.parquet(*self._locations(table)).select(*schema.names)
+        if not table.partition_by:
+            return reader.parquet(*self._locations(table))
+        partitions = reader.option("basePath", str(self.root / name)).parquet(*self._locations(table))
+        return partitions.selectExpr(*schema.names)
 
 
 @dataclass
@@ -117,7 +118,6 @@ class Transaction(Snapshot):
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise TypeError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        rows = rows.select(*schema.names)
         if table.partition_by:
             # Gathers each partition into well-sized files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
@@ -142,15 +142,19 @@ class Warehouse:
         self.root = Folder.at(spark, str(root))
         self._manifests = self.root / manifests
         self._version = max((int(name.partition(".")[0]) for name in self._manifests.names()), default=0)
+        self._latest = self._load(self._version)
         self._own_folders: set[str] = set()
         self._lock = threading.RLock()
 
     def snapshot(self) -> Snapshot:
         """The latest committed state. Read related tables from one snapshot to get matching rows."""
         with self._lock:
+            known = self._version
             while (self._manifests / _manifest_name(self._version + 1)).exists():
                 self._version += 1
-            return self._load(self._version)
+            if self._version > known:
+                self._latest = self._load(self._version)
+            return self._latest
 
     def read(self, name: str) -> DataFrame:
         """The latest committed rows of a table."""
@@ -236,6 +240,7 @@ class Warehouse:
         manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
         self._manifests.write_text(_manifest_name(self._version + 1), json.dumps(manifest))
         self._version += 1
+        self._latest = Snapshot(self.spark, self.root, dict(tables), dict(marks))
 
 
 def _manifest_name(version: int) -> str:

@@ -1,12 +1,12 @@
 """Jobs on the stream of arriving sales."""
 
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.dates import utc_now
 from starmart.functions.sales import count_total, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators import junk
@@ -48,8 +48,7 @@ def start_sale_flags(sales: DataFrame, warehouse: Warehouse, every: str | None =
     def record(change: Transaction, batch: DataFrame) -> None:
         seen = FLAG_USAGE.upsert(change, batch).select(*FLAGS.attributes)
         stored = change.read(FLAGS.name) if FLAGS.name in change else None
-        now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
-        change.append(FLAGS.name, junk.new_rows(stored, seen, FLAGS, now))
+        change.append(FLAGS.name, junk.new_rows(stored, seen, FLAGS, utc_now()))
 
     return start_job("sale_flags", usage, warehouse, record, every)
 

@@ -13,7 +13,7 @@ from tests.support import LARGE_INPUT_SETTINGS, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g", "spark.ui.showConsoleProgress": "false"}
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g", "spark.ui.showConsoleProgress": "false"}
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
