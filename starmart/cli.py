@@ -37,7 +37,7 @@ def _utc_time(text: str) -> datetime:
 _ARGUMENTS = {
     "spark": {},
     "sources": {"--sources": {"required": True, "help": "a folder of tables, a landing area or a JSON file"}},
-    "warehouse": {"--warehouse": {"required": True, "help": "the root folder that the job writes to"}},
+    "warehouse": {"--warehouse": {"required": True, "help": "the root folder of the warehouse"}},
     "days": {
         "--first-day": {"type": date.fromisoformat, "default": CALENDAR.first, "help": "default: %(default)s"},
         "--last-day": {"type": date.fromisoformat, "default": CALENDAR.last, "help": "default: %(default)s"},
@@ -48,6 +48,9 @@ _ARGUMENTS = {
     "only": {"--only": {"choices": dimensions.DIMENSIONS, "nargs": "+", "default": dimensions.DIMENSIONS}},
     "files": {"--files": {"required": True, "help": "the folder in which files arrive"}},
     "every": {"--every": {"help": "keep running at an interval such as '1 minute'; default: catch up and stop"}},
+    "target": {"--target": {"required": True, "help": "the root folder of the copy"}},
+    "share": {"--share": {"type": float, "default": 0.05, "help": "default: %(default)s"}},
+    "table": {"--table": {"default": FACT_SALES, "help": "default: %(default)s"}},
     "name": {"name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"}},
     "data_dir": {"data_dir": {"help": "a folder of tables"}},
     "output": {"--output": {"help": "a new folder for the result as Parquet; default: show its first rows"}},
@@ -148,6 +151,7 @@ def check(sources: Sources, warehouse: Warehouse) -> None:
         "Problems in product history": audit.audit_history(members.product, PRODUCT).groupBy("problem").count(),
         "Facts": checks.row_count(loaded),
         "Some facts": checks.preview(loaded),
+        "Foreign keys": checks.key_integrity(loaded, members, days).orderBy("foreign_key", "points_to"),
         "Sales without a fact": checks.row_count(reconciliation.find_rejects(sales, members, days)),
     }
     for title, rows in results.items():
@@ -161,6 +165,17 @@ def export(sources: Sources, warehouse: Warehouse, days: DateRange) -> None:
     print(*warehouse.snapshot().locations(exports.WIDE_SALES))
 
 
+def sample(warehouse: Warehouse, target: str, share: float) -> None:
+    """Copy a share of the orders, with their dimension rows, into a warehouse for development."""
+    exports.sample_star(warehouse.snapshot(), Warehouse(warehouse.spark, target), share)
+
+
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Merge the small files that appends and streams have left in a table."""
+    with warehouse.transaction() as change:
+        change.compact(table)
+
+
 def unused_folders(warehouse: Warehouse) -> None:
     """List the written folders that no table uses any more."""
     print(*warehouse.unused_folders(), sep="\n")
@@ -193,6 +208,8 @@ _COMMANDS: tuple[Callable[..., None], ...] = (
     repair_products,
     check,
     export,
+    sample,
+    compact,
     unused_folders,
     query,
 )

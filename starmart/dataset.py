@@ -82,6 +82,6 @@ def readable(versions: DataFrame) -> DataFrame:
     shown = {
         "start_date": time_text(F.col("start_date")),
         "end_date": time_text(F.col("end_date")),
-        "hash_diff": F.lower(F.hex("hash_diff")),
+        "hash_diff": F.translate(F.hex("hash_diff"), "ABCDEF", "abcdef"),
     }
     return versions.withColumns({name: text for name, text in shown.items() if name in versions.columns})

@@ -103,7 +103,7 @@ def price_change_impact(sales: DataFrame, versions: DataFrame, period_days: int
 
     changes = materialize(price_changes(versions))
     change_day = [PRODUCT.natural_key, "change_date"]
-    reach = F.sequence(bucket(F.date_sub("change_date", period_days)), bucket(F.date_add("change_date", period_days - 1)))
+    reach = F.sequence(*(bucket(F.date_add("change_date", days)) for days in (-period_days, period_days - 1)))
     periods = changes.select(*change_day).distinct().withColumn("bucket", F.explode(reach))
     daily = (
         sales.groupBy(F.col("product_id").alias(PRODUCT.natural_key), "order_date")

@@ -23,8 +23,8 @@ def expire_deleted_products(sources: Sources, warehouse: Warehouse, load_time: d
     with warehouse.transaction() as change:
         advance_load_time(change, PRODUCT.name, load_time)
         before = change.read(PRODUCT.name)
-        after = change.replace(PRODUCT.name, scd2.expire_deleted(before, members, PRODUCT, load_time))
-    return scd2.closed_rows(before, after, PRODUCT.key, load_time)
+        change.replace(PRODUCT.name, scd2.expire_deleted(before, members, PRODUCT, load_time))
+    return scd2.closed_rows(before, change.read(PRODUCT.name), PRODUCT.key, load_time)
 
 
 def add_placeholders(sales: DataFrame, warehouse: Warehouse, load_time: datetime) -> None:

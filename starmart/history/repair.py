@@ -44,12 +44,13 @@ def survivor_map(versions: DataFrame, dimension: Dimension) -> DataFrame:
 def repair_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Keep only the survivors, and move any loaded facts to them. Writes and returns the map of keys."""
     with warehouse.transaction() as change:
-        versions = change.read(dimension.name)
-        key_map = change.replace(f"{dimension.name}_key_map", survivor_map(versions, dimension))
+        versions, map_name = change.read(dimension.name), f"{dimension.name}_key_map"
+        change.replace(map_name, survivor_map(versions, dimension))
+        key_map = change.read(map_name)
         survives = F.col(dimension.key) == F.col("surviving_key")
         validity = key_map.where(survives).select(dimension.key, "end_date", "is_current")
         repaired = versions.drop("end_date", "is_current").join(validity, dimension.key)
         change.replace(dimension.name, repaired.select(*versions.columns))
         if FACT_SALES in change:
             repoint_facts(change, dimension.key, key_map.where(~survives).withColumnRenamed("surviving_key", "new_key"))
-        return key_map
+    return key_map

@@ -13,7 +13,7 @@ compared AS (
         if(a.retail_price IS DISTINCT FROM b.retail_price, 'retail_price', NULL)) AS differing
     FROM current_version a FULL JOIN $product_members b USING (product_id_nk))
 SELECT product_id, product_key,
-       CASE WHEN old_hash IS NULL THEN 'new' WHEN new_hash IS NULL THEN 'absent' WHEN old_hash <> new_hash THEN 'changed'
-            WHEN differing <> '' THEN 'hidden' ELSE 'unchanged' END AS status,
+       CASE WHEN old_hash IS NULL THEN 'new' WHEN new_hash IS NULL THEN 'absent'
+            WHEN old_hash <> new_hash THEN 'changed' WHEN differing <> '' THEN 'hidden' ELSE 'unchanged' END AS status,
        if(status IN ('new', 'absent'), NULL, differing) AS changed_columns
 FROM compared

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.dataset import LOAD_TIME, Dataset
+from starmart.functions.dates import year_of_key
 from starmart.functions.sales import money_total
 from starmart.ingest.order_system import mapped_sources
 from starmart.ingest.sales_export import EXPORT_QUARANTINE, EXPORTED_SALES, ingest_lines
@@ -41,6 +42,7 @@ def load_warehouse_mapped_sources(spark: SparkSession, data_dir: str) -> DataFra
     return (
         Dimensions.read(star)
         .describe(star.read(FACT_SALES), state=["region_name"], flags=["promotion_code", "has_discount"])
+        .withColumn("order_year", year_of_key(F.col("order_date_key")))
         .groupBy("order_year", "region_name", "promotion_code", "has_discount")
         .agg(
             F.count("*").alias("fact_count"),

@@ -1,13 +1,13 @@
 """The outlets' tab-separated sales files, read strictly: a line is either fully typed or quarantined."""
 
 import operator
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
-from starmart.runtime import in_parallel
+from starmart.runtime import computed_once
 from starmart.sources.schemas import SALE_COLUMNS, SALES, SCHEMAS
 from starmart.sources.warehouse import Warehouse
 
@@ -34,21 +34,21 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a `reject_reason`, or else the typed sale columns, to each line but headers and empty ones."""
-    # Passing the fields through a generator keeps the optimizer from splitting the line once per test.
-    split = lines.where(F.col("line_text") != "").withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
-    text = {name: F.nullif(F.trim(F.get("fields", index)), F.lit("")) for index, name in enumerate(SALE_COLUMNS)}
-    is_header = text["order_number"].eqNullSafe("order_number")
+    fields = F.col("fields")
+    texts = {f"{name}_text": F.nullif(F.trim(F.get(fields, at)), F.lit("")) for at, name in enumerate(SALE_COLUMNS)}
+    split = lines.where(F.col("line_text") != "").withColumn("fields", F.split("line_text", "\t")).withColumns(texts)
 
-    values = dict(text)
-    reason = F.when(F.size("fields") != len(SALE_COLUMNS), "field_count").when(F.isnull("order_number"), "order_number")
+    values = {name: F.col(f"{name}_text") for name in SALE_COLUMNS}
+    reason = F.when(F.size(fields) != len(SALE_COLUMNS), "field_count").when(F.isnull("order_number"), "order_number")
     for problem, (names, form) in _FIELD_FORMS.items():
-        values |= {name: _typed(text[name], name, form) for name in names}
-        malformed = (text[name].isNotNull() & F.isnull(name) for name in names)
+        malformed = (values[name].isNotNull() & F.isnull(name) for name in names)
         reason = reason.when(reduce(operator.or_, malformed), problem)
+        values |= {name: _typed(values[name], name, form) for name in names}
 
-    judged = split.where(~is_header).withColumns(values).withColumn("reject_reason", reason)
-    accepted_only = (F.when(F.isnull("reject_reason"), F.col(name)).alias(name) for name in SALE_COLUMNS)
-    return judged.select(*lines.columns, "reject_reason", *accepted_only)
+    judged = split.withColumns(values).select(*lines.columns, reason.alias("reject_reason"), *SALE_COLUMNS)
+    is_header = F.col("order_number").eqNullSafe("order_number")
+    accepted_only = {name: F.when(F.isnull("reject_reason"), F.col(name)) for name in SALE_COLUMNS}
+    return computed_once(judged).where(~is_header).withColumns(accepted_only)
 
 
 def _typed(text: Column, name: str, form: str) -> Column:
@@ -69,4 +69,4 @@ def ingest_lines(lines: DataFrame, warehouse: Warehouse) -> None:
             EXPORT_QUARANTINE: parsed.where(F.isnotnull("reject_reason")).drop(*SALE_COLUMNS),
             INGESTED_FILES: lines.groupBy("file_name").agg(F.count("*").alias("line_count")),
         }
-        in_parallel(warehouse.spark, [partial(change.append, name, rows) for name, rows in tables.items()])
+        change.append_all(tables)

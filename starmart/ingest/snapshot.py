@@ -1,11 +1,10 @@
 """A landing copy of the operational tables, so that all steps and retries of a load see the same rows."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime import in_parallel
 from starmart.sources.catalog import Sources
 from starmart.sources.schemas import OPERATIONAL_TABLES
 from starmart.sources.warehouse import Warehouse
@@ -20,9 +19,10 @@ def take_snapshot(sources: Sources, landing: Warehouse) -> DataFrame:
     """
     sources = sources.verified(*OPERATIONAL_TABLES)
     with landing.transaction() as change:
-        copying = [partial(change.replace, name, sources.read_as_stored(name)) for name in OPERATIONAL_TABLES]
-        entries = map(_manifest_entry, OPERATIONAL_TABLES, in_parallel(landing.spark, copying))
-        return change.replace(SNAPSHOT_MANIFEST, reduce(DataFrame.unionByName, entries))
+        change.replace_all({name: sources.read_as_stored(name) for name in OPERATIONAL_TABLES})
+        entries = (_manifest_entry(name, change.read(name)) for name in OPERATIONAL_TABLES)
+        change.replace(SNAPSHOT_MANIFEST, reduce(DataFrame.unionByName, entries))
+    return change.read(SNAPSHOT_MANIFEST)
 
 
 def snapshot_sources(landing: Warehouse) -> Sources:

@@ -16,8 +16,8 @@ from starmart.runtime import materialize
 
 # Keeps the fit finite where a month or weekday has no sales at all.
 _RIDGE = 1e-5
-# A trend fitted to a short history can explode, so forecasts stop at this multiple of the busiest day.
-_MAX_GROWTH = 4
+# Counts stop at this multiple of a very busy day, so neither a freak day nor a runaway trend dominates.
+_CEILING_FACTOR = 3
 
 
 def with_demand_features(days: DataFrame, calendar: DateRange, extra: Sequence[Column] = ()) -> DataFrame:
@@ -56,12 +56,13 @@ def forecast_regions(mart: SalesMart, first_forecast_day: date) -> DataFrame:
     )
 
     totals = daily.where(is_history).groupBy("date").agg(F.sum("lines").alias("lines"))
-    all_past_lines, busiest_day = totals.agg(F.sum("lines"), F.max("lines")).first()
+    all_past_lines, busy_day = totals.where("lines > 0").agg(F.sum("lines"), F.percentile("lines", 0.99)).first()
     forecast = F.lit(0.0)
     if all_past_lines:
-        model = fit_demand(with_demand_features(totals, calendar))
+        ceiling = F.lit(busy_day * _CEILING_FACTOR)
+        model = fit_demand(with_demand_features(totals.withColumn("lines", F.least("lines", ceiling)), calendar))
         future = model.transform(with_demand_features(future, calendar))
-        forecast = F.least("prediction", F.lit(busiest_day * _MAX_GROWTH)) * F.col("level") / all_past_lines
+        forecast = F.least("prediction", ceiling) * F.col("level") / all_past_lines
     return future.select(
         "region_id",
         F.col("date").alias("forecast_date"),

@@ -78,10 +78,10 @@ def promotion_uplift(mart: SalesMart, dealer_order_lines: int = 20) -> DataFrame
 
 def _promotion_cells(mart: SalesMart, dealer_order_lines: int) -> DataFrame:
     """Totals per promotion, day, category and kind of buyer. `paid_units` is revenue in list prices."""
-    lines = mart.facts("product_category").where("quantity > 0 AND unit_price > 0 AND discount_amount IS NOT NULL")
-    large_orders = lines.groupBy("order_number").count().where(F.col("count") > dealer_order_lines)
+    lines = mart.sales().where("quantity > 0 AND unit_price > 0 AND discount_amount IS NOT NULL")
+    large_orders = materialize(mart.sales().groupBy("order_number").count().where(F.col("count") > dealer_order_lines))
     return (
-        lookup(lines, materialize(large_orders), "order_number", "left")
+        mart.facts_among(lookup(lines, large_orders, "order_number", "left"), "product_category")
         .groupBy(
             fold_code("promotion_code").alias("promotion"),
             "order_date",

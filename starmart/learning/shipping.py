@@ -14,7 +14,8 @@ from starmart.runtime import materialize
 
 _LONGEST_PLAUSIBLE_DAYS = 365
 _LARGE_QUANTITY = 8
-_FACTORS = ("region_id", "kit_type", "order_month", "quantity_band")
+_ATTRIBUTES = ("region_id", "kit_type")
+_FACTORS = (*_ATTRIBUTES, "order_month", "quantity_band")
 
 # Hashing bounds the model whatever values occur. Two slots per value keep a collision from merging two.
 _SLOTS = 256
@@ -27,15 +28,15 @@ def predict_lead_days(mart: SalesMart, first_predicted_day: date) -> DataFrame:
     Only lines with a plausible shipment take part, so each prediction comes with its true `lead_days`.
     """
     shipped = (
-        mart.facts("region_id", "kit_type")
+        mart.sales()
         .withColumn("lead_days", F.datediff("ship_date", "order_date"))
         .where(F.col("lead_days").between(0, _LONGEST_PLAUSIBLE_DAYS))
         .withColumn("order_month", F.month("order_date"))
         .withColumn("quantity_band", F.least(F.greatest("quantity", F.lit(1)), F.lit(_LARGE_QUANTITY)))
     )
     is_training = F.col("order_date") < date_literal(first_predicted_day)
-    model = _fit(shipped.where(is_training))
-    unseen = _with_terms(shipped.where(~is_training))
+    model = _fit(mart.facts_among(shipped.where(is_training), *_ATTRIBUTES))
+    unseen = _with_terms(mart.facts_among(shipped.where(~is_training), *_ATTRIBUTES))
     predicted = model.transform(unseen) if model else unseen.withColumn("prediction", F.lit(0.0))
     return predicted.select(
         "order_number",

@@ -24,13 +24,18 @@ class SalesMart:
     sources: Sources
     calendar: DateRange
 
+    def sales(self) -> DataFrame:
+        """All source sales, facts or not."""
+        return self.sources.read(schemas.SALES)
+
     def facts(self, *attributes: str) -> DataFrame:
         """The facts' sale columns with the named product and state attributes."""
-        return self.facts_among(self.sources.read(schemas.SALES), *attributes)
+        return self.facts_among(self.sales(), *attributes)
 
     def facts_among(self, sales: DataFrame, *attributes: str) -> DataFrame:
-        """Like `facts`, for other sales than the source's, such as one batch of a stream."""
-        return self._in_catalog(self._dated_and_placed(sales, attributes), attributes, skew_of=sales)
+        """Like `facts`, for some of the sales or for one batch of a stream."""
+        placed = self._dated_and_placed(sales, attributes)
+        return lookup(placed, self._products(attributes), "product_id", skew_of=sales)
 
     def product_totals(
         self, groups: Sequence[Column | str], totals: Sequence[Column], attributes: Sequence[str] = ()
@@ -40,7 +45,7 @@ class SalesMart:
         The catalog is joined to the totals rather than to the sales, which saves a shuffle of all
         sales when it is too large to broadcast.
         """
-        sales = self._dated_and_placed(self.sources.read(schemas.SALES), attributes)
+        sales = self._dated_and_placed(self.sales(), attributes)
         totalled = sales.groupBy("product_id", *groups).agg(*totals)
         return totalled.join(self._products(attributes), "product_id")
 
@@ -51,9 +56,6 @@ class SalesMart:
         )
         return lookup(sales.where(self.calendar.contains(F.col("order_date"))), states, "customer_state_id")
 
-    def _in_catalog(self, sales: DataFrame, attributes: Sequence[str], skew_of: DataFrame) -> DataFrame:
-        return lookup(sales, self._products(attributes), "product_id", skew_of=skew_of)
-
     def _products(self, attributes: Sequence[str]) -> DataFrame:
         wanted = (name for name in attributes if name not in schemas.STATE_ATTRIBUTES)
         return self.sources.read(schemas.PRODUCTS).select("product_id", *wanted)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.operators.skew import shuffle_partitions
-from starmart.runtime import in_parallel, materialize
+from starmart.runtime import computed_once, in_parallel, materialize
 
 _PAIR = ("item_a", "item_b")
 
@@ -23,48 +23,76 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, large_basket: int = 32) -
     The columns `pair_baskets`, `a_baskets`, `b_baskets` and `all_baskets` count the baskets with
     both items, with each, and in total.
 
-    Large baskets are not expanded in full. Each item sits out its `min_baskets` - 1 largest ones
-    (the prefix filter of set-similarity joins), so a pair can miss no more baskets than that and
-    every frequent pair is still met at least once. The missed baskets are then probed for just the
-    pairs that were met. `large_basket` moves work between the two steps and never changes the result.
+    Only baskets of at most `large_basket` lines are expanded in full. Of the others, each item sits
+    out its `min_baskets` - 1 largest (the prefix filter of set-similarity joins). A pair can miss no
+    more baskets than that, so every frequent pair is still met at least once, and the missed baskets
+    are probed for just the pairs that were met. `large_basket` never changes the result.
     """
     counted = Observation()
     sizes = lines.groupBy("basket").agg(F.count("*").alias("size")).observe(counted, F.count("*").alias("baskets"))
-    items, large_baskets = in_parallel(
+    large_baskets = materialize(sizes.where(F.col("size") > large_basket))
+    small, in_large = in_parallel(
         lines.sparkSession,
-        [partial(materialize, lines.distinct()), partial(materialize, sizes.where(F.col("size") > large_basket))],
+        [
+            partial(materialize, _weighted_baskets(lookup(lines, large_baskets, "basket", "anti"))),
+            partial(materialize, lookup(lines, large_baskets, "basket").distinct()),
+        ],
     )
 
-    in_large = lookup(items, large_baskets, "basket")
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
     sat_out = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
+    remaining = lookup(in_large, sat_out, ["basket", "item"], "anti")
 
-    remaining = lookup(items, large_baskets, "basket", "anti").unionByName(
-        lookup(in_large, sat_out, ["basket", "item"], "anti"), allowMissingColumns=True
-    )
-    met = materialize(_count_pairs(remaining, large_basket))
-    pairs = (
-        met.unionByName(_missed_baskets(met, sat_out, in_large, min_baskets))
-        .groupBy(*_PAIR)
-        .agg(F.sum("pair_baskets").alias("pair_baskets"))
-        .where(F.col("pair_baskets") >= min_baskets)
-    )
+    met = materialize(_add_up(_pairs_in_small(small), _pairs_in_large(remaining, large_basket)))
+    pairs = _add_up(met, _missed_baskets(met, sat_out, in_large, min_baskets))
+    pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
 
-    item_counts = items.groupBy("item").count()
+    item_counts = materialize(
+        small.select(F.explode("items").alias("item"), "baskets")
+        .unionByName(in_large.select("item", F.lit(1).alias("baskets")))
+        .groupBy("item")
+        .agg(F.sum("baskets"))
+    )
     for side, total in zip(_PAIR, ("a_baskets", "b_baskets")):
         pairs = lookup(pairs, item_counts.toDF(side, total), side, skew_of=met)
     return pairs.withColumn("all_baskets", F.lit(counted.get["baskets"]).cast("long"))
 
 
-def _count_pairs(items: DataFrame, large_basket: int) -> DataFrame:
-    """Count the pairs left after pruning. What remains of a large basket is shared among several tasks."""
-    lanes = F.least(F.ceil(F.coalesce("size", F.lit(1)) / large_basket), F.lit(shuffle_partitions(items)))
+def _weighted_baskets(lines: DataFrame) -> DataFrame:
+    """Each distinct sorted list of `items` with its number of `baskets`. Callers bound the lists' length."""
+    lists = lines.groupBy("basket").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return lists.groupBy("items").agg(F.count("*").alias("baskets"))
+
+
+def _with_later_items(baskets: DataFrame) -> DataFrame:
+    """One row per `item` in a sorted list of `items`, which keeps only those after it."""
+    return (
+        baskets.select("*", F.posexplode("items").alias("position", "item"))
+        .where(F.col("position") + 1 < F.size("items"))
+        .withColumn("items", F.slice("items", F.col("position") + 2, F.size("items")))
+    )
+
+
+def _pairs_in_small(baskets: DataFrame) -> DataFrame:
+    return _with_later_items(baskets).select(
+        F.col("item").alias("item_a"), F.explode("items").alias("item_b"), F.col("baskets").alias("pair_baskets")
+    )
+
+
+def _pairs_in_large(items: DataFrame, lane_size: int) -> DataFrame:
+    """The pairs left after pruning, with each basket's share spread over several tasks."""
+    tasks = shuffle_partitions(items)
+    lanes = F.least(F.ceil(F.col("size") / lane_size), F.lit(tasks))
     first = items.select("basket", F.pmod(F.xxhash64("item"), lanes).alias("lane"), F.col("item").alias("item_a"))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
     second = items.select("basket", every_lane, F.col("item").alias("item_b"))
-    together = first.join(second.hint("shuffle_merge"), ["basket", "lane"])
-    return together.where(F.col("item_a") < F.col("item_b")).groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+    together = first.repartition(tasks, "basket", "lane").join(second.hint("shuffle_merge"), ["basket", "lane"])
+    return together.where(F.col("item_a") < F.col("item_b")).select(*_PAIR, F.lit(1).alias("pair_baskets"))
+
+
+def _add_up(some: DataFrame, more: DataFrame) -> DataFrame:
+    return some.unionByName(more).groupBy(*_PAIR).agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
 def _missed_baskets(met: DataFrame, sat_out: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
@@ -77,7 +105,7 @@ def _missed_baskets(met: DataFrame, sat_out: DataFrame, in_large: DataFrame, min
     probes = pairs.withColumn("basket", F.explode(F.array_union("a_out", "b_out")))
     other_item = F.when(F.array_contains("a_out", F.col("basket")), F.col("item_b")).otherwise(F.col("item_a"))
     found = lookup(probes.select(*_PAIR, "basket", other_item.alias("item")), in_large, ["basket", "item"], "semi")
-    return found.select(*_PAIR, F.lit(1).cast("long").alias("pair_baskets"))
+    return found.select(*_PAIR, F.lit(1).alias("pair_baskets"))
 
 
 def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> DataFrame:
@@ -92,40 +120,40 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
         raise ValueError("min_share must be positive")
     support = max(min_baskets, math.ceil(lines.select("basket").distinct().count() * min_share))
     common_items = materialize(lines.groupBy("item").count().where(F.col("count") >= support))
-    remainders = (
-        lookup(lines, common_items, "item", "semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("item")).alias("later"))
-        .select(F.slice("later", 1, 0).alias("items"), "later", F.lit(1).alias("baskets"))
-    )
+    baskets = _weighted_baskets(lookup(lines, common_items, "item", "semi"))
+    remainders = materialize(baskets.withColumn("prefix", F.slice("items", 1, 0)))
 
     levels = []
     while True:
-        remainders = materialize(remainders.groupBy("items", "later").agg(F.sum("baskets").alias("baskets")))
-        extensions = (
-            remainders.select("items", F.explode("later").alias("item"), "baskets")
-            .groupBy("items", "item")
-            .agg(F.sum("baskets").alias("baskets"))
-            .where(F.col("baskets") >= support)
-        )
-        levels.append(extensions.select(F.array_append("items", F.col("item")).alias("items"), "baskets"))
-        if remainders.isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        remainders = _extend(remainders, extensions)
+        widest = Observation()
+        extensions = _frequent_extensions(remainders, support).observe(widest, F.max(F.size("next")).alias("size"))
+        levels.append(materialize(extensions))
+        if (widest.get["size"] or 0) < 2:
+            found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("next"))
+            return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
+        remainders = materialize(_extend(remainders, levels[-1]))
+
+
+def _frequent_extensions(remainders: DataFrame, support: int) -> DataFrame:
+    """Each `prefix` with the `next` items that make a frequent set with it."""
+    return (
+        remainders.select("prefix", F.explode("items").alias("item"), "baskets")
+        .groupBy("prefix", "item")
+        .agg(F.sum("baskets").alias("baskets"))
+        .where(F.col("baskets") >= support)
+        .groupBy("prefix")
+        .agg(F.collect_list(F.struct("item", "baskets")).alias("next"))
+    )
 
 
 def _extend(remainders: DataFrame, extensions: DataFrame) -> DataFrame:
-    """Move each frequent later item into the set, keeping the frequent ones after it."""
-    frequent = extensions.groupBy("items").agg(F.collect_list("item").alias("frequent"))
-    narrowed = lookup(remainders, frequent, "items").select(
-        "items", F.array_intersect("later", "frequent").alias("later"), "baskets"
+    """Move each frequent item into the prefix, keeping the frequent ones after it."""
+    frequent = extensions.select("prefix", F.col("next.item").alias("frequent"))
+    narrowed = lookup(remainders.where(F.size("items") > 1), frequent, "prefix").select(
+        "prefix", F.sort_array(F.array_intersect("frequent", "items")).alias("items"), "baskets"
     )
     return (
-        narrowed.select("*", F.posexplode("later").alias("position", "item"))
-        .where(F.col("position") + 1 < F.size("later"))
-        .select(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
-            "baskets",
-        )
+        _with_later_items(computed_once(narrowed))
+        .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), "items")
+        .agg(F.sum("baskets").alias("baskets"))
     )

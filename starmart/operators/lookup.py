@@ -6,7 +6,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import find_hot_keys, fits_broadcast
+from starmart.operators.skew import find_hot_keys, fits_broadcast, fits_one_task, may_fit_broadcast
+from starmart.runtime import materialize
 
 type JoinType = Literal["inner", "left", "semi", "anti"]
 
@@ -29,6 +30,8 @@ def lookup(
     with each hot key of `rows` salted over several tasks and only its table rows repeated.
     `skew_of` names a cheaper DataFrame in which to look for those keys, such as the scan that
     a chain of lookups starts from. Semi and anti joins use only the table's keys.
+
+    Filter `rows` beforehand: Spark cannot push a later filter through the salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _require_equal_types(rows, table, keys)
@@ -36,6 +39,10 @@ def lookup(
     if only_filters:
         table = table.select(*keys)
 
+    if not fits_broadcast(table) and may_fit_broadcast(table) and not fits_one_task(rows):
+        # Spark sizes a join as the product of its sides. Measuring is far cheaper than shuffling the rows.
+        table = materialize(table)
+
     if fits_broadcast(table):
         table = F.broadcast(table)
     else:
@@ -43,8 +50,7 @@ def lookup(
             table = table.distinct()
         hot = find_hot_keys(rows if skew_of is None else skew_of, keys)
         if hot:
-            # The input partition splits even identical rows, and is the same when a task is retried.
-            rows = rows.withColumn(_SALT, F.spark_partition_id() % hot.pieces())
+            rows = rows.withColumn(_SALT, hot.salt(rows))
             table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
             keys.append(_SALT)
 

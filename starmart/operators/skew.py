@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,22 +26,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def may_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether all input of `rows` is within the broadcast threshold, whatever Spark expects them to become."""
+    return _input_size(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether all input of `rows` is within `spark.sql.adaptive.advisoryPartitionSizeInBytes`."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     budget = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    parse = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    return sum(_size(leaves.apply(index)) for index in range(leaves.size())) <= parse(budget)
+    to_bytes = getattr(rows.sparkSession._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return _input_size(rows) <= to_bytes(budget)
 
 
-def _settings(rows: DataFrame):
+def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
 
-def _size(plan) -> int:
+def _size(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def _input_size(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_size(leaves.apply(index)) for index in range(leaves.size()))
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Keys too frequent for one task, known by their hash, with the number of pieces each needs."""
@@ -61,6 +71,15 @@ class HotKeys:
         pieces = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
         return F.when(self.is_hot(), pieces[F.xxhash64(*self.columns)]).otherwise(1)
 
+    def salt(self, rows: DataFrame) -> Column:
+        """The piece that each of `rows` goes to. Unlike a random number, it is the same when a task is retried.
+
+        The input partition splits even identical rows and needs no column to be read. Only input
+        with fewer partitions than pieces is split by its values as well.
+        """
+        has_few_partitions = _input_size(rows) < shuffle_partitions(rows) * _settings(rows).filesMaxPartitionBytes()
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *(rows.columns if has_few_partitions else ())), self.pieces())
+
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """The keys, null included, that would fill more than half of an average shuffle partition.

@@ -20,7 +20,8 @@ def cover_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     needed = days_of_years(years.dropna().distinct())
     with warehouse.transaction() as change:
         missing = lookup(needed, change.read(DIM_DATE), "date", "anti")
-        return change.append(DIM_DATE, calendar_attributes(missing))
+        change.append(DIM_DATE, calendar_attributes(missing))
+    return change.read_last_write(DIM_DATE)
 
 
 def describe_dates(sales: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -1,18 +1,15 @@
 """Copies of the star for other audiences: a wide table for reporting tools, a sample for developers."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import is_weekend
 from starmart.functions.sales import sale_flags, sale_measures
 from starmart.mart import SalesMart
 from starmart.operators.lookup import lookup
-from starmart.runtime import in_parallel
 from starmart.sources.schemas import SALE_COLUMNS
-from starmart.sources.warehouse import Warehouse
-from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, by_month
+from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, by_month, read_facts
 
 WIDE_SALES = "wide_sales"
 
@@ -28,24 +25,28 @@ def export_wide_sales(mart: SalesMart, target: Warehouse) -> DataFrame:
         is_weekend("order_date").alias("is_weekend"),
         *_WIDE_ATTRIBUTES,
     )
-    return target.replace(WIDE_SALES, wide.withColumns({**sale_flags(), **sale_measures()}), BY_MONTH)
+    return target.replace(WIDE_SALES, wide.withColumns(sale_flags() | sale_measures()), ["order_year", "order_month"])
 
 
-def sample_star(
-    facts: DataFrame, dimensions: Dimensions, calendar: DataFrame, target: Warehouse, share: float, seed: int = 0
-) -> None:
-    """Write a star with a `share` of whole orders, the calendar, and just the dimension rows in use.
+def in_sample(share: float, seed: int = 0) -> Column:
+    """True for a `share` of all order numbers.
 
-    An order's fate depends only on its number and the seed, so choosing needs no shuffle, and a
-    later sample of a grown warehouse contains the earlier one.
+    An order's fate depends only on its number and the seed, so whole orders are chosen without a
+    shuffle, and a later sample of a grown warehouse contains the earlier one.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_number"), 1) / float(2**63)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_number"), 1) / float(2**63) < share
+
+
+def sample_star(star: Snapshot, target: Warehouse, share: float, seed: int = 0) -> None:
+    """Copy a `share` of a loaded star's orders, under the same keys."""
+    write_star(read_facts(star).where(in_sample(share, seed)), Dimensions.read(star), star.read(DIM_DATE), target)
+
+
+def write_star(facts: DataFrame, dimensions: Dimensions, calendar: DataFrame, target: Warehouse) -> None:
+    """Write `facts` with the calendar and exactly the dimension rows that they point to."""
     with target.transaction() as change:
-        sampled = change.replace(FACT_SALES, by_month(facts.where(draw < share)), BY_MONTH)
-        tables = {
-            DIM_DATE: calendar,
-            PRODUCT.name: lookup(dimensions.product, sampled, PRODUCT.key, "semi"),
-            STATE.name: lookup(dimensions.state, sampled, STATE.key, "semi"),
-            FLAGS.name: lookup(dimensions.flags, sampled, FLAGS.key, "semi"),
-        }
-        in_parallel(target.spark, [partial(change.replace, name, rows) for name, rows in tables.items()])
+        change.replace(FACT_SALES, by_month(facts), BY_MONTH)
+        written, tables = change.read(FACT_SALES), {DIM_DATE: calendar}
+        for dimension, rows in ((PRODUCT, dimensions.product), (STATE, dimensions.state), (FLAGS, dimensions.flags)):
+            tables[dimension.name] = lookup(rows, written.select(dimension.key).distinct(), dimension.key, "semi")
+        change.replace_all(tables)

@@ -43,7 +43,7 @@ def calendar_facts(snapshot: Snapshot, sales: DataFrame) -> DataFrame:
     return by_month(Dimensions.read(snapshot).facts_of(dated))
 
 
-def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> DataFrame:
+def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> None:
     """Rebuild the fact table against the warehouse's current dimension rows and calendar.
 
     With a `cutoff`, only sales recorded before it are loaded, and incremental loads go on from there.
@@ -51,22 +51,22 @@ def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None =
     sales = sources.verified(schemas.SALES).read(schemas.SALES)
     if cutoff:
         sales = sales.where(recorded_before(cutoff))
-    return _replace_facts(warehouse, calendar_facts(warehouse.snapshot(), sales), cutoff)
+    _replace_facts(warehouse, calendar_facts(warehouse.snapshot(), sales), cutoff)
 
 
-def load_facts_staged(sources: Sources, warehouse: Warehouse) -> DataFrame:
+def load_facts_staged(sources: Sources, warehouse: Warehouse) -> None:
     """Rebuild the fact table through a staging table, keeping sales with any order date or none."""
     sales = sources.verified(schemas.SALES).read(schemas.SALES)
     with warehouse.staged(FACT_STAGE, Dimensions.read(warehouse.snapshot()).facts_of(sales)) as stage:
-        return _replace_facts(warehouse, by_month(stage), cutoff=None)
+        _replace_facts(warehouse, by_month(stage), cutoff=None)
 
 
-def _replace_facts(warehouse: Warehouse, facts: DataFrame, cutoff: datetime | None) -> DataFrame:
+def _replace_facts(warehouse: Warehouse, facts: DataFrame, cutoff: datetime | None) -> None:
     with warehouse.transaction() as change:
         change.marks.pop(HIGH_WATER_MARK, None)
         if cutoff:
             change.marks[HIGH_WATER_MARK] = str(cutoff)
-        return change.replace(FACT_SALES, facts, BY_MONTH).drop(*BY_MONTH)
+        change.replace(FACT_SALES, facts, BY_MONTH)
 
 
 def load_facts_as_of(sources: Sources, warehouse: Warehouse, days: DateRange) -> DataFrame:

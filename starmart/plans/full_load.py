@@ -56,9 +56,10 @@ def load_warehouse(
     """
     started = time.monotonic()
     due = TABLES[: TABLES.index(stop_after) + 1] if stop_after else TABLES
+    log.info("Load of %s started", load_time)
     sources = checked_sources(sources, schemas.OPERATIONAL_TABLES)
     draft = warehouse.draft(f"load {calendar} at {load_time} up to {cutoff}", TABLES)
-    live, drafted = warehouse.snapshot().tables, draft.snapshot().tables
+    finished = draft.drafted_tables()
 
     def write(table: str) -> None:
         if table == DIM_DATE:
@@ -69,7 +70,7 @@ def load_warehouse(
             with draft.transaction() as change:
                 refresh_dimension(sources, change, load_time, table)
 
-    steps = {table: partial(_run_step, table, write, done=drafted.get(table) != live.get(table)) for table in due}
+    steps = {table: partial(_run_step, table, write, done=table in finished) for table in due}
     facts_step = steps.pop(FACT_SALES, None)
     reports = in_parallel(warehouse.spark, steps.values())
     if facts_step:

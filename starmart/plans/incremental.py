@@ -25,7 +25,8 @@ def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime |
     """
 
     def append(change: Transaction, sales: DataFrame, is_new: Column) -> DataFrame:
-        return change.append(FACT_SALES, calendar_facts(change, sales.where(is_new)), BY_MONTH)
+        change.append(FACT_SALES, calendar_facts(change, sales.where(is_new)), BY_MONTH)
+        return change.read_last_write(FACT_SALES)
 
     return _catch_up(sources, warehouse, cutoff, append)
 

@@ -56,12 +56,7 @@ def merge_order_changes(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
 
 
 def _as_lines(sales: DataFrame, change_id: Column) -> DataFrame:
-    added = {
-        **sale_measures(),
-        "last_change_id": change_id,
-        "order_year": F.year("order_date"),
-        "order_month": month_key("order_date"),
-    }
+    added = {**sale_measures(), "last_change_id": change_id, "order_month": month_key("order_date")}
     return sales.withColumns(added).select(*SALE_COLUMNS, *added)
 
 

@@ -24,7 +24,7 @@ from starmart.plans.full_load import load_warehouse
 from starmart.quality.checks import table_census, with_sale_counts
 from starmart.sources import schemas
 from starmart.sources.warehouse import Snapshot
-from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, order_date_gate
+from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, order_date_gate, read_facts
 
 _MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 _SECOND_DELIVERY_FROM = datetime(2023, 2, 15)
@@ -59,7 +59,7 @@ def load_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _described_facts(star: Snapshot, **columns) -> DataFrame:
-    return Dimensions.read(star).describe(star.read(FACT_SALES).drop(*BY_MONTH), **columns)
+    return Dimensions.read(star).describe(read_facts(star), **columns)
 
 
 def load_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,13 +132,17 @@ def collated_flags_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and return the facts against the stored dimensions and the calendar."""
     data = Dataset(spark, data_dir)
-    return facts.load_facts(data.sources, data.stored_warehouse(with_calendar=True))
+    warehouse = data.stored_warehouse(with_calendar=True)
+    facts.load_facts(data.sources, warehouse)
+    return read_facts(warehouse.snapshot())
 
 
 def load_fact_sales_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and return the facts through a stage, whatever their order dates."""
     data = Dataset(spark, data_dir)
-    return facts.load_facts_staged(data.sources, data.stored_warehouse())
+    warehouse = data.stored_warehouse()
+    facts.load_facts_staged(data.sources, warehouse)
+    return read_facts(warehouse.snapshot())
 
 
 def load_fact_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,5 +233,6 @@ def sample_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     full, sample = data.empty_warehouse(), data.empty_warehouse()
     dimensions.load_dimensions(data.sources, full, LOAD_TIME)
     members, days = Dimensions.read(full.snapshot()), data.calendar()
-    exports.sample_star(members.facts_of(order_date_gate(data.sales(), days)), members, days, sample, _SAMPLE_SHARE)
+    chosen = order_date_gate(data.sales().where(exports.in_sample(_SAMPLE_SHARE)), days)
+    exports.write_star(members.facts_of(chosen), members, days, sample)
     return Dimensions.read(sample.snapshot()).sales_of(sample.read(FACT_SALES))

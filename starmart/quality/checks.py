@@ -12,7 +12,7 @@ from starmart.operators.keys import duplicate_keys
 from starmart.operators.lookup import lookup
 from starmart.operators.scd2 import current_rows
 from starmart.sources.warehouse import Snapshot
-from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, TABLES, Dimensions, order_date_gate
+from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, TABLES, Dimensions
 
 
 def row_count(rows: DataFrame) -> DataFrame:
@@ -36,8 +36,9 @@ def first_weekend_dates(calendar: DataFrame, count: int = 10) -> DataFrame:
 
 
 def with_sale_counts(days: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add the number of sales ordered on each `date`."""
-    counts = order_date_gate(sales, days).groupBy(F.col("order_date").alias("date")).count()
+    """Add the number of sales ordered on each `date`. Files outside the days' range are skipped."""
+    in_range = F.col("order_date").between(*days.agg(F.min("date"), F.max("date")).first())
+    counts = sales.where(in_range).groupBy(F.col("order_date").alias("date")).count()
     return days.join(counts, "date", "left").select(*days.columns, F.coalesce("count", F.lit(0)).alias("sale_count"))
 
 
@@ -66,6 +67,34 @@ def dimension_summary(calendar: DataFrame, dimensions: Dimensions) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def key_integrity(facts: DataFrame, dimensions: Dimensions, calendar: DataFrame) -> DataFrame:
+    """Per foreign key, the facts that point to a `current` row, a `closed` one, a `missing` one or `none`.
+
+    One scan reduces the facts to a count per key value before any dimension is joined.
+    """
+    days = calendar.select("date_key", F.lit(True))
+    targets = {
+        "order_date_key": days,
+        "ship_date_key": days,
+        PRODUCT.key: dimensions.product.select(PRODUCT.key, "is_current"),
+        STATE.key: dimensions.state.select(STATE.key, "is_current"),
+        FLAGS.key: dimensions.flags.select(FLAGS.key, "is_current"),
+    }
+    named = (rows.toDF("key", "is_current").withColumn("foreign_key", F.lit(name)) for name, rows in targets.items())
+    in_use = facts.unpivot([], list(targets), "foreign_key", "key").groupBy("foreign_key", "key").count()
+    points_to = (
+        F.when(F.isnull("key"), "none")
+        .when(F.isnull("is_current"), "missing")
+        .when(F.col("is_current"), "current")
+        .otherwise("closed")
+    )
+    return (
+        in_use.join(reduce(DataFrame.unionByName, named), ["foreign_key", "key"], "left")
+        .groupBy("foreign_key", points_to.alias("points_to"))
+        .agg(F.count("key").alias("key_count"), F.sum("count").alias("fact_count"))
+    )
+
+
 def table_census(star: Snapshot, **load_times: datetime) -> DataFrame:
     """Each table's size; for dimensions also the current rows and those begun at each named load time."""
     versions = [

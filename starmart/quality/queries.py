@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.dataset import CALENDAR, Dataset
+from starmart.dataset import CALENDAR, LOAD_TIME, Dataset
 from starmart.plans.calendar import load_calendar
+from starmart.plans.dimensions import load_dimensions
 from starmart.quality import checks, duplicates, profile, reconciliation, validation
 from starmart.sources.schemas import OPERATIONAL_TABLES
+from starmart.star import Dimensions
 
 
 def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,14 @@ def fact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.preview(Dataset(spark, data_dir).stored_facts())
 
 
+def audit_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the foreign keys of the stored facts point to after the dimensions alone have been refreshed."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.stored_warehouse()
+    load_dimensions(data.sources, warehouse, LOAD_TIME)
+    return checks.key_integrity(data.stored_facts(), Dimensions.read(warehouse.snapshot()), data.calendar())
+
+
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the four sources."""
     data = Dataset(spark, data_dir)

@@ -53,8 +53,7 @@ def amount_quantiles(mart: SalesMart) -> DataFrame:
     """
     cents = F.coalesce((net() * 100).try_cast("long"), F.when(net() > 0, _MAX_CENTS).otherwise(-_MAX_CENTS))
     sketches = (
-        mart.facts("product_category")
-        .dropna(subset=["quantity", "unit_price", "discount_amount"])
+        mart.facts_among(mart.sales().dropna(subset=["quantity", "unit_price", "discount_amount"]), "product_category")
         .groupBy(F.year("order_date").alias("order_year"), "product_category")
         .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
     )
@@ -76,7 +75,8 @@ def hot_values(rows: DataFrame, columns: Sequence[str], min_share: float = 0.007
         F.count("*").alias("rows"),
         *(F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in columns),
     )
-    merged = partial.agg(
+    # Without a grouping key, a task that has no sketches to combine would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("total_rows"),
         *(F.call_function("approx_top_k_combine", F.col(name), tracked).alias(name) for name in columns),
     )

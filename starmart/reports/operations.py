@@ -7,6 +7,7 @@ from starmart.functions.dates import date_literal, month_key, working_days_betwe
 from starmart.functions.sales import count_total
 from starmart.mart import SalesMart
 from starmart.operators.series import fill_gaps
+from starmart.runtime import computed_once
 
 
 def shipping_lead_times(mart: SalesMart) -> DataFrame:
@@ -64,15 +65,15 @@ def daily_anomalies(mart: SalesMart, weeks: int = 8, threshold: float = 4.0) ->
     def middle(ordered: str) -> Column:
         return (F.col(ordered)[(weeks - 1) // 2] + F.col(ordered)[weeks // 2]) / 2
 
-    return (
+    scale = F.greatest("spread", F.sqrt("baseline"), F.lit(1.0))
+    scored = (
         fill_gaps(counts, ["state_id"], "day", days.day_count)
         .withColumn("earlier", F.sort_array(earlier))
         .where(F.col("day") >= 7 * weeks)
         .withColumn("baseline", middle("earlier"))
         .withColumn("deviations", F.sort_array(deviations))
         .withColumn("spread", middle("deviations"))
-        .withColumn("scale", F.greatest("spread", F.sqrt("baseline"), F.lit(1.0)))
-        .withColumn("score", F.explode(F.array((F.col("order_count") - F.col("baseline")) / F.col("scale"))))
-        .where(F.abs("score") > threshold)
+        .withColumn("score", (F.col("order_count") - F.col("baseline")) / scale)
         .select("state_id", days.day_at(F.col("day")).alias("order_date"), "order_count", "baseline", "spread", "score")
     )
+    return computed_once(scored).where(F.abs("score") > threshold)

@@ -50,9 +50,8 @@ def sales_cube(mart: SalesMart) -> DataFrame:
 
 
 def _roll_up(cell: Column) -> Column:
-    bits = reversed(range(len(_CUBE_AXES)))
-    kept = (F.when(F.getbit("rolled_up", F.lit(bit)) == 0, cell[axis]).alias(axis) for axis, bit in zip(_CUBE_AXES, bits))
-    return F.struct(*kept)
+    is_kept = {axis: F.getbit("rolled_up", F.lit(bit)) == 0 for bit, axis in enumerate(reversed(_CUBE_AXES))}
+    return F.struct(*(F.when(is_kept[axis], cell[axis]).alias(axis) for axis in _CUBE_AXES))
 
 
 def monthly_growth(mart: SalesMart) -> DataFrame:

@@ -6,7 +6,8 @@ counts AS (
     FROM every_day LEFT JOIN facts USING (state_id, order_date) GROUP BY ALL),
 history AS (
     SELECT *, list(order_count::DOUBLE) OVER (
-        PARTITION BY state_id, isodow(order_date) ORDER BY order_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS earlier
+        PARTITION BY state_id, isodow(order_date) ORDER BY order_date
+        ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS earlier
     FROM counts),
 levels AS (SELECT *, list_median(earlier) AS baseline FROM history WHERE order_date >= '2018-02-26')
 SELECT state_id, order_date, order_count, baseline,

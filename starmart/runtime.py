@@ -20,6 +20,16 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For small data on one machine, where planning and compiling take longer than the work itself.
+SINGLE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for warehouse loads. Results never depend on these settings."""
@@ -56,6 +66,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, shielded from later filters.
+
+    Spark pushes a filter below the columns that it tests by copying their expressions into it,
+    which multiplies the cost of expensive ones. It cannot do so through a generator.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -30,21 +31,29 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class Location:
-    """Where a source lies: files of a Spark format, a catalog table, or JDBC reader options."""
+    """Where a source lies: files of a Spark format, a catalog table, or JDBC reader options.
+
+    `columns` gives a SQL expression for each declared column that is stored under another name or type.
+    """
 
     path: str | None = None
     format: str = "parquet"
     table: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def is_plain_parquet(self) -> bool:
+        """Whether the declared schema can be applied to the files directly."""
+        return bool(self.path) and self.format == "parquet" and not self.columns
 
     def read(self, spark: SparkSession, declared: StructType) -> DataFrame:
-        """The rows with the columns that they are stored with; text formats take the declared ones."""
+        """The stored columns and the mapped ones. Unmapped text formats take the declared types."""
         reader = spark.read.options(**self.options)
-        if self.table:
-            return reader.table(self.table)
-        if self.format in _FORMATS_WITHOUT_TYPES:
+        if self.format in _FORMATS_WITHOUT_TYPES and not self.columns:
             reader = reader.schema(declared).options(mode="FAILFAST", enforceSchema=False)
-        return reader.format(self.format).load(self.path)
+        rows = reader.table(self.table) if self.table else reader.format(self.format).load(self.path)
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.columns.items()})
 
 
 @dataclass(frozen=True)
@@ -67,7 +76,7 @@ class Sources:
     def read(self, name: str) -> DataFrame:
         """The source with its declared columns and types."""
         binding, declared = self._binding(name), SCHEMAS[name]
-        if isinstance(binding, Location) and binding.path and binding.format == "parquet":
+        if isinstance(binding, Location) and binding.is_plain_parquet:
             return self.spark.read.schema(declared).options(**binding.options).parquet(binding.path)
         return conform_columns(self.read_as_stored(name), declared)
 

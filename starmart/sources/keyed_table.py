@@ -35,9 +35,13 @@ class KeyedTable:
 
     def upsert(self, change: Transaction, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, which hold each key once, and return them as written."""
-        if self._revisions(change) >= self.max_revisions:
+        revision = self._revisions(change)
+        if revision >= self.max_revisions:
             change.replace(self.name, self.read(change).withColumn(_REVISION, F.lit(0)))
-        return change.append(self.name, rows.withColumn(_REVISION, F.lit(self._revisions(change)))).drop(_REVISION)
+            revision = 1
+        change.append(self.name, rows.withColumn(_REVISION, F.lit(revision)))
+        change.marks[f"{self.name}.revisions"] = revision + 1
+        return change.read_last_write(self.name).drop(_REVISION)
 
     def _revisions(self, snapshot: Snapshot) -> int:
-        return len(snapshot.locations(self.name)) if self.name in snapshot else 0
+        return snapshot.marks[f"{self.name}.revisions"] if self.name in snapshot else 0

@@ -6,7 +6,7 @@ table. Adding the next manifest is the only step that readers can notice.
 
     <root>/_manifests/0000000007.json
     <root>/dim_product/write=<id>/
-    <root>/fact_sales/write=<id>/order_year=2022/order_month=202201/
+    <root>/fact_sales/write=<id>/order_month=202201/
 
 One application writes to a warehouse at a time; any number may read it.
 """
@@ -15,15 +15,17 @@ import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.runtime import in_parallel
 from starmart.sources.files import Folder
 
 # The folder name that Spark gives to a null partition value.
@@ -62,6 +64,11 @@ class Snapshot:
             raise LookupError(f"The warehouse at {self.root} has no table {name}")
         return self._scan(name, self.tables[name])
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """Only the rows that the table's latest write added."""
+        table = self.tables[name]
+        return self._scan(name, replace(table, folders=table.folders[-1:], adopted=[]))
+
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """The table's rows or, before its first write, no rows with the columns of `like`."""
         return self.read(name) if name in self else like.limit(0)
@@ -84,37 +91,48 @@ class Snapshot:
 
 @dataclass
 class Transaction(Snapshot):
-    """Changes that only their own reads can see until they are committed together.
-
-    Each write returns the rows that it wrote, read from storage.
-    """
+    """Changes that only their own reads can see until they are committed together."""
 
     written: list[str] = field(default_factory=list)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make `rows` the table's only rows."""
-        return self._add(name, Table(rows.schema.jsonValue(), list(partition_by)), rows)
+        self._add(name, Table(rows.schema.jsonValue(), list(partition_by)), rows)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows by column name without rewriting earlier ones. The first write sets the layout."""
-        if name not in self:
-            return self.replace(name, rows, partition_by)
-        return self._add(name, self.tables[name], rows)
+        if name in self:
+            self._add(name, self.tables[name], rows)
+        else:
+            self.replace(name, rows, partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[int | None]) -> DataFrame:
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        in_parallel(self.spark, [partial(self.replace, name, rows) for name, rows in tables.items()])
+
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables side by side."""
+        in_parallel(self.spark, [partial(self.append, name, rows) for name, rows in tables.items()])
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that appends have scattered over many small files. Its rows stay the same."""
+        rows, partition_by = self.read(name), self.tables[name].partition_by
+        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+
+    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[int | None]) -> None:
         """Swap the partitions whose innermost column has one of `values` for `rows`."""
         table = self.tables[name]
         column = table.partition_by[-1]
         replaced = tuple(f"/{column}={_NULL_PARTITION if value is None else value}" for value in values)
         partitions = [partition for folder in table.folders for partition in self._partitions(folder, column)]
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
-        return self._add(name, replace(table, folders=kept), rows)
+        self._add(name, replace(table, folders=kept), rows)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Let Parquet data that lies elsewhere be the table's rows. It is never copied or changed."""
         self.tables[name] = Table(schema.jsonValue(), adopted=[str(Folder.at(self.spark, location))])
 
-    def _add(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
+    def _add(self, name: str, table: Table, rows: DataFrame) -> None:
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise TypeError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
@@ -125,7 +143,6 @@ class Transaction(Snapshot):
         self.written.append(folder)
         rows.write.partitionBy(table.partition_by).parquet(str(self.root / folder))
         self.tables[name] = replace(table, folders=[*table.folders, folder])
-        return self._scan(name, replace(table, folders=[folder], adopted=[]))
 
     def _partitions(self, folder: str, column: str) -> list[str]:
         if f"/{column}=" in folder:
@@ -177,7 +194,8 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace all rows of one table, and return it as written. A failed write keeps the old rows."""
         with self.transaction() as change:
-            return change.replace(name, rows, partition_by)
+            change.replace(name, rows, partition_by)
+        return change.read(name)
 
     @contextmanager
     def staged(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
@@ -210,6 +228,11 @@ class Warehouse:
             draft._save(live.tables, live.marks)
         return draft
 
+    def drafted_tables(self) -> set[str]:
+        """The tables that this draft has written since it began, in this attempt or an earlier one."""
+        origin = self._load(1).tables
+        return {name for name, table in self.snapshot().tables.items() if table != origin.get(name)}
+
     def publish(self, draft: Self) -> None:
         """Make everything that a draft has committed visible at once."""
         self._commit(draft._load(1), draft.snapshot())

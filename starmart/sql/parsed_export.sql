@@ -1,5 +1,6 @@
 (WITH split AS (
-    SELECT line_id, file_name, list_transform(string_split(line_text, chr(9)), lambda part: nullif(trim(part, ' '), '')) AS f
+    SELECT line_id, file_name,
+           list_transform(string_split(line_text, chr(9)), lambda part: nullif(trim(part, ' '), '')) AS f
     FROM sales_export WHERE line_text <> ''),
 judged AS (
     SELECT line_id, file_name, f, CASE

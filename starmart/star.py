@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, date_of_key, month_of_key, year_of_key
+from starmart.functions.dates import date_key, date_of_key, month_of_key
 from starmart.functions.sales import sale_flags, sale_measures
 from starmart.operators.junk import JunkDimension
 from starmart.operators.lookup import lookup
@@ -38,7 +38,7 @@ FACT_COLUMNS = (
     "gross_amount",
     "net_amount",
 )
-BY_MONTH = ("order_year", "order_month")
+BY_MONTH = ("order_month",)
 
 
 def flatten_hierarchy(states: DataFrame, regions: DataFrame) -> DataFrame:
@@ -77,9 +77,13 @@ def order_date_gate(sales: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def by_month(facts: DataFrame) -> DataFrame:
-    """Add the year and month folders that fact tables are stored in."""
-    key = F.col("order_date_key")
-    return facts.withColumns({"order_year": year_of_key(key), "order_month": month_of_key(key)})
+    """Add the yyyyMM `order_month`, by which fact tables are partitioned."""
+    return facts.withColumn("order_month", month_of_key(F.col("order_date_key")))
+
+
+def read_facts(snapshot: Snapshot) -> DataFrame:
+    """The fact table without its partition column."""
+    return snapshot.read(FACT_SALES).drop(*BY_MONTH)
 
 
 @dataclass(frozen=True)

@@ -6,45 +6,50 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.sales import money_total, net
 from starmart.operators.changes import CHANGE_ORDER, is_delete
+from starmart.operators.lookup import lookup
 from starmart.plans.order_lines import LINE_KEY
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Transaction, Warehouse
 from starmart.streaming.runner import start_job
 
-LINE_STATUS = KeyedTable("order_line_status", LINE_KEY)
+ORDER_CHANGE_LOG = "order_change_log"
 ORDER_STATUS = KeyedTable("order_status", ("order_number",))
 
 
 def start_order_status(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert the status of each order that a batch changes.
 
-    State is kept per change and per line, never per order, so a huge order spreads over all tasks.
-    There is no watermark: a line must remember its latest change for as long as an older one can arrive.
+    A repeat or an older change may arrive at any time, so nothing can ever be forgotten. The
+    changes are therefore kept in a narrow table rather than in streaming state that only grows.
     """
-    outcome = F.struct(
-        *CHANGE_ORDER, is_delete().alias("is_deleted"), F.isnull("ship_date").alias("is_unshipped"), net().alias("net")
-    )
-    lines = (
-        changes.dropDuplicates(["change_id"])
-        .groupBy(*LINE_KEY)
-        .agg(F.count("*").alias("change_count"), F.max(outcome).alias("latest"))
-        .select(*LINE_KEY, "change_count", "latest.*")
+    narrow = changes.select(
+        *LINE_KEY,
+        *CHANGE_ORDER,
+        (~is_delete()).alias("is_live"),
+        F.isnull("ship_date").alias("is_unshipped"),
+        net().alias("net"),
     )
 
     def update(change: Transaction, batch: DataFrame) -> None:
-        changed_orders = LINE_STATUS.upsert(change, batch).select("order_number")
-        ORDER_STATUS.upsert(change, _order_totals(LINE_STATUS.read(change, only=changed_orders)))
+        change.append(ORDER_CHANGE_LOG, batch)
+        arrived = change.read_last_write(ORDER_CHANGE_LOG)
+        ORDER_STATUS.upsert(change, _status(lookup(change.read(ORDER_CHANGE_LOG), arrived, "order_number", "semi")))
 
-    return start_job("order_status", lines, warehouse, update, every)
+    return start_job("order_status", narrow, warehouse, update, every)
 
 
-def _order_totals(lines: DataFrame) -> DataFrame:
-    is_live = ~F.col("is_deleted")
+def _status(log: DataFrame) -> DataFrame:
+    """Changes shrink to lines before lines shrink to orders, so a huge order spreads over all tasks."""
+    lines = log.groupBy(*LINE_KEY).agg(
+        F.count_distinct("change_id").alias("change_count"),
+        F.max(F.struct(*CHANGE_ORDER, "is_live", "is_unshipped", "net")).alias("latest"),
+    )
+    latest = F.col("latest")
     return lines.groupBy("order_number").agg(
         F.sum("change_count").alias("change_count"),
-        F.max("changed_at").alias("last_changed_at"),
-        F.count_if(is_live).alias("live_lines"),
-        F.count_if("is_deleted").alias("deleted_lines"),
-        F.count_if(is_live & F.col("is_unshipped")).alias("unshipped_lines"),
-        money_total(F.when(is_live, F.col("net"))).alias("net_amount"),
+        F.max(latest.changed_at).alias("last_changed_at"),
+        F.count_if(latest.is_live).alias("live_lines"),
+        F.count_if(~latest.is_live).alias("deleted_lines"),
+        F.count_if(latest.is_live & latest.is_unshipped).alias("unshipped_lines"),
+        money_total(F.when(latest.is_live, latest.net)).alias("net_amount"),
     )

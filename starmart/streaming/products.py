@@ -36,8 +36,8 @@ def read_product_history(snapshot: Snapshot) -> DataFrame:
 
 def _merge(change: Transaction, batch: DataFrame) -> None:
     """Rework the timelines of the batch's products, and write only the rows that come out differently."""
-    role = F.struct("opens_version", "next_start")
-    rows = batch.withColumn("stored_role", F.lit(None).cast("struct<opens_version: boolean, next_start: timestamp_ntz>"))
+    role, role_type = F.struct("opens_version", "next_start"), "struct<opens_version:boolean,next_start:timestamp_ntz>"
+    rows = batch.withColumn("stored_role", F.lit(None).cast(role_type))
     if PRODUCT_TIMELINE.name in change:
         stored = PRODUCT_TIMELINE.read(change, only=batch.select(PRODUCT.natural_key))
         rows = rows.unionByName(stored.select(*batch.columns, role.alias("stored_role")))

@@ -19,14 +19,16 @@ from starmart.streaming.replay import replay
 _LATER_DELIVERIES_FROM = (datetime(2020, 1, 1), datetime(2022, 1, 1))
 
 
-def _by_arrival() -> Column:
+def _by_arrival() -> list[Column]:
     """Sales come in the order in which they were recorded."""
-    return sum((F.col("recorded_at") >= time_literal(start)).cast("int") for start in _LATER_DELIVERIES_FROM)
+    second, third = (F.col("recorded_at") >= time_literal(start) for start in _LATER_DELIVERIES_FROM)
+    return [~second, second & ~third, third]
 
 
-def _shuffled() -> Column:
+def _shuffled() -> list[Column]:
     """Feeds have no arrival time. Their changes come in no order at all, the hardest case for a job."""
-    return F.pmod(F.xxhash64("change_id"), F.lit(len(_LATER_DELIVERIES_FROM) + 1))
+    second, third = (F.hash("change_id") >= bound for bound in (-(2**31) // 3, 2**31 // 3))
+    return [~second, second & ~third, third]
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running stored tables through a streaming job, to backfill it or to rehearse its restarts."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column
@@ -11,25 +11,23 @@ from starmart.sources.catalog import Sources
 from starmart.streaming.runner import read_stream
 
 
-def replay(sources: Sources, deliveries: Mapping[str, Column], start: Callable[..., StreamingQuery]) -> None:
+def replay(sources: Sources, deliveries: Mapping[str, Sequence[Column]], start: Callable[..., StreamingQuery]) -> None:
     """Deliver sources in parts. After each part the job is started, catches up and stops.
 
-    `deliveries` maps each source to an expression for the number of the part that a row arrives
-    in. `start` receives one stream per source, in the same order.
+    `deliveries` gives each source the same number of conditions, of which every row meets exactly
+    one. `start` receives one stream per source, in the same order.
     """
     spark = sources.spark
     folder = scratch_folder(spark, "replay")
     pending, landing = folder / "pending", folder / "landing"
+    parts = [dict(zip(deliveries, conditions)) for conditions in zip(*deliveries.values(), strict=True)]
 
-    def split(name: str) -> list[str]:
-        parts = sources.read(name).withColumn("delivery", deliveries[name])
-        parts.write.partitionBy("delivery").parquet(str(pending / name))
+    def prepare(name: str, number: int) -> None:
+        sources.read(name).where(parts[number][name]).write.parquet(str(pending / f"{name}/{number}"))
         (landing / name).create()
-        return (pending / name).names()
-
-    parts_of = dict(zip(deliveries, in_parallel(spark, [partial(split, name) for name in deliveries])))
-    for part in sorted(set().union(*parts_of.values()), key=lambda name: int(name.partition("=")[2])):
-        for name, parts in parts_of.items():
-            if part in parts:
-                (pending / name / part).move_to(landing / name / part)
-        start(*(read_stream(spark, name, str(landing / name)) for name in deliveries)).awaitTermination()
+
+    in_parallel(spark, [partial(prepare, name, number) for number, part in enumerate(parts) for name in part])
+    for number, part in enumerate(parts):
+        for name in part:
+            (pending / f"{name}/{number}").move_to(landing / f"{name}/{number}")
+        start(*(read_stream(spark, name, str(landing / name)) for name in part)).awaitTermination()

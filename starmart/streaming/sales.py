@@ -1,7 +1,5 @@
 """Jobs on the stream of arriving sales."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +9,6 @@ from starmart.functions.sales import count_total, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators import junk
 from starmart.quality.reconciliation import find_rejects
-from starmart.runtime import in_parallel
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Transaction, Warehouse
 from starmart.star import DIM_DATE, FLAGS, Dimensions, order_date_gate
@@ -32,7 +29,7 @@ def start_fact_load(sales: DataFrame, warehouse: Warehouse, every: str | None =
             LIVE_FACTS: dimensions.facts_of(order_date_gate(batch, calendar), keep=["recorded_at"]),
             LIVE_REJECTS: find_rejects(batch, dimensions, calendar),
         }
-        in_parallel(warehouse.spark, [partial(change.append, name, rows) for name, rows in tables.items()])
+        change.append_all(tables)
 
     return start_job("fact_load", sales, warehouse, append, every)
 

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.changes import is_delete
 from starmart.operators.lookup import lookup
-from starmart.runtime import in_parallel
 from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from starmart.streaming.runner import start_job
 
@@ -41,14 +40,9 @@ def _release(catalog: DataFrame, change: Transaction, batch: DataFrame) -> None:
     announced = lookup(batch.where(~F.col("is_sale")).select("product_id").distinct(), catalog, "product_id", "anti")
     held_before = change.read_or_empty(HELD_SALES, unknown)
     arrived_before = change.read_or_empty(ARRIVED_PRODUCTS, announced)
-    held_now, arrived_now = in_parallel(
-        change.spark,
-        [
-            partial(change.append, HELD_SALES, unknown),
-            partial(change.append, ARRIVED_PRODUCTS, lookup(announced, arrived_before, "product_id", "anti")),
-        ],
-    )
-    released = lookup(held_now, change.read(ARRIVED_PRODUCTS), "product_id", "semi").unionByName(
-        lookup(held_before, arrived_now, "product_id", "semi")
-    )
-    change.append(RELEASED_SALES, released)
+    additions = {HELD_SALES: unknown, ARRIVED_PRODUCTS: lookup(announced, arrived_before, "product_id", "anti")}
+    change.append_all(additions)
+
+    product_came_first = lookup(change.read_last_write(HELD_SALES), change.read(ARRIVED_PRODUCTS), "product_id", "semi")
+    sale_came_first = lookup(held_before, change.read_last_write(ARRIVED_PRODUCTS), "product_id", "semi")
+    change.append(RELEASED_SALES, product_came_first.unionByName(sale_came_first))

@@ -66,19 +66,19 @@ def awkward_tables(seed: int = 0) -> dict:
     products = [{"product_id": number, **draw.attributes()} for number in draw.sample(PRODUCT_IDS, 34)]
     states = [draw.state(number) for number in STATE_IDS]
     sales = draw.with_repeats([draw.sale() | {"recorded_at": draw.moment()} for _ in range(1500)])
+    regions = [{"region_id": number, "region_name": name} for number, name in enumerate([None, "N", "N", "S"])]
+    lines = [{"line_id": at, "file_name": draw.choice("abc"), "line_text": draw.export_line()} for at in range(900)]
     return {
         schemas.SALES: sales,
         schemas.PRODUCTS: products,
         schemas.STATES: states,
-        schemas.REGIONS: [{"region_id": number, "region_name": name} for number, name in enumerate([None, "N", "N", "S"])],
+        schemas.REGIONS: regions,
         schemas.STORED_PRODUCTS: [draw.product_version(key, products) for key in draw.sample(range(-9, 900), 300)],
         schemas.STORED_STATES: [draw.state_version(key, draw.choice(states)) for key in range(3, 60, 3)],
         schemas.STORED_FLAGS: [draw.flags_row(key) for key in range(1, 120, 2)],
         schemas.PRODUCT_CHANGES: draw.feed(lambda: {"product_id": draw.product_id(), **draw.attributes()}),
         schemas.ORDER_CHANGES: draw.feed(lambda: draw.sale() | {"product_id": draw.product_id()}),
-        schemas.SALES_EXPORT: [
-            {"line_id": number, "file_name": draw.choice("abc"), "line_text": draw.export_line()} for number in range(900)
-        ],
+        schemas.SALES_EXPORT: lines,
         **draw.order_system(),
     }
 
@@ -156,8 +156,8 @@ class _Draw(random.Random):
     def flags_row(self, key: int) -> dict:
         code, has_discount = self.choice(CODES), self.random() < 0.5
         is_promo = (code is not None) != (self.random() < 0.1)
-        validity = self.validity("<NULL>" if code is None else code, int(has_discount), int(is_promo))
-        return {"flags_key": key, "promotion_code": code, "has_discount": has_discount, "is_promo": is_promo, **validity}
+        row = {"flags_key": key, "promotion_code": code, "has_discount": has_discount, "is_promo": is_promo}
+        return row | self.validity("<NULL>" if code is None else code, int(has_discount), int(is_promo))
 
     def feed(self, new_row) -> list[dict]:
         changes = []
@@ -179,12 +179,15 @@ class _Draw(random.Random):
 
     def order_system(self) -> dict[str, pa.Table]:
         numbers = [None, float("nan"), float("inf"), 1e30, -0.0, 0.005, 0.015, -0.125, 1.005, 2.675, 7.9, 900.1]
-        times = [None, datetime(1994, 12, 31, 23), datetime(1995, 1, 1), datetime(1999, 12, 31, 23), datetime(2000, 1, 1)]
+        new_years = [datetime(1995, 1, 1), datetime(2000, 1, 1)]
+        times = [None, *new_years, *(midnight - timedelta(hours=1) for midnight in new_years)]
 
-        def table(size: int, **columns) -> pa.Table:
-            values = {name: pool if isinstance(pool, range) else self.choices(pool, k=size) for name, pool in columns.items()}
-            narrow = ("nationkey", "regionkey")
-            return pa.table({name: pa.array(v, pa.int32() if name.endswith(narrow) else None) for name, v in values.items()})
+        def column(name: str, pool, size: int) -> pa.Array:
+            values = pool if isinstance(pool, range) else self.choices(pool, k=size)
+            return pa.array(values, pa.int32() if name.endswith(("nationkey", "regionkey")) else None)
+
+        def table(size: int, **pools) -> pa.Table:
+            return pa.table({name: column(name, pool, size) for name, pool in pools.items()})
 
         ids = [None, *range(44)]
         return {

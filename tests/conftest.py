@@ -5,18 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from starmart.runtime import build_session
 from starmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import LARGE_INPUT_SETTINGS, settings, write_tables
+from tests.support import LARGE_INPUT_SETTINGS, settings, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "2g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("local[*]", options)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session()
 
 
 @pytest.fixture(scope="session")

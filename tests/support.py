@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starmart.runtime import SINGLE_MACHINE_SETTINGS, build_session
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.statements import expected_sql, with_fragments
@@ -23,6 +24,17 @@ LARGE_INPUT_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler or a large young generation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn300m"
+QUICK_START_SETTINGS = {"spark.driver.memory": "2g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
+
+
+def start_session() -> SparkSession:
+    """A quiet local session."""
+    spark = build_session("local[*]", SINGLE_MACHINE_SETTINGS | QUICK_START_SETTINGS)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -72,8 +72,10 @@ def test_the_sample_holds_a_fair_share_of_whole_orders(spark, folder):
 
 def test_the_sample_is_repeatable_and_has_just_the_dimension_rows_in_use(spark, awkward_dir, warehouse):
     data, samples = Dataset(spark, awkward_dir), []
-    for facts, seed in ((data.stored_facts(), 1), (data.stored_facts(), 2), (data.stored_facts().repartition(3), 2)):
-        sample_star(facts, data.stored_dimensions(), data.calendar(), warehouse, share=0.1, seed=seed)
+    full = data.stored_warehouse(with_calendar=True)
+    for partitions, seed in ((1, 1), (1, 2), (3, 2)):
+        full.replace(FACT_SALES, data.stored_facts().repartition(partitions))
+        sample_star(full.snapshot(), warehouse, share=0.1, seed=seed)
         samples.append(bag(warehouse.read(FACT_SALES)))
     assert samples[0] != samples[1] == samples[2]
     assert warehouse.read(DIM_DATE).count() == 1826

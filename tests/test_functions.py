@@ -43,7 +43,8 @@ def test_working_days_agree_with_counting_them(spark):
     spans = date_series(spark, DateRange(date(1969, 12, 15), date(1970, 1, 15))).select(
         "date", F.explode(F.sequence(F.lit(0), F.lit(16))).alias("length")
     )
-    for start, length, found in spans.select("*", dates.working_days_between("date", F.date_add("date", "length"))).collect():
+    measured = spans.select("*", dates.working_days_between("date", F.date_add("date", "length")))
+    for start, length, found in measured.collect():
         assert found == sum((start + timedelta(offset)).isoweekday() <= 5 for offset in range(1, length + 1))
 
 

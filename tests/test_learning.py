@@ -1,6 +1,7 @@
 """The models: accuracy on held-out data, no peeking at it, planted effects, and degenerate input."""
 
 import math
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -30,16 +31,16 @@ MODELS = [
 
 
 def test_the_forecast_beats_last_year_and_its_mean(spark, tables_dir):
-    counts = {row[:2]: row[2] for row in ask(tables_dir, "SELECT region_id, order_date, count(*) FROM $facts GROUP BY ALL")}
+    counts = Counter(ask(tables_dir, "SELECT region_id, order_date FROM $facts"))
     means = dict(ask(tables_dir, "SELECT region_id, count(*) / 365 FROM $facts WHERE order_year = 2021 GROUP BY ALL"))
     rows = queries.forecast_daily_sales(spark, tables_dir).collect()
     assert len({row[:2] for row in rows}) == len(rows) == 365 * len(means)
-    assert all(row.actual_count == counts.get(row[:2], 0) for row in rows)
+    assert all(row.actual_count == counts[row[:2]] for row in rows)
 
     def error(guess) -> float:
         return sum((guess(row) - row.actual_count) ** 2 for row in rows)
 
-    last_year = error(lambda row: counts.get((row.region_id, row.forecast_date - timedelta(364)), 0))
+    last_year = error(lambda row: counts[row.region_id, row.forecast_date - timedelta(364)])
     assert error(lambda row: row.forecast_count) < 0.8 * min(last_year, error(lambda row: means[row.region_id]))
 
 
@@ -90,7 +91,7 @@ def test_suggested_categories_beat_the_item_group(spark, tables_dir):
 
 def test_suggested_categories_do_not_depend_on_held_out_labels(spark, awkward_dir):
     products, is_held_out = Dataset(spark, awkward_dir).read(schemas.PRODUCTS), F.col("product_id") < 12
-    relabelled = products.withColumn("product_category", F.when(is_held_out, "other").otherwise(F.col("product_category")))
+    relabelled = products.withColumn("product_category", F.coalesce(F.when(is_held_out, "other"), "product_category"))
     first, second = (suggest_categories(rows, is_held_out).drop("actual_category") for rows in (products, relabelled))
     assert bag(first) == bag(second)
 
@@ -105,7 +106,8 @@ def test_planted_uplift_is_recovered_despite_season_trend_and_overlap(spark, won
         plain_lines = 20 + number // 200 + 10 * (day.month == 12) - (0 if won_share else len(codes))
         for code in codes + [None] * plain_lines:
             quantity = usual_quantity * (2 if code == "Double " else 1)
-            sales.append(sale(str(len(sales)), order_date=day, quantity=quantity, unit_price=Decimal(10), promotion_code=code))
+            line = {"order_date": day, "quantity": quantity, "unit_price": Decimal(10), "promotion_code": code}
+            sales.append(sale(str(len(sales)), **line))
             if code:
                 promoted[code.strip().lower()] += usual_quantity
 

@@ -66,16 +66,18 @@ def test_both_fact_loads_on_edge_cases(spark, warehouse, caplog):
     assert warehouse.read(FLAGS.name).count() == 7
 
     warehouse.replace(FACT_STAGE, spark.range(3))
-    staged = [row.order_number for row in load_facts_staged(sources, warehouse).collect()]
+    load_facts_staged(sources, warehouse)
+    staged = [row.order_number for row in warehouse.read(FACT_SALES).collect()]
     assert sorted(staged) == sorted([*facts, "before the calendar", "no date"])
     assert FACT_STAGE not in warehouse.snapshot()
 
 
 def test_versions_over_three_loads(spark, warehouse):
+    dearer, shouting = product(1, retail_price=Decimal("24.90")), product(2, product_name="GLIDER")
     catalogs = {
         MONDAY: [product(1), product(2), product(3), product(4)],
-        TUESDAY: [product(1, retail_price=Decimal("24.90")), product(2, product_name="GLIDER"), product(3, demographic="")],
-        WEDNESDAY: [product(1), product(2, product_name="GLIDER"), product(5)],
+        TUESDAY: [dearer, shouting, product(3, demographic="")],
+        WEDNESDAY: [product(1), shouting, product(5)],
     }
     keys = set()
     for load_time, catalog in catalogs.items():
@@ -103,12 +105,13 @@ def test_renaming_a_region_versions_its_states_once(spark, warehouse):
     for expected in ([(STATE.name, "added", 10), (STATE.name, "closed", 10)], []):
         before = warehouse.snapshot()
         load_dimensions(renamed, warehouse, TUESDAY)
-        assert sorted(bag(list_changes(before, warehouse.snapshot(), TUESDAY), "dim", "action", "member_id")) == expected
+        changes = list_changes(before, warehouse.snapshot(), TUESDAY)
+        assert sorted(bag(changes, "dim", "action", "member_id")) == expected
 
 
 @pytest.mark.parametrize(
     "unfit",
-    [{"src_product": [product(1), product(1)]}, {"src_state": [{"state_id": None}]}, {"src_region": [{"region_id": 1}] * 2}],
+    [{"src_product": [product()] * 2}, {"src_state": [{"state_id": None}]}, {"src_region": [{"region_id": 1}] * 2}],
 )
 def test_null_or_repeated_ids_are_refused_before_any_write(spark, warehouse, unfit):
     with pytest.raises(SourceError, match=next(iter(unfit))):
@@ -206,6 +209,7 @@ def test_stored_rows_keep_their_keys_and_new_keys_lie_above_them(spark, tables_d
 
 def test_a_first_load_maps_keys_to_members_one_to_one(spark, awkward_dir):
     facts = queries.load_warehouse_initial(spark, awkward_dir)
-    for key, *member in ((PRODUCT.key, PRODUCT.natural_key), (STATE.key, STATE.natural_key), (FLAGS.key, *FLAGS.attributes)):
+    members = {PRODUCT.key: [PRODUCT.natural_key], STATE.key: [STATE.natural_key], FLAGS.key: FLAGS.attributes}
+    for key, member in members.items():
         pairs = bag(facts, key, *member)
         assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs}) > 1

@@ -63,6 +63,7 @@ def test_salting_spreads_identical_rows_without_adaptive_execution(spark, skewed
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(skewed.join(members, "key", "left")) > 0.33
         assert largest_task_share(lookup(skewed.drop("id"), members, "key", "left")) < 0.12
+        assert largest_task_share(lookup(skewed.coalesce(2), members, "key", "left")) < 0.12
 
 
 def test_only_a_table_of_checked_size_is_broadcast(spark, skewed, members):
@@ -117,7 +118,8 @@ def test_running_totals_need_no_single_task(spark):
 
 
 def test_gaps_are_filled_with_zeros(spark):
-    filled = fill_gaps(table(spark, "key period value", [(None, 1, 5), (None, 3, 6), ("a", 0, 7)]), ["key"], "period", 5)
+    totals = table(spark, "key period value", [(None, 1, 5), (None, 3, 6), ("a", 0, 7)])
+    filled = fill_gaps(totals, ["key"], "period", 5)
     series = {None: [0, 5, 0, 6, 0], "a": [7, 0, 0, 0, 0]}
     assert bag(filled) == Counter((key, *cell) for key, values in series.items() for cell in enumerate(values))
 

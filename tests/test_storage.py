@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.runtime import scratch_folder
 from starmart.sources.catalog import Location, SourceError, Sources
 from starmart.sources.keyed_table import KeyedTable
-from starmart.sources.schemas import PRODUCTS, SALES, SCHEMAS
+from starmart.sources.schemas import PRODUCTS, REGIONS, SALES, SCHEMAS
 from starmart.sources.warehouse import Warehouse, WriteConflict
 from tests.support import bag, final_plan, frame, product, sale
 
@@ -41,6 +41,13 @@ def test_a_catalog_table_with_narrower_types_and_more_columns_is_conformed(spark
     assert (conformed.dtypes, conformed.collect()) == (products.dtypes, products.collect())
 
 
+def test_columns_stored_under_other_names_and_types_are_mapped(spark, tmp_path):
+    (tmp_path / "regions.csv").write_text("Name;Number\nNorth;7\n")
+    columns = {"region_id": "CAST(Number AS INT)", "region_name": "Name"}
+    location = Location(str(tmp_path), "csv", options={"header": "true", "sep": ";"}, columns=columns)
+    assert Sources(spark, {REGIONS: location}).verified(REGIONS).read(REGIONS).collect() == [(7, "North")]
+
+
 def test_every_schema_problem_is_reported(spark):
     unfit = frame(spark, SALES, [sale()]).drop("quantity").withColumn("unit_price", F.lit(1.5))
     with pytest.raises(SourceError, match="lacks the column quantity; src_sales.unit_price is double"):
@@ -105,6 +112,16 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
     assert "PartitionFilters: [isnotnull(inner" in final_plan(warehouse.read("a").where("inner = 1"))
 
 
+@pytest.mark.parametrize(("partition_by", "files"), [([], 1), (["part"], 2)])
+def test_compacting_merges_files_and_keeps_rows(spark, warehouse, partition_by, files):
+    with warehouse.transaction() as change:
+        for _ in range(3):
+            change.append("a", spark.range(4).withColumn("part", F.col("id") % 2), partition_by)
+        change.compact("a")
+    assert ids(warehouse.read("a")) == sorted([0, 1, 2, 3] * 3)
+    assert len(warehouse.read("a").inputFiles()) == files
+
+
 def test_only_folders_written_by_the_same_run_are_ever_deleted(spark, warehouse, tmp_path):
     frame(spark, SALES, [sale()]).write.parquet(str(tmp_path / "outside"))
     with warehouse.transaction() as change:
@@ -125,7 +142,7 @@ def test_only_folders_written_by_the_same_run_are_ever_deleted(spark, warehouse,
 def test_upserts_write_only_their_rows_and_are_folded_now_and_then(spark, warehouse):
     table, expected = KeyedTable("a", ("key",), max_revisions=3), {}
     for step in range(6):
-        rows = spark.range(step, step + 2).select(F.nullif(F.col("id") % 4, F.lit(0)).alias("key"), F.lit(step).alias("v"))
+        rows = spark.range(step, step + 2).selectExpr("nullif(id % 4, 0) AS key", f"{step} AS step")
         with warehouse.transaction() as change:
             written = table.upsert(change, rows).collect()
         expected |= dict(written)

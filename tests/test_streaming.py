@@ -86,7 +86,8 @@ def test_a_flag_combination_keeps_its_first_key(warehouse, landing, crash_after_
 
 
 def test_a_very_late_sale_corrects_its_day(spark, warehouse, landing, crash_after_commit):
-    start = partial(sales.start_daily_sales, landing.stream(SALES), SalesMart(small_sources(spark), CALENDAR), warehouse)
+    mart = SalesMart(small_sources(spark), CALENDAR)
+    start = partial(sales.start_daily_sales, landing.stream(SALES), mart, warehouse)
     landing.deliver(SALES, sale())
     crash_after_commit(start)
     landing.deliver(SALES, sale(quantity=2, recorded_at=datetime(2030, 1, 1)))

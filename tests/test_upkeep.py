@@ -15,12 +15,12 @@ from starmart.history.backfill import backfill_products, nightly_history
 from starmart.history.repair import repair_history
 from starmart.ingest.sales_export import EXPORT_QUARANTINE, EXPORTED_SALES, ingest_lines, read_export_files
 from starmart.ingest.snapshot import snapshot_sources, take_snapshot
+from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.plans import monthly_aggregate, order_lines
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.exports import WIDE_SALES, export_wide_sales
 from starmart.plans.facts import load_facts
-from starmart.mart import SalesMart
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.star import FACT_SALES, PRODUCT
@@ -58,7 +58,8 @@ def test_the_aggregate_does_not_depend_on_the_deliveries(data, warehouse, unruly
 
 def test_repaired_history_is_sound_stable_and_followed_by_the_facts(data):
     warehouse = data.stored_warehouse(with_calendar=True)
-    fact_count = load_facts(data.sources, warehouse).count()
+    load_facts(data.sources, warehouse)
+    fact_count = warehouse.read(FACT_SALES).count()
     repair_history(warehouse, PRODUCT)
     repaired = warehouse.read(PRODUCT.name)
     assert set(bag(audit_history(repaired, PRODUCT), "problem")) == {("hash_mismatch",)}
@@ -132,7 +133,8 @@ def test_each_export_file_is_ingested_once(spark, warehouse, tmp_path):
     # Made-up outlet files; the second line of the first is deliberately corrupt.
     good, bad = "X\t2022-01-31\t\t1\t2\t3\t19.9\t0\t", "Y\t2022-02-30\t\t1\t2\t3\t19.9\t0\t"
     (tmp_path / "in").mkdir()
-    for name, text in {"january.tsv": f"order_number\tdate\r\n{bad}\r\n\r\n{good}\r\n{good}", "february.tsv": good}.items():
+    files = {"january.tsv": f"order_number\tdate\r\n{bad}\r\n\r\n{good}\r\n{good}", "february.tsv": good}
+    for name, text in files.items():
         (tmp_path / "in" / name).write_text(text)
         ingest_lines(read_export_files(spark, str(tmp_path / "in")), warehouse)
     assert bag(warehouse.read(EXPORTED_SALES), "file_name", "unit_price") == {
