@@ -17,6 +17,10 @@ _LARGE_QUANTITY = 8
 _ATTRIBUTES = ("region_id", "kit_type")
 _FACTORS = (*_ATTRIBUTES, "order_month", "quantity_band")
 
+# Tukey's outer fence, in interquartile ranges above the upper quartile.
+_FAR_OUT = 3
+_MIN_SPREAD_DAYS = 7
+
 # Hashing bounds the model whatever values occur. Two slots per value keep a collision from merging two.
 _SLOTS = 256
 _SLOTS_PER_VALUE = 2
@@ -49,15 +53,17 @@ def predict_lead_days(mart: SalesMart, first_predicted_day: date) -> DataFrame:
 
 
 def _fit(shipped: DataFrame) -> PipelineModel | None:
-    """Fit additive effects to the median of each combination of factors, which stragglers can't drag up."""
-    combinations = materialize(
-        shipped.groupBy(*_FACTORS, "lead_days")
-        .count()
+    """Fit additive effects to the median of each combination of factors, leaving out far stragglers."""
+    histogram = materialize(shipped.groupBy(*_FACTORS, "lead_days").count())
+    quartiles = histogram.agg(F.percentile("lead_days", [0.25, 0.75], F.col("count"))).first()[0]
+    if not quartiles:
+        return None
+    lower, upper = quartiles
+    combinations = (
+        histogram.where(F.col("lead_days") <= upper + _FAR_OUT * max(upper - lower, _MIN_SPREAD_DAYS))
         .groupBy(*_FACTORS)
         .agg(F.percentile("lead_days", 0.5, F.col("count")).alias("label"), F.sum("count").alias("lines"))
     )
-    if combinations.isEmpty():
-        return None
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS),
         LinearRegression(weightCol="lines", regParam=1e-3, solver="normal"),

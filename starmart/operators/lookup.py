@@ -1,6 +1,7 @@
 """The join of many rows to a lookup table, for tables of any size and keys of any skew."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from starmart.runtime import materialize
 type JoinType = Literal["inner", "left", "semi", "anti"]
 
 _SALT = "_salt"
+# Splitting the rows scans them twice, which pays only if it spares most of them the shuffle.
+_MOST_ROWS = 0.6
 
 
 def lookup(
@@ -26,40 +29,51 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to `table` on equally named key columns, and on `where` if given.
 
-    A table that passes the broadcast size check is broadcast. Otherwise both sides are shuffled,
-    with each hot key of `rows` salted over several tasks and only its table rows repeated.
-    `skew_of` names a cheaper DataFrame in which to look for those keys, such as the scan that
-    a chain of lookups starts from. Semi and anti joins use only the table's keys.
+    The cheapest safe plan is chosen:
 
-    Filter `rows` beforehand: Spark cannot push a later filter through the salt.
+    1. A table that passes the size check is broadcast.
+    2. If most rows have hot keys whose part of the table passes it, only the other rows are shuffled.
+    3. Otherwise all rows are shuffled, with each hot key salted over several tasks.
+
+    `skew_of` names a cheaper DataFrame in which to look for hot keys, such as the scan that a chain
+    of lookups starts from. Filter `rows` beforehand: Spark cannot push a filter through the salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _require_equal_types(rows, table, keys)
-    only_filters = how in ("semi", "anti")
+    join = partial(_join, how=how, null_safe=null_safe, where=where)
+    only_filters = how in ("semi", "anti") and where is None
     if only_filters:
         table = table.select(*keys)
 
     if not fits_broadcast(table) and may_fit_broadcast(table) and not fits_one_task(rows):
         # Spark sizes a join as the product of its sides. Measuring is far cheaper than shuffling the rows.
         table = materialize(table)
-
     if fits_broadcast(table):
-        table = F.broadcast(table)
-    else:
-        if only_filters:
-            table = table.distinct()
-        hot = find_hot_keys(rows if skew_of is None else skew_of, keys)
-        if hot:
-            rows = rows.withColumn(_SALT, hot.salt(rows))
-            table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-            keys.append(_SALT)
+        return join(rows, F.broadcast(table), keys)
+
+    if only_filters:
+        table = table.distinct()
+    hot = find_hot_keys(rows if skew_of is None else skew_of, keys)
+    if not hot:
+        return join(rows, table, keys)
 
+    if hot.share > _MOST_ROWS and fits_broadcast(hot_part := materialize(table.where(hot.is_hot()))):
+        in_place = join(rows.where(hot.is_hot()), F.broadcast(hot_part), keys)
+        return in_place.unionByName(join(rows.where(~hot.is_hot()), table.where(~hot.is_hot()), keys))
+
+    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    return join(rows.withColumn(_SALT, hot.salt(rows)), repeated, [*keys, _SALT]).drop(_SALT)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType, null_safe: bool, where: Column | None
+) -> DataFrame:
     table_keys = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in table_keys.items()))
     if where is not None:
         condition &= where
-    return rows.join(table.withColumnsRenamed(table_keys), condition, how).drop(_SALT, *table_keys.values())
+    return rows.join(table.withColumnsRenamed(table_keys), condition, how).drop(*table_keys.values())
 
 
 def _require_equal_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:

@@ -17,9 +17,8 @@ from starmart.runtime import materialize
 _SLICE = "_slice"
 
 
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds come from a sample, so the slices are written down to make them final."""
-    ranges = rows.repartitionByRange(shuffle_partitions(rows), *order)
+def _slices(ranges: DataFrame) -> DataFrame:
+    """Number range partitions. Their bounds come from a sample, so they are written down to make them final."""
     return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
 
 
@@ -46,7 +45,8 @@ class Timelines:
         hot = find_hot_keys(rows, [key])
         if not hot:
             return cls(key, order, rows, None)
-        return cls(key, order, rows.where(~hot.is_hot()), _slices(rows.where(hot.is_hot()), [key, *order]))
+        ranges = rows.where(hot.is_hot()).repartitionByRange(shuffle_partitions(rows), key, *order)
+        return cls(key, order, rows.where(~hot.is_hot()), _slices(ranges))
 
     def with_previous(self, **values: Column) -> Self:
         """Add each value as it was on the nearest earlier row where it is not null."""
@@ -90,7 +90,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column], **measures: Co
 
     The sum over all rows is added too, under the measure's name followed by `_overall`.
     """
-    sliced = _slices(rows, order)
+    sliced = _slices(rows.repartitionByRange(*order))
     sums = sliced.groupBy(_SLICE).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     # One row per shuffle partition, whatever the size of the table.
     by_slice = {row[_SLICE]: row for row in sums.collect()}

@@ -1,5 +1,6 @@
 """Size checks and hot-key detection, by which operators choose how to spread their work."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -53,10 +54,11 @@ def _input_size(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys too frequent for one task, known by their hash, with the number of pieces each needs."""
+    """Keys too frequent for one task: the pieces that each needs, by its hash, and their joint share of rows."""
 
     columns: Sequence[str]
     pieces_by_hash: dict[int, int]
+    share: float
 
     def __bool__(self) -> bool:
         return bool(self.pieces_by_hash)
@@ -88,10 +90,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     handle whole has none and is not scanned.
     """
     if fits_one_task(rows):
-        return HotKeys(columns, {})
+        return HotKeys(columns, {}, share=0)
     sample = rows.select(F.xxhash64(*columns).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * shuffle_partitions(rows) * _PIECES_PER_PARTITION).alias("pieces")
-    hot = counts.select("hash", pieces).where(F.col("pieces") > 1).collect()
-    return HotKeys(columns, dict(sorted(hot, key=lambda row: row.pieces, reverse=True)))
+    shares = counts.select("hash", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
+    all_pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
+    hot = sorted(shares.where(F.col("share") * all_pieces > 1).collect(), key=lambda key: -key.share)
+    pieces = {key.hash: math.ceil(key.share * all_pieces) for key in hot}
+    return HotKeys(columns, pieces, sum(key.share for key in hot))

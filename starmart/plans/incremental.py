@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import month_key
+from starmart.functions.dates import date_of_key, month_key
 from starmart.plans.facts import HIGH_WATER_MARK, calendar_facts, recorded_before
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
@@ -40,7 +40,9 @@ def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: dateti
     def reload(change: Transaction, sales: DataFrame, is_new: Column) -> list[int]:
         arrivals = order_date_gate(sales.where(is_new), change.read(DIM_DATE))
         months = sorted(month for (month,) in arrivals.select(month_key("order_date")).distinct().collect())
-        facts = calendar_facts(change, sales.where(month_key("order_date").isin(months)))
+        # The plain bound on the date lets the scan skip older files.
+        is_recent = F.col("order_date") >= date_of_key(F.lit(min(months, default=None)) * 100 + 1)
+        facts = calendar_facts(change, sales.where(is_recent & month_key("order_date").isin(months)))
         if FACT_SALES not in change:
             change.replace(FACT_SALES, facts, BY_MONTH)
         elif months:

@@ -2,22 +2,30 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import Folder
 
-SESSION_DEFAULTS = {
+_FIXED_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 2,000 partitions Spark averages block sizes, which would hide skew from the optimizer.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply only where the cluster or the caller has not chosen otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins by hash where a dimension's partitions turn out small enough, which spares the facts a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # For small data on one machine, where planning and compiling take longer than the work itself.
@@ -30,20 +38,42 @@ SINGLE_MACHINE_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_scratch_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for warehouse loads. Results never depend on these settings."""
-    builder = SparkSession.builder.appName("starmart").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starmart").config(map={**_FIXED_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
+    """Make a new folder that every executor can reach. It lasts until its scope or the application ends."""
     folder = Folder.at(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.create(temporary=True)
+    scope = _scratch_scope.get()
+    folder.create(temporary=scope is None)
+    if scope is not None:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so an endless job doesn't pile them up."""
+    made: list[Folder] = []
+    outer = _scratch_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -78,5 +108,5 @@ def computed_once(rows: DataFrame) -> DataFrame:
 def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [task.result() for task in running]

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.runtime import scratch_scope
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.warehouse import Transaction, Warehouse
 
@@ -32,7 +33,7 @@ def start_job(
         raise RuntimeError(f"{checkpoint} is missing, so {name} cannot tell new rows from loaded ones")
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction() as change:
+        with scratch_scope(), warehouse.transaction() as change:
             if number <= change.marks.get(mark, -1):
                 # Stateful operators advance only when their output is consumed.
                 batch.write.format("noop").mode("append").save()

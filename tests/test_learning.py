@@ -14,6 +14,7 @@ from starmart.learning import queries
 from starmart.learning.catalog import suggest_categories
 from starmart.learning.demand import forecast_regions
 from starmart.learning.pricing import promotion_uplift
+from starmart.learning.shipping import predict_lead_days
 from starmart.mart import SalesMart
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
@@ -62,6 +63,16 @@ def test_shipping_predictions_beat_the_median(spark, tables_dir):
     assert error < 0.6 * sum(abs(median - row.lead_days) for row in rows)
 
 
+def test_a_wrongly_dated_batch_does_not_spoil_the_shipping_model(spark):
+    def shipped(day: date, lead: int) -> dict:
+        return sale(order_date=day, ship_date=day + timedelta(lead))
+
+    sales = [shipped(date(2021, 1, 1) + timedelta(number), 5) for number in range(730)]
+    sales += [shipped(date(2021, 6, 5), lead) for lead in range(100, 200)]
+    rows = predict_lead_days(SalesMart(small_sources(spark, src_sales=sales), CALENDAR), date(2022, 1, 1)).collect()
+    assert [row.predicted_days for row in rows] == pytest.approx([5] * 365)
+
+
 def test_segments_are_tight_and_stable(spark, tables_dir):
     products = queries.segment_products(spark, tables_dir).toPandas().sort_values("product_id")
     shares = ", ".join(f"avg((quarter(order_date) = {quarter})::INT)" for quarter in range(1, 5))

@@ -59,6 +59,22 @@ def test_salted_lookup_equals_a_plain_join(skewed, members, as_if_large, how, nu
     assert bag(salted) == bag(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_dominant_keys_are_looked_up_without_a_shuffle(spark, skewed, members, as_if_large, how):
+    plain = skewed.join(members.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        split = lookup(skewed, members, "key", how, null_safe=True)
+        plan = final_plan(split)
+    assert "Union" in plan and "BroadcastHashJoin" in plan and "_salt" not in plan
+    assert bag(split) == bag(plain)
+
+
+def test_a_small_joined_table_is_measured_rather_than_shuffled(spark, skewed, members, as_if_large):
+    joined = members.join(members.toDF("key", "second_value"), "key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k", "spark.sql.adaptive.enabled": "false"}):
+        assert "hashpartitioning" not in final_plan(lookup(skewed, joined, "key"))
+
+
 def test_salting_spreads_identical_rows_without_adaptive_execution(spark, skewed, members, as_if_large):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         assert largest_task_share(skewed.join(members, "key", "left")) > 0.33
@@ -108,7 +124,8 @@ def test_sliced_timelines_equal_a_plain_window(skewed, as_if_large):
 def test_running_totals_need_no_single_task(spark):
     amounts = [random.Random(number).choice([0, 0, -5, number]) for number in range(5000)]
     rows = table(spark, "id amount", enumerate(amounts))
-    totals = with_running_totals(rows, [F.desc("amount"), F.col("id")], rank=F.lit(1), total=F.col("amount"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = with_running_totals(rows, [F.desc("amount"), F.col("id")], rank=F.lit(1), total=F.col("amount"))
     assert "SinglePartition" not in final_plan(totals)
 
     ranked = sorted(totals.collect(), key=lambda row: (-row.amount, row.id))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.runtime import scratch_folder
+from starmart.runtime import in_parallel, scratch_folder, scratch_scope
 from starmart.sources.catalog import Location, SourceError, Sources
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import PRODUCTS, REGIONS, SALES, SCHEMAS
@@ -62,6 +62,14 @@ def test_a_cluster_without_shared_scratch_space_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope():
+        (inside,) = in_parallel(spark, [lambda: scratch_folder(spark, "inside")])
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_transaction_is_invisible_until_it_ends(spark, warehouse):
     warehouse.replace("a", spark.range(2))
     earlier, reader = warehouse.read("a"), Warehouse(spark, warehouse.root)
