@@ -1,31 +1,26 @@
-"""The command line: one subcommand per job that a team schedules."""
+"""The command line: turns the functions in `commands` into subcommands and supplies their arguments."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from starmart import commands
 from starmart.dataset import CALENDAR
 from starmart.functions.dates import utc_now
-from starmart.history import audit, maintenance, repair
-from starmart.ingest import sales_export, snapshot
-from starmart.mart import SalesMart
+from starmart.ingest import snapshot
 from starmart.operators.calendar import DateRange
-from starmart.plans import calendar, dimensions, exports, facts, full_load, incremental
-from starmart.quality import checks, reconciliation, validation
-from starmart.registry import all_queries
+from starmart.plans.dimensions import DIMENSIONS
+from starmart.registry import all_queries, public_functions
 from starmart.runtime import build_session
 from starmart.sources.catalog import Sources
-from starmart.sources.schemas import SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, FACT_SALES, PRODUCT, TABLES, Dimensions
-from starmart.streaming import runner
-from starmart.streaming.sales import start_fact_load
+from starmart.star import FACT_SALES, TABLES
 
 
 def _utc_time(text: str) -> datetime:
@@ -45,8 +40,9 @@ _ARGUMENTS = {
     "load_time": {"--load-time": {"type": _utc_time, "help": "in UTC; default: now. Repeat it to resume a load"}},
     "cutoff": {"--cutoff": {"type": _utc_time, "help": "load only the sales recorded before this time"}},
     "stop_after": {"--stop-after": {"choices": TABLES, "help": "stop after this table and publish nothing"}},
-    "only": {"--only": {"choices": dimensions.DIMENSIONS, "nargs": "+", "default": dimensions.DIMENSIONS}},
+    "only": {"--only": {"choices": DIMENSIONS, "nargs": "+", "default": DIMENSIONS}},
     "files": {"--files": {"required": True, "help": "the folder in which files arrive"}},
+    "changes": {"--changes": {"required": True, "help": "the folder in which product changes arrive"}},
     "every": {"--every": {"help": "keep running at an interval such as '1 minute'; default: catch up and stop"}},
     "target": {"--target": {"required": True, "help": "the root folder of the copy"}},
     "share": {"--share": {"type": float, "default": 0.05, "help": "default: %(default)s"}},
@@ -57,164 +53,6 @@ _ARGUMENTS = {
 }
 
 
-def take_snapshot(sources: Sources, warehouse: Warehouse) -> None:
-    """Copy the sources into a landing area, which later commands accept as their sources."""
-    snapshot.take_snapshot(sources, warehouse).show(truncate=False)
-
-
-def ingest_export(spark: SparkSession, files: str, warehouse: Warehouse) -> None:
-    """Ingest the tab-separated sales files that have not been ingested yet."""
-    sales_export.ingest_lines(sales_export.read_export_files(spark, files), warehouse)
-
-
-def validate(sources: Sources, warehouse: Warehouse) -> None:
-    """Test the sales against the quality rules and quarantine those that fail."""
-    validation.validate_sales(sources, warehouse).show(truncate=False)
-
-
-def load(
-    sources: Sources,
-    warehouse: Warehouse,
-    days: DateRange,
-    load_time: datetime,
-    cutoff: datetime | None,
-    stop_after: str | None,
-) -> None:
-    """Load the whole star, or resume a load that stopped."""
-    full_load.load_warehouse(sources, warehouse, days, load_time, cutoff=cutoff, stop_after=stop_after)
-
-
-def load_calendar(warehouse: Warehouse, days: DateRange) -> None:
-    """Rebuild the calendar."""
-    calendar.load_calendar(warehouse, days)
-
-
-def extend_calendar(sources: Sources, warehouse: Warehouse) -> None:
-    """Add every year that a sale names to the calendar."""
-    calendar.cover_sales(warehouse, sources.read(SALES))
-
-
-def load_dimensions(sources: Sources, warehouse: Warehouse, load_time: datetime, only: Sequence[str]) -> None:
-    """Refresh the product, state and flag dimensions."""
-    dimensions.load_dimensions(sources, warehouse, load_time, only)
-
-
-def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None) -> None:
-    """Rebuild the facts of the sales ordered within the calendar."""
-    facts.load_facts(sources, warehouse, cutoff)
-
-
-def load_facts_staged(sources: Sources, warehouse: Warehouse) -> None:
-    """Rebuild the facts through a stage, whatever their order dates."""
-    facts.load_facts_staged(sources, warehouse)
-
-
-def append_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None) -> None:
-    """Append the facts of newly recorded sales."""
-    incremental.append_new_facts(sources, warehouse, cutoff)
-
-
-def reload_months(sources: Sources, warehouse: Warehouse, cutoff: datetime | None) -> None:
-    """Rebuild the fact months that have newly recorded sales."""
-    print("Reloaded:", *incremental.reload_changed_months(sources, warehouse, cutoff))
-
-
-def stream_facts(spark: SparkSession, files: str, warehouse: Warehouse, every: str | None) -> None:
-    """Load facts from arriving Parquet files of sales."""
-    start_fact_load(runner.read_stream(spark, SALES, files), warehouse, every).awaitTermination()
-
-
-def rekey_facts(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
-    """Load the products and move the facts to the new versions."""
-    maintenance.rekey_facts(sources, warehouse, load_time)
-
-
-def expire_products(sources: Sources, warehouse: Warehouse, load_time: datetime) -> None:
-    """Close the versions of products that left the catalog."""
-    print("Closed:", maintenance.expire_deleted_products(sources, warehouse, load_time).count())
-
-
-def repair_products(warehouse: Warehouse) -> None:
-    """Repair the product history and move the facts to the surviving versions."""
-    repair.repair_history(warehouse, PRODUCT)
-
-
-def check(sources: Sources, warehouse: Warehouse) -> None:
-    """Show the checks of a loaded star."""
-    star, sales = warehouse.snapshot(), sources.read(SALES)
-    days, members, loaded = star.read(DIM_DATE), Dimensions.read(star), star.read(FACT_SALES)
-    results = {
-        "Calendar": checks.calendar_profile(days, sales),
-        "First days": checks.first_dates(days),
-        "First weekend days": checks.first_weekend_dates(days),
-        "Dimensions": checks.dimension_summary(days, members),
-        "Problems in product history": audit.audit_history(members.product, PRODUCT).groupBy("problem").count(),
-        "Facts": checks.row_count(loaded),
-        "Some facts": checks.preview(loaded),
-        "Foreign keys": checks.key_integrity(loaded, members, days).orderBy("foreign_key", "points_to"),
-        "Sales without a fact": checks.row_count(reconciliation.find_rejects(sales, members, days)),
-    }
-    for title, rows in results.items():
-        print(title)
-        rows.show(truncate=False)
-
-
-def export(sources: Sources, warehouse: Warehouse, days: DateRange) -> None:
-    """Export the sales as one wide table and print its folder."""
-    exports.export_wide_sales(SalesMart(sources, days), warehouse)
-    print(*warehouse.snapshot().locations(exports.WIDE_SALES))
-
-
-def sample(warehouse: Warehouse, target: str, share: float) -> None:
-    """Copy a share of the orders, with their dimension rows, into a warehouse for development."""
-    exports.sample_star(warehouse.snapshot(), Warehouse(warehouse.spark, target), share)
-
-
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Merge the small files that appends and streams have left in a table."""
-    with warehouse.transaction() as change:
-        change.compact(table)
-
-
-def unused_folders(warehouse: Warehouse) -> None:
-    """List the written folders that no table uses any more."""
-    print(*warehouse.unused_folders(), sep="\n")
-
-
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
-    """Run a ready-made query on a folder of tables."""
-    result = all_queries()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
-
-
-_COMMANDS: tuple[Callable[..., None], ...] = (
-    take_snapshot,
-    ingest_export,
-    validate,
-    load,
-    load_calendar,
-    extend_calendar,
-    load_dimensions,
-    load_facts,
-    load_facts_staged,
-    append_facts,
-    reload_months,
-    stream_facts,
-    rekey_facts,
-    expire_products,
-    repair_products,
-    check,
-    export,
-    sample,
-    compact,
-    unused_folders,
-    query,
-)
-
-
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     given = _parser().parse_args(argv)
@@ -235,9 +73,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Build and maintain a sales star schema.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
-    for command in _COMMANDS:
-        name = command.__name__.replace("_", "-")
-        subcommand = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    for name, command in public_functions(commands).items():
+        subcommand = subcommands.add_parser(name.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         subcommand.set_defaults(command=command)
         for parameter in inspect.signature(command).parameters:
             for flag, options in _ARGUMENTS[parameter].items():

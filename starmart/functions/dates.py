@@ -14,9 +14,9 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
-def date_literal(day: date) -> Column:
+def date_literal(day: date | None) -> Column:
     """A constant date."""
-    return F.lit(day.isoformat()).cast("date")
+    return F.lit(day and day.isoformat()).cast("date")
 
 
 def time_literal(moment: datetime | str) -> Column:

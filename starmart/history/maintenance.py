@@ -14,7 +14,7 @@ from starmart.runtime import materialize
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import FACT_SALES, PRODUCT, product_members
+from starmart.star import FACT_SALES, PRODUCT, months_in, product_members
 
 
 def expire_deleted_products(sources: Sources, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -92,8 +92,7 @@ def rekey_facts(sources: Sources, warehouse: Warehouse, load_time: datetime) ->
 def repoint_facts(change: Transaction, key: str, moves: DataFrame) -> None:
     """Swap the facts' `key` for its `new_key` in `moves`, rewriting only the months where one occurs."""
     facts, moves = change.read(FACT_SALES), moves.select(key, "new_key")
-    months = [month for (month,) in lookup(facts, moves, key, "semi").select("order_month").distinct().collect()]
-    if months:
+    if months := months_in(lookup(facts, moves, key, "semi")):
         affected = lookup(facts.where(F.col("order_month").isin(months)), moves, key, "left")
         repointed = affected.withColumn(key, F.coalesce("new_key", key)).drop("new_key")
-        change.replace_partitions(FACT_SALES, repointed, months)
+        change.replace_partitions(FACT_SALES, repointed, "order_month", months)

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.calendar import DateRange
 from starmart.operators.lookup import lookup
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.star import flatten_hierarchy
+from starmart.star import Columns, flatten_hierarchy
 
 
 @dataclass(frozen=True)
@@ -38,16 +38,15 @@ class SalesMart:
         return lookup(placed, self._products(attributes), "product_id", skew_of=sales)
 
     def product_totals(
-        self, groups: Sequence[Column | str], totals: Sequence[Column], attributes: Sequence[str] = ()
+        self, groups: Columns, totals: Columns, attributes: Sequence[str] = (), keep_unsold: bool = False
     ) -> DataFrame:
-        """Aggregate the facts by `product_id` and `groups`, which may use state attributes.
+        """Aggregate the facts by `product_id` and `groups`. Unsold products, if kept, have null totals.
 
         The catalog is joined to the totals rather than to the sales, which saves a shuffle of all
-        sales when it is too large to broadcast.
+        sales when it is too large to broadcast. So `groups` may use state attributes only.
         """
-        sales = self._dated_and_placed(self.sales(), attributes)
-        totalled = sales.groupBy("product_id", *groups).agg(*totals)
-        return totalled.join(self._products(attributes), "product_id")
+        totalled = self._dated_and_placed(self.sales(), attributes).groupBy("product_id", *groups).agg(*totals)
+        return totalled.join(self._products(attributes), "product_id", "right" if keep_unsold else "inner")
 
     def _dated_and_placed(self, sales: DataFrame, attributes: Sequence[str]) -> DataFrame:
         states = flatten_hierarchy(self.sources.read(schemas.STATES), self.sources.read(schemas.REGIONS)).select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.operators.skew import find_hot_keys, fits_broadcast, fits_one_task, may_fit_broadcast
 from starmart.runtime import materialize
 
-type JoinType = Literal["inner", "left", "semi", "anti"]
+JoinType = Literal["inner", "left", "semi", "anti"]
 
 _SALT = "_salt"
 # Splitting the rows scans them twice, which pays only if it spares most of them the shuffle.

@@ -1,8 +1,10 @@
 """Size checks and hot-key detection, by which operators choose how to spread their work."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
@@ -54,33 +56,39 @@ def _input_size(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Keys too frequent for one task: the pieces that each needs, by its hash, and their joint share of rows."""
+    """Keys too frequent for one task, known by their hashes, with their joint `share` of the rows."""
 
     columns: Sequence[str]
-    pieces_by_hash: dict[int, int]
+    hashes_by_pieces: Mapping[int, Sequence[int]]
     share: float
 
     def __bool__(self) -> bool:
-        return bool(self.pieces_by_hash)
+        return bool(self.hashes_by_pieces)
 
     def is_hot(self) -> Column:
         """True on the rows of a hot key."""
-        return F.xxhash64(*self.columns).isin(list(self.pieces_by_hash))
+        return self._is_among(chain.from_iterable(self.hashes_by_pieces.values()))
 
     def pieces(self) -> Column:
         """How many pieces the row's key is split into: 1 unless it is hot."""
-        hashes = F.lit(list(self.pieces_by_hash)).cast("array<bigint>")
-        pieces = F.map_from_arrays(hashes, F.lit(list(self.pieces_by_hash.values())))
-        return F.when(self.is_hot(), pieces[F.xxhash64(*self.columns)]).otherwise(1)
+        pieces = F.when(~self.is_hot(), 1)
+        for count, hashes in self.hashes_by_pieces.items():
+            pieces = pieces.when(self._is_among(hashes), count)
+        return pieces
 
     def salt(self, rows: DataFrame) -> Column:
         """The piece that each of `rows` goes to. Unlike a random number, it is the same when a task is retried.
 
-        The input partition splits even identical rows and needs no column to be read. Only input
-        with fewer partitions than pieces is split by its values as well.
+        The input partition splits even identical rows and needs no column to be read. Input with
+        too few partitions to keep the cluster busy is split by its values as well.
         """
-        has_few_partitions = _input_size(rows) < shuffle_partitions(rows) * _settings(rows).filesMaxPartitionBytes()
-        return F.pmod(F.xxhash64(F.spark_partition_id(), *(rows.columns if has_few_partitions else ())), self.pieces())
+        tasks = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+        values = rows.columns if _input_size(rows) < tasks * _settings(rows).filesMaxPartitionBytes() else ()
+        return F.pmod(F.xxhash64(F.spark_partition_id(), *values), self.pieces())
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        columns, literals = ", ".join(f"`{name}`" for name in self.columns), ", ".join(f"{one}L" for one in hashes)
+        return F.expr(f"xxhash64({columns}) IN ({literals})")
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
@@ -95,6 +103,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     counts = sample.groupBy("hash").count()
     shares = counts.select("hash", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
     all_pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
-    hot = sorted(shares.where(F.col("share") * all_pieces > 1).collect(), key=lambda key: -key.share)
-    pieces = {key.hash: math.ceil(key.share * all_pieces) for key in hot}
-    return HotKeys(columns, pieces, sum(key.share for key in hot))
+    hot = shares.where(F.col("share") * all_pieces > 1).collect()
+
+    # Powers of two leave only a few sets for each row to be tested against.
+    hashes_by_pieces = defaultdict(list)
+    for key in hot:
+        hashes_by_pieces[2 ** math.ceil(math.log2(key.share * all_pieces))].append(key.hash)
+    return HotKeys(columns, hashes_by_pieces, sum(key.share for key in hot))

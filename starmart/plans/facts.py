@@ -48,7 +48,7 @@ def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None =
 
     With a `cutoff`, only sales recorded before it are loaded, and incremental loads go on from there.
     """
-    sales = sources.verified(schemas.SALES).read(schemas.SALES)
+    sales = sources.read_verified(schemas.SALES)
     if cutoff:
         sales = sales.where(recorded_before(cutoff))
     _replace_facts(warehouse, calendar_facts(warehouse.snapshot(), sales), cutoff)
@@ -56,7 +56,7 @@ def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None =
 
 def load_facts_staged(sources: Sources, warehouse: Warehouse) -> None:
     """Rebuild the fact table through a staging table, keeping sales with any order date or none."""
-    sales = sources.verified(schemas.SALES).read(schemas.SALES)
+    sales = sources.read_verified(schemas.SALES)
     with warehouse.staged(FACT_STAGE, Dimensions.read(warehouse.snapshot()).facts_of(sales)) as stage:
         _replace_facts(warehouse, by_month(stage), cutoff=None)
 
@@ -75,7 +75,7 @@ def load_facts_as_of(sources: Sources, warehouse: Warehouse, days: DateRange) ->
     Every sale ordered in `days` gives exactly one row; without a valid version its keys are null.
     """
     snapshot = warehouse.snapshot()
-    sales = sources.verified(schemas.SALES).read(schemas.SALES).where(days.contains(F.col("order_date")))
+    sales = sources.read_verified(schemas.SALES).where(days.contains(F.col("order_date")))
     for dimension, id_column, attribute in (
         (STATE, "customer_state_id", "region_id"),
         (PRODUCT, "product_id", "retail_price"),

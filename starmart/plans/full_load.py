@@ -14,7 +14,7 @@ from starmart.plans.facts import load_facts
 from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Draft, Warehouse
 from starmart.star import DIM_DATE, FACT_SALES, TABLES
 
 log = logging.getLogger(__name__)
@@ -58,8 +58,8 @@ def load_warehouse(
     due = TABLES[: TABLES.index(stop_after) + 1] if stop_after else TABLES
     log.info("Load of %s started", load_time)
     sources = checked_sources(sources, schemas.OPERATIONAL_TABLES)
-    draft = warehouse.draft(f"load {calendar} at {load_time} up to {cutoff}", TABLES)
-    finished = draft.drafted_tables()
+    draft = Draft(warehouse, f"load {calendar} at {load_time} up to {cutoff}", TABLES)
+    finished = draft.finished_tables()
 
     def write(table: str) -> None:
         if table == DIM_DATE:
@@ -76,7 +76,7 @@ def load_warehouse(
     if facts_step:
         reports.append(facts_step())
     if not stop_after:
-        warehouse.publish(draft)
+        draft.publish()
 
     report = LoadReport(reports, published=not stop_after, seconds=time.monotonic() - started)
     log.info("Load of %s %s after %.1f s", load_time, "published" if report.published else "stopped", report.seconds)

@@ -4,10 +4,9 @@ Progress is a high-water mark on `recorded_at`, not on the order date, so a sale
 late is still picked up. The mark is committed together with the facts.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_of_key, month_key
@@ -15,7 +14,7 @@ from starmart.plans.facts import HIGH_WATER_MARK, calendar_facts, recorded_befor
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, order_date_gate
+from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, months_in, order_date_gate
 
 
 def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> DataFrame | None:
@@ -23,12 +22,13 @@ def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime |
 
     Returns the appended rows, or None if the mark has already reached the cutoff.
     """
-
-    def append(change: Transaction, sales: DataFrame, is_new: Column) -> DataFrame:
-        change.append(FACT_SALES, calendar_facts(change, sales.where(is_new)), BY_MONTH)
-        return change.read_last_write(FACT_SALES)
-
-    return _catch_up(sources, warehouse, cutoff, append)
+    sales = sources.read_verified(schemas.SALES)
+    with warehouse.transaction() as change:
+        arrivals = _advance_mark(change, sales, cutoff)
+        if arrivals is None:
+            return None
+        change.append(FACT_SALES, calendar_facts(change, arrivals), BY_MONTH)
+    return change.read_last_write(FACT_SALES)
 
 
 def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> list[int]:
@@ -36,38 +36,31 @@ def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: dateti
 
     Unlike appending, this leaves each month in well-sized files and repoints it to current versions.
     """
-
-    def reload(change: Transaction, sales: DataFrame, is_new: Column) -> list[int]:
-        arrivals = order_date_gate(sales.where(is_new), change.read(DIM_DATE))
-        months = sorted(month for (month,) in arrivals.select(month_key("order_date")).distinct().collect())
-        # The plain bound on the date lets the scan skip older files.
-        is_recent = F.col("order_date") >= date_of_key(F.lit(min(months, default=None)) * 100 + 1)
-        facts = calendar_facts(change, sales.where(is_recent & month_key("order_date").isin(months)))
-        if FACT_SALES not in change:
-            change.replace(FACT_SALES, facts, BY_MONTH)
-        elif months:
-            change.replace_partitions(FACT_SALES, facts, months)
-        return months
-
-    return _catch_up(sources, warehouse, cutoff, reload) or []
-
-
-def _catch_up[T](
-    sources: Sources,
-    warehouse: Warehouse,
-    cutoff: datetime | None,
-    load: Callable[[Transaction, DataFrame, Column], T],
-) -> T | None:
-    """Move the mark to the cutoff, after `load` has seen the sales before it and a test for the new ones."""
-    sales = sources.verified(schemas.SALES).read(schemas.SALES)
+    sales = sources.read_verified(schemas.SALES)
+    with warehouse.transaction() as change:
+        arrivals = _advance_mark(change, sales, cutoff)
+        if arrivals is None:
+            return []
+        dated = order_date_gate(arrivals, change.read(DIM_DATE))
+        months = sorted(months_in(dated.withColumn("order_month", month_key("order_date"))))
+        if months:
+            # The plain bound on the date lets the scan skip older files.
+            recent = sales.where(F.col("order_date") >= date_of_key(F.lit(months[0] * 100 + 1)))
+            due = recent.where(month_key("order_date").isin(months) & recorded_before(change.marks[HIGH_WATER_MARK]))
+            change.replace_partitions(FACT_SALES, calendar_facts(change, due), "order_month", months)
+    return months
+
+
+def _advance_mark(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> DataFrame | None:
+    """Move the mark to the cutoff and return the sales that it passes, or None if it is there already."""
+    mark = change.marks.get(HIGH_WATER_MARK)
+    if mark is None and FACT_SALES in change:
+        raise ValueError(f"{FACT_SALES} was loaded without a cutoff, so its last sale is unknown")
+    unseen = sales.where(~recorded_before(mark)) if mark else sales
     if cutoff is None:
-        latest = sales.agg(F.max("recorded_at")).first()[0]
+        latest = unseen.agg(F.max("recorded_at")).first()[0]
         cutoff = (latest or datetime.min) + timedelta(microseconds=1)
-    with warehouse.transaction() as change:
-        mark = change.marks.get(HIGH_WATER_MARK)
-        if mark is None and FACT_SALES in change:
-            raise ValueError(f"{FACT_SALES} was loaded without a cutoff, so its last sale is unknown")
-        if mark and cutoff <= datetime.fromisoformat(mark):
-            return None
-        change.marks[HIGH_WATER_MARK] = str(cutoff)
-        return load(change, sales.where(recorded_before(cutoff)), ~recorded_before(mark) if mark else F.lit(True))
+    if mark and cutoff <= datetime.fromisoformat(mark):
+        return None
+    change.marks[HIGH_WATER_MARK] = str(cutoff)
+    return unseen.where(recorded_before(cutoff))

@@ -21,8 +21,7 @@ _APPLIED_CHANGES = KeyedTable("monthly_product_sales_changes", LINE_KEY)
 def build_aggregate(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write the aggregate of `sales`, forgetting any earlier changes."""
     with warehouse.transaction() as change:
-        for table in (AGGREGATE, _APPLIED_CHANGES):
-            change.tables.pop(table.name, None)
+        change.forget(AGGREGATE.name, _APPLIED_CHANGES.name)
         AGGREGATE.upsert(change, _add_up(_contributions(sales, sign=1)))
 
 

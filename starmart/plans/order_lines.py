@@ -10,7 +10,7 @@ from starmart.operators.lookup import lookup
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import BY_MONTH
+from starmart.star import BY_MONTH, months_in
 
 ORDER_LINES = "order_lines"
 LINE_KEY = ("order_number", "product_id")
@@ -34,7 +34,7 @@ def accept_changes(change: Transaction, applied: KeyedTable, delivery: DataFrame
 def start_order_lines(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write `sales` as the table that changes are merged into, forgetting any earlier changes."""
     with warehouse.transaction() as change:
-        change.tables.pop(_APPLIED_CHANGES.name, None)
+        change.forget(_APPLIED_CHANGES.name)
         change.replace(ORDER_LINES, _as_lines(sales, F.lit(None).cast("long")), BY_MONTH)
 
 
@@ -47,11 +47,9 @@ def merge_order_changes(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         accepted = accept_changes(change, _APPLIED_CHANGES, delivery)
         lines = change.read(ORDER_LINES)
         incoming = _as_lines(accepted.where(~is_delete()), F.col("change_id"))
-        touched = lookup(lines, accepted, LINE_KEY, "semi").unionByName(incoming)
-        months = [month for (month,) in touched.select("order_month").distinct().collect()]
-        if months:
+        if months := months_in(lookup(lines, accepted, LINE_KEY, "semi").unionByName(incoming)):
             kept = lookup(lines.where(_in_months(months)), accepted, LINE_KEY, "anti")
-            change.replace_partitions(ORDER_LINES, kept.unionByName(incoming), months)
+            change.replace_partitions(ORDER_LINES, kept.unionByName(incoming), "order_month", months)
     return warehouse.read(ORDER_LINES).drop(*BY_MONTH)
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import time_literal
+from starmart.functions.dates import date_literal, time_literal
 from starmart.functions.sales import money_total
 from starmart.operators.keys import duplicate_keys
 from starmart.operators.lookup import lookup
@@ -37,7 +37,8 @@ def first_weekend_dates(calendar: DataFrame, count: int = 10) -> DataFrame:
 
 def with_sale_counts(days: DataFrame, sales: DataFrame) -> DataFrame:
     """Add the number of sales ordered on each `date`. Files outside the days' range are skipped."""
-    in_range = F.col("order_date").between(*days.agg(F.min("date"), F.max("date")).first())
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    in_range = F.col("order_date").between(date_literal(first), date_literal(last))
     counts = sales.where(in_range).groupBy(F.col("order_date").alias("date")).count()
     return days.join(counts, "date", "left").select(*days.columns, F.coalesce("count", F.lit(0)).alias("sale_count"))
 

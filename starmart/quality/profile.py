@@ -27,7 +27,7 @@ def _profile(table_name: str, rows: DataFrame) -> DataFrame:
         F.coalesce(*text_names, F.lit(None).cast("string")).alias("text"),
     )
     # An empty table has no values, yet each of its columns gets a row.
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
+    every_column = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(names)).alias("column_name"))
 
     frequency, is_known = F.col("frequency"), F.col("is_known")
     blanks = F.sum(F.when(F.trim("text") == "", frequency).otherwise(0))

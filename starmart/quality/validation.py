@@ -41,7 +41,7 @@ def validate_sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
     failing = tested.where(F.greatest(*rules.values())).select(*sales.columns, failed_rules.alias("failed_rules"))
     quarantine = warehouse.replace(SALES_QUARANTINE, failing)
 
-    every_rule = sources.spark.range(1).select(F.lit(list(rules)).alias("failed_rules"))
+    every_rule = sources.spark.range(0, 1, numPartitions=1).select(F.lit(list(rules)).alias("failed_rules"))
     return (
         quarantine.unionByName(every_rule, allowMissingColumns=True)
         .select(F.explode("failed_rules").alias("rule_name"), "order_number")

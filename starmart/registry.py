@@ -3,10 +3,11 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-type Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("plans", "ingest", "quality", "history", "reports", "learning", "streaming", "steps")
 
@@ -14,9 +15,13 @@ _PACKAGES = ("plans", "ingest", "quality", "history", "reports", "learning", "st
 def all_queries() -> dict[str, Query]:
     """The public functions of every package's `queries` module."""
     modules = (import_module(f"starmart.{package}.queries") for package in _PACKAGES)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines for others to call, in its own order."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

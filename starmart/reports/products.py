@@ -9,7 +9,6 @@ from starmart.functions.sales import MONEY_TOTAL, count_total, money_total, net
 from starmart.mart import SalesMart
 from starmart.operators.baskets import frequent_pairs, frequent_sets
 from starmart.operators.ordering import with_running_totals
-from starmart.sources import schemas
 
 
 def top_products(mart: SalesMart, count: int = 10) -> DataFrame:
@@ -29,8 +28,7 @@ def top_products(mart: SalesMart, count: int = 10) -> DataFrame:
 
 def abc_classes(mart: SalesMart, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Rank the whole catalog by revenue, and class each product by the share held by those ahead of it."""
-    sold = mart.product_totals([], [money_total(net()).alias("net_amount")])
-    catalog = mart.sources.read(schemas.PRODUCTS).select("product_id").join(sold, "product_id", "left").fillna(0)
+    catalog = mart.product_totals([], [money_total(net()).alias("net_amount")], keep_unsold=True).fillna(0)
     revenue = F.greatest("net_amount", F.lit(0))
     ranked = with_running_totals(
         catalog, [F.desc("net_amount"), F.col("product_id")], sales_rank=F.lit(1), running_revenue=revenue

@@ -7,37 +7,31 @@ from starmart.functions.dates import is_weekend, month_key, week_of_year
 from starmart.functions.sales import MONEY_TOTAL, count_total, gross, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators.series import fill_gaps
+from starmart.sources.schemas import PRODUCTS
 from starmart.star import FLAGS
 
 _CUBE_AXES = ("order_year", "region_id", "product_category")
 
 
-def sales_cube(mart: SalesMart) -> DataFrame:
+def sales_cube(mart: SalesMart, few_categories: int = 1000) -> DataFrame:
     """Totals for every subset of year, region and category. `rolled_up` has a bit for each axis left out.
 
-    Distinct orders don't add up across cells, and counting them in a plain cube shuffles every
-    fact eight times. Here each order is reduced once to the set of cells that it touches, and
-    orders with the same set are counted together.
+    Amounts add up from the finest cells, but distinct orders don't and are counted apart.
+    `few_categories` chooses between two ways to count them and never changes the result.
     """
     facts = mart.facts("region_id", "product_category").withColumn("order_year", F.year("order_date"))
-    amounts = facts.groupBy(*_CUBE_AXES).agg(
+    finest = facts.groupBy(*_CUBE_AXES).agg(
         F.count("*").alias("facts"),
         F.sum("quantity").alias("units"),
         F.sum(gross()).alias("gross"),
         F.sum(net()).alias("net"),
     )
-    footprints = (
-        facts.groupBy("order_number")
-        .agg(F.sort_array(F.collect_set(F.struct(*_CUBE_AXES))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("*").alias("orders"))
-    )
+    amounts = _at_every_level(finest.withColumn("cells", F.array(F.struct(*_CUBE_AXES))).drop(*_CUBE_AXES))
+
+    categories = mart.sources.read(PRODUCTS).agg(F.approx_count_distinct("product_category")).first()[0]
+    orders = _orders_by_footprint(facts) if categories <= few_categories else _orders_by_cube(facts)
     return (
-        amounts.withColumn("cells", F.array(F.struct(*_CUBE_AXES)))
-        .drop(*_CUBE_AXES)
-        .unionByName(footprints, allowMissingColumns=True)
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_AXES))))))
-        .select("*", F.inline(F.array_distinct(F.transform("cells", _roll_up))))
+        amounts.unionByName(orders, allowMissingColumns=True)
         .groupBy("rolled_up", *_CUBE_AXES)
         .agg(
             F.sum("facts").alias("fact_count"),
@@ -49,6 +43,25 @@ def sales_cube(mart: SalesMart) -> DataFrame:
     )
 
 
+def _orders_by_footprint(facts: DataFrame) -> DataFrame:
+    """Shuffle each order once, as the set of cells that it touches. Few categories keep that set small."""
+    footprints = facts.groupBy("order_number").agg(F.sort_array(F.collect_set(F.struct(*_CUBE_AXES))).alias("cells"))
+    return _at_every_level(footprints.groupBy("cells").agg(F.count("*").alias("orders")))
+
+
+def _orders_by_cube(facts: DataFrame) -> DataFrame:
+    """Shuffle each order once per level and cell, which needs no bound on the cells."""
+    return facts.cube(*_CUBE_AXES).agg(
+        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("order_number").alias("orders")
+    )
+
+
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Repeat each row once for every distinct cell that its `cells` roll up to."""
+    levels = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_AXES))))))
+    return levels.select("*", F.inline(F.array_distinct(F.transform("cells", _roll_up)))).drop("cells")
+
+
 def _roll_up(cell: Column) -> Column:
     is_kept = {axis: F.getbit("rolled_up", F.lit(bit)) == 0 for bit, axis in enumerate(reversed(_CUBE_AXES))}
     return F.struct(*(F.when(is_kept[axis], cell[axis]).alias(axis) for axis in _CUBE_AXES))

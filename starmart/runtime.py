@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import Folder
 
+T = TypeVar("T")
+
 _FIXED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -105,7 +108,7 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
-def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. A failure is raised once all have ended."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]

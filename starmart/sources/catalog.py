@@ -97,6 +97,10 @@ class Sources:
             raise SourceError("; ".join(problems))
         return type(self)(self.spark, tables)
 
+    def read_verified(self, name: str) -> DataFrame:
+        """Like `read`, but a missing or mistyped column is an error rather than a column of nulls."""
+        return self.verified(name).read(name)
+
     def _binding(self, name: str) -> Location | DataFrame:
         if name not in self.bindings:
             raise SourceError(f"No location is configured for {name}")

@@ -20,7 +20,6 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -119,10 +118,11 @@ class Transaction(Snapshot):
         rows, partition_by = self.read(name), self.tables[name].partition_by
         self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame, values: Collection[int | None]) -> None:
-        """Swap the partitions whose innermost column has one of `values` for `rows`."""
-        table = self.tables[name]
-        column = table.partition_by[-1]
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int | None]) -> None:
+        """Swap the partitions in which `column` has one of `values` for `rows`."""
+        table = self.tables.get(name) or Table(rows.schema.jsonValue(), [column])
+        if column not in table.partition_by:
+            raise ValueError(f"{name} is not partitioned by {column}")
         replaced = tuple(f"/{column}={_NULL_PARTITION if value is None else value}" for value in values)
         partitions = [partition for folder in table.folders for partition in self._partitions(folder, column)]
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
@@ -132,6 +132,11 @@ class Transaction(Snapshot):
         """Let Parquet data that lies elsewhere be the table's rows. It is never copied or changed."""
         self.tables[name] = Table(schema.jsonValue(), adopted=[str(Folder.at(self.spark, location))])
 
+    def forget(self, *names: str) -> None:
+        """Take tables out of the warehouse, if they are in it. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
     def _add(self, name: str, table: Table, rows: DataFrame) -> None:
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
@@ -212,31 +217,11 @@ class Warehouse:
     def drop(self, name: str) -> None:
         """Forget a table, if it exists. Of its files, only those written through this object are deleted."""
         with self.transaction() as change:
-            dropped = change.tables.pop(name, None)
+            dropped = change.tables.get(name)
+            change.forget(name)
         for folder in self._own_folders.intersection(dropped.folders if dropped else ()):
             (self.root / folder).remove()
 
-    def draft(self, purpose: str, tables: Sequence[str]) -> Self:
-        """A private view in which a long job commits step by step before it calls `publish`.
-
-        Asking again with the same purpose resumes the draft, unless `tables` have changed meanwhile.
-        """
-        live = self.snapshot()
-        identity = repr((purpose, [live.tables.get(name) for name in tables]))
-        draft = type(self)(self.spark, self.root, f"_drafts/{hashlib.sha256(identity.encode()).hexdigest()}")
-        if not draft._version:
-            draft._save(live.tables, live.marks)
-        return draft
-
-    def drafted_tables(self) -> set[str]:
-        """The tables that this draft has written since it began, in this attempt or an earlier one."""
-        origin = self._load(1).tables
-        return {name for name, table in self.snapshot().tables.items() if table != origin.get(name)}
-
-    def publish(self, draft: Self) -> None:
-        """Make everything that a draft has committed visible at once."""
-        self._commit(draft._load(1), draft.snapshot())
-
     def unused_folders(self) -> list[str]:
         """Written folders that no table uses. They may be deleted while no job runs or waits to resume."""
         tables = self.snapshot().tables.values()
@@ -266,6 +251,30 @@ class Warehouse:
         self._latest = Snapshot(self.spark, self.root, dict(tables), dict(marks))
 
 
+class Draft(Warehouse):
+    """A private view of a warehouse, in which a long job commits step by step before it publishes.
+
+    Opening a draft with the same purpose again resumes it, unless the `tables` that it builds on
+    have changed in the meantime.
+    """
+
+    def __init__(self, warehouse: Warehouse, purpose: str, tables: Sequence[str]):
+        live = warehouse.snapshot()
+        identity = hashlib.sha256(repr((purpose, [live.tables.get(name) for name in tables])).encode())
+        super().__init__(warehouse.spark, warehouse.root, f"_drafts/{identity.hexdigest()}")
+        if not self._version:
+            self._save(live.tables, live.marks)
+        self._warehouse, self._origin = warehouse, self._load(1)
+
+    def finished_tables(self) -> set[str]:
+        """The tables written since the draft began, in this attempt or an earlier one."""
+        return {name for name, table in self.snapshot().tables.items() if table != self._origin.tables.get(name)}
+
+    def publish(self) -> None:
+        """Make everything that the draft has committed visible at once."""
+        self._warehouse._commit(self._origin, self.snapshot())
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

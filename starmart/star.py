@@ -7,8 +7,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_key, date_of_key, month_of_key
+from starmart.functions.dates import date_key, date_literal, date_of_key, month_of_key
 from starmart.functions.sales import sale_flags, sale_measures
+from starmart.operators.calendar import DateRange
 from starmart.operators.junk import JunkDimension
 from starmart.operators.lookup import lookup
 from starmart.operators.scd2 import Dimension, current_rows
@@ -16,7 +17,7 @@ from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Snapshot
 
-type Columns = Sequence[Column | str]
+Columns = Sequence[Column | str]
 
 DIM_DATE = "dim_date"
 PRODUCT = Dimension("dim_product", "product_key", "product_id_nk", schemas.PRODUCT_ATTRIBUTES)
@@ -72,8 +73,12 @@ def with_date_keys(sales: DataFrame) -> DataFrame:
 
 
 def order_date_gate(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The sales ordered on a day of the calendar."""
-    return lookup(sales, calendar.select(F.col("date").alias("order_date")), "order_date", "semi")
+    """The sales ordered on a day of the calendar. Its bounds reach the scan; only gaps in it need a join."""
+    first, last, day_count = calendar.agg(F.min("date"), F.max("date"), F.size(F.collect_set("date"))).first()
+    in_range = sales.where(F.col("order_date").between(date_literal(first), date_literal(last)))
+    if not day_count or day_count == DateRange(first, last).day_count:
+        return in_range
+    return lookup(in_range, calendar.select(F.col("date").alias("order_date")), "order_date", "semi")
 
 
 def by_month(facts: DataFrame) -> DataFrame:
@@ -81,6 +86,11 @@ def by_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("order_month", month_of_key(F.col("order_date_key")))
 
 
+def months_in(rows: DataFrame) -> list[int | None]:
+    """The distinct values of `order_month`, of which there are twelve a year."""
+    return [month for (month,) in rows.select("order_month").distinct().collect()]
+
+
 def read_facts(snapshot: Snapshot) -> DataFrame:
     """The fact table without its partition column."""
     return snapshot.read(FACT_SALES).drop(*BY_MONTH)

@@ -16,7 +16,7 @@ from starmart.star import FLAGS, PRODUCT
 
 def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales, found by logical name and checked against their declared schema."""
-    return Dataset(spark, data_dir).sources.verified(schemas.SALES).read(schemas.SALES)
+    return Dataset(spark, data_dir).sources.read_verified(schemas.SALES)
 
 
 def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import LARGE_INPUT_SETTINGS, settings, start_session, write_tables
+from tests.support import LARGE_INPUT_SETTINGS, plan_of, settings, start_session, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +38,16 @@ def as_if_large(spark):
     """Make every input count as too large to broadcast or to fit one task."""
     with settings(spark, LARGE_INPUT_SETTINGS):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

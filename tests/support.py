@@ -132,8 +132,8 @@ def statement_of(query: Callable) -> str | None:
     return expected_sql(query) or expected_sql(query, "_without_keys")
 
 
-def assert_matches_statement(query: Callable, spark: SparkSession, folder: str) -> None:
-    """Compare a query's column names, types and rows with its statement's. Only doubles get a tolerance."""
+def assert_matches_statement(query: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    """Compare a query's names, types and rows with its statement's, and return them. Only doubles get a tolerance."""
     result = query(spark, folder)
     with duck(folder) as connection:
         expected = connection.sql(statement_of(query))
@@ -152,9 +152,15 @@ def assert_matches_statement(query: Callable, spark: SparkSession, folder: str)
         raise AssertionError(f"Found {found} instead of {wanted}")
     for name in doubles:
         np.testing.assert_allclose(ours[name].to_numpy(), theirs[name].to_numpy(), rtol=1e-9, atol=1e-12, err_msg=name)
+    return result
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that was executed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return plan_of(rows).partition("== Initial Plan ==")[0]

@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 
 from starmart.cli import main
-from starmart.sources.schemas import OPERATIONAL_TABLES
+from starmart.sources.schemas import OPERATIONAL_TABLES, ORDER_CHANGES, PRODUCT_CHANGES, SALES
+from starmart.sources.warehouse import Warehouse
 from starmart.star import FACT_SALES, PRODUCT
-from tests.support import ask, bag
+from tests.support import ask, bag, product, sale, small_sources, write_tables
 
 
 def test_snapshot_load_catch_up_and_check(warehouse, awkward_dir, tmp_path, capsys):
@@ -27,6 +28,38 @@ def test_snapshot_load_catch_up_and_check(warehouse, awkward_dir, tmp_path, caps
     assert "|1826      |2018-01-01|2022-12-31|0 " in capsys.readouterr().out
 
 
+def test_every_other_command_runs_on_one_warehouse(spark, warehouse, tmp_path):
+    change = {"change_id": 1, "changed_at": datetime(2023, 2, 1), "change_type": "U"}
+    tables = {name: rows.toArrow() for name, rows in small_sources(spark).bindings.items()}
+    tables |= {ORDER_CHANGES: [sale() | change], PRODUCT_CHANGES: [product() | change]}
+    arriving = {name: write_tables(tmp_path / name, {name: rows}) for name, rows in tables.items()}
+    (tmp_path / "export.tsv").write_text("order_number\n")
+
+    def run(command: str, **options: str) -> None:
+        main([command, f"--warehouse={warehouse.root}", *(f"--{name}={value}" for name, value in options.items())])
+
+    sources = write_tables(tmp_path / "tables", tables)
+    run("load-calendar")
+    for command in (
+        *("validate", "extend-calendar", "load-dimensions", "load-facts-staged", "load-facts", "load-facts-as-of"),
+        *("load-fulfilment", "merge-orders", "update-aggregate", "infer-products", "rekey-facts", "expire-products"),
+        "export",
+    ):
+        run(command, sources=sources)
+    for command in ("repair-products", "compact", "unused-folders"):
+        run(command)
+    for job, name in {"facts": SALES, "flags": SALES, "orders": ORDER_CHANGES, "products": PRODUCT_CHANGES}.items():
+        run(f"stream-{job}", files=arriving[name])
+    run("stream-daily-sales", sources=sources, files=arriving[SALES])
+    run("stream-release", sources=sources, files=arriving[SALES], changes=arriving[PRODUCT_CHANGES])
+    run("ingest-export", files=str(tmp_path / "export.tsv"))
+    run("sample", target=str(tmp_path / "sample"), share="1")
+
+    for name in (FACT_SALES, "fact_orders", "order_lines", "live_fact_sales", "order_status", "daily_region_sales"):
+        assert warehouse.read(name).count() == 1
+    assert Warehouse(spark, str(tmp_path / "sample")).read(PRODUCT.name).count() == 1
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "dimension_summary", awkward_dir, "--output", str(tmp_path / "summary")])
     assert spark.read.parquet(str(tmp_path / "summary")).count() == 4

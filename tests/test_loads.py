@@ -19,7 +19,7 @@ from starmart.plans.incremental import append_new_facts, reload_changed_months
 from starmart.sources.catalog import SourceError
 from starmart.sources.schemas import SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, TABLES
+from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, TABLES, order_date_gate
 from tests.support import ask, bag, frame, product, sale, small_sources
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
@@ -165,6 +165,14 @@ def test_the_calendar_is_extended_once(spark, warehouse):
     assert warehouse.read(DIM_DATE).count() == CALENDAR.day_count + 730
 
 
+def test_sales_in_a_gap_of_the_calendar_give_no_facts(spark, warehouse):
+    load_calendar(warehouse, CALENDAR)
+    sales = frame(spark, SALES, [sale(str(year), order_date=date(year, 1, 1)) for year in (1999, 2000, 2001, 2020)])
+    cover_sales(warehouse, sales.where("order_number = '2000'"))
+    assert sorted(bag(order_date_gate(sales, warehouse.read(DIM_DATE)), "order_number")) == [("2000",), ("2020",)]
+    assert order_date_gate(sales, warehouse.read(DIM_DATE).limit(0)).isEmpty()
+
+
 def test_incremental_loads_go_on_from_a_full_load_and_from_each_other(spark, warehouse):
     sales = [
         sale("loaded in full", order_date=date(2018, 1, 9)),

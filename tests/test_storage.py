@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.runtime import in_parallel, scratch_folder, scratch_scope
+from starmart.runtime import build_session, in_parallel, scratch_folder, scratch_scope
 from starmart.sources.catalog import Location, SourceError, Sources
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import PRODUCTS, REGIONS, SALES, SCHEMAS
 from starmart.sources.warehouse import Warehouse, WriteConflict
-from tests.support import bag, final_plan, frame, product, sale
+from tests.support import bag, final_plan, frame, product, sale, settings
 
 
 def ids(rows) -> list[int]:
@@ -30,14 +30,14 @@ def test_a_source_reads_the_same_from_any_format(spark, tmp_path, file_format):
     sales, path = frame(spark, SALES, [sale(), sale("B", quantity=None, promotion_code="é")]), str(tmp_path / "sales")
     sales.write.format(file_format).option("header", True).save(path)
     sources = Sources.from_config(spark, {SALES: {"path": path, "format": file_format, "options": {"header": "true"}}})
-    assert bag(sources.read(SALES)) == bag(sources.verified(SALES).read(SALES)) == bag(sales)
+    assert bag(sources.read(SALES)) == bag(sources.read_verified(SALES)) == bag(sales)
 
 
 def test_a_catalog_table_with_narrower_types_and_more_columns_is_conformed(spark):
     products = frame(spark, PRODUCTS, [product()])
     narrow = products.withColumns({"product_id": F.col("product_id").cast("short"), "note": F.lit("")})
     narrow.select(*reversed(narrow.columns)).createOrReplaceTempView("narrow_products")
-    conformed = Sources(spark, {PRODUCTS: Location(table="narrow_products")}).verified(PRODUCTS).read(PRODUCTS)
+    conformed = Sources(spark, {PRODUCTS: Location(table="narrow_products")}).read_verified(PRODUCTS)
     assert (conformed.dtypes, conformed.collect()) == (products.dtypes, products.collect())
 
 
@@ -45,7 +45,7 @@ def test_columns_stored_under_other_names_and_types_are_mapped(spark, tmp_path):
     (tmp_path / "regions.csv").write_text("Name;Number\nNorth;7\n")
     columns = {"region_id": "CAST(Number AS INT)", "region_name": "Name"}
     location = Location(str(tmp_path), "csv", options={"header": "true", "sep": ";"}, columns=columns)
-    assert Sources(spark, {REGIONS: location}).verified(REGIONS).read(REGIONS).collect() == [(7, "North")]
+    assert Sources(spark, {REGIONS: location}).read_verified(REGIONS).collect() == [(7, "North")]
 
 
 def test_every_schema_problem_is_reported(spark):
@@ -56,6 +56,13 @@ def test_every_schema_problem_is_reported(spark):
         Sources(spark, {}).read(SALES)
 
 
+def test_session_defaults_yield_to_the_clusters_own_settings(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    assert spark.conf.get(threshold) == "32m"
+    with settings(spark, {threshold: "1m"}):
+        assert build_session().conf.get(threshold) == "1m"
+
+
 def test_a_cluster_without_shared_scratch_space_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -114,7 +121,7 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, warehouse):
     rows = spark.range(6).withColumns({"outer": F.lit(1), "inner": F.nullif(F.col("id") % 3, F.lit(0))})
     kept_files = {path for path in warehouse.replace("a", rows, ["outer", "inner"]).inputFiles() if "inner=1" in path}
     with warehouse.transaction() as change:
-        change.replace_partitions("a", rows.where("id = 2"), [2, None])
+        change.replace_partitions("a", rows.where("id = 2"), "inner", [2, None])
     assert ids(warehouse.read("a")) == [1, 2, 4]
     assert kept_files and kept_files < set(warehouse.read("a").inputFiles())
     assert "PartitionFilters: [isnotnull(inner" in final_plan(warehouse.read("a").where("inner = 1"))
