@@ -5,14 +5,14 @@ Both operators take `lines` with a non-null `basket` and `item`; repeated lines
 
 import math
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.operators.skew import shuffle_partitions
-from starmart.runtime import computed_once, in_parallel, materialize
+from starmart.runtime import computed_once, materialize, materialize_all
 
 _PAIR = ("item_a", "item_b")
 
@@ -28,35 +28,32 @@ def frequent_pairs(lines: DataFrame, min_baskets: int, large_basket: int = 32) -
     more baskets than that, so every frequent pair is still met at least once, and the missed baskets
     are probed for just the pairs that were met. `large_basket` never changes the result.
     """
-    counted = Observation()
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size")).observe(counted, F.count("*").alias("baskets"))
+    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
     large_baskets = materialize(sizes.where(F.col("size") > large_basket))
-    small, in_large = in_parallel(
-        lines.sparkSession,
-        [
-            partial(materialize, _weighted_baskets(lookup(lines, large_baskets, "basket", "anti"))),
-            partial(materialize, lookup(lines, large_baskets, "basket").distinct()),
-        ],
+    small, in_large = materialize_all(
+        _weighted_baskets(lookup(lines, large_baskets, "basket", "anti")),
+        lookup(lines, large_baskets, "basket").distinct(),
     )
 
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
-    sat_out = materialize(ranked.where(F.col("rank") < min_baskets).select("basket", "item"))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    sat_out, item_counts = materialize_all(
+        in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets).select("basket", "item"),
+        _item_counts(small, in_large),
+    )
     remaining = lookup(in_large, sat_out, ["basket", "item"], "anti")
-
     met = materialize(_add_up(_pairs_in_small(small), _pairs_in_large(remaining, large_basket)))
+
     pairs = _add_up(met, _missed_baskets(met, sat_out, in_large, min_baskets))
     pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
-
-    item_counts = materialize(
-        small.select(F.explode("items").alias("item"), "baskets")
-        .unionByName(in_large.select("item", F.lit(1).alias("baskets")))
-        .groupBy("item")
-        .agg(F.sum("baskets"))
-    )
     for side, total in zip(_PAIR, ("a_baskets", "b_baskets")):
         pairs = lookup(pairs, item_counts.toDF(side, total), side, skew_of=met)
-    return pairs.withColumn("all_baskets", F.lit(counted.get["baskets"]).cast("long"))
+    weights = small.select("baskets").union(large_baskets.select(F.lit(1)))
+    return pairs.withColumn("all_baskets", weights.agg(F.sum("baskets")).scalar())
+
+
+def _item_counts(small: DataFrame, in_large: DataFrame) -> DataFrame:
+    in_small = small.select(F.explode("items").alias("item"), "baskets")
+    return in_small.union(in_large.select("item", F.lit(1))).groupBy("item").agg(F.sum("baskets"))
 
 
 def _weighted_baskets(lines: DataFrame) -> DataFrame:
@@ -125,10 +122,8 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
 
     levels = []
     while True:
-        widest = Observation()
-        extensions = _frequent_extensions(remainders, support).observe(widest, F.max(F.size("next")).alias("size"))
-        levels.append(materialize(extensions))
-        if (widest.get["size"] or 0) < 2:
+        levels.append(materialize(_frequent_extensions(remainders, support)))
+        if levels[-1].where(F.size("next") > 1).isEmpty():
             found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("next"))
             return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
         remainders = materialize(_extend(remainders, levels[-1]))

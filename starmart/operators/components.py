@@ -5,7 +5,7 @@ Beyond" (2014), with pointer jumping. The number of edges never grows, and chain
 geometrically.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while True:
-        progress = Observation()
-        edges = materialize(_contract(edges).observe(progress, F.count_if("moved").alias("moved"))).drop("moved")
-        if not progress.get["moved"]:
+        contracted = materialize(_contract(edges))
+        edges = contracted.drop("moved")
+        if contracted.where("moved").isEmpty():
             return edges
 
 

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -99,6 +100,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent DataFrames side by side."""
+    return in_parallel(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """The same rows, shielded from later filters.
 

@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     ShortType,
     StringType,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 from starmart.runtime import in_parallel
@@ -108,10 +110,13 @@ class Sources:
 
 
 def conform_columns(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the schema's columns in its order and types."""
-    return rows.selectExpr(
-        *(f"CAST({column.name} AS {column.dataType.simpleString()}) AS {column.name}" for column in schema)
-    )
+    """Select the schema's columns in its order and types. Timestamps with a zone become UTC."""
+    zoned = {name.lower() for name, data_type in rows.dtypes if data_type == "timestamp"}
+
+    def value(name: str) -> str:
+        return f"timestampadd(MICROSECOND, unix_micros({name}), TIMESTAMP_NTZ '1970-01-01')" if name in zoned else name
+
+    return rows.selectExpr(*(f"CAST({value(one.name)} AS {one.dataType.simpleString()}) {one.name}" for one in schema))
 
 
 def _mismatches(name: str, stored: StructType) -> list[str]:
@@ -134,4 +139,4 @@ def _widens_to(found: DataType, declared: DataType) -> bool:
         return whole_digits_fit and found.scale <= declared.scale
     if isinstance(declared, StringType):
         return isinstance(found, StringType)
-    return found == declared
+    return found == declared or (found, declared) == (TimestampType(), TimestampNTZType())

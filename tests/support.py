@@ -6,12 +6,13 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart.runtime import SINGLE_MACHINE_SETTINGS, build_session
@@ -164,3 +165,16 @@ def final_plan(rows: DataFrame) -> str:
     """Run the DataFrame and return the physical plan that was executed."""
     rows.collect()
     return plan_of(rows).partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_write_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that is written as Parquet inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans

@@ -8,7 +8,7 @@ from starmart.dataset import Dataset
 from starmart.plans.queries import load_fact_sales
 from starmart.reports import queries as reports
 from starmart.reports.revenue import sales_cube
-from tests.support import bag, plan_of, settings
+from tests.support import bag, plan_of, recorded_write_plans, settings
 
 
 @pytest.fixture(autouse=True)
@@ -23,8 +23,9 @@ def sales_scan(plan: str) -> tuple[set[str], str]:
     return set(re.findall(r"(\w+):", columns)), filters
 
 
-def test_the_fact_load_skips_files_by_date_and_shuffles_only_to_lay_out_months(spark, tables_dir, written_plans):
-    load_fact_sales(spark, tables_dir)
+def test_the_fact_load_skips_files_by_date_and_shuffles_only_to_lay_out_months(spark, tables_dir):
+    with recorded_write_plans() as written_plans:
+        load_fact_sales(spark, tables_dir)
     columns, filters = sales_scan(written_plans[-1])
     assert "recorded_at" not in columns and "LessThanOrEqual(order_date,2022-12-31)" in filters
     assert re.findall(r"Exchange \w+partitioning\((\w+)", written_plans[-1]) == ["order_month"]

@@ -1,6 +1,7 @@
 """Sources by logical name, and tables that change all at once or not at all."""
 
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -48,6 +49,13 @@ def test_columns_stored_under_other_names_and_types_are_mapped(spark, tmp_path):
     assert Sources(spark, {REGIONS: location}).read_verified(REGIONS).collect() == [(7, "North")]
 
 
+def test_timestamps_with_a_zone_are_read_as_utc(spark):
+    zoned = frame(spark, SALES, [sale()]).withColumn("recorded_at", F.expr("TIMESTAMP '2019-11-03 01:30:00.000001-08'"))
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        recorded_at = Sources(spark, {SALES: zoned}).read_verified(SALES).first().recorded_at
+    assert recorded_at == datetime(2019, 11, 3, 9, 30, 0, 1)
+
+
 def test_every_schema_problem_is_reported(spark):
     unfit = frame(spark, SALES, [sale()]).drop("quantity").withColumn("unit_price", F.lit(1.5))
     with pytest.raises(SourceError, match="lacks the column quantity; src_sales.unit_price is double"):
