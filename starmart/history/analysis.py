@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import count_total, money_total, net
-from starmart.operators.as_of import lookup_as_of, valid_spans
+from starmart.operators.as_of import DailyVersions, valid_spans
 from starmart.operators.calendar import DateRange
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines
@@ -55,16 +55,8 @@ def restatement_impact(sales: DataFrame, versions: DataFrame, days: DateRange) -
     paired = lookup(slim, present, PRODUCT.natural_key).withColumns(
         {"category_then": F.col("product_category"), "is_moved": F.col(PRODUCT.key) != F.col("present_key")}
     )
-    restated = lookup_as_of(
-        sales.where(days.contains(F.col("order_date"))),
-        paired,
-        PRODUCT,
-        ["category_then", "category_now", "is_moved"],
-        on="product_id",
-        day="order_date",
-        within=days,
-        how="inner",
-    )
+    history = DailyVersions.of(paired, PRODUCT, ["category_then", "category_now", "is_moved"], days)
+    restated = history.add_to(sales.where(days.contains(F.col("order_date"))), "product_id", "order_date", "inner")
     return restated.groupBy(F.year("order_date").alias("order_year"), "category_then", "category_now").agg(
         F.count("*").alias("sale_count"),
         F.count_if("is_moved").alias("moved_count"),

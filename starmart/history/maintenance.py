@@ -9,12 +9,13 @@ from starmart.functions.sales import money_total
 from starmart.operators import scd2
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.lookup import lookup
+from starmart.operators.skew import fits_broadcast
 from starmart.plans.dimensions import advance_load_time, checked_sources, refresh_dimension
 from starmart.runtime import materialize
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import FACT_SALES, PRODUCT, months_in, product_members
+from starmart.star import FACT_SALES, PRODUCT, in_months, months_in, product_members
 
 
 def expire_deleted_products(sources: Sources, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -93,6 +94,7 @@ def repoint_facts(change: Transaction, key: str, moves: DataFrame) -> None:
     """Swap the facts' `key` for its `new_key` in `moves`, rewriting only the months where one occurs."""
     facts, moves = change.read(FACT_SALES), moves.select(key, "new_key")
     if months := months_in(lookup(facts, moves, key, "semi")):
-        affected = lookup(facts.where(F.col("order_month").isin(months)), moves, key, "left")
+        affected = lookup(facts.where(in_months(months)), moves, key, "left")
         repointed = affected.withColumn(key, F.coalesce("new_key", key)).drop("new_key")
-        change.replace_partitions(FACT_SALES, repointed, "order_month", months)
+        # A broadcast join leaves the rows in their months, so they need no shuffle at all.
+        change.replace_partitions(FACT_SALES, repointed, "order_month", months, rebalance=not fits_broadcast(moves))

@@ -6,6 +6,8 @@ shrinks to a bounded list of disjoint spans that an equi-join can search.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,35 +71,38 @@ def valid_spans(
     )
 
 
-def lookup_as_of(
-    rows: DataFrame,
-    versions: DataFrame,
-    dimension: Dimension,
-    columns: Sequence[str],
-    *,
-    on: str,
-    day: str,
-    within: DateRange,
-    how: JoinType = "left",
-) -> DataFrame:
-    """Add `columns` of the version of member `on` that was valid as each row's `day` began.
-
-    No row is multiplied. Days outside `within` have no version.
-    """
-
-    def first_midnight_from(moment: Column) -> Column:
-        return within.day_number((moment - F.expr("INTERVAL 1 MICROSECOND")).cast("date")) + 1
-
-    spans = materialize(valid_spans(versions, dimension, columns, first_midnight_from, within.day_count))
-    tick = within.day_number(day)
-    matched = lookup(
-        rows.withColumn("block", _block_of(tick)),
-        spans.withColumnRenamed(dimension.natural_key, on),
-        [on, "block"],
-        how,
-        where=tick.between(F.col("first_tick"), F.col("last_tick")),
-    )
-    return matched.drop("block", "first_tick", "last_tick")
+@dataclass(frozen=True)
+class DailyVersions:
+    """Which version of each member was valid as each day of a range began."""
+
+    natural_key: str
+    days: DateRange
+    spans: DataFrame
+
+    @classmethod
+    def of(cls, versions: DataFrame, dimension: Dimension, columns: Sequence[str], days: DateRange) -> Self:
+        """Resolve the history, keeping the versions' `columns`."""
+
+        def first_midnight_from(moment: Column) -> Column:
+            return days.day_number((moment - F.expr("INTERVAL 1 MICROSECOND")).cast("date")) + 1
+
+        spans = valid_spans(versions, dimension, columns, first_midnight_from, days.day_count)
+        return cls(dimension.natural_key, days, materialize(spans))
+
+    def add_to(
+        self, rows: DataFrame, member: str, day: str, how: JoinType = "left", skew_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Add the columns of each row's version of `member` on its `day`. No row is multiplied."""
+        tick = self.days.day_number(day)
+        matched = lookup(
+            rows.withColumn("block", _block_of(tick)),
+            self.spans.withColumnRenamed(self.natural_key, member),
+            [member, "block"],
+            how,
+            where=tick.between(F.col("first_tick"), F.col("last_tick")),
+            skew_of=None if skew_of is None else skew_of.withColumn("block", _block_of(tick)),
+        )
+        return matched.drop("block", "first_tick", "last_tick")
 
 
 def _block_of(tick: Column) -> Column:

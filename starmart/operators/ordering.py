@@ -99,7 +99,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[Column], **measures: Co
     added = {}
     for name, measure in measures.items():
         offsets = [0]
-        for number in range(shuffle_partitions(rows)):
+        for number in range(max(by_slice, default=0) + 1):
             offsets.append(offsets[-1] + (by_slice[number][name] if number in by_slice else 0))
         sum_type = sums.schema[name].dataType
         added[name] = F.lit(offsets)[F.col(_SLICE)].cast(sum_type) + F.sum(measure).over(so_far)

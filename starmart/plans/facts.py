@@ -1,14 +1,16 @@
 """Rebuilding the sales facts. The old rows stay readable until the new ones are complete."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
 from starmart.functions.sales import sale_measures
-from starmart.operators.as_of import lookup_as_of
+from starmart.operators.as_of import DailyVersions
 from starmart.operators.calendar import DateRange
+from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Snapshot, Warehouse
@@ -76,13 +78,12 @@ def load_facts_as_of(sources: Sources, warehouse: Warehouse, days: DateRange) ->
     """
     snapshot = warehouse.snapshot()
     sales = sources.read_verified(schemas.SALES).where(days.contains(F.col("order_date")))
-    for dimension, id_column, attribute in (
-        (STATE, "customer_state_id", "region_id"),
-        (PRODUCT, "product_id", "retail_price"),
-    ):
-        versions, columns = snapshot.read(dimension.name), [dimension.key, attribute]
-        sales = lookup_as_of(sales, versions, dimension, columns, on=id_column, day="order_date", within=days)
-    facts = with_date_keys(sales).select(
+    kept = {STATE: [STATE.key, "region_id"], PRODUCT: [PRODUCT.key, "retail_price"]}
+    resolving = [partial(DailyVersions.of, snapshot.read(one.name), one, kept[one], days) for one in kept]
+    states, products = in_parallel(warehouse.spark, resolving)
+
+    placed = states.add_to(sales, "customer_state_id", "order_date")
+    facts = with_date_keys(products.add_to(placed, "product_id", "order_date", skew_of=sales)).select(
         "order_number",
         "order_date_key",
         "ship_date_key",

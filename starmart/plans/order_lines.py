@@ -7,10 +7,11 @@ from starmart.functions.dates import month_key
 from starmart.functions.sales import sale_measures
 from starmart.operators.changes import CHANGE_ORDER, is_delete, latest_per_key
 from starmart.operators.lookup import lookup
+from starmart.operators.skew import fits_broadcast
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import BY_MONTH, months_in
+from starmart.star import BY_MONTH, in_months, months_in
 
 ORDER_LINES = "order_lines"
 LINE_KEY = ("order_number", "product_id")
@@ -47,17 +48,16 @@ def merge_order_changes(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         accepted = accept_changes(change, _APPLIED_CHANGES, delivery)
         lines = change.read(ORDER_LINES)
         incoming = _as_lines(accepted.where(~is_delete()), F.col("change_id"))
-        if months := months_in(lookup(lines, accepted, LINE_KEY, "semi").unionByName(incoming)):
-            kept = lookup(lines.where(_in_months(months)), accepted, LINE_KEY, "anti")
-            change.replace_partitions(ORDER_LINES, kept.unionByName(incoming), "order_month", months)
+        keys = accepted.select(*LINE_KEY)
+        if months := months_in(lookup(lines, keys, LINE_KEY, "semi").unionByName(incoming)):
+            kept = lookup(lines.where(in_months(months)), keys, LINE_KEY, "anti")
+            # A broadcast join leaves the kept rows in their months, so only the incoming ones have to move.
+            in_place = fits_broadcast(keys)
+            merged = kept.unionByName(incoming.hint("rebalance", *BY_MONTH) if in_place else incoming)
+            change.replace_partitions(ORDER_LINES, merged, "order_month", months, rebalance=not in_place)
     return warehouse.read(ORDER_LINES).drop(*BY_MONTH)
 
 
 def _as_lines(sales: DataFrame, change_id: Column) -> DataFrame:
     added = {**sale_measures(), "last_change_id": change_id, "order_month": month_key("order_date")}
     return sales.withColumns(added).select(*SALE_COLUMNS, *added)
-
-
-def _in_months(months: list[int | None]) -> Column:
-    dated = F.col("order_month").isin([month for month in months if month is not None])
-    return dated | F.col("order_month").isNull() if None in months else dated

@@ -24,7 +24,7 @@ from starmart.plans.full_load import load_warehouse
 from starmart.quality.checks import table_census, with_sale_counts
 from starmart.sources import schemas
 from starmart.sources.warehouse import Snapshot
-from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, order_date_gate, read_facts
+from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Columns, Dimensions, order_date_gate, read_facts
 
 _MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 _SECOND_DELIVERY_FROM = datetime(2023, 2, 15)
@@ -58,7 +58,7 @@ def load_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _described_facts(star: Snapshot, **columns) -> DataFrame:
+def _described_facts(star: Snapshot, **columns: Columns) -> DataFrame:
     return Dimensions.read(star).describe(read_facts(star), **columns)
 
 
@@ -152,15 +152,14 @@ def load_fact_sales_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the facts in four runs by arrival time, starting each twice; return what each added per month."""
+    """Load the facts in four runs by arrival time, repeating the second; return what each added per month."""
     data = Dataset(spark, data_dir)
     sources, warehouse = data.sources.verified(schemas.SALES), data.stored_warehouse(with_calendar=True)
-    runs = [
-        appended.withColumn("run_number", F.lit(number))
-        for number, cutoff in enumerate((*_MONTHLY_CUTOFFS, None), start=1)
-        for _attempt in range(2)
-        if (appended := incremental.append_new_facts(sources, warehouse, cutoff)) is not None
-    ]
+    cutoffs, runs = (*_MONTHLY_CUTOFFS, None), []
+    for number in (1, 2, 2, 3, 4):
+        appended = incremental.append_new_facts(sources, warehouse, cutoffs[number - 1])
+        if appended is not None:
+            runs.append(appended.withColumn("run_number", F.lit(number)))
     return (
         reduce(DataFrame.unionByName, runs)
         .groupBy("run_number", "order_month")

@@ -45,9 +45,9 @@ SINGLE_MACHINE_SETTINGS = {
 _scratch_scope: ContextVar[list[Folder] | None] = ContextVar("scratch_scope", default=None)
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for warehouse loads. Results never depend on these settings."""
-    builder = SparkSession.builder.appName("starmart").config(map={**_FIXED_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("starmart").config(map={**_FIXED_SETTINGS, **(overrides or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in _DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
@@ -55,6 +55,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """Make a new folder that every executor can reach. It lasts until its scope or the application ends."""
     folder = Folder.at(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"

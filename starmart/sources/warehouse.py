@@ -118,15 +118,20 @@ class Transaction(Snapshot):
         rows, partition_by = self.read(name), self.tables[name].partition_by
         self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Collection[int | None]) -> None:
-        """Swap the partitions in which `column` has one of `values` for `rows`."""
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, values: Collection[int | None], rebalance: bool = True
+    ) -> None:
+        """Swap the partitions in which `column` has one of `values` for `rows`.
+
+        Rows that still lie together by partition can do without the `rebalance` shuffle.
+        """
         table = self.tables.get(name) or Table(rows.schema.jsonValue(), [column])
         if column not in table.partition_by:
             raise ValueError(f"{name} is not partitioned by {column}")
         replaced = tuple(f"/{column}={_NULL_PARTITION if value is None else value}" for value in values)
         partitions = [partition for folder in table.folders for partition in self._partitions(folder, column)]
         kept = [partition for partition in partitions if not partition.endswith(replaced)]
-        self._add(name, replace(table, folders=kept), rows)
+        self._add(name, replace(table, folders=kept), rows, rebalance)
 
     def adopt(self, name: str, location: str, schema: StructType) -> None:
         """Let Parquet data that lies elsewhere be the table's rows. It is never copied or changed."""
@@ -137,11 +142,11 @@ class Transaction(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
-    def _add(self, name: str, table: Table, rows: DataFrame) -> None:
+    def _add(self, name: str, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
             raise TypeError(f"{name} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        if table.partition_by:
+        if table.partition_by and rebalance:
             # Gathers each partition into well-sized files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
         folder = f"{name}/write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"

@@ -91,6 +91,12 @@ def months_in(rows: DataFrame) -> list[int | None]:
     return [month for (month,) in rows.select("order_month").distinct().collect()]
 
 
+def in_months(months: Sequence[int | None]) -> Column:
+    """Whether `order_month` is one of `months`, in which None stands for rows without an order date."""
+    dated = F.col("order_month").isin([month for month in months if month is not None])
+    return dated | F.isnull("order_month") if None in months else dated
+
+
 def read_facts(snapshot: Snapshot) -> DataFrame:
     """The fact table without its partition column."""
     return snapshot.read(FACT_SALES).drop(*BY_MONTH)

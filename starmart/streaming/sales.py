@@ -9,6 +9,7 @@ from starmart.functions.sales import count_total, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators import junk
 from starmart.quality.reconciliation import find_rejects
+from starmart.runtime import settings
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Transaction, Warehouse
 from starmart.star import DIM_DATE, FLAGS, Dimensions, order_date_gate
@@ -34,8 +35,14 @@ def start_fact_load(sales: DataFrame, warehouse: Warehouse, every: str | None =
     return start_job("fact_load", sales, warehouse, append, every)
 
 
-def start_sale_flags(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Count the sales of each flag combination, and give a combination its key when it is first seen."""
+def start_sale_flags(
+    sales: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Count the sales of each flag combination, and give a combination its key when it is first seen.
+
+    The counts are streaming state, with one entry per dimension row. It is split over
+    `state_partitions`, by default one per core, and the first start fixes that number.
+    """
     usage = sales.withColumns(sale_flags()).groupBy(*FLAGS.attributes).agg(
         F.count("*").alias("sale_count"),
         F.min("recorded_at").alias("first_recorded_at"),
@@ -47,7 +54,9 @@ def start_sale_flags(sales: DataFrame, warehouse: Warehouse, every: str | None =
         stored = change.read(FLAGS.name) if FLAGS.name in change else None
         change.append(FLAGS.name, junk.new_rows(stored, seen, FLAGS, utc_now()))
 
-    return start_job("sale_flags", usage, warehouse, record, every)
+    stores = state_partitions or sales.sparkSession.sparkContext.defaultParallelism
+    with settings(sales.sparkSession, {"spark.sql.shuffle.partitions": str(stores)}):
+        return start_job("sale_flags", usage, warehouse, record, every)
 
 
 def start_daily_sales(

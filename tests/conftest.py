@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from starmart.runtime import settings
 from starmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import LARGE_INPUT_SETTINGS, settings, start_session, write_tables
+from tests.support import LARGE_INPUT_SETTINGS, start_session, write_tables
 
 
 @pytest.fixture(scope="session")

@@ -37,19 +37,6 @@ def start_session() -> SparkSession:
     return spark
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
-
-
 def sale(order_number: str = "A", **values) -> dict:
     """An ordinary sale of product 1 in state 10, with some values replaced."""
     ordinary = {

@@ -11,10 +11,11 @@ from starmart.functions import dates
 from starmart.functions.sales import sale_flags, sale_measures
 from starmart.functions.text import fold_code, fold_label
 from starmart.operators.calendar import DateRange, build_calendar, date_series
+from starmart.runtime import settings
 from starmart.sources.schemas import PRODUCT_ATTRIBUTES, PRODUCTS, SALES
 from starmart.star import FLAGS, PRODUCT
 from tests.awkward import stored_hash
-from tests.support import frame, product, sale, settings
+from tests.support import frame, product, sale
 
 
 def test_calendar_agrees_with_a_day_by_day_count(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators import components
-from starmart.operators.as_of import lookup_as_of
+from starmart.operators.as_of import DailyVersions
 from starmart.operators.baskets import frequent_pairs, frequent_sets
 from starmart.operators.calendar import DateRange, date_series
 from starmart.operators.keys import assign_surrogate_keys
@@ -20,10 +20,10 @@ from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines, with_running_totals
 from starmart.operators.series import fill_gaps
 from starmart.operators.skew import find_hot_keys
-from starmart.runtime import materialize
+from starmart.runtime import materialize, settings
 from starmart.sources.schemas import STORED_PRODUCTS
 from starmart.star import PRODUCT
-from tests.support import bag, final_plan, frame, settings
+from tests.support import bag, final_plan, frame
 
 ROWS = 60_000
 
@@ -150,8 +150,8 @@ def test_as_of_lookup_finds_the_winner_among_tangled_versions(spark):
         versions.append({"product_key": key, "product_id_nk": key % 2, "start_date": start, "end_date": end})
 
     probes = date_series(spark, days).withColumn("product_id", F.explode(F.lit([0, 1, 2]).cast("array<bigint>")))
-    history = frame(spark, STORED_PRODUCTS, versions)
-    found = lookup_as_of(probes, history, PRODUCT, ["product_key"], on="product_id", day="date", within=days).collect()
+    history = DailyVersions.of(frame(spark, STORED_PRODUCTS, versions), PRODUCT, ["product_key"], days)
+    found = history.add_to(probes, "product_id", "date").collect()
     assert len(found) == 3 * days.day_count
     for day, product_id, key in found:
         midnight = datetime(day.year, day.month, day.day)

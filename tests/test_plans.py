@@ -8,7 +8,8 @@ from starmart.dataset import Dataset
 from starmart.plans.queries import load_fact_sales
 from starmart.reports import queries as reports
 from starmart.reports.revenue import sales_cube
-from tests.support import bag, plan_of, recorded_write_plans, settings
+from starmart.runtime import settings
+from tests.support import bag, plan_of, recorded_write_plans
 
 
 @pytest.fixture(autouse=True)

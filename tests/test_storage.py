@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starmart.runtime import build_session, in_parallel, scratch_folder, scratch_scope
+from starmart.runtime import build_session, in_parallel, scratch_folder, scratch_scope, settings
 from starmart.sources.catalog import Location, SourceError, Sources
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import PRODUCTS, REGIONS, SALES, SCHEMAS
 from starmart.sources.warehouse import Warehouse, WriteConflict
-from tests.support import bag, final_plan, frame, product, sale, settings
+from tests.support import bag, final_plan, frame, product, sale
 
 
 def ids(rows) -> list[int]:

@@ -20,7 +20,7 @@ from starmart.operators.calendar import DateRange
 from starmart.plans import monthly_aggregate, order_lines
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.exports import WIDE_SALES, export_wide_sales
-from starmart.plans.facts import load_facts
+from starmart.plans.facts import load_facts, load_facts_staged
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.star import FACT_SALES, PRODUCT
@@ -69,9 +69,10 @@ def test_repaired_history_is_sound_stable_and_followed_by_the_facts(data):
     assert bag(warehouse.read(PRODUCT.name)) == bag(repaired)
 
 
-def test_rekeyed_facts_point_to_current_versions_of_the_same_products(data):
+@pytest.mark.parametrize("load", [load_facts, load_facts_staged])
+def test_rekeyed_facts_point_to_current_versions_of_the_same_products(data, load):
     warehouse = data.stored_warehouse(with_calendar=True)
-    load_facts(data.sources, warehouse)
+    load(data.sources, warehouse)
 
     def facts_of_current_products() -> Counter:
         current = warehouse.read(PRODUCT.name).where("is_current").select(PRODUCT.key, PRODUCT.natural_key)
