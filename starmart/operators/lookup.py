@@ -45,10 +45,12 @@ def lookup(
     if only_filters:
         table = table.select(*keys)
 
-    if not fits_broadcast(table) and may_fit_broadcast(table) and not fits_one_task(rows):
+    is_small = fits_broadcast(table)
+    if not is_small and may_fit_broadcast(table) and not fits_one_task(rows):
         # Spark sizes a join as the product of its sides. Measuring is far cheaper than shuffling the rows.
         table = materialize(table)
-    if fits_broadcast(table):
+        is_small = fits_broadcast(table)
+    if is_small:
         return join(rows, F.broadcast(table), keys)
 
     if only_filters:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 2
 
+_TINY_BYTES = 2 * 2**20
+_MAX_EXPANSION = 8
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
@@ -21,12 +24,16 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size is within `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether the rows are small enough to broadcast.
 
-    Spark derives the size from the files read and cannot foresee an `explode`, so materialize
-    exploded rows first.
+    Their size must be within `spark.sql.autoBroadcastJoinThreshold`. Spark derives that size from
+    compressed files, so unless those are tiny, the rows are also counted to bound their size in memory.
     """
-    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
+    threshold = _settings(rows).autoBroadcastJoinThreshold()
+    if _size(rows._jdf.queryExecution().optimizedPlan()) > threshold:
+        return False
+    row_width = rows._jdf.schema().defaultSize()
+    return _input_size(rows) <= _TINY_BYTES or rows.count() * row_width <= threshold * _MAX_EXPANSION
 
 
 def may_fit_broadcast(rows: DataFrame) -> bool:

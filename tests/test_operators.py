@@ -19,7 +19,7 @@ from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines, with_running_totals
 from starmart.operators.series import fill_gaps
-from starmart.operators.skew import find_hot_keys
+from starmart.operators.skew import find_hot_keys, fits_broadcast, may_fit_broadcast
 from starmart.runtime import materialize, settings
 from starmart.sources.schemas import STORED_PRODUCTS
 from starmart.star import PRODUCT
@@ -88,6 +88,14 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, skewed, members):
         assert "Broadcast" not in final_plan(lookup(skewed, members, "key"))
 
 
+def test_small_files_of_very_many_rows_do_not_pass_the_size_check(spark):
+    value = F.when(F.col("id") < 500_000, F.xxhash64("id")).otherwise(0).alias("value")
+    few, many = (materialize(spark.range(count).select(value)) for count in (500_000, 12_000_000))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert may_fit_broadcast(many) and not fits_broadcast(many)
+        assert fits_broadcast(few)
+
+
 def test_lookup_refuses_keys_of_different_types(skewed, members):
     with pytest.raises(TypeError, match="bigint in the rows but int"):
         lookup(skewed, members.withColumn("key", F.col("key").cast("int")), "key")
