@@ -49,6 +49,7 @@ _ARGUMENTS = {
     "table": {"--table": {"default": FACT_SALES, "help": "default: %(default)s"}},
     "name": {"name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"}},
     "data_dir": {"data_dir": {"help": "a folder of tables"}},
+    "statement": {"statement": {"help": "for example 'SELECT count(*) FROM fact_sales'"}},
     "output": {"--output": {"help": "a new folder for the result as Parquet; default: show its first rows"}},
 }
 

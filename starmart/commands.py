@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.history import audit, maintenance, repair
 from starmart.ingest import sales_export, snapshot
@@ -25,7 +25,7 @@ from starmart.registry import all_queries
 from starmart.sources.catalog import Sources
 from starmart.sources.schemas import ORDER_CHANGES, PRODUCT_CHANGES, PRODUCTS, SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, PRODUCT, Dimensions, read_facts
+from starmart.star import DIM_DATE, PRODUCT, TABLES, Dimensions, read_facts
 from starmart.streaming.orders import start_order_status
 from starmart.streaming.products import start_product_history
 from starmart.streaming.runner import read_stream
@@ -218,7 +218,16 @@ def unused_folders(warehouse: Warehouse) -> None:
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[name](spark, data_dir)
+    _deliver(all_queries()[name](spark, data_dir), output)
+
+
+def sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
+    """Run a Spark SQL statement on the five tables of the star."""
+    warehouse.snapshot().create_views(TABLES)
+    _deliver(warehouse.spark.sql(statement), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

@@ -42,7 +42,7 @@ def mapped_sources(spark: SparkSession, folder: str) -> Sources:
         schemas.STATES: tables["nation"].toDF("state_id", "state_name", "region_id"),
         schemas.REGIONS: tables["region"].toDF("region_id", "region_name"),
     }
-    return Sources(spark, {name: rows.to(schemas.SCHEMAS[name]) for name, rows in mapped.items()})
+    return Sources.of_frames(spark, mapped)
 
 
 def _sales(lineitem: DataFrame, orders: DataFrame, customer: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.calendar import DateRange
+from starmart.operators.changes import latest_per_key
 from starmart.operators.lookup import lookup
+from starmart.operators.scd2 import newest_current_rows
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.star import Columns, flatten_hierarchy
+from starmart.sources.warehouse import Snapshot
+from starmart.star import PRODUCT, STATE, Columns, Dimensions, flatten_hierarchy, read_facts
 
 
 @dataclass(frozen=True)
@@ -24,6 +28,20 @@ class SalesMart:
     sources: Sources
     calendar: DateRange
 
+    @classmethod
+    def of_star(cls, star: Snapshot, calendar: DateRange) -> Self:
+        """The facts of a loaded star instead, such as a development sample, with its members' current attributes."""
+        dimensions = Dimensions.read(star)
+        products = newest_current_rows(dimensions.product, PRODUCT)
+        states = newest_current_rows(dimensions.state, STATE)
+        tables = {
+            schemas.SALES: dimensions.sales_of(read_facts(star)),
+            schemas.PRODUCTS: products.withColumnRenamed(PRODUCT.natural_key, "product_id"),
+            schemas.STATES: states.withColumnRenamed(STATE.natural_key, "state_id"),
+            schemas.REGIONS: latest_per_key(states, ["region_id"], [STATE.key]),
+        }
+        return cls(Sources.of_frames(star.spark, tables), calendar)
+
     def sales(self) -> DataFrame:
         """All source sales, facts or not."""
         return self.sources.read(schemas.SALES)

@@ -75,6 +75,11 @@ class Sources:
         """Bind names from a mapping of each name to the fields of its `Location`."""
         return cls(spark, {name: Location(**fields) for name, fields in config.items()})
 
+    @classmethod
+    def of_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> Self:
+        """Bind names to DataFrames that may lack some declared columns, which are then null."""
+        return cls(spark, {name: rows.to(SCHEMAS[name]) for name, rows in frames.items()})
+
     def read(self, name: str) -> DataFrame:
         """The source with its declared columns and types."""
         binding, declared = self._binding(name), SCHEMAS[name]

@@ -1,5 +1,6 @@
 """Upserts that cost as much as the rows that changed, however large the table is."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.changes import latest_per_key
 from starmart.operators.lookup import lookup
+from starmart.runtime import materialize
 from starmart.sources.warehouse import Snapshot, Transaction
 
 _REVISION = "revision"
@@ -33,6 +35,11 @@ class KeyedTable:
             rows = latest_per_key(rows, self.keys, [_REVISION])
         return rows.drop(_REVISION)
 
+    def read_filtered(self, snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that the filter `keep` lets through, without resolving the revisions of all others."""
+        candidates = materialize(keep(snapshot.read(self.name)).select(*self.keys))
+        return keep(self.read(snapshot, only=candidates))
+
     def upsert(self, change: Transaction, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, which hold each key once, and return them as written."""
         revision = self._revisions(change)

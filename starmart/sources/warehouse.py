@@ -72,6 +72,11 @@ class Snapshot:
         """The table's rows or, before its first write, no rows with the columns of `like`."""
         return self.read(name) if name in self else like.limit(0)
 
+    def create_views(self, names: Sequence[str]) -> None:
+        """Make tables available to `spark.sql` under their own names."""
+        for name in names:
+            self.read(name).createOrReplaceTempView(name)
+
     def locations(self, name: str) -> list[str]:
         """The folders that hold the table, for tools that read Parquet directly."""
         return self._locations(self.tables[name])

@@ -29,27 +29,42 @@ def start_order_status(changes: DataFrame, warehouse: Warehouse, every: str | No
         F.isnull("ship_date").alias("is_unshipped"),
         net().alias("net"),
     )
+    return start_job("order_status", narrow, warehouse, _update, every)
 
-    def update(change: Transaction, batch: DataFrame) -> None:
-        change.append(ORDER_CHANGE_LOG, batch)
-        arrived = change.read_last_write(ORDER_CHANGE_LOG)
-        ORDER_STATUS.upsert(change, _status(lookup(change.read(ORDER_CHANGE_LOG), arrived, "order_number", "semi")))
 
-    return start_job("order_status", narrow, warehouse, update, every)
+def _update(change: Transaction, batch: DataFrame) -> None:
+    """Swap what the batch's lines used to contribute for what they do now. An order's other lines rest."""
+    log = change.read_or_empty(ORDER_CHANGE_LOG, batch)
+    change.append(ORDER_CHANGE_LOG, batch)
+    arrived = change.read_last_write(ORDER_CHANGE_LOG)
+    known = lookup(log, arrived, LINE_KEY, "semi")
 
+    before_and_after = known.withColumn("sign", F.explode(F.lit([-1, 1])))
+    parts = _line_contributions(before_and_after.unionByName(arrived.withColumn("sign", F.lit(1))))
+    if ORDER_STATUS.name in change:
+        parts = parts.unionByName(ORDER_STATUS.read(change, only=arrived.select("order_number")))
+    status = parts.groupBy("order_number").agg(
+        F.sum("change_count").alias("change_count"),
+        F.max("last_changed_at").alias("last_changed_at"),
+        *(F.sum(name).alias(name) for name in ("live_lines", "deleted_lines", "unshipped_lines")),
+        money_total("net_amount").alias("net_amount"),
+    )
+    ORDER_STATUS.upsert(change, status)
 
-def _status(log: DataFrame) -> DataFrame:
-    """Changes shrink to lines before lines shrink to orders, so a huge order spreads over all tasks."""
-    lines = log.groupBy(*LINE_KEY).agg(
-        F.count_distinct("change_id").alias("change_count"),
+
+def _line_contributions(changes: DataFrame) -> DataFrame:
+    """What each line adds to its order's status, or with a negative `sign` takes from it."""
+    lines = changes.groupBy(*LINE_KEY, "sign").agg(
+        F.count_distinct("change_id").alias("changes"),
         F.max(F.struct(*CHANGE_ORDER, "is_live", "is_unshipped", "net")).alias("latest"),
     )
-    latest = F.col("latest")
-    return lines.groupBy("order_number").agg(
-        F.sum("change_count").alias("change_count"),
-        F.max(latest.changed_at).alias("last_changed_at"),
-        F.count_if(latest.is_live).alias("live_lines"),
-        F.count_if(~latest.is_live).alias("deleted_lines"),
-        F.count_if(latest.is_live & latest.is_unshipped).alias("unshipped_lines"),
-        money_total(F.when(latest.is_live, latest.net)).alias("net_amount"),
+    latest, sign = F.col("latest"), F.col("sign")
+    return lines.select(
+        "order_number",
+        (F.col("changes") * sign).alias("change_count"),
+        latest.changed_at.alias("last_changed_at"),
+        F.when(latest.is_live, sign).otherwise(0).alias("live_lines"),
+        F.when(~latest.is_live, sign).otherwise(0).alias("deleted_lines"),
+        F.when(latest.is_live & latest.is_unshipped, sign).otherwise(0).alias("unshipped_lines"),
+        F.when(latest.is_live, latest.net * sign).alias("net_amount"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.changes import is_delete, latest_per_key
+from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines
 from starmart.operators.scd2 import VALIDITY_COLUMNS, lasting_until
 from starmart.sources.keyed_table import KeyedTable
@@ -35,12 +36,11 @@ def read_product_history(snapshot: Snapshot) -> DataFrame:
 
 
 def _merge(change: Transaction, batch: DataFrame) -> None:
-    """Rework the timelines of the batch's products, and write only the rows that come out differently."""
+    """Rework the rows that the batch can affect, and write only those that come out differently."""
     role, role_type = F.struct("opens_version", "next_start"), "struct<opens_version:boolean,next_start:timestamp_ntz>"
     rows = batch.withColumn("stored_role", F.lit(None).cast(role_type))
     if PRODUCT_TIMELINE.name in change:
-        stored = PRODUCT_TIMELINE.read(change, only=batch.select(PRODUCT.natural_key))
-        rows = rows.unionByName(stored.select(*batch.columns, role.alias("stored_role")))
+        rows = rows.unionByName(_affected_rows(change, batch).select(*batch.columns, role.alias("stored_role")))
     effective = latest_per_key(rows, PRODUCT_TIMELINE.keys, ["change_id", "stored_role"])
 
     opens_version = ~F.col("hash_diff").eqNullSafe(F.col("previous_hash"))
@@ -53,3 +53,13 @@ def _merge(change: Transaction, batch: DataFrame) -> None:
     )
     differing = reworked.where(~role.eqNullSafe(F.col("stored_role")))
     PRODUCT_TIMELINE.upsert(change, differing.drop("stored_role", "previous_hash"))
+
+
+def _affected_rows(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+    """Per product, the version that its earliest new change falls into and all later rows. Older history rests."""
+    earliest = batch.groupBy(PRODUCT.natural_key).agg(F.min("start_date").alias("earliest"))
+    lasts_until_then = F.col("opens_version") & (F.coalesce("next_start", "earliest") >= F.col("earliest"))
+    is_affected = (F.col("start_date") >= F.col("earliest")) | lasts_until_then
+    return PRODUCT_TIMELINE.read_filtered(
+        snapshot, lambda rows: lookup(rows, earliest, PRODUCT.natural_key, "semi", where=is_affected)
+    )

@@ -14,8 +14,8 @@ from starmart.streaming.runner import read_stream
 def replay(sources: Sources, deliveries: Mapping[str, Sequence[Column]], start: Callable[..., StreamingQuery]) -> None:
     """Deliver sources in parts. After each part the job is started, catches up and stops.
 
-    `deliveries` gives each source the same number of conditions, of which every row meets exactly
-    one. `start` receives one stream per source, in the same order.
+    `deliveries` gives each source the same number of conditions, each selecting the rows of one
+    part. `start` receives one stream per source, in the same order.
     """
     spark = sources.spark
     folder = scratch_folder(spark, "replay")

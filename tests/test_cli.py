@@ -26,6 +26,8 @@ def test_snapshot_load_catch_up_and_check(warehouse, awkward_dir, tmp_path, caps
 
     main(["check", *places])
     assert "|1826      |2018-01-01|2022-12-31|0 " in capsys.readouterr().out
+    main(["sql", "SELECT count_if(is_weekend) FROM dim_date", "--warehouse", str(warehouse.root)])
+    assert "521|" in capsys.readouterr().out
 
 
 def test_every_other_command_runs_on_one_warehouse(spark, warehouse, tmp_path):

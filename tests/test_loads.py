@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from starmart.dataset import CALENDAR
+from starmart.dataset import CALENDAR, Dataset
+from starmart.mart import SalesMart
 from starmart.operators.scd2 import OPEN_END
 from starmart.plans import queries
 from starmart.plans.calendar import cover_sales, load_calendar
@@ -16,6 +17,9 @@ from starmart.plans.dimensions import list_changes, load_dimensions
 from starmart.plans.facts import FACT_STAGE, load_facts, load_facts_staged
 from starmart.plans.full_load import load_warehouse
 from starmart.plans.incremental import append_new_facts, reload_changed_months
+from starmart.reports.operations import shipping_lead_times
+from starmart.reports.products import top_products
+from starmart.reports.revenue import sales_cube
 from starmart.sources.catalog import SourceError
 from starmart.sources.schemas import SALES
 from starmart.sources.warehouse import Warehouse
@@ -221,3 +225,10 @@ def test_a_first_load_maps_keys_to_members_one_to_one(spark, awkward_dir):
     for key, member in members.items():
         pairs = bag(facts, key, *member)
         assert len(pairs) == len({pair[0] for pair in pairs}) == len({pair[1:] for pair in pairs}) > 1
+
+
+def test_reports_on_a_loaded_star_equal_those_on_its_sources(spark, awkward_dir, warehouse):
+    data = Dataset(spark, awkward_dir)
+    load_warehouse(data.sources, warehouse, CALENDAR, MONDAY)
+    for report in (sales_cube, top_products, shipping_lead_times):
+        assert bag(report(SalesMart.of_star(warehouse.snapshot(), CALENDAR))) == bag(report(data.mart()))

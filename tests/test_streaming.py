@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starmart.dataset import CALENDAR, LOAD_TIME
 from starmart.mart import SalesMart
@@ -16,9 +17,9 @@ from starmart.plans.full_load import load_warehouse
 from starmart.sources.schemas import ORDER_CHANGES, PRODUCT_CHANGES, PRODUCTS, SALES
 from starmart.sources.warehouse import Warehouse
 from starmart.star import FLAGS
-from starmart.streaming import orders, products, sales, waiting
+from starmart.streaming import orders, products, queries, sales, waiting
 from starmart.streaming.runner import read_stream
-from tests.support import bag, product, sale, small_sources, write_tables
+from tests.support import assert_matches_statement, bag, product, sale, small_sources, write_tables
 
 
 class Landing:
@@ -125,6 +126,15 @@ def test_late_changes_split_and_join_versions(warehouse, landing, crash_after_co
     assert versions() == [(1, OPEN_END)]
 
 
+@pytest.mark.parametrize("query", [queries.stream_product_history, queries.stream_order_status])
+def test_batches_that_are_mostly_in_order_but_partly_late_or_repeated(spark, awkward_dir, monkeypatch, query):
+    periods = [F.least(F.dayofyear("changed_at"), F.lit(36)) == day for day in (32, 33, 34, 36)]
+    is_late = F.col("change_id").between(0, 150) | (F.dayofyear("changed_at") < 32)
+    first, second, third, fourth = (period & ~is_late for period in periods)
+    monkeypatch.setattr(queries, "_shuffled", lambda: [first, second, third | first, is_late, fourth, second])
+    assert_matches_statement(query, spark, awkward_dir)
+
+
 def test_a_sale_is_released_once_whichever_comes_first(spark, warehouse, landing, crash_after_commit):
     streams = landing.stream(SALES), landing.stream(PRODUCT_CHANGES)
     start = partial(waiting.start_release, *streams, small_sources(spark).read(PRODUCTS), warehouse)
