@@ -86,8 +86,9 @@ class HotKeys:
     def salt(self, rows: DataFrame) -> Column:
         """The piece that each of `rows` goes to. Unlike a random number, it is the same when a task is retried.
 
-        The input partition splits even identical rows and needs no column to be read. Input with
-        too few partitions to keep the cluster busy is split by its values as well.
+        The input partition needs no column to be read, and splits even identical rows as finely as
+        their scan was split. Input with too few partitions to keep the cluster busy is split by its
+        values as well.
         """
         tasks = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
         values = rows.columns if _input_size(rows) < tasks * _settings(rows).filesMaxPartitionBytes() else ()
