@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Only the choice of plan rests on this sample; results always cover every row.
@@ -23,6 +23,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def scan_partition_bytes(spark: SparkSession) -> int:
+    """How many bytes of files the session gives one scan task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast.
 

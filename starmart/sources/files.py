@@ -69,11 +69,21 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Add a small text file that appears complete or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Add a small file that appears complete or not at all."""
         unfinished = self / f"_{uuid.uuid4().hex}"
         stream = self._file_system.create(unfinished._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         unfinished.move_to(self / name)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small file at a path or URL."""
+    folder, _, name = Folder.at(spark, location).url.rpartition("/")
+    return Folder.at(spark, f"{folder}/").read_text(name)
