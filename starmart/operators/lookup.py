@@ -7,7 +7,14 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import find_hot_keys, fits_broadcast, fits_one_task, may_fit_broadcast
+from starmart.operators.skew import (
+    KeySample,
+    find_hot_keys,
+    fits_broadcast,
+    fits_one_task,
+    looks_small,
+    may_fit_broadcast,
+)
 from starmart.runtime import materialize
 
 JoinType = Literal["inner", "left", "semi", "anti"]
@@ -25,7 +32,7 @@ def lookup(
     *,
     null_safe: bool = False,
     where: Column | None = None,
-    skew_of: DataFrame | None = None,
+    skew_of: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join `rows` to `table` on equally named key columns, and on `where` if given.
 
@@ -36,7 +43,8 @@ def lookup(
     3. Otherwise all rows are shuffled, with each hot key salted over several tasks.
 
     `skew_of` names a cheaper DataFrame in which to look for hot keys, such as the scan that a chain
-    of lookups starts from. Filter `rows` beforehand: Spark cannot push a filter through the salt.
+    of lookups starts from, or a sample that the chain shares. Filter `rows` beforehand: Spark cannot
+    push a filter through the salt.
     """
     keys = [on] if isinstance(on, str) else list(on)
     _require_equal_types(rows, table, keys)
@@ -46,6 +54,8 @@ def lookup(
         table = table.select(*keys)
 
     is_small = fits_broadcast(table)
+    if only_filters:
+        table = table.distinct()
     if not is_small and may_fit_broadcast(table) and not fits_one_task(rows):
         # Spark sizes a join as the product of its sides. Measuring is far cheaper than shuffling the rows.
         table = materialize(table)
@@ -53,8 +63,9 @@ def lookup(
     if is_small:
         return join(rows, F.broadcast(table), keys)
 
-    if only_filters:
-        table = table.distinct()
+    if looks_small(table):
+        # Left to itself, Spark would broadcast it all the same.
+        table = table.hint("merge")
     hot = find_hot_keys(rows if skew_of is None else skew_of, keys)
     if not hot:
         return join(rows, table, keys)

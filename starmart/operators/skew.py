@@ -4,19 +4,23 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Only the choice of plan rests on this sample; results always cover every row.
 _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 2
 
-_TINY_BYTES = 2 * 2**20
 _MAX_EXPANSION = 8
 
+_measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
@@ -28,17 +32,14 @@ def scan_partition_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast.
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, going by compressed files, puts the rows within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
 
-    Their size must be within `spark.sql.autoBroadcastJoinThreshold`. Spark derives that size from
-    compressed files, so unless those are tiny, the rows are also counted to bound their size in memory.
-    """
-    threshold = _settings(rows).autoBroadcastJoinThreshold()
-    if _size(rows._jdf.queryExecution().optimizedPlan()) > threshold:
-        return False
-    row_width = rows._jdf.schema().defaultSize()
-    return _input_size(rows) <= _TINY_BYTES or rows.count() * row_width <= threshold * _MAX_EXPANSION
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows look small, and their measured size in memory is at most eight times the threshold."""
+    return looks_small(rows) and _measure(rows) <= _settings(rows).autoBroadcastJoinThreshold() * _MAX_EXPANSION
 
 
 def may_fit_broadcast(rows: DataFrame) -> bool:
@@ -53,6 +54,19 @@ def fits_one_task(rows: DataFrame) -> bool:
     return _input_size(rows) <= to_bytes(budget)
 
 
+def _measure(rows: DataFrame) -> int:
+    """The bytes of all rows: their fixed width, plus every text, binary and nested value."""
+    if rows not in _measured:
+        sizes = [f"{rows._jdf.schema().defaultSize()}L"]
+        for field in rows.schema:
+            if isinstance(field.dataType, StringType | BinaryType):
+                sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
+            elif isinstance(field.dataType, ArrayType | MapType | StructType):
+                sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+        _measured[rows] = rows.coalesce(1).selectExpr(f"sum({' + '.join(sizes)})").collect()[0][0] or 0
+    return _measured[rows]
+
+
 def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
@@ -104,22 +118,38 @@ class HotKeys:
         return F.expr(f"xxhash64({columns}) IN ({literals})")
 
 
-def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """The keys, null included, that would fill more than half of an average shuffle partition.
-
-    There are at most two per partition, whatever the size of the data. Input that one task could
-    handle whole has none and is not scanned.
-    """
-    if fits_one_task(rows):
-        return HotKeys(columns, {}, share=0)
-    sample = rows.select(F.xxhash64(*columns).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count()
-    shares = counts.select("hash", (F.col("count") / counts.agg(F.sum("count")).scalar()).alias("share"))
-    all_pieces = shuffle_partitions(rows) * _PIECES_PER_PARTITION
-    hot = shares.where(F.col("share") * all_pieces > 1).collect()
-
-    # Powers of two leave only a few sets for each row to be tested against.
-    hashes_by_pieces = defaultdict(list)
-    for key in hot:
-        hashes_by_pieces[2 ** math.ceil(math.log2(key.share * all_pieces))].append(key.hash)
-    return HotKeys(columns, hashes_by_pieces, sum(key.share for key in hot))
+class KeySample:
+    """The hot keys of several sets of columns. One scan finds them all, when the first is asked for."""
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]) -> None:
+        self._rows, self._key_sets = rows, [tuple(columns) for columns in key_sets]
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys:
+        """The keys, null included, that would fill more than half of an average shuffle partition.
+
+        There are at most two per partition, whatever the size of the data. Input that one task could
+        handle whole has none and is not scanned.
+        """
+        number = self._key_sets.index(tuple(columns))
+        hot = [key for key in self._frequent if key.key_set == number]
+        # Powers of two leave only a few sets for each row to be tested against.
+        hashes_by_pieces = defaultdict(list)
+        for key in hot:
+            hashes_by_pieces[2 ** math.ceil(math.log2(key.pieces))].append(key.hash)
+        return HotKeys(columns, hashes_by_pieces, sum(key.share for key in hot))
+
+    @cached_property
+    def _frequent(self) -> list[Row]:
+        if fits_one_task(self._rows):
+            return []
+        hashes = F.posexplode(F.array(*(F.xxhash64(*columns) for columns in self._key_sets))).alias("key_set", "hash")
+        sample = self._rows.select(*dict.fromkeys(chain(*self._key_sets))).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.select(hashes).groupBy("key_set", "hash").count()
+        share = F.col("count") * len(self._key_sets) / counts.agg(F.sum("count")).scalar()
+        pieces = F.col("share") * shuffle_partitions(self._rows) * _PIECES_PER_PARTITION
+        return counts.withColumn("share", share).withColumn("pieces", pieces).where("pieces > 1").collect()
+
+
+def find_hot_keys(rows: DataFrame | KeySample, columns: Sequence[str]) -> HotKeys:
+    """The hot keys of one set of columns, as `KeySample.hot_keys` defines them."""
+    return (rows if isinstance(rows, KeySample) else KeySample(rows, columns)).hot_keys(columns)

@@ -154,6 +154,17 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of rows that tasks have read from files inside it."""
+    context, total = spark.sparkContext._jsc.sc(), []
+    first_stage = context.dagScheduler().nextStageId()
+    yield total
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    total.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+
+
 @contextmanager
 def recorded_write_plans() -> Iterator[list[str]]:
     """Collect the physical plan of everything that is written as Parquet inside the block."""

@@ -19,11 +19,11 @@ from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines, with_running_totals
 from starmart.operators.series import fill_gaps
-from starmart.operators.skew import find_hot_keys, fits_broadcast, may_fit_broadcast
+from starmart.operators.skew import KeySample, find_hot_keys, fits_broadcast, may_fit_broadcast
 from starmart.runtime import materialize, settings
 from starmart.sources.schemas import STORED_PRODUCTS
 from starmart.star import PRODUCT
-from tests.support import bag, final_plan, frame
+from tests.support import bag, counted_reads, final_plan, frame, plan_of
 
 ROWS = 60_000
 
@@ -96,6 +96,23 @@ def test_small_files_of_very_many_rows_do_not_pass_the_size_check(spark):
         assert fits_broadcast(few)
 
 
+@pytest.mark.parametrize(
+    ("count", "value"), [(50_000, "repeat('x', 2000)"), (50_000, "array(repeat('x', 2000))"), (8_000_000, "0L")]
+)
+def test_tiny_files_that_expand_enormously_are_never_broadcast(spark, skewed, count, value):
+    compressible = materialize(spark.range(count).selectExpr("7L AS key", f"{value} AS value"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert may_fit_broadcast(compressible) and not fits_broadcast(compressible)
+        assert "Broadcast" not in plan_of(lookup(skewed, compressible, "key"))
+
+
+def test_one_scan_finds_the_hot_keys_of_several_joins(spark, skewed, as_if_large):
+    sample = KeySample(materialize(skewed), ["id"], ["key"])
+    with counted_reads(spark) as reads:
+        assert sample.hot_keys(["key"]).share > 0.6 and not sample.hot_keys(["id"])
+    assert reads == [ROWS]
+
+
 def test_lookup_refuses_keys_of_different_types(skewed, members):
     with pytest.raises(TypeError, match="bigint in the rows but int"):
         lookup(skewed, members.withColumn("key", F.col("key").cast("int")), "key")
