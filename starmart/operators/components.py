@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
-from starmart.runtime import materialize
+from starmart.operators.skew import KeySample
+from starmart.runtime import Passes, materialize, scratch_scope
 
 _JUMPS_PER_PASS = 4
 
@@ -21,25 +22,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
-    while True:
-        contracted = materialize(_contract(edges))
-        edges = contracted.drop("moved")
-        if contracted.where("moved").isEmpty():
-            return edges
+    passes = Passes(links.sparkSession)
+    edges = passes.advance(edges.where(F.col("node") != F.col("root")).distinct())
+    while not _are_stars(edges):
+        with scratch_scope():
+            edges = passes.advance(_contract(edges))
+    return edges
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node has one root and is no root itself."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, is_node)")
+    return ends.groupBy("id").agg(F.expr("bool_or(is_node) AND count(*) > 1 AS is_inner")).where("is_inner").isEmpty()
 
 
 def _contract(edges: DataFrame) -> DataFrame:
     """Hang each node's smaller neighbours on the smallest of them, then skip ahead along the chains."""
     node, root, parent = F.col("node"), F.col("root"), F.col("parent")
-    parents = edges.groupBy(node).agg(F.min(root).alias("parent"))
-    moved = lookup(edges, parents, "node").select(
-        F.when(root == parent, node).otherwise(root).alias("node"),
-        parent.alias("root"),
-        (root != parent).alias("moved"),
+    parents = materialize(edges.groupBy(node).agg(F.min(root).alias("parent")))
+    of_roots, sample = parents.withColumnRenamed("node", "root"), KeySample(edges, ["node"], ["root"])
+    moved = lookup(edges, parents, "node", skew_of=sample).select(
+        F.when(root == parent, node).otherwise(root).alias("node"), parent.alias("root")
     )
     for _ in range(_JUMPS_PER_PASS):
-        moved = lookup(moved, parents.withColumnRenamed("node", "root"), "root", "left", skew_of=edges).select(
-            node, F.coalesce(parent, root).alias("root"), (F.col("moved") | parent.isNotNull()).alias("moved")
-        )
-    return moved.groupBy(node, root).agg(F.bool_or("moved").alias("moved"))
+        jumped = lookup(moved, of_roots, "root", "left", skew_of=sample)
+        moved = jumped.select(node, F.coalesce(parent, root).alias("root"))
+    return moved.distinct()

@@ -101,7 +101,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    own = Folder.at(spark, tempfile.mkdtemp(prefix="starmart-"))
+    own.create(temporary=True)
+    context.setCheckpointDir(str(own))
     return context.getCheckpointDir()
 
 
@@ -110,10 +112,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of executors, has no lineage, and has a measured size.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, "rows") / "data")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows") / "data")
+
+
+class Passes:
+    """Materializes the state of a loop, and keeps only the latest."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder, self._count = scratch_folder(spark, "passes"), 0
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The one before it can no longer be read."""
+        self._count += 1
+        state = _write_and_read(rows, self._folder / str(self._count))
+        if self._count > 1:
+            (self._folder / str(self._count - 1)).remove()
+        return state
+
+
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
