@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.lookup import lookup
 from starmart.operators.skew import shuffle_partitions
-from starmart.runtime import computed_once, materialize, materialize_all
+from starmart.runtime import Passes, computed_once, materialize, materialize_all
 
 _PAIR = ("item_a", "item_b")
 
@@ -118,7 +118,8 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
     support = max(min_baskets, math.ceil(lines.select("basket").distinct().count() * min_share))
     common_items = materialize(lines.groupBy("item").count().where(F.col("count") >= support))
     baskets = _weighted_baskets(lookup(lines, common_items, "item", "semi"))
-    remainders = materialize(baskets.withColumn("prefix", F.slice("items", 1, 0)))
+    passes = Passes(lines.sparkSession)
+    remainders = passes.advance(baskets.withColumn("prefix", F.slice("items", 1, 0)))
 
     levels = []
     while True:
@@ -126,7 +127,7 @@ def frequent_sets(lines: DataFrame, min_baskets: int, min_share: Fraction) -> Da
         if levels[-1].where(F.size("next") > 1).isEmpty():
             found = reduce(DataFrame.unionByName, levels).select("prefix", F.inline("next"))
             return found.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
-        remainders = materialize(_extend(remainders, levels[-1]))
+        remainders = passes.advance(_extend(remainders, levels[-1]))
 
 
 def _frequent_extensions(remainders: DataFrame, support: int) -> DataFrame:

@@ -22,6 +22,7 @@ JoinType = Literal["inner", "left", "semi", "anti"]
 _SALT = "_salt"
 # Splitting the rows scans them twice, which pays only if it spares most of them the shuffle.
 _MOST_ROWS = 0.6
+_PUSHED_VALUES = 256
 
 
 def lookup(
@@ -78,6 +79,27 @@ def lookup(
     return join(rows.withColumn(_SALT, hot.salt(rows)), repeated, [*keys, _SALT]).drop(_SALT)
 
 
+def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `stored` rows that match a row of `keys` on all its columns; null matches null.
+
+    The keys are also pushed into the scan, so that files sorted by them are read only where they
+    can match: each value of a column if they are few, and otherwise their range.
+    """
+    for name in keys.columns:
+        column, known = F.col(name), keys.select(name).dropna()
+        tests = [column == value for (value,) in known.distinct().take(_PUSHED_VALUES + 1)]
+        if len(tests) > _PUSHED_VALUES:
+            tests = [column.between(*known.agg(F.min(name), F.max(name)).first())]
+        stored = stored.where(_any_of([column.isNull(), *tests]))
+    return lookup(stored, keys, keys.columns, "semi", null_safe=True)
+
+
+def _any_of(tests: Sequence[Column]) -> Column:
+    """A balanced tree of ORs. Of a long IN list, Parquet would use only the extremes."""
+    half = len(tests) // 2
+    return _any_of(tests[:half]) | _any_of(tests[half:]) if half else tests[0]
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType, null_safe: bool, where: Column | None
 ) -> DataFrame:

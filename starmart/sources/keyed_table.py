@@ -1,14 +1,12 @@
-"""Upserts that cost as much as the rows that changed, however large the table is."""
+"""Tables with one row per key, in which a small upsert writes and reads little."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.changes import latest_per_key
-from starmart.operators.lookup import lookup
-from starmart.runtime import materialize
+from starmart.operators.lookup import rows_of_keys
 from starmart.sources.warehouse import Snapshot, Transaction
 
 _REVISION = "revision"
@@ -16,39 +14,28 @@ _REVISION = "revision"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per key.
+    """A warehouse table whose files are sorted by its keys.
 
-    An upsert appends its rows as a new revision, and a read takes each key's latest. After
-    `max_revisions` the table is folded back into one, which keeps reads cheap.
+    An upsert appends its rows as a new revision, and a read takes each key's latest. Revisions are
+    merged `fan_in` at a time, so a row is rewritten once for each such factor of upserts.
     """
 
     name: str
     keys: tuple[str, ...]
-    max_revisions: int = 24
+    fan_in: int = 16
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, those that match one of its rows on its key columns."""
         rows = snapshot.read(self.name)
         if only is not None:
-            rows = lookup(rows, only, only.columns, "semi", null_safe=True)
-        if self._revisions(snapshot) > 1:
-            rows = latest_per_key(rows, self.keys, [_REVISION])
-        return rows.drop(_REVISION)
-
-    def read_filtered(self, snapshot: Snapshot, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that the filter `keep` lets through, without resolving the revisions of all others."""
-        candidates = materialize(keep(snapshot.read(self.name)).select(*self.keys))
-        return keep(self.read(snapshot, only=candidates))
+            rows = rows_of_keys(rows, only)
+        return (self._latest(rows) if snapshot.revisions(self.name) > 1 else rows).drop(_REVISION)
 
     def upsert(self, change: Transaction, rows: DataFrame) -> DataFrame:
         """Insert or replace `rows`, which hold each key once, and return them as written."""
-        revision = self._revisions(change)
-        if revision >= self.max_revisions:
-            change.replace(self.name, self.read(change).withColumn(_REVISION, F.lit(0)))
-            revision = 1
-        change.append(self.name, rows.withColumn(_REVISION, F.lit(revision)))
-        change.marks[f"{self.name}.revisions"] = revision + 1
-        return change.read_last_write(self.name).drop(_REVISION)
-
-    def _revisions(self, snapshot: Snapshot) -> int:
-        return snapshot.marks[f"{self.name}.revisions"] if self.name in snapshot else 0
+        revised = rows.withColumn(_REVISION, F.lit(change.revisions(self.name)))
+        written = change.accumulate(self.name, revised, sort_by=self.keys, fan_in=self.fan_in, reduce=self._latest)
+        return written.drop(_REVISION)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, [_REVISION])

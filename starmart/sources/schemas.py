@@ -24,6 +24,9 @@ PRODUCT_CHANGES = "product_changes"
 ORDER_CHANGES = "order_changes"
 SALES_EXPORT = "sales_export"
 
+SHOP_SALES = "shop_sales"
+PROMOTION_CALENDAR = "promotion_calendar"
+
 STORED_PRODUCTS = "stored_dim_product"
 STORED_STATES = "stored_dim_state"
 STORED_FLAGS = "stored_dim_flags"
@@ -77,9 +80,18 @@ SCHEMAS = {
     PRODUCT_CHANGES: _schema(**_CHANGE, product_id=_ID, **_PRODUCT),
     ORDER_CHANGES: _schema(**_CHANGE, **_SALE),
     SALES_EXPORT: _schema(line_id=_ID, file_name=_TEXT, line_text=_TEXT),
+    SHOP_SALES: _schema(**_SALE),
+    PROMOTION_CALENDAR: _schema(promotion_id=_ID, promotion_code=_TEXT, first_day=DateType(), last_day=DateType()),
     STORED_PRODUCTS: _schema(product_key=_ID, product_id_nk=_ID, **_PRODUCT, **_VALIDITY),
     STORED_STATES: _schema(state_key=_ID, state_id_nk=_ID, **_STATE, region_name=_TEXT, **_VALIDITY),
     STORED_FLAGS: _schema(flags_key=_ID, **_FLAGS, **_VALIDITY),
 }
 
-PRIMARY_KEYS = {PRODUCTS: "product_id", STATES: "state_id", REGIONS: "region_id"}
+PRIMARY_KEYS = {
+    PRODUCTS: "product_id",
+    STATES: "state_id",
+    REGIONS: "region_id",
+    STORED_PRODUCTS: "product_key",
+    STORED_STATES: "state_key",
+    STORED_FLAGS: "flags_key",
+}

@@ -15,7 +15,7 @@ import hashlib
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
@@ -29,6 +29,8 @@ from starmart.sources.files import Folder
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Parquet skips pages by their value ranges, so small ones let a filter on sorted rows read next to nothing.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 class WriteConflict(RuntimeError):
@@ -43,6 +45,7 @@ class Table:
     partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -72,6 +75,10 @@ class Snapshot:
         """The table's rows or, before its first write, no rows with the columns of `like`."""
         return self.read(name) if name in self else like.limit(0)
 
+    def revisions(self, name: str) -> int:
+        """How often rows have been accumulated in the table."""
+        return self.marks.get(f"{name}.revisions", 0) if name in self else 0
+
     def create_views(self, names: Sequence[str]) -> None:
         """Make tables available to `spark.sql` under their own names."""
         for name in names:
@@ -99,16 +106,40 @@ class Transaction(Snapshot):
 
     written: list[str] = field(default_factory=list)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Make `rows` the table's only rows."""
-        self._add(name, Table(rows.schema.jsonValue(), list(partition_by)), rows)
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ) -> None:
+        """Make `rows` the table's only rows. Each file is sorted by `sort_by`."""
+        self._add(name, Table(rows.schema.jsonValue(), list(partition_by), sort_by=list(sort_by)), rows)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> None:
         """Add rows by column name without rewriting earlier ones. The first write sets the layout."""
         if name in self:
             self._add(name, self.tables[name], rows)
         else:
-            self.replace(name, rows, partition_by)
+            self.replace(name, rows, partition_by, sort_by)
+
+    def accumulate(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        fan_in: int = 16,
+        reduce: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Append for a job that never ends, and return the rows as written.
+
+        Every `fan_in` writes are merged into one, through `reduce` if given, and so are every `fan_in`
+        of those. Both the folders and the rewrites of a row grow only with the logarithm of the writes.
+        """
+        count = self.marks[f"{name}.revisions"] = self.revisions(name) + 1
+        self.append(name, rows, partition_by, sort_by)
+        written = self.read_last_write(name)
+        while count % fan_in == 0:
+            self._merge_last(name, fan_in, reduce)
+            count //= fan_in
+        return written
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -120,8 +151,7 @@ class Transaction(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table that appends have scattered over many small files. Its rows stay the same."""
-        rows, partition_by = self.read(name), self.tables[name].partition_by
-        self.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+        self._rewrite(name, replace(self.tables[name], folders=[], adopted=[]), self.read(name))
 
     def replace_partitions(
         self, name: str, rows: DataFrame, column: str, values: Collection[int | None], rebalance: bool = True
@@ -147,6 +177,18 @@ class Transaction(Snapshot):
         for name in names:
             self.tables.pop(name, None)
 
+    def _merge_last(self, name: str, count: int, reduce: Callable[[DataFrame], DataFrame] | None) -> None:
+        table = self.tables[name]
+        latest = list(dict.fromkeys(map(_write_of, table.folders)))[-count:]
+        earlier = [folder for folder in table.folders if _write_of(folder) not in latest]
+        rows = self._scan(name, replace(table, folders=table.folders[len(earlier) :], adopted=[]))
+        self._rewrite(name, replace(table, folders=earlier), reduce(rows) if reduce else rows)
+
+    def _rewrite(self, name: str, rest: Table, rows: DataFrame) -> None:
+        if not rest.partition_by:
+            rows = rows.repartitionByRange(*rest.sort_by) if rest.sort_by else rows.hint("rebalance")
+        self._add(name, rest, rows)
+
     def _add(self, name: str, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
         schema = StructType.fromJson(table.schema)
         if dict(rows.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
@@ -154,9 +196,10 @@ class Transaction(Snapshot):
         if table.partition_by and rebalance:
             # Gathers each partition into well-sized files, and splits a large one over many tasks.
             rows = rows.hint("rebalance", *table.partition_by)
-        folder = f"{name}/write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        folder = new_write_folder(name)
         self.written.append(folder)
-        rows.write.partitionBy(table.partition_by).parquet(str(self.root / folder))
+        writer = rows.sortWithinPartitions(table.sort_by).write.options(**_SMALL_PAGES) if table.sort_by else rows.write
+        writer.partitionBy(table.partition_by).parquet(str(self.root / folder))
         self.tables[name] = replace(table, folders=[*table.folders, folder])
 
     def _partitions(self, folder: str, column: str) -> list[str]:
@@ -235,7 +278,7 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Written folders that no table uses. They may be deleted while no job runs or waits to resume."""
         tables = self.snapshot().tables.values()
-        used = {"/".join(folder.split("/")[:2]) for table in tables for folder in table.folders}
+        used = {_write_of(folder) for table in tables for folder in table.folders}
         folders = (f"{name}/{child}" for name in self.root.names() for child in (self.root / name).names())
         return [str(self.root / folder) for folder in folders if "/write=" in folder and folder not in used]
 
@@ -285,6 +328,15 @@ class Draft(Warehouse):
         self._warehouse._commit(self._origin, self.snapshot())
 
 
+def new_write_folder(name: str) -> str:
+    """A unique path below the root for one write to a table."""
+    return f"{name}/write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 

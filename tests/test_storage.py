@@ -162,8 +162,18 @@ def test_only_folders_written_by_the_same_run_are_ever_deleted(spark, warehouse,
     assert next_run.unused_folders() == [leftover]
 
 
+def test_endless_appends_keep_the_manifest_short_and_leave_old_files_alone(spark, warehouse):
+    locations = []
+    for step in range(7):
+        with warehouse.transaction() as change:
+            change.accumulate("a", spark.range(step, step + 1).selectExpr("id", "id % 2 AS part"), ["part"], fan_in=2)
+        locations.append(change.locations("a"))
+    assert [len(folders) for folders in locations] == [1, 1, 2, 1, 2, 2, 3] and locations[3][0] == locations[6][0]
+    assert ids(warehouse.read("a")) == list(range(7))
+
+
 def test_upserts_write_only_their_rows_and_are_folded_now_and_then(spark, warehouse):
-    table, expected = KeyedTable("a", ("key",), max_revisions=3), {}
+    table, expected = KeyedTable("a", ("key",), fan_in=3), {}
     for step in range(6):
         rows = spark.range(step, step + 2).selectExpr("nullif(id % 4, 0) AS key", f"{step} AS step")
         with warehouse.transaction() as change:
