@@ -20,7 +20,7 @@ from starmart.registry import all_queries, public_functions
 from starmart.runtime import build_session
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Warehouse
-from starmart.star import FACT_SALES, TABLES
+from starmart.star import FACT_SALES, TABLES, Collation
 
 
 def _utc_time(text: str) -> datetime:
@@ -40,6 +40,10 @@ _ARGUMENTS = {
     "load_time": {"--load-time": {"type": _utc_time, "help": "in UTC; default: now. Repeat it to resume a load"}},
     "cutoff": {"--cutoff": {"type": _utc_time, "help": "load only the sales recorded before this time"}},
     "stop_after": {"--stop-after": {"choices": TABLES, "help": "stop after this table and publish nothing"}},
+    "collation": {"--collation": {"choices": list(Collation), "help": "'folded' ignores case and trailing spaces"}},
+    "products": {"--products": {"required": True, "help": "the product dimension, as Parquet"}},
+    "states": {"--states": {"required": True, "help": "the state dimension, as Parquet"}},
+    "flags": {"--flags": {"required": True, "help": "the flag dimension, as Parquet"}},
     "only": {"--only": {"choices": DIMENSIONS, "nargs": "+", "default": DIMENSIONS}},
     "files": {"--files": {"required": True, "help": "the folder in which files arrive"}},
     "changes": {"--changes": {"required": True, "help": "the folder in which product changes arrive"}},

@@ -10,6 +10,7 @@ from starmart.ingest import sales_export, snapshot
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.plans import (
+    adoption,
     calendar,
     dimensions,
     exports,
@@ -22,10 +23,19 @@ from starmart.plans import (
 )
 from starmart.quality import checks, reconciliation, validation
 from starmart.registry import all_queries
-from starmart.sources.catalog import Sources
+from starmart.sources.catalog import Location, Sources
 from starmart.sources.schemas import ORDER_CHANGES, PRODUCT_CHANGES, PRODUCTS, SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, PRODUCT, TABLES, Dimensions, read_facts
+from starmart.star import (
+    DIM_DATE,
+    FACT_SALES,
+    PRODUCT,
+    STORED_DIMENSIONS,
+    Collation,
+    Dimensions,
+    read_facts,
+    read_facts_by_month,
+)
 from starmart.streaming.orders import start_order_status
 from starmart.streaming.products import start_product_history
 from starmart.streaming.runner import read_stream
@@ -48,6 +58,13 @@ def validate(sources: Sources, warehouse: Warehouse) -> None:
     validation.validate_sales(sources, warehouse).show(truncate=False)
 
 
+def adopt_dimensions(warehouse: Warehouse, products: str, states: str, flags: str) -> None:
+    """Start from another warehouse's dimensions, keeping their keys and history, and show their condition."""
+    locations = dict(zip(STORED_DIMENSIONS.values(), map(Location, (products, states, flags))))
+    adoption.adopt_dimensions(Sources(warehouse.spark, locations), warehouse)
+    adoption.dimension_condition(warehouse.snapshot()).show(truncate=False)
+
+
 def load(
     sources: Sources,
     warehouse: Warehouse,
@@ -55,9 +72,11 @@ def load(
     load_time: datetime,
     cutoff: datetime | None,
     stop_after: str | None,
+    collation: Collation | None,
 ) -> None:
     """Load the whole star, or resume a load that stopped."""
-    full_load.load_warehouse(sources, warehouse, days, load_time, cutoff=cutoff, stop_after=stop_after)
+    options = {"cutoff": cutoff, "stop_after": stop_after, "collation": collation}
+    full_load.load_warehouse(sources, warehouse, days, load_time, **options)
 
 
 def load_calendar(warehouse: Warehouse, days: DateRange) -> None:
@@ -115,10 +134,9 @@ def merge_orders(sources: Sources, warehouse: Warehouse) -> None:
 
 def update_aggregate(sources: Sources, warehouse: Warehouse) -> None:
     """Apply the order changes to the monthly aggregate, which is first built from the sales."""
-    sales = sources.read_verified(SALES)
     if monthly_aggregate.AGGREGATE.name not in warehouse.snapshot():
-        monthly_aggregate.build_aggregate(warehouse, sales)
-    monthly_aggregate.apply_delivery(warehouse, sales, sources.read_verified(ORDER_CHANGES))
+        monthly_aggregate.build_aggregate(warehouse, sources.read_verified(SALES))
+    monthly_aggregate.apply_delivery(warehouse, sources.read_verified(ORDER_CHANGES))
 
 
 def stream_facts(spark: SparkSession, files: str, warehouse: Warehouse, every: str | None) -> None:
@@ -197,7 +215,7 @@ def check(sources: Sources, warehouse: Warehouse) -> None:
 def export(sources: Sources, warehouse: Warehouse, days: DateRange) -> None:
     """Export the sales as one wide table and print its folder."""
     exports.export_wide_sales(SalesMart(sources, days), warehouse)
-    print(*warehouse.snapshot().locations(exports.WIDE_SALES))
+    print(warehouse.root / exports.WIDE_SALES)
 
 
 def sample(warehouse: Warehouse, target: str, share: float) -> None:
@@ -223,7 +241,9 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None) ->
 
 def sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
     """Run a Spark SQL statement on the five tables of the star."""
-    warehouse.snapshot().create_views(TABLES)
+    star = warehouse.snapshot()
+    star.create_views([DIM_DATE, *dimensions.DIMENSIONS])
+    read_facts_by_month(star).createOrReplaceTempView(FACT_SALES)
     _deliver(warehouse.spark.sql(statement), output)
 
 

@@ -16,15 +16,14 @@ from starmart.operators.calendar import DateRange, build_calendar
 from starmart.runtime import scratch_folder
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
+from starmart.sources.files import Folder
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, FLAGS, PRODUCT, STATE, Dimensions, order_date_gate
+from starmart.star import DIM_DATE, STORED_DIMENSIONS, Dimensions, order_date_gate
 
 # The standard calendar range and load time.
 CALENDAR = DateRange(date(2018, 1, 1), date(2022, 12, 31))
 LOAD_TIME = datetime(2023, 2, 1)
 
-_STORED = {PRODUCT.name: schemas.STORED_PRODUCTS, STATE.name: schemas.STORED_STATES, FLAGS.name: schemas.STORED_FLAGS}
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -42,6 +41,10 @@ class Dataset:
         """One table with its declared schema."""
         return self.sources.read(name)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an optional table."""
+        return Folder.at(self.spark, self.sources.bindings[name].path).exists()
+
     def sales(self) -> DataFrame:
         """All source sales."""
         return self.read(schemas.SALES)
@@ -52,7 +55,7 @@ class Dataset:
 
     def stored_dimensions(self) -> Dimensions:
         """The dimensions as the last load left them."""
-        return Dimensions(*(self.read(name) for name in _STORED.values()))
+        return Dimensions(*(self.read(name) for name in STORED_DIMENSIONS.values()))
 
     def stored_facts(self) -> DataFrame:
         """The rows that a fact load against the stored dimensions produces."""
@@ -70,7 +73,7 @@ class Dataset:
         """A new warehouse that starts from the stored dimensions."""
         warehouse = self.empty_warehouse()
         with warehouse.transaction() as change:
-            for table, source in _STORED.items():
+            for table, source in STORED_DIMENSIONS.items():
                 change.adopt(table, self.sources.bindings[source].path, schemas.SCHEMAS[source])
             if with_calendar:
                 change.replace(DIM_DATE, self.calendar())

@@ -1,5 +1,6 @@
 """Product upkeep that the standard load leaves out: deletions, late arrivals and stale fact keys."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,16 @@ from starmart.runtime import materialize
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import FACT_SALES, PRODUCT, in_months, months_in, product_members
+from starmart.star import (
+    FACT_SALES,
+    FACT_TABLES,
+    LIVE_FACTS,
+    PRODUCT,
+    in_months,
+    months_in,
+    product_members,
+    read_facts,
+)
 
 
 def expire_deleted_products(sources: Sources, warehouse: Warehouse, load_time: datetime) -> DataFrame:
@@ -74,7 +84,7 @@ def rekey_facts(sources: Sources, warehouse: Warehouse, load_time: datetime) ->
     """
     sources = checked_sources(sources, [schemas.PRODUCTS])
     with warehouse.transaction() as change:
-        before, old_facts = change.read(PRODUCT.name), change.read(FACT_SALES)
+        before, old_facts = change.read(PRODUCT.name), read_facts(change)
         refresh_dimension(sources, change, load_time, PRODUCT.name)
         after = change.read(PRODUCT.name)
         closed = scd2.closed_rows(before, after, PRODUCT.key, load_time).select(PRODUCT.key, PRODUCT.natural_key)
@@ -82,7 +92,8 @@ def rekey_facts(sources: Sources, warehouse: Warehouse, load_time: datetime) ->
             PRODUCT.natural_key, F.col(PRODUCT.key).alias("new_key"), "hash_diff"
         )
         moves = materialize(lookup(closed, successors, PRODUCT.natural_key))
-        repoint_facts(change, PRODUCT.key, moves)
+        # Facts as of their order dates are meant to stay with closed versions.
+        repoint_facts(change, PRODUCT.key, moves, [FACT_SALES, LIVE_FACTS])
 
     moved = old_facts.groupBy(PRODUCT.key).agg(
         F.count("*").alias("fact_count"), money_total("net_amount").alias("net_amount")
@@ -90,11 +101,13 @@ def rekey_facts(sources: Sources, warehouse: Warehouse, load_time: datetime) ->
     return moves.join(moved, PRODUCT.key)
 
 
-def repoint_facts(change: Transaction, key: str, moves: DataFrame) -> None:
-    """Swap the facts' `key` for its `new_key` in `moves`, rewriting only the months where one occurs."""
-    facts, moves = change.read(FACT_SALES), moves.select(key, "new_key")
-    if months := months_in(lookup(facts, moves, key, "semi")):
-        affected = lookup(facts.where(in_months(months)), moves, key, "left")
-        repointed = affected.withColumn(key, F.coalesce("new_key", key)).drop("new_key")
-        # A broadcast join leaves the rows in their months, so they need no shuffle at all.
-        change.replace_partitions(FACT_SALES, repointed, "order_month", months, rebalance=not fits_broadcast(moves))
+def repoint_facts(change: Transaction, key: str, moves: DataFrame, tables: Sequence[str] = FACT_TABLES) -> None:
+    """Swap `key` for its `new_key` in `moves` in every fact table, rewriting only the months where one occurs."""
+    moves = moves.select(key, "new_key")
+    for name in filter(change.__contains__, tables):
+        facts = change.read(name)
+        if key in facts.columns and (months := months_in(lookup(facts, moves, key, "semi"))):
+            affected = lookup(facts.where(in_months(months)), moves, key, "left")
+            repointed = affected.withColumn(key, F.coalesce("new_key", key)).drop("new_key")
+            # A broadcast join leaves the rows in their months, so they need no shuffle at all.
+            change.replace_partitions(name, repointed, "order_month", months, rebalance=not fits_broadcast(moves))

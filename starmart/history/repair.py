@@ -7,7 +7,6 @@ from starmart.history.maintenance import repoint_facts
 from starmart.operators.ordering import Timelines
 from starmart.operators.scd2 import Dimension, lasting_until
 from starmart.sources.warehouse import Warehouse
-from starmart.star import FACT_SALES
 
 
 def survivor_map(versions: DataFrame, dimension: Dimension) -> DataFrame:
@@ -42,7 +41,7 @@ def survivor_map(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def repair_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
-    """Keep only the survivors, and move any loaded facts to them. Writes and returns the map of keys."""
+    """Keep only the survivors, and move all fact tables to them. Writes and returns the map of keys."""
     with warehouse.transaction() as change:
         versions, map_name = change.read(dimension.name), f"{dimension.name}_key_map"
         change.replace(map_name, survivor_map(versions, dimension))
@@ -51,6 +50,5 @@ def repair_history(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
         validity = key_map.where(survives).select(dimension.key, "end_date", "is_current")
         repaired = versions.drop("end_date", "is_current").join(validity, dimension.key)
         change.replace(dimension.name, repaired.select(*versions.columns))
-        if FACT_SALES in change:
-            repoint_facts(change, dimension.key, key_map.where(~survives).withColumnRenamed("surviving_key", "new_key"))
+        repoint_facts(change, dimension.key, key_map.where(~survives).withColumnRenamed("surviving_key", "new_key"))
     return key_map

@@ -24,10 +24,13 @@ _FIELD_FORMS = {
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, with ids that are unique in this read and rise within a file."""
-    return spark.read.text(path).select(
+    """The lines of the text files below `path`, with ids that are unique in this read and rise within a file.
+
+    A file is named by its whole path, since different outlets give theirs the same names.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("value").alias("line_text"),
     )
 

@@ -1,8 +1,4 @@
-"""The flag dimension for source systems that compare codes regardless of case and trailing spaces.
-
-Building the dimension and looking it up must share one equality. If only the lookup ignored case,
-every spelling of a code would match and multiply the sale.
-"""
+"""A preview of the flag dimension under `Collation.FOLDED`, before a warehouse is loaded that way."""
 
 from datetime import datetime
 
@@ -10,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import sale_flags
-from starmart.functions.text import fold_code
 from starmart.operators import junk
 from starmart.operators.lookup import lookup
 from starmart.operators.scd2 import current_rows
 from starmart.runtime import materialize
-from starmart.star import FLAGS
+from starmart.star import FLAGS, Collation
 
-FOLDED_FLAGS = junk.JunkDimension("dim_folded_flags", FLAGS.key, ("folded_code", "has_discount", "is_promo"))
+FOLDED_FLAGS = junk.JunkDimension("dim_folded_flags", FLAGS.key, Collation.FOLDED.compared)
 
 
 def build_folded_flags(flagged: DataFrame, load_time: datetime) -> DataFrame:
     """The dimension with one row per combination of folded code and flags in `flagged`."""
-    return junk.new_rows(None, FOLDED_FLAGS.combinations(_folded(flagged)), FOLDED_FLAGS, load_time)
+    return junk.new_rows(None, FOLDED_FLAGS.combinations(Collation.FOLDED.prepare(flagged)), FOLDED_FLAGS, load_time)
 
 
 def folded_flags_lookup(flagged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the folded code and the one key that all spellings of it share."""
     members = current_rows(dimension).select(*FOLDED_FLAGS.attributes, FOLDED_FLAGS.key)
-    return lookup(_folded(flagged), members, FOLDED_FLAGS.attributes, null_safe=True)
+    return lookup(Collation.FOLDED.prepare(flagged), members, FOLDED_FLAGS.attributes, null_safe=True)
 
 
 def folded_flag_usage(sales: DataFrame, load_time: datetime) -> DataFrame:
@@ -39,7 +34,3 @@ def folded_flag_usage(sales: DataFrame, load_time: datetime) -> DataFrame:
         .groupBy(*FOLDED_FLAGS.attributes, FOLDED_FLAGS.key)
         .agg(F.sum("count").alias("sale_count"), F.count("promotion_code").alias("spellings"))
     )
-
-
-def _folded(flagged: DataFrame) -> DataFrame:
-    return flagged.withColumn("folded_code", fold_code("promotion_code"))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators import junk, scd2
+from starmart.operators.lookup import lookup
 from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import SourceError, Sources
 from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
-from starmart.star import FLAGS, PRODUCT, STATE, flag_combinations, product_members, state_members
+from starmart.star import FLAGS, PRODUCT, STATE, Collation, flag_combinations, product_members, state_members
 
 _SOURCES_OF = {
     PRODUCT.name: (schemas.PRODUCTS,),
@@ -59,12 +60,23 @@ def refresh_dimension(sources: Sources, change: Transaction, load_time: datetime
         case STATE.name:
             change.replace(name, scd2.merge(stored, state_members(sources), STATE, load_time))
         case FLAGS.name:
-            seen = flag_combinations(sources.read(schemas.SALES))
-            change.append(name, junk.new_rows(stored, seen, FLAGS, load_time))
+            change.append(name, new_flag_rows(change, flag_combinations(sources.read(schemas.SALES)), load_time))
         case _:
             raise ValueError(f"{name} is not one of {', '.join(DIMENSIONS)}")
 
 
+def new_flag_rows(snapshot: Snapshot, seen: DataFrame, load_time: datetime) -> DataFrame:
+    """The rows to append so that each `seen` combination has a current one under the warehouse's collation."""
+    stored, collation = snapshot.read(FLAGS.name) if FLAGS.name in snapshot else None, Collation.of(snapshot)
+    if collation is Collation.FOLDED:
+        spelling = F.min("promotion_code").alias("promotion_code")
+        seen = collation.prepare(seen).groupBy(*collation.compared).agg(spelling)
+        if stored is not None:
+            known = collation.prepare(scd2.current_rows(stored))
+            seen = lookup(seen, known, collation.compared, "anti", null_safe=True)
+    return junk.new_rows(stored, seen.select(*FLAGS.attributes), FLAGS, load_time)
+
+
 def advance_load_time(change: Transaction, name: str, load_time: datetime) -> None:
     """Note a dimension's load time. Going back in time would end versions before they began."""
     mark = f"{name}.loaded_at"

@@ -8,16 +8,22 @@ from starmart.functions.sales import sale_flags, sale_measures
 from starmart.mart import SalesMart
 from starmart.operators.lookup import lookup
 from starmart.sources.schemas import SALE_COLUMNS
-from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.sources.warehouse import Snapshot, Warehouse, new_write_folder
 from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, by_month, read_facts
 
 WIDE_SALES = "wide_sales"
 
+_UNPUBLISHED = "wide_sales_unpublished"
+_YEAR_AND_MONTH = ("order_year", "order_month")
 _WIDE_ATTRIBUTES = ("product_sku", "product_name", "product_category", "item_group", "state_name", "region_name")
 
 
 def export_wide_sales(mart: SalesMart, target: Warehouse) -> DataFrame:
-    """Replace the export of all facts with their attributes, in one folder per order year and month."""
+    """Replace the export of all facts with their attributes, in one folder per order year and month.
+
+    Reporting tools read `<root>/wide_sales` as plain Parquet. The new export is written elsewhere and
+    renamed into that place when it is complete; the old one is kept among the unused folders.
+    """
     wide = mart.facts(*_WIDE_ATTRIBUTES).select(
         F.year("order_date").alias("order_year"),
         F.month("order_date").alias("order_month"),
@@ -25,7 +31,13 @@ def export_wide_sales(mart: SalesMart, target: Warehouse) -> DataFrame:
         is_weekend("order_date").alias("is_weekend"),
         *_WIDE_ATTRIBUTES,
     )
-    return target.replace(WIDE_SALES, wide.withColumns(sale_flags() | sale_measures()), ["order_year", "order_month"])
+    wide = wide.withColumns(sale_flags() | sale_measures())
+    published, unfinished = target.root / WIDE_SALES, target.root / new_write_folder(_UNPUBLISHED)
+    wide.hint("rebalance", *_YEAR_AND_MONTH).write.partitionBy(*_YEAR_AND_MONTH).parquet(str(unfinished))
+    if published.exists():
+        published.move_to(target.root / new_write_folder(_UNPUBLISHED))
+    unfinished.move_to(published)
+    return target.spark.read.schema(wide.schema).parquet(str(published)).select(*wide.columns)
 
 
 def in_sample(share: float, seed: int = 0) -> Column:

@@ -10,25 +10,33 @@ from starmart.functions.dates import time_literal
 from starmart.functions.sales import sale_measures
 from starmart.operators.as_of import DailyVersions
 from starmart.operators.calendar import DateRange
+from starmart.quality.reconciliation import find_rejects
 from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.sources.warehouse import Snapshot, Warehouse
+from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from starmart.star import (
     BY_MONTH,
     DIM_DATE,
     FACT_SALES,
+    FACT_SALES_AS_OF,
+    LIVE_FACTS,
     PRODUCT,
     STATE,
     Dimensions,
     by_month,
+    in_months,
+    months_in,
     order_date_gate,
     sales_extract,
     with_date_keys,
 )
 
 FACT_STAGE = "stage_fact_sales"
-FACT_SALES_AS_OF = "fact_sales_as_of"
+# The sales before the mark that gave no fact, with their reasons.
+UNMATCHED_SALES = "unmatched_sales"
+# After a load without a cutoff, the sales of its last instant. More may still arrive with that time.
+NEWEST_SALES = "newest_loaded_sales"
 
 # Set while the facts are exactly those of the sales recorded before the marked time.
 HIGH_WATER_MARK = f"{FACT_SALES}.recorded_before"
@@ -51,24 +59,54 @@ def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None =
     With a `cutoff`, only sales recorded before it are loaded, and incremental loads go on from there.
     """
     sales = sources.read_verified(schemas.SALES)
+    with warehouse.transaction() as change:
+        rebuild_facts(change, sales, cutoff)
+
+
+def rebuild_facts(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> None:
+    """Do the work of `load_facts` as part of a larger transaction."""
+    _start_over(change, sales, cutoff)
     if cutoff:
         sales = sales.where(recorded_before(cutoff))
-    _replace_facts(warehouse, calendar_facts(warehouse.snapshot(), sales), cutoff)
+        change.marks[HIGH_WATER_MARK] = str(cutoff)
+        set_aside_unmatched(change, sales)
+    change.replace(FACT_SALES, calendar_facts(change, sales), BY_MONTH)
 
 
 def load_facts_staged(sources: Sources, warehouse: Warehouse) -> None:
     """Rebuild the fact table through a staging table, keeping sales with any order date or none."""
     sales = sources.read_verified(schemas.SALES)
-    with warehouse.staged(FACT_STAGE, Dimensions.read(warehouse.snapshot()).facts_of(sales)) as stage:
-        _replace_facts(warehouse, by_month(stage), cutoff=None)
+    facts = Dimensions.read(warehouse.snapshot()).facts_of(sales)
+    with warehouse.staged(FACT_STAGE, facts) as stage, warehouse.transaction() as change:
+        _start_over(change, sales, cutoff=None)
+        change.replace(FACT_SALES, by_month(stage), BY_MONTH)
 
 
-def _replace_facts(warehouse: Warehouse, facts: DataFrame, cutoff: datetime | None) -> None:
-    with warehouse.transaction() as change:
-        change.marks.pop(HIGH_WATER_MARK, None)
-        if cutoff:
-            change.marks[HIGH_WATER_MARK] = str(cutoff)
-        change.replace(FACT_SALES, facts, BY_MONTH)
+def can_match() -> Column:
+    """Whether a sale has all that a fact needs, so that only the dimensions can be lacking."""
+    return F.isnotnull("order_date") & F.isnotnull("product_id") & F.isnotnull("customer_state_id")
+
+
+def set_aside_unmatched(change: Transaction, sales: DataFrame) -> None:
+    """Record those of `sales` that give no fact. The ones with `can_retry` replace the earlier ones with it."""
+    rejects = find_rejects(sales, Dimensions.read(change), change.read(DIM_DATE))
+    rejects = rejects.withColumn("can_retry", can_match().cast("int"))
+    change.replace_partitions(UNMATCHED_SALES, rejects, "can_retry", [1])
+
+
+def retire_live_facts(change: Transaction, is_loaded: Column) -> None:
+    """Drop the streamed facts whose sales a batch load has now covered, so that none counts twice."""
+    if LIVE_FACTS in change and (months := months_in(change.read(LIVE_FACTS).where(is_loaded))):
+        rest = change.read(LIVE_FACTS).where(in_months(months) & ~is_loaded)
+        change.replace_partitions(LIVE_FACTS, rest, "order_month", months)
+
+
+def _start_over(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> None:
+    change.marks.pop(HIGH_WATER_MARK, None)
+    change.forget(UNMATCHED_SALES, NEWEST_SALES)
+    if LIVE_FACTS in change:
+        is_in_source = F.col("recorded_at") <= time_literal(sales.agg(F.max("recorded_at")).first()[0] or datetime.min)
+        retire_live_facts(change, recorded_before(cutoff) if cutoff else is_in_source)
 
 
 def load_facts_as_of(sources: Sources, warehouse: Warehouse, days: DateRange) -> DataFrame:

@@ -15,7 +15,7 @@ from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Draft, Warehouse
-from starmart.star import DIM_DATE, FACT_SALES, TABLES
+from starmart.star import COLLATION_MARK, DIM_DATE, FACT_SALES, TABLES, Collation
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,7 @@ def load_warehouse(
     *,
     cutoff: datetime | None = None,
     stop_after: str | None = None,
+    collation: Collation | None = None,
 ) -> LoadReport:
     """Load an empty or existing warehouse. Dimensions keep their history; calendar and facts are rebuilt.
 
@@ -53,12 +54,16 @@ def load_warehouse(
     once. After a crash, or a `stop_after` one of the tables, the same call resumes the draft and
     skips its finished steps. Load from a landing snapshot if the sources may change in between.
     A `cutoff` limits the facts to sales recorded before it, for incremental loads to go on from.
+    A `collation` holds for this load and all later ones; without it, the warehouse keeps its own.
     """
     started = time.monotonic()
     due = TABLES[: TABLES.index(stop_after) + 1] if stop_after else TABLES
     log.info("Load of %s started", load_time)
     sources = checked_sources(sources, schemas.OPERATIONAL_TABLES)
-    draft = Draft(warehouse, f"load {calendar} at {load_time} up to {cutoff}", TABLES)
+    draft = Draft(warehouse, f"load {calendar} at {load_time} up to {cutoff} as {collation}", TABLES)
+    if collation:
+        with draft.transaction() as choice:
+            choice.marks[COLLATION_MARK] = Collation(collation).value
     finished = draft.finished_tables()
 
     def write(table: str) -> None:

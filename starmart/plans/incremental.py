@@ -1,21 +1,38 @@
 """Loading only the sales that have arrived since the last load.
 
 Progress is a high-water mark on `recorded_at`, not on the order date, so a sale that arrives years
-late is still picked up. The mark is committed together with the facts.
+late is still picked up. The mark is committed together with the facts. A sale that the mark passes
+without giving a fact goes to a table of unmatched sales, and every later load tries it again.
+
+A cutoff promises that all sales recorded before it have arrived. Without one, the newest instant
+stays open: its sales are remembered, and any that join them later are still loaded once.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_of_key, month_key
-from starmart.plans.facts import HIGH_WATER_MARK, calendar_facts, recorded_before
+from starmart.functions.dates import date_of_key, month_key, time_literal
+from starmart.plans.facts import (
+    HIGH_WATER_MARK,
+    NEWEST_SALES,
+    UNMATCHED_SALES,
+    calendar_facts,
+    can_match,
+    recorded_before,
+    retire_live_facts,
+    set_aside_unmatched,
+)
+from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
 from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, months_in, order_date_gate
 
+_INSTANT = timedelta(microseconds=1)
+
 
 def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> DataFrame | None:
     """Append the facts of the sales recorded since the mark and before `cutoff`, by default all.
@@ -27,12 +44,14 @@ def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime |
         arrivals = _advance_mark(change, sales, cutoff)
         if arrivals is None:
             return None
-        change.append(FACT_SALES, calendar_facts(change, arrivals), BY_MONTH)
-    return change.read_last_write(FACT_SALES)
+        due = arrivals.unionByName(_to_retry(change, sales))
+        append = partial(change.accumulate, FACT_SALES, calendar_facts(change, due), BY_MONTH)
+        appended, _ = in_parallel(warehouse.spark, [append, partial(set_aside_unmatched, change, due)])
+    return appended
 
 
 def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> list[int]:
-    """Rebuild the months that received sales since the mark, and return them as yyyyMM.
+    """Rebuild the months that received sales since the mark or whose unmatched sales now match; return them.
 
     Unlike appending, this leaves each month in well-sized files and repoints it to current versions.
     """
@@ -41,26 +60,46 @@ def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: dateti
         arrivals = _advance_mark(change, sales, cutoff)
         if arrivals is None:
             return []
-        dated = order_date_gate(arrivals, change.read(DIM_DATE))
-        months = sorted(months_in(dated.withColumn("order_month", month_key("order_date"))))
+        retried = _to_retry(change, sales)
+        dated = order_date_gate(arrivals, change.read(DIM_DATE)).select(month_key("order_date").alias("order_month"))
+        months = sorted(months_in(dated.unionByName(calendar_facts(change, retried).select(*BY_MONTH))))
+        judged = arrivals.unionByName(retried)
         if months:
             # The plain bound on the date lets the scan skip older files.
             recent = sales.where(F.col("order_date") >= date_of_key(F.lit(months[0] * 100 + 1)))
-            due = recent.where(month_key("order_date").isin(months) & recorded_before(change.marks[HIGH_WATER_MARK]))
+            is_reloaded = can_match() & month_key("order_date").isin(months)
+            due = recent.where(is_reloaded & recorded_before(change.marks[HIGH_WATER_MARK]))
             change.replace_partitions(FACT_SALES, calendar_facts(change, due), "order_month", months)
+            judged = judged.where(~is_reloaded).unionByName(due)
+        set_aside_unmatched(change, judged)
     return months
 
 
+def _to_retry(change: Transaction, sales: DataFrame) -> DataFrame:
+    if UNMATCHED_SALES not in change:
+        return sales.limit(0)
+    return change.read(UNMATCHED_SALES).where("can_retry = 1").select(*sales.columns)
+
+
 def _advance_mark(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> DataFrame | None:
-    """Move the mark to the cutoff and return the sales that it passes, or None if it is there already."""
-    mark = change.marks.get(HIGH_WATER_MARK)
-    if mark is None and FACT_SALES in change:
+    """Move the mark to the cutoff and return the sales that no load has seen, or None if it is there already."""
+    if HIGH_WATER_MARK not in change.marks and FACT_SALES in change:
         raise ValueError(f"{FACT_SALES} was loaded without a cutoff, so its last sale is unknown")
-    unseen = sales.where(~recorded_before(mark)) if mark else sales
-    if cutoff is None:
-        latest = unseen.agg(F.max("recorded_at")).first()[0]
-        cutoff = (latest or datetime.min) + timedelta(microseconds=1)
-    if mark and cutoff <= datetime.fromisoformat(mark):
+    mark = datetime.fromisoformat(change.marks.get(HIGH_WATER_MARK, str(datetime.min)))
+    if cutoff and cutoff <= mark:
         return None
-    change.marks[HIGH_WATER_MARK] = str(cutoff)
-    return unseen.where(recorded_before(cutoff))
+
+    def recorded_at(instant: datetime) -> DataFrame:
+        return sales.where(F.col("recorded_at") == time_literal(instant))
+
+    unseen = sales.where(~recorded_before(mark))
+    if NEWEST_SALES in change:
+        unseen = unseen.unionByName(recorded_at(mark - _INSTANT).exceptAll(change.read(NEWEST_SALES)))
+    if cutoff:
+        change.forget(NEWEST_SALES)
+    elif newest := unseen.agg(F.max("recorded_at")).first()[0]:
+        change.replace(NEWEST_SALES, recorded_at(newest))
+        cutoff = newest + _INSTANT
+    mark = change.marks[HIGH_WATER_MARK] = str(cutoff or mark)
+    retire_live_facts(change, recorded_before(mark))
+    return unseen.where(recorded_before(mark))

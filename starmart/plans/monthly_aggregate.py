@@ -1,4 +1,10 @@
-"""A month-by-product aggregate that follows the order change feed without being recomputed."""
+"""A month-by-product aggregate that follows the order change feed without being recomputed.
+
+A delivery never reads the sales. It looks its lines up in narrow totals that are sorted by order,
+and its groups in the aggregate, which is sorted by month and product.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,27 +12,30 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_key
 from starmart.functions.sales import count_total, money_total, net
 from starmart.operators.changes import is_delete
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, rows_of_keys
 from starmart.plans.order_lines import LINE_KEY, accept_changes
 from starmart.runtime import materialize
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Snapshot, Warehouse
-from starmart.star import sales_extract
 
 AGGREGATE = KeyedTable("monthly_product_sales", ("order_month", "product_id"))
 
+_ORIGINAL_LINES = "monthly_product_sales_lines"
 _APPLIED_CHANGES = KeyedTable("monthly_product_sales_changes", LINE_KEY)
+_MEASURES = ("sale_count", "units", "net_amount")
 
 
 def build_aggregate(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Write the aggregate of `sales`, forgetting any earlier changes."""
+    """Write the aggregate of `sales` and what each line contributes to it, forgetting any earlier changes."""
+    lines = _add_up(_contributions(sales), [*LINE_KEY, "order_month"])
     with warehouse.transaction() as change:
         change.forget(AGGREGATE.name, _APPLIED_CHANGES.name)
-        AGGREGATE.upsert(change, _add_up(_contributions(sales, sign=1)))
+        change.replace(_ORIGINAL_LINES, lines.repartitionByRange(*LINE_KEY), sort_by=LINE_KEY)
+        AGGREGATE.upsert(change, _add_up(change.read(_ORIGINAL_LINES)).repartitionByRange(*AGGREGATE.keys))
 
 
-def apply_delivery(warehouse: Warehouse, sales: DataFrame, delivery: DataFrame) -> None:
-    """Correct the groups that a delivery touches. `sales` are those that the aggregate was built from.
+def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Correct the groups that a delivery touches.
 
     Each accepted change takes back what its line has contributed so far and adds its own row.
     A repeated or outdated change is not accepted, and so counts nothing.
@@ -34,9 +43,8 @@ def apply_delivery(warehouse: Warehouse, sales: DataFrame, delivery: DataFrame)
     before = warehouse.snapshot()
     with warehouse.transaction() as change:
         accepted = accept_changes(change, _APPLIED_CHANGES, delivery)
-        withdrawn = _contributions(_rows_so_far(before, sales, accepted.select(*LINE_KEY)), sign=-1)
-        added = _contributions(accepted.where(~is_delete()), sign=1)
-        corrections = materialize(_add_up(withdrawn.unionByName(added)))
+        withdrawn = _so_far(before, accepted.select(*LINE_KEY)).withColumns({name: -F.col(name) for name in _MEASURES})
+        corrections = materialize(_add_up(withdrawn.unionByName(_contributions(accepted.where(~is_delete())))))
         stored = AGGREGATE.read(change, only=corrections.select(*AGGREGATE.keys))
         AGGREGATE.upsert(change, _add_up(stored.unionByName(corrections)))
 
@@ -46,28 +54,27 @@ def read_aggregate(snapshot: Snapshot) -> DataFrame:
     return AGGREGATE.read(snapshot).where(F.col("sale_count") > 0)
 
 
-def _rows_so_far(snapshot: Snapshot, sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The sale rows that `lines` consist of: their last applied change's, or else the original ones."""
-    original = sales_extract(lookup(sales, lines, LINE_KEY, "semi"))
+def _so_far(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
+    """What `lines` contribute: by their last applied change, or else by their original sales."""
+    original = rows_of_keys(snapshot.read(_ORIGINAL_LINES), lines)
     if _APPLIED_CHANGES.name not in snapshot:
         return original
-    never_changed = lookup(original, snapshot.read(_APPLIED_CHANGES.name), LINE_KEY, "anti", skew_of=sales)
-    changed = _APPLIED_CHANGES.read(snapshot, only=lines)
-    return never_changed.unionByName(sales_extract(changed.where(~is_delete())))
+    changed = materialize(_APPLIED_CHANGES.read(snapshot, only=lines))
+    return lookup(original, changed, LINE_KEY, "anti").unionByName(_contributions(changed.where(~is_delete())))
 
 
-def _contributions(sales: DataFrame, sign: int) -> DataFrame:
+def _contributions(sales: DataFrame) -> DataFrame:
     return sales.select(
+        *LINE_KEY,
         month_key("order_date").alias("order_month"),
-        "product_id",
-        F.lit(sign).alias("sale_count"),
-        (F.col("quantity").cast("long") * sign).alias("units"),
-        (net() if sign > 0 else -net()).alias("net_amount"),
+        F.lit(1).alias("sale_count"),
+        F.col("quantity").cast("long").alias("units"),
+        net().alias("net_amount"),
     )
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*AGGREGATE.keys).agg(
+def _add_up(rows: DataFrame, keys: Sequence[str] = AGGREGATE.keys) -> DataFrame:
+    return rows.groupBy(*keys).agg(
         count_total("sale_count").alias("sale_count"),
         count_total("units").alias("units"),
         money_total("net_amount").alias("net_amount"),

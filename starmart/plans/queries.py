@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from starmart.dataset import CALENDAR, LOAD_TIME, Dataset, readable
 from starmart.functions.dates import month_key, time_literal, time_text
 from starmart.functions.sales import money_total
+from starmart.operators.keys import highest_key
 from starmart.plans import (
+    adoption,
     calendar,
     collation,
     dimensions,
@@ -21,10 +23,21 @@ from starmart.plans import (
     order_lines,
 )
 from starmart.plans.full_load import load_warehouse
-from starmart.quality.checks import table_census, with_sale_counts
+from starmart.quality.checks import table_census, with_fact_totals, with_sale_counts
 from starmart.sources import schemas
 from starmart.sources.warehouse import Snapshot
-from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Columns, Dimensions, order_date_gate, read_facts
+from starmart.star import (
+    DIM_DATE,
+    FACT_SALES,
+    FLAGS,
+    PRODUCT,
+    STATE,
+    Collation,
+    Columns,
+    Dimensions,
+    order_date_gate,
+    read_facts,
+)
 
 _MONTHLY_CUTOFFS = (datetime(2022, 11, 1), datetime(2022, 12, 1), datetime(2023, 1, 1))
 _SECOND_DELIVERY_FROM = datetime(2023, 2, 15)
@@ -62,6 +75,27 @@ def _described_facts(star: Snapshot, **columns: Columns) -> DataFrame:
     return Dimensions.read(star).describe(read_facts(star), **columns)
 
 
+def load_warehouse_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse whose codes ignore case and trailing spaces; return its flag rows with their facts."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.stored_warehouse()
+    load_warehouse(data.sources, warehouse, CALENDAR, LOAD_TIME, collation=Collation.FOLDED)
+    key = F.col(FLAGS.key)
+    stored_key = F.when(key <= highest_key(data.read(schemas.STORED_FLAGS), FLAGS.key), key)
+    flags = Collation.FOLDED.prepare(warehouse.read(FLAGS.name)).select(
+        key, stored_key.alias("stored_key"), "promotion_code", *Collation.FOLDED.compared, "is_current"
+    )
+    return with_fact_totals(flags, read_facts(warehouse.snapshot()), FLAGS.key)
+
+
+def adopt_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the stored dimensions into an empty warehouse, and report their condition there."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.empty_warehouse()
+    adoption.adopt_dimensions(data.sources, warehouse)
+    return adoption.dimension_condition(warehouse.snapshot())
+
+
 def load_warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load twice, finish it, load again a day later, and count every table."""
     data = Dataset(spark, data_dir)
@@ -204,7 +238,7 @@ def maintain_monthly_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly_aggregate.build_aggregate(warehouse, sales)
     is_early = F.col("changed_at") < time_literal(_SECOND_DELIVERY_FROM)
     for delivery in (changes.where(is_early), changes.where(~is_early)):
-        monthly_aggregate.apply_delivery(warehouse, sales, delivery)
+        monthly_aggregate.apply_delivery(warehouse, delivery)
     return monthly_aggregate.read_aggregate(warehouse.snapshot())
 
 

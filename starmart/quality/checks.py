@@ -43,6 +43,13 @@ def with_sale_counts(days: DataFrame, sales: DataFrame) -> DataFrame:
     return days.join(counts, "date", "left").select(*days.columns, F.coalesce("count", F.lit(0)).alias("sale_count"))
 
 
+def with_fact_totals(members: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Add the `fact_count` and `net_amount` of the facts that point to each dimension row."""
+    totals = facts.groupBy(key).agg(F.count("*").alias("fact_count"), money_total("net_amount").alias("net_amount"))
+    filled = {name: F.zeroifnull(name).cast(totals.schema[name].dataType) for name in ("fact_count", "net_amount")}
+    return members.join(totals, key, "left").withColumns(filled)
+
+
 def calendar_profile(calendar: DataFrame, sales: DataFrame) -> DataFrame:
     """One row with the calendar's size, bounds and repeated keys, and the sales that it doesn't cover."""
     uncovered = lookup(sales, calendar.select(F.col("date").alias("order_date")), "order_date", "anti")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import duplicate_keys
+from starmart.operators.lookup import lookup
+from starmart.runtime import materialize
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Warehouse
 
@@ -23,9 +26,8 @@ def drop_resent_sales(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def duplicate_sale_keys(sales: DataFrame) -> DataFrame:
     """The order and product pairs with several rows. One variant means copies; more mean a conflict."""
-    return (
-        distinct_sales(sales)
-        .groupBy("order_number", "product_id")
-        .agg(F.sum("copies").alias("occurrences"), F.count("*").alias("variants"))
-        .where(F.col("occurrences") > 1)
-    )
+    keys = ["order_number", "product_id"]
+    # Only two columns of all sales are shuffled; the other seven only for the few keys that repeat.
+    repeated = lookup(sales, materialize(duplicate_keys(sales, keys)), keys, "semi", null_safe=True)
+    variants = distinct_sales(repeated).groupBy(*keys)
+    return variants.agg(F.sum("copies").alias("occurrences"), F.count("*").alias("variants"))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_key
-from starmart.functions.sales import gross, money_total, sale_flags
+from starmart.functions.sales import gross, money_total
 from starmart.operators.lookup import lookup
+from starmart.operators.skew import KeySample
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Warehouse
 from starmart.star import Dimensions
@@ -17,12 +18,13 @@ _MATCHED = ("product", "state", "flags", "order_date")
 
 def with_match_counts(sales: DataFrame, dimensions: Dimensions, calendar: DataFrame) -> DataFrame:
     """Add how many current rows a sale matches in each dimension and in the calendar, as `<name>_matches`."""
-    flagged = sales.withColumns(sale_flags())
+    flagged, links = dimensions.flagged(sales), dimensions.links()
+    sample = KeySample(flagged, *(link.on for link in links.values()))
     days = calendar.select(F.col("date").alias("order_date"), F.lit(1).alias("order_date_matches"))
     counted = lookup(flagged, days, "order_date", "left")
-    for name, link in dimensions.links().items():
+    for name, link in links.items():
         counts = link.members.groupBy(*link.on).agg(F.count("*").alias(f"{name}_matches"))
-        counted = lookup(counted, counts, link.on, "left", null_safe=link.null_safe, skew_of=flagged)
+        counted = lookup(counted, counts, link.on, "left", null_safe=link.null_safe, skew_of=sample)
     return counted.fillna(0, [f"{name}_matches" for name in _MATCHED])
 
 

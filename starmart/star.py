@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import StrEnum
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, date_literal, date_of_key, month_of_key
 from starmart.functions.sales import sale_flags, sale_measures
+from starmart.functions.text import fold_code
 from starmart.operators.calendar import DateRange
 from starmart.operators.junk import JunkDimension
 from starmart.operators.lookup import lookup
 from starmart.operators.scd2 import Dimension, current_rows
+from starmart.operators.skew import KeySample, fits_broadcast
+from starmart.runtime import in_parallel
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Snapshot
@@ -24,7 +29,17 @@ PRODUCT = Dimension("dim_product", "product_key", "product_id_nk", schemas.PRODU
 STATE = Dimension("dim_state", "state_key", "state_id_nk", schemas.STATE_ATTRIBUTES)
 FLAGS = JunkDimension("dim_sale_flags", "flags_key", schemas.FLAG_ATTRIBUTES)
 FACT_SALES = "fact_sales"
+# Facts that a stream has added since the last batch load. Together the two are the star's facts.
+LIVE_FACTS = "live_fact_sales"
+FACT_SALES_AS_OF = "fact_sales_as_of"
+FACT_TABLES = (FACT_SALES, LIVE_FACTS, FACT_SALES_AS_OF)
 TABLES = (DIM_DATE, PRODUCT.name, STATE.name, FLAGS.name, FACT_SALES)
+# The sources from which another warehouse's dimensions are taken over.
+STORED_DIMENSIONS = {
+    PRODUCT.name: schemas.STORED_PRODUCTS,
+    STATE.name: schemas.STORED_STATES,
+    FLAGS.name: schemas.STORED_FLAGS,
+}
 
 FACT_COLUMNS = (
     "order_number",
@@ -41,6 +56,32 @@ FACT_COLUMNS = (
 )
 BY_MONTH = ("order_month",)
 
+COLLATION_MARK = f"{FLAGS.name}.collation"
+
+
+class Collation(StrEnum):
+    """How a warehouse compares promotion codes: as they are, or regardless of case and trailing spaces.
+
+    The flag load and every lookup read it from the warehouse, so that they can never disagree.
+    """
+
+    EXACT = "exact"
+    FOLDED = "folded"
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> Self:
+        """The collation that the warehouse was loaded with."""
+        return cls(snapshot.marks.get(COLLATION_MARK, cls.EXACT))
+
+    @property
+    def compared(self) -> tuple[str, ...]:
+        """The columns on which a sale and a flag row must agree."""
+        return FLAGS.attributes if self is Collation.EXACT else ("folded_code", "has_discount", "is_promo")
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add what `compared` needs to rows that have the flag attributes."""
+        return rows if self is Collation.EXACT else rows.withColumn("folded_code", fold_code("promotion_code"))
+
 
 def flatten_hierarchy(states: DataFrame, regions: DataFrame) -> DataFrame:
     """Each state with its region's name. States without a known region are left out."""
@@ -98,8 +139,14 @@ def in_months(months: Sequence[int | None]) -> Column:
 
 
 def read_facts(snapshot: Snapshot) -> DataFrame:
-    """The fact table without its partition column."""
-    return snapshot.read(FACT_SALES).drop(*BY_MONTH)
+    """The loaded and the streamed facts, without their partition column."""
+    return read_facts_by_month(snapshot).drop(*BY_MONTH)
+
+
+def read_facts_by_month(snapshot: Snapshot) -> DataFrame:
+    """The loaded and the streamed facts. A filter on `order_month` skips the folders of both."""
+    names = [name for name in (FACT_SALES, LIVE_FACTS) if name in snapshot] or [FACT_SALES]
+    return reduce(DataFrame.unionByName, (snapshot.read(name).drop("recorded_at") for name in names))
 
 
 @dataclass(frozen=True)
@@ -111,7 +158,7 @@ class Link:
     members: DataFrame
     null_safe: bool = False
 
-    def add_key(self, sales: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
+    def add_key(self, sales: DataFrame, skew_of: KeySample | None = None) -> DataFrame:
         """One row per sale and match: a sale without one is dropped, a sale with several multiplied."""
         return lookup(sales, self.members, self.on, null_safe=self.null_safe, skew_of=skew_of)
 
@@ -123,42 +170,54 @@ class Dimensions:
     product: DataFrame
     state: DataFrame
     flags: DataFrame
+    collation: Collation = Collation.EXACT
 
     @classmethod
     def read(cls, snapshot: Snapshot) -> Self:
         """The dimensions of a warehouse."""
-        return cls(snapshot.read(PRODUCT.name), snapshot.read(STATE.name), snapshot.read(FLAGS.name))
+        return cls(*(snapshot.read(dimension.name) for dimension in (PRODUCT, STATE, FLAGS)), Collation.of(snapshot))
+
+    def flagged(self, sales: DataFrame) -> DataFrame:
+        """Add the columns by which a sale finds its flag row."""
+        return self.collation.prepare(sales.withColumns(sale_flags()))
 
     def links(self) -> dict[str, Link]:
         """The way from a flagged sale to each dimension, smallest dimension first."""
         states = current_rows(self.state).select(F.col(STATE.natural_key).alias("customer_state_id"), STATE.key)
         flags = current_rows(self.flags).select(*FLAGS.attributes, FLAGS.key)
+        if self.collation is Collation.FOLDED:
+            # Stored spellings of one code would otherwise multiply its sales.
+            alike = self.collation.prepare(flags).groupBy(*self.collation.compared)
+            flags = alike.agg(F.max(FLAGS.key).alias(FLAGS.key))
         products = current_rows(self.product).select(F.col(PRODUCT.natural_key).alias("product_id"), PRODUCT.key)
         return {
             "state": Link(STATE.key, ["customer_state_id"], states),
-            "flags": Link(FLAGS.key, FLAGS.attributes, flags, null_safe=True),
+            "flags": Link(FLAGS.key, self.collation.compared, flags, null_safe=True),
             "product": Link(PRODUCT.key, ["product_id"], products),
         }
 
     def facts_of(self, sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The facts of `sales`, pointing to today's versions, followed by the sale columns in `keep`."""
-        keyed = flagged = sales.withColumns(sale_flags())
-        for link in self.links().values():
-            keyed = link.add_key(keyed, skew_of=flagged)
+        keyed, links = self.flagged(sales), self.links().values()
+        sample = KeySample(keyed, *(link.on for link in links))
+        # Measurements are remembered, so the lookups need not wait for theirs one after another.
+        in_parallel(sales.sparkSession, [partial(fits_broadcast, link.members) for link in links])
+        for link in links:
+            keyed = link.add_key(keyed, skew_of=sample)
         return with_date_keys(keyed).withColumns(sale_measures()).select(*FACT_COLUMNS, *keep)
 
     def describe(
         self, facts: DataFrame, *, product: Columns = (), state: Columns = (), flags: Columns = ()
     ) -> DataFrame:
         """Add the given columns of the dimension rows that each fact points to."""
-        described = facts
+        described, sample = facts, KeySample(facts, [PRODUCT.key], [STATE.key], [FLAGS.key])
         for rows, key, columns in (
             (self.product, PRODUCT.key, product),
             (self.state, STATE.key, state),
             (self.flags, FLAGS.key, flags),
         ):
             if columns:
-                described = lookup(described, rows.select(key, *columns), key, skew_of=facts)
+                described = lookup(described, rows.select(key, *columns), key, skew_of=sample)
         return described
 
     def sales_of(self, facts: DataFrame) -> DataFrame:

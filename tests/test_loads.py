@@ -8,22 +8,34 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from starmart.cli import main
 from starmart.dataset import CALENDAR, Dataset
 from starmart.mart import SalesMart
 from starmart.operators.scd2 import OPEN_END
 from starmart.plans import queries
+from starmart.plans.adoption import adopt_dimensions
 from starmart.plans.calendar import cover_sales, load_calendar
 from starmart.plans.dimensions import list_changes, load_dimensions
-from starmart.plans.facts import FACT_STAGE, load_facts, load_facts_staged
+from starmart.plans.facts import FACT_STAGE, UNMATCHED_SALES, load_facts, load_facts_staged
 from starmart.plans.full_load import load_warehouse
 from starmart.plans.incremental import append_new_facts, reload_changed_months
 from starmart.reports.operations import shipping_lead_times
 from starmart.reports.products import top_products
 from starmart.reports.revenue import sales_cube
-from starmart.sources.catalog import SourceError
-from starmart.sources.schemas import SALES
+from starmart.sources.catalog import SourceError, Sources
+from starmart.sources.schemas import SALES, STORED_STATES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, TABLES, order_date_gate
+from starmart.star import (
+    DIM_DATE,
+    FACT_SALES,
+    FLAGS,
+    PRODUCT,
+    STATE,
+    STORED_DIMENSIONS,
+    TABLES,
+    Collation,
+    order_date_gate,
+)
 from tests.support import ask, bag, frame, product, sale, small_sources
 
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2024, 1, day) for day in (1, 2, 3))
@@ -204,6 +216,55 @@ def test_incremental_loads_go_on_from_a_full_load_and_from_each_other(spark, war
         append_new_facts(sources, warehouse)
 
 
+@pytest.mark.parametrize("catch_up", [append_new_facts, reload_changed_months])
+def test_sales_of_the_same_instant_and_with_new_codes_are_loaded_exactly_once(spark, warehouse, catch_up):
+    sales = [sale("listed later", product_id=3), sale("hopeless", product_id=None)]
+    load_warehouse(small_sources(spark, src_sales=sales), warehouse, CALENDAR, MONDAY, cutoff=MONDAY)
+    twin, voucher = sale("twin", recorded_at=TUESDAY), sale("voucher", promotion_code="NEW", recorded_at=TUESDAY)
+    for arrivals in ([twin], [twin, voucher]):
+        sales += arrivals
+        catch_up(small_sources(spark, src_sales=sales), warehouse)
+    assert bag(warehouse.read(FACT_SALES), "order_number") == {("twin",): 2}
+    unmatched = bag(warehouse.read(UNMATCHED_SALES), "order_number")
+    assert unmatched == {("listed later",): 1, ("hopeless",): 1, ("voucher",): 1}
+
+    sources = small_sources(spark, src_sales=sales, src_product=[product(1), product(3)])
+    load_dimensions(sources, warehouse, WEDNESDAY)
+    catch_up(sources, warehouse)
+    assert bag(warehouse.read(UNMATCHED_SALES), "order_number") == {("hopeless",): 1}
+    incremental = bag(warehouse.read(FACT_SALES))
+    load_facts(sources, warehouse)
+    assert bag(warehouse.read(FACT_SALES)) == incremental and incremental.total() == 4
+
+
+def test_a_folded_collation_reuses_stored_keys_and_holds_for_later_loads(spark, warehouse):
+    def quoting(*codes: str):
+        return small_sources(spark, src_sales=[sale(promotion_code=code) for code in codes])
+
+    load_warehouse(quoting("SALE", "Sale"), warehouse, CALENDAR, MONDAY)
+    stored = bag(warehouse.read(FLAGS.name), FLAGS.key)
+    load_warehouse(quoting("sale ", "SALE", "new", "NEW"), warehouse, CALENDAR, TUESDAY, collation=Collation.FOLDED)
+    (added,) = bag(warehouse.read(FLAGS.name), FLAGS.key) - stored
+    assert bag(warehouse.read(FACT_SALES), FLAGS.key) == {max(stored): 2, added: 2}
+    load_warehouse(quoting("New  "), warehouse, CALENDAR, WEDNESDAY)
+    assert bag(warehouse.read(FACT_SALES), FLAGS.key) == {added: 1} and warehouse.read(FLAGS.name).count() == 3
+
+
+def test_adopting_refuses_repeated_keys_and_never_overwrites(spark, warehouse, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    doubled = data.read(STORED_STATES).unionAll(data.read(STORED_STATES))
+    with pytest.raises(SourceError, match="state_key"):
+        adopt_dimensions(Sources(spark, {**data.sources.bindings, STORED_STATES: doubled}), warehouse)
+    assert not warehouse.root.exists()
+
+    paths = (f"{awkward_dir}/{source}.parquet" for source in STORED_DIMENSIONS.values())
+    options = (f"--{option}={path}" for option, path in zip(("products", "states", "flags"), paths))
+    main(["adopt-dimensions", f"--warehouse={warehouse.root}", *options])
+    assert all(bag(warehouse.read(name)) == bag(data.read(of)) for name, of in STORED_DIMENSIONS.items())
+    with pytest.raises(ValueError, match="already holds"):
+        adopt_dimensions(data.sources, warehouse)
+
+
 @pytest.mark.parametrize(
     ("query", "stored"),
     [

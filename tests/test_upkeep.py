@@ -20,10 +20,10 @@ from starmart.operators.calendar import DateRange
 from starmart.plans import monthly_aggregate, order_lines
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.exports import WIDE_SALES, export_wide_sales
-from starmart.plans.facts import load_facts, load_facts_staged
+from starmart.plans.facts import load_facts, load_facts_as_of, load_facts_staged
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.star import FACT_SALES, PRODUCT
+from starmart.star import BY_MONTH, FACT_SALES, FACT_TABLES, LIVE_FACTS, PRODUCT
 from tests.awkward import awkward_tables
 from tests.support import ask, bag, sale, small_sources
 
@@ -51,7 +51,7 @@ def test_merged_lines_do_not_depend_on_the_deliveries(data, warehouse, unruly_de
 def test_the_aggregate_does_not_depend_on_the_deliveries(data, warehouse, unruly_deliveries):
     monthly_aggregate.build_aggregate(warehouse, data.sales())
     for delivery in unruly_deliveries:
-        monthly_aggregate.apply_delivery(warehouse, data.sales(), delivery)
+        monthly_aggregate.apply_delivery(warehouse, delivery)
     expected = "SELECT order_month, product_id, count(*), $unit_total, $net_total FROM $merged_sales GROUP BY ALL"
     assert bag(monthly_aggregate.read_aggregate(warehouse.snapshot())) == Counter(ask(data.folder, expected))
 
@@ -59,11 +59,13 @@ def test_the_aggregate_does_not_depend_on_the_deliveries(data, warehouse, unruly
 def test_repaired_history_is_sound_stable_and_followed_by_the_facts(data):
     warehouse = data.stored_warehouse(with_calendar=True)
     load_facts(data.sources, warehouse)
-    fact_count = warehouse.read(FACT_SALES).count()
+    load_facts_as_of(data.sources, warehouse, CALENDAR)
+    warehouse.replace(LIVE_FACTS, warehouse.read(FACT_SALES), BY_MONTH)
+    counts = {name: warehouse.read(name).dropna(subset=PRODUCT.key).count() for name in FACT_TABLES}
     repair_history(warehouse, PRODUCT)
     repaired = warehouse.read(PRODUCT.name)
     assert set(bag(audit_history(repaired, PRODUCT), "problem")) == {("hash_mismatch",)}
-    assert warehouse.read(FACT_SALES).join(repaired, PRODUCT.key).count() == fact_count
+    assert {name: warehouse.read(name).join(repaired, PRODUCT.key).count() for name in FACT_TABLES} == counts
 
     assert repair_history(warehouse, PRODUCT).where("product_key <> surviving_key").isEmpty()
     assert bag(warehouse.read(PRODUCT.name)) == bag(repaired)
@@ -133,20 +135,22 @@ def test_a_snapshot_is_an_exact_copy_that_appears_whole_or_not_at_all(spark, dat
 def test_each_export_file_is_ingested_once(spark, warehouse, tmp_path):
     # Made-up outlet files; the second line of the first is deliberately corrupt.
     good, bad = "X\t2022-01-31\t\t1\t2\t3\t19.9\t0\t", "Y\t2022-02-30\t\t1\t2\t3\t19.9\t0\t"
-    (tmp_path / "in").mkdir()
-    files = {"january.tsv": f"order_number\tdate\r\n{bad}\r\n\r\n{good}\r\n{good}", "february.tsv": good}
-    for name, text in files.items():
-        (tmp_path / "in" / name).write_text(text)
+    north, south = (tmp_path / "in" / outlet / "2022-01.tsv" for outlet in ("north", "south"))
+    for path, text in {north: f"order_number\tdate\r\n{bad}\r\n\r\n{good}\r\n{good}", south: good}.items():
+        path.parent.mkdir(parents=True)
+        path.write_text(text)
         ingest_lines(read_export_files(spark, str(tmp_path / "in")), warehouse)
     assert bag(warehouse.read(EXPORTED_SALES), "file_name", "unit_price") == {
-        ("january.tsv", Decimal("19.90")): 2,
-        ("february.tsv", Decimal("19.90")): 1,
+        (f"file:{north}", Decimal("19.90")): 2,
+        (f"file:{south}", Decimal("19.90")): 1,
     }
-    assert bag(warehouse.read(EXPORT_QUARANTINE).drop("line_id")) == {("january.tsv", bad, "date"): 1}
+    assert bag(warehouse.read(EXPORT_QUARANTINE).drop("line_id")) == {(f"file:{north}", bad, "date"): 1}
 
 
 def test_a_new_export_replaces_the_previous_one(spark, warehouse):
     for day in (date(2018, 3, 1), date(2019, 5, 5)):
         export_wide_sales(SalesMart(small_sources(spark, src_sales=[sale(order_date=day)]), CALENDAR), warehouse)
-    (path,) = warehouse.read(WIDE_SALES).inputFiles()
-    assert "/order_year=2019/order_month=5/" in path
+    exported = spark.read.parquet(str(warehouse.root / WIDE_SALES))
+    (path,) = exported.inputFiles()
+    assert f"/{WIDE_SALES}/order_year=2019/order_month=5/" in path and exported.count() == 1
+    assert len(warehouse.unused_folders()) == 1
