@@ -6,65 +6,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.sales import money_total, net
 from starmart.operators.changes import CHANGE_ORDER, is_delete
-from starmart.operators.lookup import lookup
 from starmart.plans.order_lines import LINE_KEY
 from starmart.sources.keyed_table import KeyedTable
-from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.streaming.runner import start_job
+from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
+from starmart.streaming.runner import start_job, state_stores
 
-ORDER_CHANGE_LOG = "order_change_log"
 ORDER_STATUS = KeyedTable("order_status", ("order_number",))
+LINE_STATUS = KeyedTable("order_line_status", LINE_KEY)
 
+_LINE_COUNTS = ("live_lines", "deleted_lines", "unshipped_lines")
 
-def start_order_status(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Upsert the status of each order that a batch changes.
 
-    A repeat or an older change may arrive at any time, so nothing can ever be forgotten. The
-    changes are therefore kept in a narrow table rather than in streaming state that only grows.
+def start_order_status(
+    changes: DataFrame, warehouse: Warehouse, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Upsert the status of each line and order that a batch changes.
+
+    Spark's state store drops repeated changes and keeps each line's latest. Neither is keyed by the
+    order, so a huge order is spread like any other. A repeat or an older change may arrive at any
+    time, which is why there is no watermark.
     """
-    narrow = changes.select(
-        *LINE_KEY,
-        *CHANGE_ORDER,
-        (~is_delete()).alias("is_live"),
-        F.isnull("ship_date").alias("is_unshipped"),
-        net().alias("net"),
+    version = F.struct(*CHANGE_ORDER, (~is_delete()).alias("is_live"), "ship_date", net().alias("net"))
+    latest = F.col("latest")
+    lines = (
+        changes.select(*LINE_KEY, "change_id", version.alias("version"))
+        .dropDuplicates(["change_id"])
+        .groupBy(*LINE_KEY)
+        .agg(F.count("*").alias("change_count"), F.max("version").alias("latest"))
+        .select(
+            *LINE_KEY,
+            "change_count",
+            latest.changed_at.alias("last_changed_at"),
+            latest.is_live.cast("long").alias("live_lines"),
+            (~latest.is_live).cast("long").alias("deleted_lines"),
+            (latest.is_live & latest.ship_date.isNull()).cast("long").alias("unshipped_lines"),
+            F.when(latest.is_live, latest.net).alias("net_amount"),
+        )
     )
-    return start_job("order_status", narrow, warehouse, _update, every)
 
+    def update(change: Transaction, batch: DataFrame) -> None:
+        _update(warehouse.snapshot(), change, LINE_STATUS.upsert(change, batch))
+
+    with state_stores(changes.sparkSession, state_partitions, on_disk=True):
+        return start_job("order_status", lines, warehouse, update, every)
 
-def _update(change: Transaction, batch: DataFrame) -> None:
-    """Swap what the batch's lines used to contribute for what they do now. An order's other lines rest."""
-    log = change.read_or_empty(ORDER_CHANGE_LOG, batch)
-    change.append(ORDER_CHANGE_LOG, batch)
-    arrived = change.read_last_write(ORDER_CHANGE_LOG)
-    known = lookup(log, arrived, LINE_KEY, "semi")
 
-    before_and_after = known.withColumn("sign", F.explode(F.lit([-1, 1])))
-    parts = _line_contributions(before_and_after.unionByName(arrived.withColumn("sign", F.lit(1))))
-    if ORDER_STATUS.name in change:
-        parts = parts.unionByName(ORDER_STATUS.read(change, only=arrived.select("order_number")))
+def _update(before: Snapshot, change: Transaction, lines: DataFrame) -> None:
+    """Swap what the changed lines used to contribute for what they do now. An order's other lines rest."""
+    parts = lines
+    if ORDER_STATUS.name in before:
+        negated = {name: -F.col(name) for name in ("change_count", *_LINE_COUNTS, "net_amount")}
+        withdrawn = LINE_STATUS.read(before, only=lines.select(*LINE_KEY)).withColumns(negated)
+        orders = ORDER_STATUS.read(before, only=lines.select("order_number"))
+        parts = lines.unionByName(withdrawn).drop("product_id").unionByName(orders)
     status = parts.groupBy("order_number").agg(
         F.sum("change_count").alias("change_count"),
         F.max("last_changed_at").alias("last_changed_at"),
-        *(F.sum(name).alias(name) for name in ("live_lines", "deleted_lines", "unshipped_lines")),
+        *(F.sum(name).alias(name) for name in _LINE_COUNTS),
         money_total("net_amount").alias("net_amount"),
     )
     ORDER_STATUS.upsert(change, status)
-
-
-def _line_contributions(changes: DataFrame) -> DataFrame:
-    """What each line adds to its order's status, or with a negative `sign` takes from it."""
-    lines = changes.groupBy(*LINE_KEY, "sign").agg(
-        F.count_distinct("change_id").alias("changes"),
-        F.max(F.struct(*CHANGE_ORDER, "is_live", "is_unshipped", "net")).alias("latest"),
-    )
-    latest, sign = F.col("latest"), F.col("sign")
-    return lines.select(
-        "order_number",
-        (F.col("changes") * sign).alias("change_count"),
-        latest.changed_at.alias("last_changed_at"),
-        F.when(latest.is_live, sign).otherwise(0).alias("live_lines"),
-        F.when(~latest.is_live, sign).otherwise(0).alias("deleted_lines"),
-        F.when(latest.is_live & latest.is_unshipped, sign).otherwise(0).alias("unshipped_lines"),
-        F.when(latest.is_live, latest.net * sign).alias("net_amount"),
-    )

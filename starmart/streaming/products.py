@@ -8,6 +8,7 @@ from starmart.operators.changes import is_delete, latest_per_key
 from starmart.operators.lookup import lookup
 from starmart.operators.ordering import Timelines
 from starmart.operators.scd2 import VALIDITY_COLUMNS, lasting_until
+from starmart.runtime import materialize
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from starmart.star import PRODUCT
@@ -57,9 +58,8 @@ def _merge(change: Transaction, batch: DataFrame) -> None:
 
 def _affected_rows(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """Per product, the version that its earliest new change falls into and all later rows. Older history rests."""
-    earliest = batch.groupBy(PRODUCT.natural_key).agg(F.min("start_date").alias("earliest"))
+    earliest = materialize(batch.groupBy(PRODUCT.natural_key).agg(F.min("start_date").alias("earliest")))
     lasts_until_then = F.col("opens_version") & (F.coalesce("next_start", "earliest") >= F.col("earliest"))
     is_affected = (F.col("start_date") >= F.col("earliest")) | lasts_until_then
-    return PRODUCT_TIMELINE.read_filtered(
-        snapshot, lambda rows: lookup(rows, earliest, PRODUCT.natural_key, "semi", where=is_affected)
-    )
+    timelines = materialize(PRODUCT_TIMELINE.read(snapshot, only=earliest.select(PRODUCT.natural_key)))
+    return lookup(timelines, earliest, PRODUCT.natural_key, "semi", where=is_affected)

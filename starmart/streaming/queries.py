@@ -12,7 +12,7 @@ from starmart.operators.keys import highest_key
 from starmart.operators.lookup import lookup
 from starmart.operators.scd2 import current_rows
 from starmart.sources.schemas import ORDER_CHANGES, PRODUCT_CHANGES, PRODUCTS, SALES, STORED_FLAGS
-from starmart.star import FLAGS
+from starmart.star import BY_MONTH, FLAGS, LIVE_FACTS
 from starmart.streaming import orders, products, sales, waiting
 from starmart.streaming.replay import replay
 
@@ -36,7 +36,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.stored_warehouse(with_calendar=True)
     replay(data.sources, {SALES: _by_arrival()}, partial(sales.start_fact_load, warehouse=warehouse))
-    return warehouse.read(sales.LIVE_FACTS)
+    return warehouse.read(LIVE_FACTS).drop(*BY_MONTH)
 
 
 def stream_sale_flags(spark: SparkSession, data_dir: str) -> DataFrame:

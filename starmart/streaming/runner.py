@@ -1,18 +1,43 @@
 """Reading a landing folder as a stream, and applying each of its batches exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.runtime import scratch_scope
+from starmart.operators.skew import scan_partition_bytes
+from starmart.runtime import scratch_scope, settings
 from starmart.sources.schemas import SCHEMAS
 from starmart.sources.warehouse import Transaction, Warehouse
 
+_TASKS_PER_CORE = 4
+# State that is never evicted must be able to outgrow the heap.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def read_stream(spark: SparkSession, name: str, folder: str, **options: str) -> DataFrame:
-    """The Parquet files that arrive below `folder`, with the declared schema of the source `name`."""
-    return spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup="true", **options).parquet(folder)
+
+def read_stream(spark: SparkSession, name: str, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive below `folder`, with the declared schema of the source `name`.
+
+    A backlog is worked off in batches of `batch_bytes`, by default a few scan tasks for each core.
+    """
+    batch_bytes = batch_bytes or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism * scan_partition_bytes(spark)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
+
+
+def state_stores(spark: SparkSession, partitions: int | None, on_disk: bool = False) -> AbstractContextManager:
+    """Split the state of the jobs started inside over `partitions`, by default one per core.
+
+    A job's first start fixes these choices.
+    """
+    count = {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
+    return settings(spark, count | (_DISK_STATE if on_disk else {}))
 
 
 def start_job(

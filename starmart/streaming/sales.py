@@ -1,5 +1,7 @@
 """Jobs on the stream of arriving sales."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,30 +9,37 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import utc_now
 from starmart.functions.sales import count_total, money_total, net, sale_flags
 from starmart.mart import SalesMart
-from starmart.operators import junk
+from starmart.plans.dimensions import new_flag_rows
+from starmart.plans.facts import HIGH_WATER_MARK, recorded_before
 from starmart.quality.reconciliation import find_rejects
-from starmart.runtime import settings
+from starmart.runtime import in_parallel
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import DIM_DATE, FLAGS, Dimensions, order_date_gate
-from starmart.streaming.runner import start_job
+from starmart.star import BY_MONTH, DIM_DATE, FLAGS, LIVE_FACTS, Dimensions, by_month, order_date_gate
+from starmart.streaming.runner import start_job, state_stores
 
-LIVE_FACTS = "live_fact_sales"
 LIVE_REJECTS = "live_rejected_sales"
 FLAG_USAGE = KeyedTable("sale_flag_usage", FLAGS.attributes)
 DAILY_SALES = KeyedTable("daily_region_sales", ("order_date", "region_id"))
 
 
 def start_fact_load(sales: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each sale's facts, or the sale to the rejects. Every batch uses the latest dimensions."""
+    """Add each sale's facts to the star, or the sale to the rejects. Every batch uses the latest dimensions.
+
+    Streamed facts lie in month folders beside the loaded ones, until a batch load covers their sales.
+    Sales from before the batch loads' high-water mark are theirs, and are not loaded again.
+    """
 
     def append(change: Transaction, batch: DataFrame) -> None:
+        if HIGH_WATER_MARK in change.marks:
+            batch = batch.where(~recorded_before(change.marks[HIGH_WATER_MARK]))
         dimensions, calendar = Dimensions.read(change), change.read(DIM_DATE)
-        tables = {
-            LIVE_FACTS: dimensions.facts_of(order_date_gate(batch, calendar), keep=["recorded_at"]),
-            LIVE_REJECTS: find_rejects(batch, dimensions, calendar),
-        }
-        change.append_all(tables)
+        facts = by_month(dimensions.facts_of(order_date_gate(batch, calendar), keep=["recorded_at"]))
+        writes = [
+            partial(change.accumulate, LIVE_FACTS, facts, BY_MONTH),
+            partial(change.accumulate, LIVE_REJECTS, find_rejects(batch, dimensions, calendar)),
+        ]
+        in_parallel(warehouse.spark, writes)
 
     return start_job("fact_load", sales, warehouse, append, every)
 
@@ -51,11 +60,9 @@ def start_sale_flags(
 
     def record(change: Transaction, batch: DataFrame) -> None:
         seen = FLAG_USAGE.upsert(change, batch).select(*FLAGS.attributes)
-        stored = change.read(FLAGS.name) if FLAGS.name in change else None
-        change.append(FLAGS.name, junk.new_rows(stored, seen, FLAGS, utc_now()))
+        change.accumulate(FLAGS.name, new_flag_rows(change, seen, utc_now()))
 
-    stores = state_partitions or sales.sparkSession.sparkContext.defaultParallelism
-    with settings(sales.sparkSession, {"spark.sql.shuffle.partitions": str(stores)}):
+    with state_stores(sales.sparkSession, state_partitions):
         return start_job("sale_flags", usage, warehouse, record, every)
 
 

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.changes import is_delete
-from starmart.operators.lookup import lookup
+from starmart.operators.lookup import lookup, rows_of_keys
+from starmart.runtime import materialize, materialize_all
 from starmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from starmart.streaming.runner import start_job
 
-HELD_SALES = "held_sales"
+WAITING_SALES = "waiting_sales"
 ARRIVED_PRODUCTS = "arrived_products"
 RELEASED_SALES = "released_sales"
 
+_ROOMS = 16
+
 
 def start_release(
     sales: DataFrame, product_changes: DataFrame, catalog: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -31,18 +34,27 @@ def start_release(
 
 def read_waiting_sales(snapshot: Snapshot) -> DataFrame:
     """The held sales whose product has not arrived yet."""
-    return lookup(snapshot.read(HELD_SALES), snapshot.read(ARRIVED_PRODUCTS), "product_id", "anti")
+    return snapshot.read(WAITING_SALES).drop("room")
 
 
 def _release(catalog: DataFrame, change: Transaction, batch: DataFrame) -> None:
-    """A sale is released by whichever batch brings the later of it and its product's first change."""
-    unknown = lookup(batch.where("is_sale").drop("is_sale"), catalog, "product_id", "anti")
-    announced = lookup(batch.where(~F.col("is_sale")).select("product_id").distinct(), catalog, "product_id", "anti")
-    held_before = change.read_or_empty(HELD_SALES, unknown)
-    arrived_before = change.read_or_empty(ARRIVED_PRODUCTS, announced)
-    additions = {HELD_SALES: unknown, ARRIVED_PRODUCTS: lookup(announced, arrived_before, "product_id", "anti")}
-    change.append_all(additions)
-
-    product_came_first = lookup(change.read_last_write(HELD_SALES), change.read(ARRIVED_PRODUCTS), "product_id", "semi")
-    sale_came_first = lookup(held_before, change.read_last_write(ARRIVED_PRODUCTS), "product_id", "semi")
-    change.append(RELEASED_SALES, product_came_first.unionByName(sale_came_first))
+    """A sale is released by whichever batch brings the later of it and its product's first change.
+
+    Only sales that still wait are kept, in rooms by product. A room is read only when one of its products arrives.
+    """
+    sold, announced = materialize_all(
+        lookup(batch.where("is_sale").drop("is_sale"), catalog, "product_id", "anti"),
+        lookup(batch.where(~F.col("is_sale")).select("product_id").distinct(), catalog, "product_id", "anti"),
+    )
+    named = sold.select("product_id").unionByName(announced)
+    known = materialize(rows_of_keys(change.read_or_empty(ARRIVED_PRODUCTS, announced), named))
+    new = change.accumulate(ARRIVED_PRODUCTS, lookup(announced, known, "product_id", "anti"), sort_by=["product_id"])
+
+    arrived, room = known.unionByName(new), F.pmod(F.hash("product_id"), F.lit(_ROOMS))
+    released = lookup(sold, arrived, "product_id", "semi")
+    if WAITING_SALES in change and (rooms := [number for (number,) in new.select(room).distinct().collect()]):
+        visited = change.read(WAITING_SALES).where(F.col("room").isin(rooms))
+        released = released.unionByName(lookup(visited, new, "product_id", "semi").drop("room"))
+        change.replace_partitions(WAITING_SALES, lookup(visited, new, "product_id", "anti"), "room", rooms)
+    change.accumulate(WAITING_SALES, lookup(sold, arrived, "product_id", "anti").withColumn("room", room), ["room"])
+    change.accumulate(RELEASED_SALES, released)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from starmart.dataset import CALENDAR, LOAD_TIME
 from starmart.mart import SalesMart
 from starmart.operators.scd2 import OPEN_END
+from starmart.plans.facts import load_facts
 from starmart.plans.full_load import load_warehouse
+from starmart.plans.incremental import append_new_facts
 from starmart.sources.schemas import ORDER_CHANGES, PRODUCT_CHANGES, PRODUCTS, SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import FLAGS
+from starmart.star import FLAGS, read_facts
 from starmart.streaming import orders, products, queries, sales, waiting
 from starmart.streaming.runner import read_stream
 from tests.support import assert_matches_statement, bag, product, sale, small_sources, write_tables
@@ -74,6 +76,19 @@ def test_facts_and_rejects_are_appended_exactly_once(spark, warehouse, landing,
     assert bag(warehouse.read(sales.LIVE_REJECTS), "order_number", "no_product") == {("lost", True): 1}
 
 
+def test_streamed_facts_belong_to_the_star_until_a_batch_load_covers_them(spark, warehouse, landing):
+    old, new, newest = (sale(str(year), recorded_at=datetime(year, 1, 1)) for year in (2020, 2021, 2022))
+    load_warehouse(small_sources(spark, src_sales=[old]), warehouse, CALENDAR, LOAD_TIME, cutoff=datetime(2020, 6, 1))
+    landing.deliver(SALES, old, new, newest)
+    sales.start_fact_load(landing.stream(SALES), warehouse).awaitTermination()
+    each_once = Counter([("2020",), ("2021",), ("2022",)])
+    assert bag(read_facts(warehouse.snapshot()), "order_number") == each_once
+    assert all("/order_month=201905/" in path for path in warehouse.read(sales.LIVE_FACTS).inputFiles())
+    for load, known in ((append_new_facts, [old, new]), (load_facts, [old, new, newest])):
+        load(small_sources(spark, src_sales=known), warehouse)
+        assert bag(read_facts(warehouse.snapshot()), "order_number") == each_once
+
+
 def test_a_flag_combination_keeps_its_first_key(warehouse, landing, crash_after_commit):
     start = partial(sales.start_sale_flags, landing.stream(SALES), warehouse)
     landing.deliver(SALES, sale(), sale(promotion_code=""))
