@@ -7,35 +7,37 @@ from starmart.functions.dates import is_weekend, month_key, week_of_year
 from starmart.functions.sales import MONEY_TOTAL, count_total, gross, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators.series import fill_gaps
-from starmart.sources.schemas import PRODUCTS
 from starmart.star import FLAGS
 
 _CUBE_AXES = ("order_year", "region_id", "product_category")
 
 
-def sales_cube(mart: SalesMart, few_categories: int = 1000) -> DataFrame:
+def sales_cube(mart: SalesMart) -> DataFrame:
     """Totals for every subset of year, region and category. `rolled_up` has a bit for each axis left out.
 
-    Amounts add up from the finest cells, but distinct orders don't and are counted apart.
-    `few_categories` chooses between two ways to count them and never changes the result.
+    The sales first shrink to one row per order and cell, so even the largest order has no more rows
+    than the cube. Each order is then rolled up where it lies, and only the cube itself is shuffled again.
     """
-    facts = mart.facts("region_id", "product_category").withColumn("order_year", F.year("order_date"))
-    finest = facts.groupBy(*_CUBE_AXES).agg(
-        F.count("*").alias("facts"),
-        F.sum("quantity").alias("units"),
-        F.sum(gross()).alias("gross"),
-        F.sum(net()).alias("net"),
+    measures = {"facts": F.lit(1), "units": F.col("quantity"), "gross": gross(), "net": net()}
+    by_order_and_cell = (
+        mart.facts("region_id", "product_category")
+        .withColumn("order_year", F.year("order_date"))
+        .groupBy("order_number", *_CUBE_AXES)
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     )
-    amounts = _at_every_level(finest.withColumn("cells", F.array(F.struct(*_CUBE_AXES))).drop(*_CUBE_AXES))
-
-    categories = mart.sources.read(PRODUCTS).agg(F.approx_count_distinct("product_category")).first()[0]
-    orders = _orders_by_footprint(facts) if categories <= few_categories else _orders_by_cube(facts)
+    bits = enumerate(reversed(_CUBE_AXES))
+    kept_axes = {axis: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(axis)) for bit, axis in bits}
     return (
-        amounts.unionByName(orders, allowMissingColumns=True)
+        by_order_and_cell.repartition("order_number")
+        # Unlike `cube`, a generator keeps the partitioning.
+        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_AXES))))))
+        .withColumns(kept_axes)
+        .groupBy("order_number", "rolled_up", *_CUBE_AXES)
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .groupBy("rolled_up", *_CUBE_AXES)
         .agg(
             F.sum("facts").alias("fact_count"),
-            F.sum("orders").alias("order_count"),
+            F.count("order_number").alias("order_count"),
             count_total("units").alias("units"),
             money_total("gross").alias("gross_amount"),
             money_total("net").alias("net_amount"),
@@ -43,30 +45,6 @@ def sales_cube(mart: SalesMart, few_categories: int = 1000) -> DataFrame:
     )
 
 
-def _orders_by_footprint(facts: DataFrame) -> DataFrame:
-    """Shuffle each order once, as the set of cells that it touches. Few categories keep that set small."""
-    footprints = facts.groupBy("order_number").agg(F.sort_array(F.collect_set(F.struct(*_CUBE_AXES))).alias("cells"))
-    return _at_every_level(footprints.groupBy("cells").agg(F.count("*").alias("orders")))
-
-
-def _orders_by_cube(facts: DataFrame) -> DataFrame:
-    """Shuffle each order once per level and cell, which needs no bound on the cells."""
-    return facts.cube(*_CUBE_AXES).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), F.count_distinct("order_number").alias("orders")
-    )
-
-
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Repeat each row once for every distinct cell that its `cells` roll up to."""
-    levels = rows.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_AXES))))))
-    return levels.select("*", F.inline(F.array_distinct(F.transform("cells", _roll_up)))).drop("cells")
-
-
-def _roll_up(cell: Column) -> Column:
-    is_kept = {axis: F.getbit("rolled_up", F.lit(bit)) == 0 for bit, axis in enumerate(reversed(_CUBE_AXES))}
-    return F.struct(*(F.when(is_kept[axis], cell[axis]).alias(axis) for axis in _CUBE_AXES))
-
-
 def monthly_growth(mart: SalesMart) -> DataFrame:
     """Every category's revenue in every month, with its year to date and the same month a year earlier."""
     months = mart.calendar
@@ -110,21 +88,29 @@ def weekly_state_sales(mart: SalesMart) -> DataFrame:
 
 
 def promotion_performance(mart: SalesMart) -> DataFrame:
-    """The reach, revenue and discount cost of each combination of code and flags."""
+    """The reach, revenue and discount cost of each combination of code and flags.
+
+    Orders and states are counted in steps, because two distinct counts at once would triple the rows.
+    """
+    values = {"fact_count": F.lit(1), "gross_amount": gross(), "net_amount": net()}
+    values |= dict.fromkeys(("first_date", "last_date"), F.col("order_date"))
+    facts = F.sum("fact_count").alias("fact_count")
+    carried = [
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        *(money_total(name).alias(name) for name in ("gross_amount", "discount_amount", "net_amount")),
+    ]
+    states_of_order = Window.partitionBy(*FLAGS.attributes, "order_number").orderBy("customer_state_id")
     totals = (
         mart.facts()
-        .withColumns(sale_flags())
+        .withColumns(sale_flags() | values)
+        .groupBy(*FLAGS.attributes, "customer_state_id", "order_number")
+        .agg(facts, *carried)
+        .withColumn("place", F.row_number().over(states_of_order))
+        .groupBy(*FLAGS.attributes, "customer_state_id")
+        .agg(facts, F.count_if(F.col("place") == 1).alias("orders"), *carried)
         .groupBy(*FLAGS.attributes)
-        .agg(
-            F.count("*").alias("fact_count"),
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_state_id").alias("state_count"),
-            F.min("order_date").alias("first_date"),
-            F.max("order_date").alias("last_date"),
-            money_total(gross()).alias("gross_amount"),
-            money_total("discount_amount").alias("discount_amount"),
-            money_total(net()).alias("net_amount"),
-        )
+        .agg(facts, F.sum("orders").alias("order_count"), F.count("*").alias("state_count"), *carried)
     )
     return totals.withColumn("discount_rate", _ratio("discount_amount", "gross_amount"))
 

@@ -1,15 +1,17 @@
 """The physical plans of the heaviest jobs: what they read, and how often they shuffle."""
 
 import re
+from datetime import date
 
 import pytest
 
-from starmart.dataset import Dataset
+from starmart.dataset import CALENDAR
+from starmart.mart import SalesMart
 from starmart.plans.queries import load_fact_sales
 from starmart.reports import queries as reports
 from starmart.reports.revenue import sales_cube
 from starmart.runtime import settings
-from tests.support import bag, plan_of, recorded_write_plans
+from tests.support import bag, plan_of, product, recorded_write_plans, sale, small_sources
 
 
 @pytest.fixture(autouse=True)
@@ -48,7 +50,25 @@ def test_best_sellers_are_cut_off_before_they_are_shuffled(spark, tables_dir):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(reports.top_products_by_region(spark, tables_dir)))
 
 
-def test_the_cube_collects_nothing_per_order_when_categories_are_many(spark, awkward_dir):
-    mart = Dataset(spark, awkward_dir).mart()
-    unbounded = sales_cube(mart, few_categories=0)
-    assert "collect_set" not in plan_of(unbounded) and bag(unbounded) == bag(sales_cube(mart))
+def test_the_cube_scans_the_sales_once_and_copes_with_one_enormous_order(spark, tables_dir):
+    plan = plan_of(reports.sales_cube(spark, tables_dir))
+    assert plan.count("src_sales.parquet") == 1 and "collect_" not in plan
+
+    years, places, kinds = range(2018, 2023), range(9), range(900)
+    sources = small_sources(
+        spark,
+        src_sales=[
+            sale(order_date=date(year, 1, 1), customer_state_id=place, product_id=kind)
+            for year in years
+            for place in places
+            for kind in kinds
+        ],
+        src_product=[product(kind, product_category=str(kind)) for kind in kinds],
+        src_state=[{"state_id": place, "region_id": place} for place in places],
+        src_region=[{"region_id": place} for place in places],
+    )
+    assert bag(sales_cube(SalesMart(sources, CALENDAR)), "order_count") == {(1,): 6 * 10 * 901}
+
+
+def test_two_distinct_counts_do_not_multiply_the_sales(spark, tables_dir):
+    assert "Expand" not in plan_of(reports.promotion_performance(spark, tables_dir))
