@@ -1,21 +1,17 @@
 """New knowledge about products: the season in which they sell, and the category that they belong to."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import fold_label
 from starmart.mart import SalesMart
+from starmart.operators.lookup import lookup
 from starmart.runtime import materialize
 
 _SHARES = {f"q{quarter}_share": quarter for quarter in range(1, 5)}
-_VOCABULARY_SIZE = 2**16
-# A term needs this many products behind it before it says anything about a category.
-_MIN_PRODUCTS_PER_TERM = 3
+_SMOOTHING = 0.1
 
 
 def seasonal_segments(mart: SalesMart, segments: int = 5, min_facts: int = 10, seed: int = 0) -> DataFrame:
@@ -34,25 +30,32 @@ def seasonal_segments(mart: SalesMart, segments: int = 5, min_facts: int = 10, s
 def suggest_categories(products: DataFrame, is_held_out: Column) -> DataFrame:
     """Predict the category of the unlabelled and the held-out products from all others, by naive Bayes.
 
-    Held-out products show their `actual_category`, from which the accuracy can be measured.
+    Held-out products show their `actual_category`, from which the accuracy can be measured. The model
+    is a table of counts, so it holds every term and category, however many there are.
     """
     described = products.select(
         "product_id",
         fold_label("product_category").alias("actual_category"),
-        _terms().alias("terms"),
+        F.explode(F.array_distinct(_terms())).alias("term"),
         is_held_out.alias("is_held_out"),
     )
     is_training = F.isnotnull("actual_category") & ~F.col("is_held_out")
     training, unseen = described.where(is_training), described.where(~is_training)
-    if not (examples := training.count()):
-        return unseen.select("product_id", "actual_category", F.lit(None).cast("string").alias("predicted_category"))
+    counts = materialize(training.groupBy(F.col("actual_category").alias("category"), "term").count())
+    smoothed_total = F.sum("count") + _SMOOTHING * counts.select("term").distinct().count()
+    categories = counts.groupBy("category").agg(
+        F.ln(F.max("count")).alias("log_prior"), F.ln(_SMOOTHING / smoothed_total).alias("log_unseen")
+    )
 
-    labels = StringIndexer(inputCol="actual_category", outputCol="label").fit(training)
-    counting = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
-    counting.setMinDF(min(_MIN_PRODUCTS_PER_TERM, examples))
-    model = Pipeline(stages=[counting, NaiveBayes(smoothing=0.1)]).fit(labels.transform(training))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0])
-    return naming.transform(model.transform(unseen)).select("product_id", "actual_category", "predicted_category")
+    product = ["product_id", "actual_category"]
+    known = lookup(unseen, counts, "term", "semi")
+    known = materialize(known.select(*product, "term", F.count("*").over(Window.partitionBy(*product)).alias("terms")))
+    # Every term starts out as unseen in a category; only those with a count there add to that.
+    gains = lookup(known, counts, "term").groupBy(*product, "terms", "category")
+    scored = lookup(gains.agg(F.sum(F.log1p(F.col("count") / _SMOOTHING)).alias("gain")), categories, "category")
+    loss = -F.round(F.col("log_prior") + F.col("terms") * F.col("log_unseen") + F.col("gain"), 8)
+    best = F.min_by("category", F.struct(loss, "category")).alias("predicted_category")
+    return unseen.select(*product).distinct().join(scored.groupBy("product_id").agg(best), "product_id", "left")
 
 
 def _terms() -> Column:

@@ -1,40 +1,19 @@
-"""Daily demand as trend times month times weekday."""
+"""Daily demand as trend times month times weekday, with the peaks that recur on a date."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections import defaultdict
+from collections.abc import Mapping
+from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import date_literal
+from starmart.learning.daily_model import fit_daily, season_terms
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.operators.series import fill_gaps
 from starmart.runtime import materialize
 
-# Keeps the fit finite where a month or weekday has no sales at all.
-_RIDGE = 1e-5
-# Counts stop at this multiple of a very busy day, so neither a freak day nor a runaway trend dominates.
-_CEILING_FACTOR = 3
-
-
-def with_demand_features(days: DataFrame, calendar: DateRange, extra: Sequence[Column] = ()) -> DataFrame:
-    """Add the `features` of each `date`: the time passed, its month, its weekday, and then any `extra`."""
-    features = [
-        calendar.day_number("date") / calendar.day_count,
-        *(F.month("date") == month for month in range(2, 13)),
-        *(F.dayofweek("date") == weekday for weekday in range(2, 8)),
-        *extra,
-    ]
-    return days.withColumn("features", array_to_vector(F.array(*(value.cast("double") for value in features))))
-
-
-def fit_demand(days: DataFrame) -> GeneralizedLinearRegressionModel:
-    """A Poisson regression of each day's `lines` on its `features`."""
-    return GeneralizedLinearRegression(family="poisson", labelCol="lines", regParam=_RIDGE, tol=1e-4).fit(days)
-
 
 def forecast_regions(mart: SalesMart, first_forecast_day: date) -> DataFrame:
     """Forecast each region's daily order lines from `first_forecast_day` to the calendar's end.
@@ -44,28 +23,44 @@ def forecast_regions(mart: SalesMart, first_forecast_day: date) -> DataFrame:
     """
     calendar = mart.calendar
     counts = mart.facts("region_id").groupBy("region_id", calendar.day_number("order_date").alias("day")).count()
-    daily = materialize(
-        fill_gaps(counts, ["region_id"], "day", calendar.day_count).select(
-            "region_id", calendar.day_at(F.col("day")).alias("date"), F.col("count").alias("lines")
-        )
-    )
-    is_history = F.col("date") < date_literal(first_forecast_day)
-    past_lines = F.sum(F.when(is_history, F.col("lines")))
-    future = daily.withColumn("level", past_lines.over(Window.partitionBy("region_id"))).where(
-        ~is_history & (F.col("level") > 0)
-    )
+    daily = materialize(fill_gaps(counts, ["region_id"], "day", calendar.day_count))
+    is_history = F.col("day") < (first_forecast_day - calendar.first).days
+    # One row per day of the calendar.
+    history = dict(daily.where(is_history).groupBy("day").sum("count").collect())
+    shares = _forecast_totals(history, calendar) / max(sum(history.values()), 1)
 
-    totals = daily.where(is_history).groupBy("date").agg(F.sum("lines").alias("lines"))
-    all_past_lines, busy_day = totals.where("lines > 0").agg(F.sum("lines"), F.percentile("lines", 0.99)).first()
-    forecast = F.lit(0.0)
-    if all_past_lines:
-        ceiling = F.lit(busy_day * _CEILING_FACTOR)
-        model = fit_demand(with_demand_features(totals.withColumn("lines", F.least("lines", ceiling)), calendar))
-        future = model.transform(with_demand_features(future, calendar))
-        forecast = F.least("prediction", ceiling) * F.col("level") / all_past_lines
+    level = F.sum(F.when(is_history, F.col("count"))).over(Window.partitionBy("region_id"))
+    future = daily.withColumn("level", level).where(~is_history & (F.col("level") > 0))
+    share = F.expr(f"array({', '.join(f'{value!r}D' for value in shares.tolist())})")[F.col("day")]
     return future.select(
         "region_id",
-        F.col("date").alias("forecast_date"),
-        F.col("lines").alias("actual_count"),
-        forecast.alias("forecast_count"),
+        calendar.day_at(F.col("day")).alias("forecast_date"),
+        F.col("count").alias("actual_count"),
+        (share * F.col("level")).alias("forecast_count"),
     )
+
+
+def _forecast_totals(history: Mapping[int, int], calendar: DateRange) -> np.ndarray:
+    """The expected lines of all regions on each day of the calendar, learned from the first sale on."""
+    if not any(history.values()):
+        return np.zeros(calendar.day_count)
+    past = np.arange(min(day for day, lines in history.items() if lines), max(history) + 1)
+    lines = np.array([history[day] for day in past], float)
+    numbers = np.arange(calendar.day_count)
+    days = [calendar.first + timedelta(number) for number in numbers.tolist()]
+    terms = np.column_stack([season_terms(days), (numbers.clip(past[0], past[-1]) - past[-1]) / len(past)])
+    fit = fit_daily(terms[past], lines)
+
+    # Growth goes on along its tangent and decline along its inverse, so a short history cannot compound.
+    slope = fit.coefficients[-1] / len(past)
+    expected = fit.predict(terms) * (1 + abs(slope) * np.maximum(numbers - past[-1], 0)) ** np.sign(slope)
+
+    by_date = defaultdict(list)
+    for place, day in enumerate(past):
+        by_date[days[day].month, days[day].day].append(place)
+    peaks = {
+        month_and_day: lines[places].sum() / expected[past[places]].sum()
+        for month_and_day, places in by_date.items()
+        if abs(fit.surprises[places].sum()) > max(len(places) / 2, 1)
+    }
+    return expected * [peaks.get((day.month, day.day), 1) for day in days]

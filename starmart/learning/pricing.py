@@ -1,22 +1,12 @@
-"""How buyers respond to prices and promotions."""
+"""How buyers respond to prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sales import money_total, net
-from starmart.functions.text import fold_code
-from starmart.learning.demand import fit_demand, with_demand_features
-from starmart.mart import SalesMart
-from starmart.operators.calendar import DateRange
-from starmart.operators.lookup import lookup
-from starmart.runtime import materialize
+from starmart.functions.sales import net
 
 # Below this much variation in log price a slope is only noise.
 _MIN_PRICE_VARIATION = 1e-6
-# How many lines of the all-time average steady the baseline of a sparse week.
-_PRIOR_LINES = 5
-# A shorter history cannot tell promotions from seasons.
-_MIN_DAYS_FOR_TRAFFIC = 2 * 365
 
 
 def price_elasticity(sales: DataFrame, products: DataFrame, min_sales: int = 30) -> DataFrame:
@@ -40,95 +30,3 @@ def price_elasticity(sales: DataFrame, products: DataFrame, min_sales: int = 30)
         )
         .where(F.col("sale_count") >= min_sales)
     )
-
-
-def promotion_uplift(mart: SalesMart, dealer_order_lines: int = 20) -> DataFrame:
-    """The units and revenue that each promotion added; spellings of a code count as one promotion.
-
-    A promotion can make a line larger, and it can win a line that would not have been ordered.
-
-    `baseline_units` and `baseline_net` are what its lines would have brought without a code. They
-    come from lines without any code in the same week and category, and from the same kind of
-    buyer. Season and trend affect both groups alike, and other promotions are in neither.
-
-    `won_share` is the share of promoted lines that would not exist otherwise, one figure for all
-    promotions. `extra_units` and `extra_net` count those lines in full, and the others above their
-    baseline. Returns and lines with unknown amounts are left out. The estimate is observational:
-    it assumes that code users would otherwise buy like everyone else.
-    """
-    cells = materialize(_promotion_cells(mart, dealer_order_lines))
-    won_share = _won_share(cells, mart.calendar)
-    promotions = _with_baselines(cells).groupBy("promotion").agg(
-        F.min("order_date").alias("first_date"),
-        F.max("order_date").alias("last_date"),
-        F.sum("lines").alias("line_count"),
-        F.sum("units").alias("units"),
-        money_total("net").alias("net_amount"),
-        F.sum(F.col("lines") * F.col("usual_units")).alias("baseline_units"),
-        F.sum(F.col("list_prices") * F.col("usual_paid_units")).alias("baseline_net"),
-    )
-    return promotions.withColumns(
-        {
-            "won_share": F.lit(won_share),
-            "extra_units": F.col("units") - F.col("baseline_units") * (1 - won_share),
-            "extra_net": F.col("net_amount") - F.col("baseline_net") * (1 - won_share),
-        }
-    )
-
-
-def _promotion_cells(mart: SalesMart, dealer_order_lines: int) -> DataFrame:
-    """Totals per promotion, day, category and kind of buyer. `paid_units` is revenue in list prices."""
-    lines = mart.sales().where("quantity > 0 AND unit_price > 0 AND discount_amount IS NOT NULL")
-    large_orders = materialize(mart.sales().groupBy("order_number").count().where(F.col("count") > dealer_order_lines))
-    return (
-        mart.facts_among(lookup(lines, large_orders, "order_number", "left"), "product_category")
-        .groupBy(
-            fold_code("promotion_code").alias("promotion"),
-            "order_date",
-            "product_category",
-            F.isnotnull("count").alias("is_dealer"),
-        )
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("units"),
-            F.sum(net().cast("double") / F.col("unit_price")).alias("paid_units"),
-            F.sum(F.col("unit_price").cast("double")).alias("list_prices"),
-            F.sum(net()).alias("net"),
-        )
-        .withColumn("week", F.floor(F.unix_date("order_date") / 7))
-    )
-
-
-def _with_baselines(cells: DataFrame) -> DataFrame:
-    """The promoted cells with the usual size of a comparable line without a code."""
-    measures, stratum = ("units", "paid_units"), ["week", "product_category", "is_dealer"]
-    plain, promoted = cells.where(F.isnull("promotion")), cells.where(F.isnotnull("promotion"))
-    sums = F.struct(*(F.sum(name).alias(name) for name in ("lines", *measures)))
-    compared = lookup(promoted, plain.groupBy("is_dealer").agg(sums.alias("always")), "is_dealer", "left")
-    compared = lookup(
-        compared, plain.groupBy(*stratum).agg(sums.alias("alike")), stratum, "left", null_safe=True, skew_of=promoted
-    )
-    for name in measures:
-        prior = F.col(f"always.{name}") / F.col("always.lines") * _PRIOR_LINES
-        usual = (F.zeroifnull(f"alike.{name}") + prior) / (F.zeroifnull("alike.lines") + _PRIOR_LINES)
-        compared = compared.withColumn(f"usual_{name}", usual)
-    return compared
-
-
-def _won_share(cells: DataFrame, calendar: DateRange) -> float:
-    """How far retail demand rises with the weekly use of codes, beyond trend, month and weekday.
-
-    If every promoted line were won, demand would be its usual level times all lines over plain
-    lines. If none were, that ratio would not matter. Its fitted exponent lies in between.
-    """
-    week = Window.partitionBy("week")
-    daily = (
-        cells.where(~F.col("is_dealer"))
-        .groupBy("week", F.col("order_date").alias("date"))
-        .agg(F.sum("lines").alias("lines"), F.sum(F.when(F.isnull("promotion"), F.col("lines"))).alias("plain"))
-    )
-    if daily.count() < _MIN_DAYS_FOR_TRAFFIC:
-        return 0.0
-    ratio = (F.sum("lines").over(week) + 1) / (F.zeroifnull(F.sum("plain").over(week)) + 1)
-    model = fit_demand(with_demand_features(daily, calendar, extra=[F.ln(ratio)]))
-    return min(max(float(model.coefficients[-1]), 0.0), 1.0)

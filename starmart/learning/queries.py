@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.dataset import CALENDAR, Dataset
-from starmart.learning import catalog, demand, pricing, shipping
-from starmart.sources.schemas import PRODUCTS
+from starmart.learning import catalog, demand, pricing, promotions, shipping
+from starmart.sources.schemas import PRODUCTS, PROMOTION_CALENDAR, SHOP_SALES
 
 _HELD_OUT_FROM = CALENDAR.last.replace(month=1, day=1)
 _HOLD_OUT_ONE_PRODUCT_IN = 5
@@ -39,5 +39,10 @@ def fit_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra units and revenue of each promotion."""
-    return pricing.promotion_uplift(Dataset(spark, data_dir).mart())
+    """The extra units and revenue of each promotion in the main sales and, if the folder has one, the web shop."""
+    data = Dataset(spark, data_dir)
+    main = promotions.promotion_uplift(data.mart()).withColumn("channel", F.lit("main"))
+    if not data.has(SHOP_SALES):
+        return main
+    shop = promotions.scheduled_uplift(data.mart(), data.read(SHOP_SALES), data.read(PROMOTION_CALENDAR))
+    return main.unionByName(shop.withColumn("channel", F.lit("web shop")))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_literal
@@ -13,16 +13,12 @@ from starmart.mart import SalesMart
 from starmart.runtime import materialize
 
 _LONGEST_PLAUSIBLE_DAYS = 365
-_LARGE_QUANTITY = 8
+_BANDS_PER_DOUBLING = 4
 _ATTRIBUTES = ("region_id", "kit_type")
 _FACTORS = (*_ATTRIBUTES, "order_month", "quantity_band")
 
-# Tukey's outer fence, in interquartile ranges above the upper quartile.
-_FAR_OUT = 3
-_MIN_SPREAD_DAYS = 7
-
 # Hashing bounds the model whatever values occur. Two slots per value keep a collision from merging two.
-_SLOTS = 256
+_SLOTS = 512
 _SLOTS_PER_VALUE = 2
 
 
@@ -36,7 +32,7 @@ def predict_lead_days(mart: SalesMart, first_predicted_day: date) -> DataFrame:
         .withColumn("lead_days", F.datediff("ship_date", "order_date"))
         .where(F.col("lead_days").between(0, _LONGEST_PLAUSIBLE_DAYS))
         .withColumn("order_month", F.month("order_date"))
-        .withColumn("quantity_band", F.least(F.greatest("quantity", F.lit(1)), F.lit(_LARGE_QUANTITY)))
+        .withColumn("quantity_band", F.floor(F.log2(F.greatest("quantity", F.lit(1))) * _BANDS_PER_DOUBLING))
     )
     is_training = F.col("order_date") < date_literal(first_predicted_day)
     model = _fit(mart.facts_among(shipped.where(is_training), *_ATTRIBUTES))
@@ -53,17 +49,22 @@ def predict_lead_days(mart: SalesMart, first_predicted_day: date) -> DataFrame:
 
 
 def _fit(shipped: DataFrame) -> PipelineModel | None:
-    """Fit additive effects to the median of each combination of factors, leaving out far stragglers."""
-    histogram = materialize(shipped.groupBy(*_FACTORS, "lead_days").count())
-    quartiles = histogram.agg(F.percentile("lead_days", [0.25, 0.75], F.col("count"))).first()[0]
-    if not quartiles:
-        return None
-    lower, upper = quartiles
-    combinations = (
-        histogram.where(F.col("lead_days") <= upper + _FAR_OUT * max(upper - lower, _MIN_SPREAD_DAYS))
+    """Fit additive effects to the median of each combination of factors. Every line takes part.
+
+    In that median each order day has the same weight, so one wrongly dated batch cannot outvote a month.
+    """
+    histogram = shipped.groupBy(*_FACTORS, "order_date", "lead_days").count()
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy(*_FACTORS, "order_date"))
+    alike = Window.partitionBy(*_FACTORS)
+    is_upper_half = 2 * F.sum("weight").over(alike.orderBy("lead_days")) >= F.sum("weight").over(alike)
+    combinations = materialize(
+        histogram.withColumn("weight", weight)
+        .withColumn("upper_half", F.when(is_upper_half, F.col("lead_days")))
         .groupBy(*_FACTORS)
-        .agg(F.percentile("lead_days", 0.5, F.col("count")).alias("label"), F.sum("count").alias("lines"))
+        .agg(F.min("upper_half").alias("label"), F.sum("count").alias("lines"))
     )
+    if combinations.isEmpty():
+        return None
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_SLOTS),
         LinearRegression(weightCol="lines", regParam=1e-3, solver="normal"),

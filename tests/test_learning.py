@@ -13,13 +13,14 @@ from starmart.dataset import CALENDAR, Dataset
 from starmart.learning import queries
 from starmart.learning.catalog import suggest_categories
 from starmart.learning.demand import forecast_regions
-from starmart.learning.pricing import promotion_uplift
+from starmart.learning.promotions import VOUCHERS, promotion_uplift, scheduled_uplift
 from starmart.learning.shipping import predict_lead_days
 from starmart.mart import SalesMart
+from starmart.operators.calendar import DateRange
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from tests.awkward import awkward_tables
-from tests.support import ask, bag, product, sale, small_sources, write_tables
+from tests.support import ask, bag, frame, product, sale, small_sources, write_tables
 
 SHARES = ["q1_share", "q2_share", "q3_share", "q4_share"]
 MODELS = [
@@ -73,6 +74,34 @@ def test_a_wrongly_dated_batch_does_not_spoil_the_shipping_model(spark):
     assert [row.predicted_days for row in rows] == pytest.approx([5] * 365)
 
 
+def test_a_slow_kit_type_and_large_quantities_are_learned(spark):
+    sales = []
+    for number in range(3_650):
+        day, is_slow, quantity = date(2021, 1, 1) + timedelta(number // 5), number % 10 == 0, [8, 64, 1][number % 3]
+        lead = timedelta(3 + 57 * is_slow + 10 * (quantity == 64))
+        sales.append(sale(order_date=day, ship_date=day + lead, product_id=1 + is_slow, quantity=quantity))
+    sources = small_sources(spark, src_sales=sales, src_product=[product(1), product(2, kit_type="SCALE")])
+    rows = predict_lead_days(SalesMart(sources, CALENDAR), date(2022, 1, 1)).collect()
+    assert [row.predicted_days for row in rows] == pytest.approx([row.lead_days for row in rows], abs=0.1)
+
+
+def test_a_yearly_peak_is_forecast_but_a_freak_day_is_not(spark):
+    days = [CALENDAR.first + timedelta(number) for number in range(4 * 365)] * 5
+    days += [date(year, 11, 11) for year in range(2018, 2022)] * 195 + [date(2021, 3, 3)] * 2_000
+    mart = SalesMart(small_sources(spark, src_sales=[sale(order_date=day) for day in days]), CALENDAR)
+    forecast = {row.forecast_date: row.forecast_count for row in forecast_regions(mart, date(2022, 1, 1)).collect()}
+    assert forecast.pop(date(2022, 11, 11)) == pytest.approx(200, rel=0.1)
+    assert list(forecast.values()) == pytest.approx([5] * 364, rel=0.1)
+
+
+def test_a_word_seen_only_once_still_tells_the_category(spark):
+    labelled = {"alpha": "Boat", "beta": "Plane", "gamma": "Truck"}
+    rows = [product(1, product_name=name, product_category=label) for name, label in labelled.items()]
+    rows += [product(10 + place, product_name=name, product_category=None) for place, name in enumerate(labelled)]
+    suggested = suggest_categories(frame(spark, schemas.PRODUCTS, rows), F.lit(False)).sort("product_id").collect()
+    assert [row.predicted_category for row in suggested] == ["boat", "plane", "truck"]
+
+
 def test_segments_are_tight_and_stable(spark, tables_dir):
     products = queries.segment_products(spark, tables_dir).toPandas().sort_values("product_id")
     shares = ", ".join(f"avg((quarter(order_date) = {quarter})::INT)" for quarter in range(1, 5))
@@ -131,6 +160,53 @@ def test_planted_uplift_is_recovered_despite_season_trend_and_overlap(spark, won
         assert row.extra_net == pytest.approx(10 * row.extra_units)
 
 
+@pytest.fixture(scope="module")
+def promoted_sales() -> tuple[list[dict], list[dict], dict[str, float]]:
+    """Two years in which half of all orders quote a running code, its calendar, and the planted extra units."""
+    rng, sales, planted = np.random.default_rng(5), [], Counter()
+    runs = {"win": (100, 160, 1.5), "dud": (130, 200, 1.0), "loss": (400, 450, 0.7)}
+    runs |= {"twin a": (600, 620, 1.1), "twin b": (600, 620, 1.1), "future": (900, 910, 2.0)}
+    for number in range(730):
+        day = CALENDAR.first + timedelta(number)
+        running = {code: factor for code, (first, last, factor) in runs.items() if first <= number <= last}
+        expected = 60 * 1.0005**number * (1.4 if day.weekday() > 4 else 1) * math.prod(running.values())
+        planted.update({code: expected * (1 - 1 / factor) for code, factor in running.items()})
+        codes = rng.choice([*running, *[None] * max(len(running), 1)], rng.poisson(expected))
+        sales += [sale(order_date=day, promotion_code=code) for code in codes]
+    sales += [sale(order_date=date(2018, 10, day), promotion_code=f"single use {day}") for day in range(1, 9)]
+    calendar = [
+        {
+            "promotion_code": code,
+            "first_day": CALENDAR.first + timedelta(first),
+            "last_day": CALENDAR.first + timedelta(last),
+        }
+        for code, (first, last, _) in runs.items()
+    ]
+    return sales, calendar, planted
+
+
+@pytest.mark.parametrize("has_calendar", [True, False])
+def test_each_overlapping_promotion_gets_its_own_effect(spark, promoted_sales, has_calendar):
+    sales, calendar, planted = promoted_sales
+    mart = SalesMart(small_sources(spark, src_sales=sales), CALENDAR)
+    listed = frame(spark, schemas.PROMOTION_CALENDAR, calendar)
+    uplift = scheduled_uplift(mart, mart.sales(), listed) if has_calendar else promotion_uplift(mart)
+    found = {row.promotion: row for row in uplift.collect()}
+    assert found.keys() == {*planted, "future" if has_calendar else VOUCHERS}
+    for code in ("win", "dud", "loss"):
+        assert abs(found[code].extra_units - planted[code]) < 3 * found[code].extra_units_error < planted["win"] / 4
+    assert (found["twin a"].status, found["twin a"].extra_units) == ("inseparable", None)
+    assert not has_calendar or (found["future"].status, found["future"].extra_net) == ("unobserved", None)
+
+
+def test_one_day_less_hardly_changes_an_uplift(spark, promoted_sales):
+    sources, effects = small_sources(spark, src_sales=promoted_sales[0]), []
+    for days in (729, 730):
+        mart = SalesMart(sources, DateRange(CALENDAR.first, CALENDAR.first + timedelta(days - 1)))
+        effects.append(promotion_uplift(mart).where("promotion = 'win'").first().extra_units)
+    assert effects[0] == pytest.approx(effects[1], rel=0.01)
+
+
 @pytest.mark.parametrize("query", MODELS)
 @pytest.mark.parametrize("tables", ["awkward", "one of each", "empty"])
 def test_models_give_finite_numbers_on_degenerate_input(spark, tmp_path, query, tables):
