@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import from_binary, from_lists, mix, owners_of, ranges, run_offsets, to_binary, to_lists
+from starmart.llm.arrays import from_binary, from_lists, mix, owners_of, ranges, run_offsets, to_binary
 from starmart.llm.tasks import blocks, map_batches, map_groups, map_text_blocks, stored
 from starmart.llm.words import Words
 
@@ -30,9 +30,9 @@ def shared_passages(documents: DataFrame, window: int, bucket_bytes: int) -> Dat
     buckets = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // bucket_bytes + 1
     deal = partial(_deal_occurrences, window=window, buckets=buckets)
     dealt = map_batches(documents, deal, "bucket long, is_settled boolean, occurrences binary")
-    found = map_groups(dealt, ["bucket"], _shared_in_bucket, "doc_id long, starts array<int>")
+    found = map_groups(dealt, ["bucket"], _shared_in_bucket, "doc_id long, start int")
     # The list of a document has at most two entries per word.
-    starts = stored(found.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
+    starts = stored(found.groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
     cut, schema = partial(_cut_passages, window=window), "doc_id long, start int, anchor long, passage string"
     return map_text_blocks(documents.join(starts, "doc_id"), cut, schema).withColumn("digest", F.xxhash64("passage"))
 
@@ -104,9 +104,7 @@ def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     )
     undecided, _, is_shared = _by_anchor(undecided)
     shared = np.concatenate([settled, undecided[is_shared]])
-    shared = shared.take(np.argsort(shared["doc_id"]))
-    offsets = run_offsets(shared["doc_id"])
-    return pa.table({"doc_id": shared["doc_id"][offsets[:-1]], "starts": to_lists(shared["start"].copy(), offsets)})
+    return pa.table({name: shared[name].copy() for name in ("doc_id", "start")})
 
 
 def _cut_passages(block: pa.RecordBatch, window: int) -> pa.RecordBatch:
