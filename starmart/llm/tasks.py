@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on blocks of text that fit a worker's memory."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import Context
@@ -22,13 +24,19 @@ BLOCK_BYTES = 2 * 2**20
 
 # Charged to every row, so that a block of empty texts is bounded too.
 _ROW_BYTES = 256
+_RELEASE_EVERY_BYTES = 7 * 2**20
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Cut rows into runs that hold one text plus at most `block_bytes` more. Texts are never split."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // block_bytes, prepend=-1)).tolist()
-    return (slice(first, stop) for first, stop in pairwise([*firsts, len(texts)]))
+    released_at = 0
+    for first, stop in pairwise([*firsts, len(texts)]):
+        yield slice(first, stop)
+        if ends[stop - 1] - released_at > _RELEASE_EVERY_BYTES or stop == len(texts):
+            released_at = ends[stop - 1]
+            _release_memory()
 
 
 def batch_function(function: Callable[[pa.Array], pa.Array], data_type: str) -> Callable[[Column | str], Column]:
@@ -75,7 +83,10 @@ def map_groups(
     """Run `function` on each group. The caller chooses keys that bound the size of a group."""
 
     def on_group(group: pa.Table) -> pa.Table:
-        return function(group)
+        result = function(group)
+        if group.nbytes > BLOCK_BYTES:
+            _release_memory()
+        return result
 
     _ship_library(rows.sparkSession.sparkContext)
     return rows.groupBy(*keys).applyInArrow(on_group, schema)
@@ -87,6 +98,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and the allocators would hold on to each one's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Make the library importable on the executors, unless it already came as an archive."""
