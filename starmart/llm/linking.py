@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import to_binary, to_lists
 from starmart.llm.documents import one_text_per_id
-from starmart.llm.tasks import map_groups, map_text_blocks, stored
+from starmart.llm.tasks import map_groups, map_text_blocks, stored, stored_outcome
 from starmart.llm.tiles import LinkRule, link_tile
 from starmart.llm.words import shingle_sets
 from starmart.operators.components import connected_components
@@ -36,7 +36,10 @@ _FOREST = "pivot long, doc_id long, root long"
 
 def link_documents(documents: DataFrame, rule: LinkRule, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, `component_id` and `kept`."""
-    texts = one_text_per_id(documents)
+    return stored_outcome(documents.sparkSession, partial(_classes, one_text_per_id(documents), rule, block_shingles))
+
+
+def _classes(texts: DataFrame, rule: LinkRule, block_shingles: int) -> DataFrame:
     schema = "doc_id long, n_shingles long, content binary, sketch binary"
     sketches = stored(map_text_blocks(texts, partial(_summarise, rule=rule), schema))
     originals = stored(

@@ -17,7 +17,7 @@ from starmart.llm.arrays import from_lists, offsets_of, owners_of, ranges, reduc
 from starmart.llm.documents import one_text_per_id
 from starmart.llm.fm_index import FMIndex
 from starmart.llm.passages import shared_passages
-from starmart.llm.tasks import batch_function, blocks, map_groups, stored
+from starmart.llm.tasks import batch_function, blocks, map_groups, stored, stored_outcome
 from starmart.llm.words import Words
 from starmart.operators.lookup import lookup
 
@@ -41,9 +41,9 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW, shard_words: int
     never changed. Null and repeated ids are treated as `one_text_per_id` says; other columns are ignored.
     """
     texts = one_text_per_id(documents)
-    spans = _spans(texts, window, shard_words).groupBy("doc_id")
     # A document has fewer spans than words.
-    spans = stored(spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")))
+    lists = F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops")
+    spans = stored_outcome(texts.sparkSession, lambda: _spans(texts, window, shard_words).groupBy("doc_id").agg(*lists))
     trim = batch_function(_trim, "text string, n_words long, n_removed long")
     trimmed = trim(F.struct("text", "starts", "stops")).alias("trimmed")
     return texts.join(spans, "doc_id", "left").select("doc_id", trimmed).select("doc_id", "trimmed.*")

@@ -18,7 +18,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize, scratch_folder, settings
+from starmart.runtime import Passes, scratch_folder, scratch_scope, settings
 
 BLOCK_BYTES = 2 * 2**20
 
@@ -94,8 +94,14 @@ def map_groups(
 
 def stored(rows: DataFrame) -> DataFrame:
     """Materialize rows in shared storage, and free the shuffle files that led to them straight away."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+    return stored_outcome(rows.sparkSession, lambda: rows)
+
+
+def stored_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of several steps, and remove whatever they have stored on the way."""
+    outcome = Passes(spark)
+    with scratch_scope(), settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return outcome.advance(compute())
 
 
 def _release_memory() -> None:
