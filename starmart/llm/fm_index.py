@@ -28,11 +28,14 @@ class FMIndex:
         self._previous_smaller, self._next_smaller = _nearest_smaller(self._common)
         self._first_sequences = _RangeMinimum(owners_of(sizes + 1).astype(np.min_scalar_type(len(sizes)))[suffixes])
 
-    def matching_statistics(self, symbols: np.ndarray, offsets: np.ndarray, visible: np.ndarray) -> np.ndarray:
+    def matching_statistics(
+        self, symbols: np.ndarray, offsets: np.ndarray, visible: np.ndarray, threshold: int = 0
+    ) -> np.ndarray:
         """For each position of ragged queries, the length of the longest match that starts there.
 
         Query `i` is matched against the first `visible[i]` sequences only. Queries use the symbols
-        of the index, and are all advanced together, one step at a time.
+        of the index, and are all advanced together, one step at a time. A query is given up, and
+        the rest of it left at zero, as soon as no match of `threshold` symbols is possible there.
         """
         statistics = np.zeros(len(symbols), np.int32)
         symbols = self._codes[symbols]
@@ -47,10 +50,11 @@ class FMIndex:
 
             intervals, lengths = np.where(is_match, extended, intervals), lengths + is_match
             intervals[:, is_retried], lengths[is_retried] = self._parents(*intervals[:, is_retried])
-            statistics[positions] = lengths
+            statistics[positions] = lengths * ~is_retried
             positions -= ~is_retried
 
-            is_open = positions >= offsets[queries]
+            unread = positions - offsets[queries] + 1
+            is_open = (unread > 0) & (lengths + unread >= threshold)
             queries, positions, lengths = queries[is_open], positions[is_open], lengths[is_open]
             intervals = intervals[:, is_open]
         return statistics

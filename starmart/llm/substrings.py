@@ -102,7 +102,7 @@ def _match_shard(shard: pa.Table, window: int) -> pa.Table:
     rows, readers = np.append(np.arange(len(shard)), copied), np.append(first_ids, last_ids[copied])
     sizes = np.diff(offsets)[rows]
     streamed = symbols[ranges(offsets[rows], sizes)]
-    lengths = index.matching_statistics(streamed, offsets_of(sizes), np.searchsorted(first_ids, readers))
+    lengths = index.matching_statistics(streamed, offsets_of(sizes), np.searchsorted(first_ids, readers), window)
 
     long_enough = np.flatnonzero(lengths >= window)
     streams = owners_of(sizes)[long_enough]
