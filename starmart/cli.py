@@ -15,6 +15,7 @@ from starmart.dataset import CALENDAR
 from starmart.functions.dates import utc_now
 from starmart.ingest import snapshot
 from starmart.operators.calendar import DateRange
+from starmart.plans.compaction import TARGET_FILE_BYTES
 from starmart.plans.dimensions import DIMENSIONS
 from starmart.registry import all_queries, public_functions
 from starmart.runtime import build_session
@@ -51,6 +52,8 @@ _ARGUMENTS = {
     "target": {"--target": {"required": True, "help": "the root folder of the copy"}},
     "share": {"--share": {"type": float, "default": 0.05, "help": "default: %(default)s"}},
     "table": {"--table": {"default": FACT_SALES, "help": "default: %(default)s"}},
+    "file_bytes": {"--file-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "default: %(default)s"}},
+    "restore_time": {"--restore-time": {"type": _utc_time, "required": True, "help": "the last moment to keep"}},
     "name": {"name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"}},
     "data_dir": {"data_dir": {"help": "a folder of tables"}},
     "statement": {"statement": {"help": "for example 'SELECT count(*) FROM fact_sales'"}},

@@ -5,13 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.history import audit, maintenance, repair
+from starmart.history import audit, maintenance, repair, rollback
 from starmart.ingest import sales_export, snapshot
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.plans import (
     adoption,
     calendar,
+    compaction,
     dimensions,
     exports,
     facts,
@@ -192,6 +193,11 @@ def repair_products(warehouse: Warehouse) -> None:
     repair.repair_history(warehouse, PRODUCT)
 
 
+def roll_back(sources: Sources, warehouse: Warehouse, restore_time: datetime) -> None:
+    """Undo all loads after a time, and rebuild the facts to match."""
+    rollback.roll_back(sources, warehouse, restore_time)
+
+
 def check(sources: Sources, warehouse: Warehouse) -> None:
     """Show the checks of a loaded star."""
     star, sales = warehouse.snapshot(), sources.read(SALES)
@@ -229,6 +235,11 @@ def compact(warehouse: Warehouse, table: str) -> None:
         change.compact(table)
 
 
+def compact_months(warehouse: Warehouse, table: str, file_bytes: int) -> None:
+    """Rewrite only those months of a fact table that have more files than their size calls for."""
+    print("Compacted:", *compaction.compact_months(warehouse, table, file_bytes))
+
+
 def unused_folders(warehouse: Warehouse) -> None:
     """List the written folders that no table uses any more."""
     print(*warehouse.unused_folders(), sep="\n")

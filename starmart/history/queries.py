@@ -1,19 +1,22 @@
 """The history jobs, ready to run on a folder of tables."""
 
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.dataset import CALENDAR, LOAD_TIME, Dataset, readable
-from starmart.history import analysis, audit, backfill, durable_ids, maintenance, repair
+from starmart.history import analysis, audit, backfill, durable_ids, maintenance, repair, rollback
 from starmart.operators.calendar import DateRange
 from starmart.operators.scd2 import added_rows
 from starmart.plans.facts import load_facts
+from starmart.quality.checks import with_fact_totals
 from starmart.sources.schemas import PRODUCT_CHANGES, PRODUCTS, STORED_PRODUCTS
-from starmart.star import PRODUCT, product_members
+from starmart.star import FACT_SALES, FLAGS, PRODUCT, STATE, product_members
 
 _BACKFILLED_NIGHTS = DateRange(date(2023, 2, 1), date(2023, 3, 1))
+_RESTORE_TIME = datetime(2022, 7, 1)
 
 
 def product_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,21 @@ def rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def roll_back_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go back to the middle of 2022; return what became of each stored dimension row, with its rebuilt facts."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.stored_warehouse(with_calendar=True)
+    before, outcomes = warehouse.snapshot(), []
+    rollback.roll_back(data.sources, warehouse, _RESTORE_TIME)
+    for name, key in ((dimension.name, dimension.key) for dimension in (PRODUCT, STATE, FLAGS)):
+        action = rollback.rollback_action(_RESTORE_TIME).alias("action")
+        restored = warehouse.read(name).select(key, "is_current")
+        rows = before.read(name).select(key, action).join(restored, key, "left")
+        totals = with_fact_totals(rows, warehouse.read(FACT_SALES), key).withColumnRenamed(key, "surrogate_key")
+        outcomes.append(totals.select(F.lit(name).alias("dim"), "*"))
+    return reduce(DataFrame.unionByName, outcomes)
+
+
 def backfill_nightly_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history of a month of nightly loads, from the catalog and its change feed."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.dataset import Dataset
-from starmart.reports import estimates, operations, products, revenue
+from starmart.reports import bridge, estimates, operations, products, revenue
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,11 @@ def monthly_sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_growth(Dataset(spark, data_dir).mart())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into volume, mix, price, discounts, new and lost products."""
+    return bridge.revenue_bridge(Dataset(spark, data_dir).mart())
+
+
 def weekly_state_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sales per state, ranked within the region."""
     return revenue.weekly_state_sales(Dataset(spark, data_dir).mart())

@@ -1,7 +1,7 @@
 """Jobs that change stored tables: repeating them does no harm, and the order of deliveries doesn't matter."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -13,19 +13,22 @@ from starmart.history import maintenance
 from starmart.history.audit import audit_history
 from starmart.history.backfill import backfill_products, nightly_history
 from starmart.history.repair import repair_history
+from starmart.history.rollback import roll_back
 from starmart.ingest.sales_export import EXPORT_QUARANTINE, EXPORTED_SALES, ingest_lines, read_export_files
 from starmart.ingest.snapshot import snapshot_sources, take_snapshot
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.plans import monthly_aggregate, order_lines
+from starmart.plans.compaction import compact_months, files_by_month
 from starmart.plans.dimensions import load_dimensions
 from starmart.plans.exports import WIDE_SALES, export_wide_sales
 from starmart.plans.facts import load_facts, load_facts_as_of, load_facts_staged
+from starmart.plans.full_load import load_warehouse
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.star import BY_MONTH, FACT_SALES, FACT_TABLES, LIVE_FACTS, PRODUCT
+from starmart.star import BY_MONTH, FACT_SALES, FACT_SALES_AS_OF, FACT_TABLES, LIVE_FACTS, PRODUCT, TABLES
 from tests.awkward import awkward_tables
-from tests.support import ask, bag, sale, small_sources
+from tests.support import ask, bag, product, sale, small_sources
 
 
 @pytest.fixture
@@ -85,6 +88,37 @@ def test_rekeyed_facts_point_to_current_versions_of_the_same_products(data, load
     assert facts_of_current_products() == before
 
 
+def test_rolling_back_undoes_a_load_in_every_table_and_can_be_repeated(spark, warehouse):
+    def contents() -> dict:
+        return {name: bag(warehouse.read(name)) for name in (*TABLES, FACT_SALES_AS_OF)}
+
+    def load(sources: Sources, load_time: datetime) -> None:
+        load_warehouse(sources, warehouse, CALENDAR, load_time)
+        load_facts_as_of(sources, warehouse, CALENDAR)
+
+    load(small_sources(spark), datetime(2019, 1, 1))
+    sound = contents()
+    later = sale("B", order_date=date(2021, 1, 1), promotion_code="NEW", recorded_at=datetime(2021, 1, 1))
+    bad = small_sources(spark, src_sales=[sale(), later], src_product=[product(1, product_name="Oops"), product(3)])
+    load(bad, datetime(2020, 6, 1))
+    for _ in range(2):
+        roll_back(bad, warehouse, datetime(2020, 1, 1))
+        assert contents() == sound
+
+
+def test_compaction_rewrites_only_fragmented_months_and_keeps_the_marks(spark, warehouse):
+    def facts(month: int, files: int):
+        return spark.range(0, 40_000, numPartitions=files).selectExpr("xxhash64(id) AS key", f"{month} AS order_month")
+
+    with warehouse.transaction() as change:
+        change.marks["progress"] = 1
+        change.replace_partitions(FACT_SALES, facts(1, 10).union(facts(2, 2)), "order_month", [], rebalance=False)
+    assert [compact_months(warehouse, target_bytes=120_000) for _ in range(2)] == [[1], []]
+    assert bag(files_by_month(warehouse.snapshot()), "order_month", "files") == Counter([(1, 3), (2, 2)])
+    assert bag(warehouse.read(FACT_SALES)) == bag(change.read(FACT_SALES))
+    assert warehouse.snapshot().marks == {"progress": 1}
+
+
 def test_deleted_products_are_closed_once(data):
     warehouse = data.stored_warehouse()
     closed = [maintenance.expire_deleted_products(data.sources, warehouse, LOAD_TIME).count() for _ in range(2)]
