@@ -19,6 +19,7 @@ from starmart.llm.arrays import offsets_of
 from starmart.llm.chunks import ID_TYPE, count_ids
 from starmart.llm.packing_plan import Layout, plan_sequences
 from starmart.llm.tasks import batch_function, stored
+from starmart.operators.skew import shuffle_partitions
 from starmart.runtime import computed_once
 
 CAPACITY = 2048
@@ -86,6 +87,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def _ranked(rows: DataFrame, histogram: Mapping[int, int], pieces_per_lane: int) -> DataFrame:
     """Number the rows of each size from 0. A frequent size is numbered in many lanes at once."""
+    half_a_partition = sum(histogram.values()) // (2 * shuffle_partitions(rows)) + 1
+    pieces_per_lane = min(pieces_per_lane, half_a_partition)
     lanes = (histogram.get(size, 0) // pieces_per_lane + 1 for size in range(max(histogram, default=0) + 1))
     lanes_of_size = F.expr(f"array({', '.join(map(str, lanes))})")[F.col("size")]
     rows = rows.withColumn("lane", F.pmod(F.xxhash64("row"), lanes_of_size))
