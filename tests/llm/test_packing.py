@@ -62,7 +62,9 @@ def test_sequences_hold_exactly_the_documents(spark):
     total = sum(len(piece[3]) for piece in expected.elements())
     assert found == expected
     assert sum(map(len, sequences.values())) == total and max(map(len, sequences.values())) == 16
-    assert len(sequences) == -(-total // 16)
+    # The bound of Fekete and Schepers: counted in these twelfths, no sequence can hold more than twelve.
+    lengths = [len(piece[3]) for piece in expected.elements()]
+    assert len(sequences) == -(-sum(length // 4 * (4 if length % 4 else 3) for length in lengths) // 12)
 
 
 def test_lengths_that_cannot_be_placed_get_no_place(spark):
