@@ -20,7 +20,7 @@ ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, then the host, an optional port, and the path.
 _URL = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/:?#]*+)[^/?#]*+([^?#]*+)"
-_VERDICT = ("blocked", "matched_pattern", "valid_from", "valid_to")
+_ADDED = ("blocked", "matched_pattern", "valid_from", "valid_to")
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add to each of `captures` (`url`, `fetched_at`) the verdict of the entries active at its fetch time.
+    """Add to each of `captures` (`url`, `fetched_at`) the ruling of the entries active at its fetch time.
 
     The most specific pattern decides: the longest domain, then the longest path. The added columns are
     `blocked` and the deciding entry's `matched_pattern`, `valid_from` and `valid_to`; they replace
@@ -61,14 +61,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     keyed = captures.selectExpr("url", "CAST(fetched_at AS TIMESTAMP_NTZ) AS at", "struct(*) AS capture")
     probes = stored(_probes(keyed.select("url", "at").dropna().distinct(), intervals))
     probes = stored(lookup(probes, intervals, "pattern", "semi"))
-    deciding = F.max(F.struct("specificity", "pattern", "active.*")).alias("verdict")
-    verdicts = stored(_as_of(probes, intervals).groupBy("url", "at").agg(deciding))
-    return lookup(keyed, verdicts, ["url", "at"], "left").select(
-        *(F.col("capture")[name].alias(name) for name in captures.drop(*_VERDICT).columns),
-        F.coalesce("verdict.blocks", F.lit(False)).alias("blocked"),
-        F.col("verdict.pattern").alias("matched_pattern"),
-        "verdict.valid_from",
-        "verdict.valid_to",
+    deciding = F.max(F.struct("specificity", "pattern", "active.*")).alias("ruling")
+    rulings = stored(_as_of(probes, intervals).groupBy("url", "at").agg(deciding))
+    return lookup(keyed, rulings, ["url", "at"], "left").select(
+        *(F.col("capture")[name].alias(name) for name in captures.drop(*_ADDED).columns),
+        F.coalesce("ruling.blocks", F.lit(False)).alias("blocked"),
+        F.col("ruling.pattern").alias("matched_pattern"),
+        "ruling.valid_from",
+        "ruling.valid_to",
     )
 
 
