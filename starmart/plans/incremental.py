@@ -45,9 +45,9 @@ def append_new_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime |
         if arrivals is None:
             return None
         due = arrivals.unionByName(_to_retry(change, sales))
-        append = partial(change.accumulate, FACT_SALES, calendar_facts(change, due), BY_MONTH)
-        appended, _ = in_parallel(warehouse.spark, [append, partial(set_aside_unmatched, change, due)])
-    return appended
+        append = partial(change.append, FACT_SALES, calendar_facts(change, due), BY_MONTH)
+        in_parallel(warehouse.spark, [append, partial(set_aside_unmatched, change, due)])
+    return change.read_last_write(FACT_SALES)
 
 
 def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> list[int]:
