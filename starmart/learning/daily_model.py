@@ -16,6 +16,7 @@ _HUBER_LIMIT = 4
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_MAD = 1.4826
 _PLAIN_STEPS, _ROBUST_STEPS = 20, 10
+_SINGULAR = 1e-11
 
 
 def season_terms(days: Sequence[date]) -> np.ndarray:
@@ -24,6 +25,24 @@ def season_terms(days: Sequence[date]) -> np.ndarray:
     return np.column_stack([np.ones(len(days)), months[:, None] == range(2, 13), weekdays[:, None] == range(1, 7)])
 
 
+def _cross_products(terms: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """The weighted products of all pairs of terms.
+
+    These matrices are small, so `einsum` is used: on a busy machine, BLAS threads mostly wait for each other.
+    """
+    return np.einsum("id,dj->ij", terms.T * weights, terms)
+
+
+def separable_terms(terms: np.ndarray) -> np.ndarray:
+    """Whether each term's effect can be told apart: no combination of the others equals it."""
+    products = _cross_products(terms)
+    return np.isclose(np.einsum("ij,ji->i", np.linalg.pinv(products, rcond=_SINGULAR), products), 1)
+
+
+def _combine(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", terms, factors)
+
+
 @dataclass(frozen=True)
 class DailyFit:
     """A quasi-Poisson regression: the expected total is `level * exp(terms @ coefficients)`."""
@@ -36,7 +55,7 @@ class DailyFit:
 
     def predict(self, terms: np.ndarray) -> np.ndarray:
         """The expected total of each row of terms."""
-        return self.level * np.exp(terms @ self.coefficients)
+        return self.level * np.exp(_combine(terms, self.coefficients))
 
 
 def fit_daily(terms: np.ndarray, totals: np.ndarray, usual_lines: np.ndarray | None = None) -> DailyFit:
@@ -48,17 +67,17 @@ def fit_daily(terms: np.ndarray, totals: np.ndarray, usual_lines: np.ndarray | N
     level, ridge = totals.mean(), _RIDGE * np.eye(terms.shape[1])
     coefficients, weights = np.zeros(terms.shape[1]), np.ones(len(totals))
     for step in range(_PLAIN_STEPS + _ROBUST_STEPS):
-        expected = level * np.exp(terms @ coefficients)
+        expected = level * np.exp(_combine(terms, coefficients))
         lines = expected if usual_lines is None else usual_lines
         excess_lines = lines * (totals / expected - 1)
         residuals = np.abs(excess_lines) / np.sqrt(lines + 1)
         if step >= _PLAIN_STEPS:
             limit = _HUBER_LIMIT * max(_DEVIATIONS_PER_MAD * np.median(residuals), 1)
             weights = limit / np.maximum(residuals, limit)
-        information = terms.T * (weights * lines) @ terms + ridge
-        change = np.linalg.solve(information, terms.T @ (weights * excess_lines) - ridge @ coefficients)
-        coefficients += change / max(np.abs(terms @ change).max(), 1)
+        information = _cross_products(terms, weights * lines) + ridge
+        change = np.linalg.solve(information, _combine(terms.T, weights * excess_lines) - _RIDGE * coefficients)
+        coefficients += change / max(np.abs(_combine(terms, change)).max(), 1)
 
-    spare_share = max(len(totals) - np.linalg.matrix_rank(terms), 1) / len(totals)
+    spare_share = max(len(totals) - np.linalg.matrix_rank(_cross_products(terms), rtol=_SINGULAR), 1) / len(totals)
     dispersion = ((weights * excess_lines) ** 2).sum() / (lines.sum() * spare_share)
     return DailyFit(level, coefficients, dispersion * np.linalg.inv(information), np.sign(excess_lines) * (weights < 1))

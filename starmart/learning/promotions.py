@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sales import net
 from starmart.functions.text import fold_code
-from starmart.learning.daily_model import fit_daily, season_terms
+from starmart.learning.daily_model import fit_daily, season_terms, separable_terms
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
 from starmart.operators.lookup import lookup
@@ -107,7 +107,7 @@ def _estimate(totals: DataFrame, promotions: Sequence[Row], quotes: Mapping[tupl
     years = np.array([day.year for day in days])
     baseline = [season_terms(days), years[:, None] == np.unique(years)[1:], np.linspace(0, 1, len(days))]
     terms = np.column_stack([exposures.reshape(len(days), len(promotions)), *baseline])
-    is_separable, day_counts = np.isclose(np.diag(np.linalg.pinv(terms, rcond=1e-10) @ terms), 1), terms.sum(axis=0)
+    is_separable, day_counts = separable_terms(terms), terms.sum(axis=0)
     if quotes:
         for number in np.flatnonzero(is_separable[: len(promotions)]):
             terms[:, number] *= _strengths(promotions[number].promotion, days, terms[:, number] * lines, quotes)
@@ -147,7 +147,7 @@ def _effects(terms: np.ndarray, totals: np.ndarray, lines: np.ndarray, promotion
     expected = fit.predict(terms)
     for number in range(promotions):
         extra = -expected * np.expm1(-fit.coefficients[number] * terms[:, number])
-        gradient = extra @ terms
+        gradient = (extra[:, None] * terms).sum(axis=0)
         gradient[number] = expected @ terms[:, number]
         effects.append((float(extra.sum()), float(np.sqrt(abs(gradient @ fit.covariance @ gradient)))))
     return effects
