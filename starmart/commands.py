@@ -193,9 +193,9 @@ def repair_products(warehouse: Warehouse) -> None:
     repair.repair_history(warehouse, PRODUCT)
 
 
-def roll_back(sources: Sources, warehouse: Warehouse, restore_time: datetime) -> None:
+def roll_back(sources: Sources, warehouse: Warehouse, restore_time: datetime, days: DateRange) -> None:
     """Undo all loads after a time, and rebuild the facts to match."""
-    rollback.roll_back(sources, warehouse, restore_time)
+    rollback.roll_back(sources, warehouse, restore_time, days)
 
 
 def check(sources: Sources, warehouse: Warehouse) -> None:

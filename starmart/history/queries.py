@@ -69,9 +69,9 @@ def rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_back_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go back to the middle of 2022; return what became of each stored dimension row, with its rebuilt facts."""
     data = Dataset(spark, data_dir)
-    warehouse = data.stored_warehouse(with_calendar=True)
+    warehouse = data.stored_warehouse()
     before, outcomes = warehouse.snapshot(), []
-    rollback.roll_back(data.sources, warehouse, _RESTORE_TIME)
+    rollback.roll_back(data.sources, warehouse, _RESTORE_TIME, CALENDAR)
     for name, key in ((dimension.name, dimension.key) for dimension in (PRODUCT, STATE, FLAGS)):
         action = rollback.rollback_action(_RESTORE_TIME).alias("action")
         restored = warehouse.read(name).select(key, "is_current")

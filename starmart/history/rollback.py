@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import time_literal
-from starmart.operators.calendar import DateRange
+from starmart.operators.calendar import DateRange, build_calendar
 from starmart.operators.scd2 import OPEN_END
 from starmart.plans.dimensions import DIMENSIONS
 from starmart.plans.facts import load_facts, load_facts_as_of, recorded_before
@@ -24,17 +24,20 @@ def rollback_action(restore_time: datetime) -> Column:
     return F.when(F.col("start_date") > restored, "removed").when(was_closed_later, "reopened").otherwise("kept")
 
 
-def roll_back(sources: Sources, warehouse: Warehouse, restore_time: datetime) -> None:
+def roll_back(sources: Sources, warehouse: Warehouse, restore_time: datetime, days: DateRange) -> None:
     """Undo all loads after a time, rebuild the facts of the sales recorded by then, and publish both at once.
 
     Flawed history is not repaired. Streamed facts go with the rest; incremental loads go on from the
-    restore time and bring their sales back.
+    restore time and bring their sales back. A warehouse keeps its calendar; one that has only
+    adopted its dimensions gets a calendar of `days`.
     """
     cutoff = restore_time + timedelta(microseconds=1)
     sources = replace(sources, bindings={SALES: sources.read_verified(SALES).where(recorded_before(cutoff))})
     draft = Draft(warehouse, f"roll back to {restore_time}", [*TABLES, *FACT_TABLES])
     with draft.transaction() as change:
         change.replace_all({name: _restored(change.read(name), restore_time) for name in DIMENSIONS})
+        if DIM_DATE not in change:
+            change.replace(DIM_DATE, build_calendar(warehouse.spark, days))
         change.forget(LIVE_FACTS)
         for mark in change.marks.keys() & {f"{name}.loaded_at" for name in DIMENSIONS}:
             change.marks[mark] = min(change.marks[mark], str(restore_time))

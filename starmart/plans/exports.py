@@ -7,9 +7,21 @@ from starmart.functions.dates import is_weekend
 from starmart.functions.sales import sale_flags, sale_measures
 from starmart.mart import SalesMart
 from starmart.operators.lookup import lookup
+from starmart.sources.files import Folder
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Snapshot, Warehouse, new_write_folder
-from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, FLAGS, PRODUCT, STATE, Dimensions, by_month, read_facts
+from starmart.star import (
+    BY_MONTH,
+    COLLATION_MARK,
+    DIM_DATE,
+    FACT_SALES,
+    FLAGS,
+    PRODUCT,
+    STATE,
+    Dimensions,
+    by_month,
+    read_facts,
+)
 
 WIDE_SALES = "wide_sales"
 
@@ -34,12 +46,22 @@ def export_wide_sales(mart: SalesMart, target: Warehouse) -> DataFrame:
     wide = wide.withColumns(sale_flags() | sale_measures())
     published, unfinished = target.root / WIDE_SALES, target.root / new_write_folder(_UNPUBLISHED)
     wide.hint("rebalance", *_YEAR_AND_MONTH).write.partitionBy(*_YEAR_AND_MONTH).parquet(str(unfinished))
-    if published.exists():
-        published.move_to(target.root / new_write_folder(_UNPUBLISHED))
-    unfinished.move_to(published)
+    _swap_in(unfinished, published, superseded=target.root / new_write_folder(_UNPUBLISHED))
     return target.spark.read.schema(wide.schema).parquet(str(published)).select(*wide.columns)
 
 
+def _swap_in(new: Folder, published: Folder, superseded: Folder) -> None:
+    """Put `new` in the place of `published`. If that fails, the previous export returns to its place."""
+    if published.exists():
+        published.move_to(superseded)
+    try:
+        new.move_to(published)
+    except Exception:
+        if superseded.exists():
+            superseded.move_to(published)
+        raise
+
+
 def in_sample(share: float, seed: int = 0) -> Column:
     """True for a `share` of all order numbers.
 
@@ -55,8 +77,9 @@ def sample_star(star: Snapshot, target: Warehouse, share: float, seed: int = 0)
 
 
 def write_star(facts: DataFrame, dimensions: Dimensions, calendar: DataFrame, target: Warehouse) -> None:
-    """Write `facts` with the calendar and exactly the dimension rows that they point to."""
+    """Write `facts` with the calendar, the collation and exactly the dimension rows that they point to."""
     with target.transaction() as change:
+        change.marks[COLLATION_MARK] = dimensions.collation.value
         change.replace(FACT_SALES, by_month(facts), BY_MONTH)
         written, tables = change.read(FACT_SALES), {DIM_DATE: calendar}
         for dimension, rows in ((PRODUCT, dimensions.product), (STATE, dimensions.state), (FLAGS, dimensions.flags)):

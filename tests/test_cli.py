@@ -8,7 +8,7 @@ import pytest
 from starmart.cli import main
 from starmart.sources.schemas import OPERATIONAL_TABLES, ORDER_CHANGES, PRODUCT_CHANGES, SALES
 from starmart.sources.warehouse import Warehouse
-from starmart.star import FACT_SALES, PRODUCT
+from starmart.star import FACT_SALES, PRODUCT, STORED_DIMENSIONS
 from tests.support import ask, bag, product, sale, small_sources, write_tables
 
 
@@ -62,6 +62,18 @@ def test_every_other_command_runs_on_one_warehouse(spark, warehouse, tmp_path):
     assert Warehouse(spark, str(tmp_path / "sample")).read(PRODUCT.name).count() == 1
 
 
+def test_adopted_dimensions_can_be_rolled_back_before_any_load(warehouse, awkward_dir):
+    paths = (f"{awkward_dir}/{source}.parquet" for source in STORED_DIMENSIONS.values())
+    options = (f"--{option}={path}" for option, path in zip(("products", "states", "flags"), paths))
+    main(["adopt-dimensions", f"--warehouse={warehouse.root}", *options])
+    main(["roll-back", f"--warehouse={warehouse.root}", f"--sources={awkward_dir}", "--restore-time=2022-07-01"])
+
+    products = warehouse.read(PRODUCT.name)
+    used = set(bag(warehouse.read(FACT_SALES), PRODUCT.key))
+    assert used and used <= set(bag(products, PRODUCT.key))
+    assert max(bag(products, "start_date")) <= (datetime(2022, 7, 1),)
+
+
 def test_a_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "dimension_summary", awkward_dir, "--output", str(tmp_path / "summary")])
     assert spark.read.parquet(str(tmp_path / "summary")).count() == 4

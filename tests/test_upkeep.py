@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,12 +22,24 @@ from starmart.operators.calendar import DateRange
 from starmart.plans import monthly_aggregate, order_lines
 from starmart.plans.compaction import compact_months, files_by_month
 from starmart.plans.dimensions import load_dimensions
-from starmart.plans.exports import WIDE_SALES, export_wide_sales
+from starmart.plans.exports import WIDE_SALES, export_wide_sales, sample_star
 from starmart.plans.facts import load_facts, load_facts_as_of, load_facts_staged
 from starmart.plans.full_load import load_warehouse
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
-from starmart.star import BY_MONTH, FACT_SALES, FACT_SALES_AS_OF, FACT_TABLES, LIVE_FACTS, PRODUCT, TABLES
+from starmart.sources.files import Folder
+from starmart.sources.warehouse import Warehouse
+from starmart.star import (
+    BY_MONTH,
+    FACT_SALES,
+    FACT_SALES_AS_OF,
+    FACT_TABLES,
+    FLAGS,
+    LIVE_FACTS,
+    PRODUCT,
+    TABLES,
+    Collation,
+)
 from tests.awkward import awkward_tables
 from tests.support import ask, bag, product, sale, small_sources
 
@@ -102,7 +115,7 @@ def test_rolling_back_undoes_a_load_in_every_table_and_can_be_repeated(spark, wa
     bad = small_sources(spark, src_sales=[sale(), later], src_product=[product(1, product_name="Oops"), product(3)])
     load(bad, datetime(2020, 6, 1))
     for _ in range(2):
-        roll_back(bad, warehouse, datetime(2020, 1, 1))
+        roll_back(bad, warehouse, datetime(2020, 1, 1), CALENDAR)
         assert contents() == sound
 
 
@@ -188,3 +201,29 @@ def test_a_new_export_replaces_the_previous_one(spark, warehouse):
     (path,) = exported.inputFiles()
     assert f"/{WIDE_SALES}/order_year=2019/order_month=5/" in path and exported.count() == 1
     assert len(warehouse.unused_folders()) == 1
+
+
+def test_an_export_that_cannot_be_published_leaves_the_previous_one_in_place(spark, warehouse):
+    export_wide_sales(SalesMart(small_sources(spark), CALENDAR), warehouse)
+    move_to, moves = Folder.move_to, []
+
+    def fail_second_move(folder: Folder, target: Folder) -> None:
+        moves.append(target)
+        if len(moves) == 2:
+            raise OSError("The file system is unavailable")
+        move_to(folder, target)
+
+    with mock.patch.object(Folder, "move_to", fail_second_move), pytest.raises(OSError, match="unavailable"):
+        export_wide_sales(SalesMart(small_sources(spark, src_sales=[sale("B")]), CALENDAR), warehouse)
+    assert bag(spark.read.parquet(str(warehouse.root / WIDE_SALES)), "order_number") == {("A",): 1}
+
+
+def test_a_sample_compares_codes_like_the_warehouse_that_it_came_from(spark, warehouse, tmp_path):
+    def quoting(code: str) -> Sources:
+        return small_sources(spark, src_sales=[sale(promotion_code=code)])
+
+    load_warehouse(quoting("SPRING"), warehouse, CALENDAR, LOAD_TIME, collation=Collation.FOLDED)
+    sample = Warehouse(spark, str(tmp_path / "sample"))
+    sample_star(warehouse.snapshot(), sample, share=1)
+    load_facts(quoting("spring "), sample)
+    assert bag(sample.read(FACT_SALES), FLAGS.key) == bag(warehouse.read(FACT_SALES), FLAGS.key)
