@@ -9,35 +9,37 @@ from starmart.mart import SalesMart
 from starmart.operators.series import fill_gaps
 from starmart.star import FLAGS
 
-_CUBE_AXES = ("order_year", "region_id", "product_category")
+_AXIS_BITS = {"order_year": 4, "region_id": 2, "product_category": 1}
 
 
 def sales_cube(mart: SalesMart) -> DataFrame:
     """Totals for every subset of year, region and category. `rolled_up` has a bit for each axis left out.
 
     The sales first shrink to one row per order and cell, so even the largest order has no more rows
-    than the cube. Each order is then rolled up where it lies, and only the cube itself is shuffled again.
+    than the cube. An order is then counted on just one of its rows in each subtotal. That makes the
+    counts additive, so only the finest cells are multiplied by the eight levels, and never the orders.
     """
     measures = {"facts": F.lit(1), "units": F.col("quantity"), "gross": gross(), "net": net()}
     by_order_and_cell = (
         mart.facts("region_id", "product_category")
         .withColumn("order_year", F.year("order_date"))
-        .groupBy("order_number", *_CUBE_AXES)
+        .groupBy("order_number", *_AXIS_BITS)
         .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     )
-    bits = enumerate(reversed(_CUBE_AXES))
-    kept_axes = {axis: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(axis)) for bit, axis in bits}
+    firsts = {f"is_first_{level}": is_first for level, is_first in sorted(_first_rows_of_orders().items())}
+    cells = (
+        by_order_and_cell.withColumns(firsts)
+        .groupBy(*_AXIS_BITS)
+        .agg(F.array(*map(F.count_if, firsts)).alias("orders"), *(F.sum(name).alias(name) for name in measures))
+    )
+    kept_axes = {axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in _AXIS_BITS.items()}
     return (
-        by_order_and_cell.repartition("order_number")
-        # Unlike `cube`, a generator keeps the partitioning.
-        .withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(_CUBE_AXES))))))
+        cells.select(*_AXIS_BITS, *measures, F.posexplode("orders").alias("rolled_up", "orders"))
         .withColumns(kept_axes)
-        .groupBy("order_number", "rolled_up", *_CUBE_AXES)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .groupBy("rolled_up", *_CUBE_AXES)
+        .groupBy("rolled_up", *_AXIS_BITS)
         .agg(
             F.sum("facts").alias("fact_count"),
-            F.count("order_number").alias("order_count"),
+            F.sum("orders").alias("order_count"),
             count_total("units").alias("units"),
             money_total("gross").alias("gross_amount"),
             money_total("net").alias("net_amount"),
@@ -45,6 +47,21 @@ def sales_cube(mart: SalesMart) -> DataFrame:
     )
 
 
+def _first_rows_of_orders() -> dict[int, Column]:
+    """For each value of `rolled_up`, whether a row is its order's first in its cell at that level.
+
+    Every subset of three axes is a prefix of one of their rotations, so three sorts serve all levels.
+    """
+    axes, firsts = list(_AXIS_BITS), {0: F.lit(True)}
+    for turn in range(len(axes)):
+        rotated = axes[turn:] + axes[:turn]
+        in_order = Window.partitionBy("order_number").orderBy(*rotated)
+        for kept in range(len(axes)):
+            cell = F.struct("order_number", *rotated[:kept])
+            firsts[sum(_AXIS_BITS[axis] for axis in rotated[kept:])] = ~cell.eqNullSafe(F.lag(cell).over(in_order))
+    return firsts
+
+
 def monthly_growth(mart: SalesMart) -> DataFrame:
     """Every category's revenue in every month, with its year to date and the same month a year earlier."""
     months = mart.calendar
