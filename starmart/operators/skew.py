@@ -11,7 +11,7 @@ from weakref import WeakKeyDictionary
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 # Only the choice of plan rests on this sample; results always cover every row.
 _SAMPLE_FRACTION = 0.01
@@ -67,6 +67,14 @@ def _measure(rows: DataFrame) -> int:
     return _measured[rows]
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)
+
+
 def _settings(rows: DataFrame) -> JavaObject:
     return rows.sparkSession._jsparkSession.sessionState().conf()
 
@@ -107,10 +115,11 @@ class HotKeys:
 
         The input partition needs no column to be read, and splits even identical rows as finely as
         their scan was split. Input with too few partitions to keep the cluster busy is split by its
-        values as well.
+        values as well, as far as Spark can hash them.
         """
         tasks = min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
-        values = rows.columns if _input_size(rows) < tasks * _settings(rows).filesMaxPartitionBytes() else ()
+        hashable = [f"`{field.name}`" for field in rows.schema if _is_hashable(field.dataType)]
+        values = hashable if _input_size(rows) < tasks * _settings(rows).filesMaxPartitionBytes() else ()
         return F.pmod(F.xxhash64(F.spark_partition_id(), *values), self.pieces())
 
     def _is_among(self, hashes: Iterable[int]) -> Column:

@@ -7,6 +7,7 @@ import pytest
 
 from starmart.dataset import CALENDAR
 from starmart.mart import SalesMart
+from starmart.operators.lookup import lookup
 from starmart.plans.queries import load_fact_sales
 from starmart.reports import queries as reports
 from starmart.reports.revenue import sales_cube
@@ -46,6 +47,13 @@ def test_salting_large_input_reads_no_further_columns(spark, tables_dir, as_if_l
     assert "_salt" in plan and sales_scan(plan)[0] == {"order_date", "ship_date", "product_id", "customer_state_id"}
 
 
+def test_salting_carries_maps_variants_and_dotted_names_along(spark, as_if_large):
+    extras = "map('a', id) AS tags", "array(struct(map(1, id))) AS nested", "parse_json('1') AS json", "id AS `a.b`"
+    rows = spark.range(5_000).selectExpr("if(id % 3 = 0, 0, id) AS key", *extras)
+    joined = lookup(rows, spark.range(5_000).toDF("key"), "key")
+    assert "_salt" in plan_of(joined) and joined.columns == rows.columns and joined.count() == 5_000
+
+
 def test_best_sellers_are_cut_off_before_they_are_shuffled(spark, tables_dir):
     assert re.search(r"WindowGroupLimit.*10, Partial", plan_of(reports.top_products_by_region(spark, tables_dir)))
 
@@ -53,6 +61,7 @@ def test_best_sellers_are_cut_off_before_they_are_shuffled(spark, tables_dir):
 def test_the_cube_scans_the_sales_once_and_copes_with_one_enormous_order(spark, tables_dir):
     plan = plan_of(reports.sales_cube(spark, tables_dir))
     assert plan.count("src_sales.parquet") == 1 and "collect_" not in plan
+    assert "order_number" not in plan[: plan.rindex("Generate")]
 
     years, places, kinds = range(2018, 2023), range(9), range(900)
     sources = small_sources(
