@@ -1,10 +1,13 @@
 """The models, ready to run on a folder of tables. The calendar's last year is held out."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.dataset import CALENDAR, Dataset
 from starmart.learning import catalog, demand, pricing, promotions, shipping
+from starmart.runtime import in_parallel
 from starmart.sources.schemas import PRODUCTS, PROMOTION_CALENDAR, SHOP_SALES
 
 _HELD_OUT_FROM = CALENDAR.last.replace(month=1, day=1)
@@ -41,8 +44,9 @@ def fit_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_promotion_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra units and revenue of each promotion in the main sales and, if the folder has one, the web shop."""
     data = Dataset(spark, data_dir)
-    main = promotions.promotion_uplift(data.mart()).withColumn("channel", F.lit("main"))
-    if not data.has(SHOP_SALES):
-        return main
-    shop = promotions.scheduled_uplift(data.mart(), data.read(SHOP_SALES), data.read(PROMOTION_CALENDAR))
-    return main.unionByName(shop.withColumn("channel", F.lit("web shop")))
+    channels = {"main": partial(promotions.promotion_uplift, data.mart())}
+    if data.has(SHOP_SALES):
+        shop = data.read(SHOP_SALES), data.read(PROMOTION_CALENDAR)
+        channels["web shop"] = partial(promotions.scheduled_uplift, data.mart(), *shop)
+    estimates = zip(channels, in_parallel(spark, channels.values()))
+    return reduce(DataFrame.unionByName, (rows.withColumn("channel", F.lit(name)) for name, rows in estimates))
