@@ -19,7 +19,6 @@ from starmart.runtime import materialize
 
 JoinType = Literal["inner", "left", "semi", "anti"]
 
-_SALT = "_salt"
 # Splitting the rows scans them twice, which pays only if it spares most of them the shuffle.
 _MOST_ROWS = 0.6
 _PUSHED_VALUES = 256
@@ -75,8 +74,9 @@ def lookup(
         in_place = join(rows.where(hot.is_hot()), F.broadcast(hot_part), keys)
         return in_place.unionByName(join(rows.where(~hot.is_hot()), table.where(~hot.is_hot()), keys))
 
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
-    return join(rows.withColumn(_SALT, hot.salt(rows)), repeated, [*keys, _SALT]).drop(_SALT)
+    salt = _free_name("salt", rows, table)
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.pieces() - 1)))
+    return join(rows.withColumn(salt, hot.salt(rows)), repeated, [*keys, salt]).drop(salt)
 
 
 def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def _any_of(tests: Sequence[Column]) -> Column:
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinType, null_safe: bool, where: Column | None
 ) -> DataFrame:
-    table_keys = {key: f"_table_{key}" for key in keys}
+    table_keys = {key: _free_name(f"table_{key}", rows, table) for key in keys}
     equals = "<=>" if null_safe else "="
     condition = F.expr(" AND ".join(f"`{key}` {equals} `{other}`" for key, other in table_keys.items()))
     if where is not None:
@@ -111,6 +111,14 @@ def _join(
     return rows.join(table.withColumnsRenamed(table_keys), condition, how).drop(*table_keys.values())
 
 
+def _free_name(wanted: str, *frames: DataFrame) -> str:
+    """A name for a working column, with as many leading underscores as it takes to clash with none of theirs."""
+    name, taken = f"_{wanted}", {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _require_equal_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so salting would lose their matches."""
     for key in keys:

@@ -240,3 +240,10 @@ def test_frequent_sets_of_every_size_are_exact(spark, baskets):
         (items, count) for items, count in everything.items() if count >= 4
     )
     assert max(len(row["items"]) for row in found) == 5
+
+
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_a_salted_lookup_keeps_columns_named_like_its_own(spark, as_if_large, how):
+    rows = spark.range(6_000).selectExpr("id % 3 AS code", "1 AS _salt", "2 AS __SALT", "3 AS _table_code")
+    found = lookup(rows, spark.range(3).toDF("code"), "code", how)
+    assert found.columns == rows.columns and bag(found) == bag(rows)
