@@ -1,8 +1,9 @@
 """A toxicity classifier that sees through disguised spelling.
 
 Texts are first restored under a character model of the corpus (see `deobfuscation`). The score is
-then a sparse logistic model of their words and word stems. Its weights are never negative, so
-abuse is not diluted by the harmless text around it, however long.
+then a sparse logistic model of their words and word stems. A stem that several different words of
+a text share is a term of its own, since one harmless word may bear an abusive stem by chance.
+Weights are never negative, so abuse is not diluted by the harmless text around it, however long.
 """
 
 from dataclasses import dataclass
@@ -15,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.additive_model import sigmoid
-from starmart.llm.arrays import find_sorted, from_binary, from_lists, offsets_of, owners_of, to_lists
+from starmart.llm.arrays import find_sorted, from_binary, from_lists, offsets_of, owners_of, reduce_rows, to_lists
 from starmart.llm.character_model import BOUNDARY, SYMBOL_OF_BYTE, fit_character_model, translate
 from starmart.llm.deobfuscation import restore
 from starmart.llm.labels import MAX_EXAMPLES, labelled_texts
 from starmart.llm.tasks import map_text_blocks, stored, text_function
-from starmart.llm.words import HashSets, Words, hash_spans
+from starmart.llm.words import HashSets, Words, hash_spans, sorted_rows
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The first byte of the UTF-8 forms of typographic quotes, dashes and spaces, and of emoji, with their lengths.
@@ -28,7 +29,7 @@ _WIDE_MARKS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 
 # A term is a candidate if it is this many times as common in toxic texts, at a significance of one in a thousand.
 _MIN_LIFT, _MIN_G_STATISTIC = 4, 10.8
-_L1_PENALTY, _L2_PENALTY = 0.5, 0.5
+_L1_PENALTY, _L2_PENALTY = 0.1, 0.5
 _SWEEPS = 40
 
 
@@ -109,7 +110,7 @@ def _restored(text: Column | str, characters: Broadcast) -> Column:
 
 
 def _terms(restored: pa.Array) -> HashSets:
-    """The distinct words and word stems of each text."""
+    """The distinct words, word stems and shared word stems of each text."""
     data, byte_offsets = from_binary(restored)
     inside = translate(data, SYMBOL_OF_BYTE) != BOUNDARY
     for first, size in _WIDE_MARKS.items():
@@ -125,7 +126,15 @@ def _terms(restored: pa.Array) -> HashSets:
     for place, stem_bytes in enumerate(_STEM_BYTES, 1):
         stemmed = np.flatnonzero(counts > place)
         terms[offsets[stemmed] + place] = hash_spans(data, starts[stemmed], np.full(len(stemmed), stem_bytes))
-    return HashSets.of(terms, offsets[np.searchsorted(firsts, words.offsets)])
+    return _with_repeats_marked(terms, offsets[np.searchsorted(firsts, words.offsets)])
+
+
+def _with_repeats_marked(terms: np.ndarray, offsets: np.ndarray) -> HashSets:
+    """The distinct hashes of each ragged row. One that occurs again is followed by the next higher number."""
+    terms, is_first = sorted_rows(terms, offsets)
+    is_second = ~is_first & np.roll(is_first, 1)
+    is_kept = is_first | is_second
+    return HashSets((terms + is_second)[is_kept], offsets_of(reduce_rows(np.add, is_kept, offsets)))
 
 
 def _hits(restored: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -75,6 +75,19 @@ def test_plain_examples_suffice_to_catch_disguises_anywhere_in_a_text(spark):
     assert " nitwit " in restored[0] and restored[len(toxic)] == ""
 
 
+def test_a_stem_in_several_words_is_abuse_where_one_such_word_is_chance(spark):
+    rng = random.Random(19)
+
+    def with_stem(times: int) -> str:
+        return " ".join([prose(rng, 40), *(f"grum{prose(rng, 1)}" for _ in range(times))])
+
+    texts = {doc_id: with_stem([3, 1, 1, 0, 0, 0, 0, 0, 0, 0][doc_id % 10]) for doc_id in range(300)}
+    labels = spark.createDataFrame([(doc_id, int(doc_id % 10 == 0)) for doc_id in range(200)], LABELS)
+    rows = documents(spark, texts)
+    flagged = rows.where(fit_toxicity_classifier(rows, labels).score("text") >= 0.3).where("doc_id >= 200")
+    assert {row.doc_id for row in flagged.collect()} == set(range(200, 300, 10))
+
+
 def test_without_examples_every_score_is_one_half(spark):
     nothing = documents(spark, {})
     classifier = fit_toxicity_classifier(nothing, spark.createDataFrame([], LABELS))
