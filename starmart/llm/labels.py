@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.sampling import lowest_hashes
 from starmart.llm.tasks import stored
 
 MAX_EXAMPLES = 30_000
@@ -20,8 +21,8 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, max_examples: int) -
     unknown documents are ignored. A document labelled both ways counts as 1.
     """
     usable = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
-    known = usable.join(documents.select("doc_id").distinct(), "doc_id")
-    sample = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    known = stored(usable.join(documents.select("doc_id").distinct(), "doc_id"))
+    sample = lowest_hashes(known, "doc_id", max_examples, known.count())
     # The sample has at most `max_examples` rows of two numbers.
     texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import from_lists, mix, offsets_of, owners_of, ranges, run_offsets, to_lists
 from starmart.llm.documents import one_value_per_id
+from starmart.llm.sampling import lowest_hashes
 from starmart.llm.tasks import map_batches, map_groups, stored
 from starmart.llm.voronoi import Cones, choose_pivots, directions, nearest_axes, nearest_pivots, score_floors
 
@@ -63,7 +64,7 @@ def top_k_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 10, tiling
 
     # The sample, the summaries and all that is broadcast are a few vectors per pivot.
     cells = min(math.isqrt(count), tiling.max_pivots)
-    sample = data.orderBy(F.xxhash64("id"), "id").limit(cells * _SAMPLE_PER_PIVOT).toArrow()
+    sample = lowest_hashes(data, "id", cells * _SAMPLE_PER_PIVOT, count).toArrow()
     pivots = choose_pivots(_matrix(sample["vector"], width).astype(float), cells)
     data = stored(_map_vectors(data, _locate_data, pivots, "cell long, distance double"))
     closest = F.row_number().over(Window.partitionBy("cell").orderBy("distance", "id"))
