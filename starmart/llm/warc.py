@@ -77,7 +77,9 @@ def write_archives(
     target.write_text("_SUCCESS", "")
 
 
-def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, split_bytes: int | None = None, report_damage: bool = False
+) -> DataFrame:
     """The records of every `*.warc.gz` file at or below `path`, one gzip member each.
 
     Files are cut into ranges of `split_bytes`, by default `spark.sql.files.maxPartitionBytes`. A task
@@ -86,7 +88,11 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
 
     Columns: `archive`, `offset`, `record_type`, `record_id`, `refers_to_id`, `url`, `headers` by
     lower-case name, and `payload`, which is empty in revisits. Missing headers are null. Empty files
-    and folders give no rows. A damaged archive fails the job, with its name and the byte offset.
+    and folders give no rows.
+
+    A damaged archive fails the job, with its name and the byte offset. With `report_damage`, each
+    unreadable stretch becomes one row of type `damaged` instead, with the headers `reason` and
+    `skipped-bytes`, and reading resumes at the next record that can be validated.
     """
     split_bytes = split_bytes or scan_partition_bytes(spark)
     listing = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
@@ -94,7 +100,7 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int | None = None
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     tasks = max(-(-total_bytes // split_bytes), spark.sparkContext.defaultParallelism)
     splits = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))))
-    read = partial(_read_splits, split_bytes=split_bytes)
+    read = partial(_read_splits, split_bytes=split_bytes, report_damage=report_damage)
     return map_batches(splits.repartition(tasks), read, from_arrow_schema(_RECORDS).toDDL())
 
 
@@ -159,11 +165,11 @@ def _record_id(crawl: str, page_id: int | None, digest: bytes) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{crawl}#{page_id}-{digest.hex()}').urn}>"
 
 
-def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int, report_damage: bool) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         url = unquote(split["path"])
-        for record in _records_of(url, split["length"], split["start"], split_bytes):
+        for record in _records_of(url, split["length"], split["start"], split_bytes, report_damage):
             rows.append(_row_of(record, url))
             held_bytes += len(record.block) + record.stop - record.start
             if held_bytes >= BLOCK_BYTES:
@@ -173,11 +179,11 @@ def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterato
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _records_of(url: str, size: int, start: int, split_bytes: int) -> Iterator[Record]:
+def _records_of(url: str, size: int, start: int, split_bytes: int, report_damage: bool) -> Iterator[Record]:
     files, path = _open(url)
     with files.open_input_file(path) as file:
         try:
-            yield from Archive(file, size).records(start, min(start + split_bytes, size))
+            yield from Archive(file, size).records(start, min(start + split_bytes, size), report_damage)
         except DamagedArchive as error:
             raise DamagedArchive(f"{url}: {error}") from error
 

@@ -55,40 +55,49 @@ class Archive:
         self._file, self._size = file, size
         self._buffer_start, self._buffer = 0, memoryview(b"")
 
-    def records(self, start: int, stop: int) -> Iterator[Record]:
+    def records(self, start: int, stop: int, report_damage: bool = False) -> Iterator[Record]:
         """The records that start in the byte range. The last may end far beyond it.
 
-        Damage is always an error. A range skips what it cannot validate, so the range before it
-        makes sure that the first record left to others is one that they will accept.
+        Damage is an error, or on request a record of type `damaged`. A range skips what it cannot
+        validate, so the range before it reads on until the next record is one that others will accept.
         """
         position = self._first_boundary(start, stop) if start else 0
         if position is None:
             return
-        while position < stop:
-            record = self._record_at(position)
+        while position < stop or not self._is_boundary(position):
+            try:
+                record = self._record_at(position)
+            except DamagedArchive as error:
+                if not report_damage:
+                    raise
+                record = self._damage_at(position, str(error))
             position = record.stop
             yield record
-        self._validate(position)
+
+    def _damage_at(self, start: int, reason: str) -> Record:
+        stop = self._first_boundary(start + 1, self._size) or self._size
+        return Record(start, stop, {"warc-type": "damaged", "reason": reason, "skipped-bytes": str(stop - start)}, b"")
 
     def _first_boundary(self, start: int, stop: int) -> int | None:
         for window_start in range(start, stop, _READ_BYTES):
             width = min(_READ_BYTES, stop - window_start) + len(_GZIP_MAGIC) - 1
             for magic in re.finditer(_GZIP_MAGIC, self._bytes(window_start, width)):
-                try:
-                    self._validate(window_start + magic.start())
-                except DamagedArchive:
-                    continue
-                return window_start + magic.start()
+                if self._is_boundary(window_start + magic.start()):
+                    return window_start + magic.start()
         return None
 
-    def _validate(self, position: int) -> None:
-        """Require whole records from here on, up to the end of the file or for longer than a stored block.
+    def _is_boundary(self, position: int) -> bool:
+        """Whether whole records follow from here on, up to the end of the file or for longer than a stored block.
 
         One valid record proves too little: a payload may itself be an archive, copied verbatim.
         """
         proven_at = min(position + _LONGEST_STORED_BLOCK + 1, self._size)
-        while position < proven_at:
-            position = self._record_at(position).stop
+        try:
+            while position < proven_at:
+                position = self._record_at(position).stop
+        except DamagedArchive:
+            return False
+        return True
 
     def _record_at(self, start: int) -> Record:
         content, stop = self._inflate(start)

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 
 from starmart.llm.warc import read_archives, resolve_revisits, write_archives
-from starmart.llm.warc_format import Archive, DamagedArchive, encode_record
+from starmart.llm.warc_format import Archive, DamagedArchive, Record, encode_record
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
 from tests.support import bag
 
@@ -21,14 +21,19 @@ def record(block: bytes, level: int = 6) -> bytes:
     return encode_record({"WARC-Type": "resource"}, block, level)
 
 
-def read_in_ranges(content: bytes, split_bytes: int) -> list[bytes]:
+def records_in_ranges(content: bytes, split_bytes: int, report_damage: bool = False) -> list[Record]:
+    archive = Archive(io.BytesIO(content), len(content))
     return [
-        found.block
+        found
         for start in range(0, len(content), split_bytes)
-        for found in Archive(io.BytesIO(content), len(content)).records(start, min(start + split_bytes, len(content)))
+        for found in archive.records(start, min(start + split_bytes, len(content)), report_damage)
     ]
 
 
+def read_in_ranges(content: bytes, split_bytes: int) -> list[bytes]:
+    return [found.block for found in records_in_ranges(content, split_bytes)]
+
+
 @pytest.mark.parametrize("split_bytes", [1, 7, 100, 4_096, 10**6])
 def test_ranges_are_not_fooled_by_payloads_that_look_like_archives(split_bytes):
     # Made-up traps, stored uncompressed: bare magic numbers, a plain gzip file and a whole archive.
@@ -52,6 +57,28 @@ def test_damage_is_reported_however_the_file_is_split(split_bytes, damaged_at):
         read_in_ranges(bytes(content), split_bytes)
 
 
+@pytest.mark.parametrize("split_bytes", [9_000, 70_000, 10**7])
+@pytest.mark.parametrize("damaged", [[0], [100], [299], [50, 200], [120, 121]])
+def test_reading_resumes_after_damage_and_accounts_for_every_byte(split_bytes, damaged):
+    rng = random.Random(3)
+    blocks = [rng.randbytes(1_000) for _ in range(300)]
+    # Some members are cut short on purpose.
+    content = b"".join(record(block)[: 500 if place in damaged else None] for place, block in enumerate(blocks))
+    found = records_in_ranges(content, split_bytes, report_damage=True)
+    assert [0, *(one.stop for one in found)] == [*(one.start for one in found), len(content)]
+    intact = [one.block for one in found if one.headers["warc-type"] != "damaged"]
+    assert intact == [block for place, block in enumerate(blocks) if place not in damaged]
+
+
+def test_a_truncated_download_is_reported_as_a_row(spark, tmp_path):
+    # The second record is cut short on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(record(b"whole") + record(b"lost")[:30])
+    found = read_archives(spark, str(tmp_path), split_bytes=40, report_damage=True)
+    assert bag(found.selectExpr("offset", "record_type", "string(payload)", "headers['skipped-bytes']")) == Counter(
+        [(0, "resource", "whole", None), (len(record(b"whole")), "damaged", "", "30")]
+    )
+
+
 def test_pages_survive_a_round_trip(spark, tmp_path, as_if_large):
     rng = random.Random(2)
     large, small = "é" * 500, "é" * 499
