@@ -8,8 +8,10 @@ from starmart.runtime import build_session
 
 _JOBS = (
     queries.archive_pages,
+    queries.filter_urls,
     queries.score_quality,
     queries.score_toxicity,
+    queries.fingerprint_documents,
     queries.group_near_duplicates,
     queries.trim_repeated_passages,
     queries.search_embeddings,

@@ -1,5 +1,6 @@
 """Ready-made corpus jobs of `(spark, data_dir)`, on the tables `documents`, `labels`, `pages` and `embeddings`.
 
+The URL filter reads `captures` and `url_lists` instead.
 Tokenizer files are taken from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart.llm.bpe import BytePairCodec
 from starmart.llm.chunks import count_ids
+from starmart.llm.documents import one_text_per_id
+from starmart.llm.fingerprints import fingerprint, similar_documents
 from starmart.llm.labels import in_fold
 from starmart.llm.near_duplicates import near_duplicate_classes
 from starmart.llm.neighbours import quantize, top_k_neighbours
@@ -20,6 +23,7 @@ from starmart.llm.substrings import remove_repeats
 from starmart.llm.tasks import stored
 from starmart.llm.tokenizer_files import token_ids
 from starmart.llm.toxicity import ToxicityClassifier, fit_toxicity_classifier
+from starmart.llm.url_lists import judge_captures
 from starmart.llm.warc import read_archives, resolve_revisits, write_archives
 from starmart.runtime import computed_once, scratch_folder
 
@@ -98,6 +102,18 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(documents, toxicity_classifier(documents, data_dir).score("text"), _TOXICITY_HOLDOUT, MIN_TOXICITY)
 
 
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all `captures` (url, fetched_at) by the `url_lists` (pattern, action, listed_at, expires_at) then valid."""
+    return judge_captures(read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "url_lists"))
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its MinHash fingerprint, and its class under a Jaccard similarity of 0.8."""
+    documents = read_table(spark, data_dir, "documents")
+    prints = one_text_per_id(documents).select("doc_id", fingerprint("text").alias("fingerprint"))
+    return similar_documents(documents).join(prints, "doc_id")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's Parquet tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
