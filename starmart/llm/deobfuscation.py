@@ -3,16 +3,25 @@
 Each character of a suspicious span may stand for itself, for a letter that it resembles, or for
 nothing. The Viterbi algorithm picks the path through that lattice with the lowest sum of channel
 costs and character-model costs. All spans of a block advance together, one character per step.
-A word with no sign of disguise has only one path and is copied.
+A word without a lookalike, a spacer or a repeated letter has only one path and is copied.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starmart.llm.arrays import from_binary, offsets_of, owners_of, ranges, run_offsets, starts_run, to_binary
+from starmart.llm.arrays import (
+    from_binary,
+    offsets_of,
+    owners_of,
+    ranges,
+    reduce_rows,
+    run_offsets,
+    starts_run,
+    to_binary,
+)
 from starmart.llm.character_model import BOUNDARY, STATES, SYMBOL_OF_BYTE, SYMBOLS, translate
-from starmart.llm.words import Words
+from starmart.llm.words import Words, is_solid
 
 # The letters that each sign is used for.
 LOOKALIKES = {
@@ -39,18 +48,19 @@ _CLOSING_MARKS = "!*|"
 
 # Channel costs in nats: a lookalike, a spacer, one letter of a double, and one of a longer run.
 _SUBSTITUTION, _SPACING, _DOUBLING, _STRETCHING = 0.7, 0.7, 4.0, 1.0
+# The cost of being one particular mark of the 32 in ASCII.
+_BARE_MARK = np.log(32)
 
 _SKIP = -1
 # Longer spans are decoded in pieces, which bounds the number of steps.
 _PIECE_BYTES = 64
 _MIN_SPACED_LETTERS = 3
 
-_LETTER, _SIGN, _FINAL_SIGN, _JOINER = 1, 2, 4, 8
+_LETTER, _SIGN, _FINAL_SIGN = 1, 2, 4
 _TRAITS = bytes(
     _LETTER * (byte >= 0x80 or chr(byte).isalpha())
     + _SIGN * (chr(byte) in LOOKALIKES)
     + _FINAL_SIGN * (chr(byte) in LOOKALIKES and chr(byte) not in _CLOSING_MARKS)
-    + _JOINER * (chr(byte) in SPACERS.strip())
     for byte in range(256)
 )
 
@@ -75,6 +85,8 @@ _ARC_STARTS = offsets_of(_ARC_COUNTS)
 _ARC_BYTES = np.array([byte for arcs in _READINGS for byte, _ in arcs], np.int16)
 _ARC_COSTS = np.array([cost for arcs in _READINGS for _, cost in arcs], np.float32)
 _ARC_SYMBOLS = np.frombuffer(SYMBOL_OF_BYTE, np.uint8)[_ARC_BYTES]
+# Whether a byte has several readings on its own, and when it repeats the one before.
+_FORKS_ALONE, _FORKS_REPEATED = ((_ARC_COUNTS[first : first + 256] > 1).tobytes() for first in (0, 256))
 
 
 def restore(texts: pa.Array, costs: np.ndarray) -> pa.StringArray:
@@ -84,7 +96,8 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.StringArray:
     places = ranges(starts, sizes)
     spans = to_binary(words.data[places], offsets_of(sizes)).dictionary_encode()
     distinct, offsets = from_binary(spans.dictionary)
-    decoded = viterbi(distinct, offsets, costs)[ranges(offsets[spans.indices.to_numpy()], sizes)]
+    decoded = viterbi(distinct, offsets, costs, _bare_marks(distinct, offsets))
+    decoded = decoded[ranges(offsets[spans.indices.to_numpy()], sizes)]
 
     data, skipped = words.data.copy(), places[decoded == _SKIP]
     data[places] = decoded
@@ -92,8 +105,11 @@ def restore(texts: pa.Array, costs: np.ndarray) -> pa.StringArray:
     return to_binary(np.delete(data, skipped), offsets).view(pa.string())
 
 
-def viterbi(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """For each byte of ragged, non-empty spans, what it stands for on the best path of its span."""
+def viterbi(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray, is_bare: np.ndarray | None = None) -> np.ndarray:
+    """For each byte of ragged, non-empty spans, what it stands for on the best path of its span.
+
+    A mark that `is_bare` is charged for standing for itself.
+    """
     kinds = data + 256 * _repeats(data, offsets)
     ends_span = np.zeros(len(data), bool)
     ends_span[offsets[1:] - 1] = True
@@ -109,6 +125,8 @@ def viterbi(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray) -> np.ndar
         states = np.where(emits, grams % STATES * (symbols != BOUNDARY), states)
         is_final = ends_span[places]
         totals = totals[parents] + _ARC_COSTS[arcs] + emits * costs[grams] + is_final * costs[states * SYMBOLS]
+        if is_bare is not None:
+            totals += _BARE_MARK * (is_bare[places] & emits & (symbols == BOUNDARY))
 
         best = _cheapest_of_equals(places * STATES + states * ~is_final, totals)
         steps.append((places[best], _ARC_BYTES[arcs[best]], origins[parents[best]]))
@@ -131,6 +149,19 @@ def _cheapest_of_equals(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return order[cheapest[starts_run(keys[cheapest])]]
 
 
+def _bare_marks(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """True on the lookalikes, closing marks aside, of spans that mix different signs and have no letter.
+
+    The character model charges nothing for a run of marks, so no word could otherwise outbid them.
+    """
+    traits = translate(data, _TRAITS)
+    is_sign = traits & _SIGN > 0
+    lowest = reduce_rows(np.minimum, np.where(is_sign, data, 255), offsets)
+    is_mixed = lowest < reduce_rows(np.maximum, data * is_sign, offsets)
+    has_letter = reduce_rows(np.maximum, traits & _LETTER, offsets) > 0
+    return np.repeat(is_mixed & ~has_letter, np.diff(offsets)) & (traits & _FINAL_SIGN > 0)
+
+
 def _repeats(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     runs = run_offsets(data, owners_of(np.diff(offsets)))
     repeats = np.repeat(np.minimum(np.diff(runs) - 1, 2), np.diff(runs))
@@ -139,7 +170,7 @@ def _repeats(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _suspicious_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The byte spans of disguised words and of runs of single letters, in order."""
+    """The byte spans of words with several readings and of runs of single letters, in order."""
     traits = translate(words.data, _TRAITS)
     sizes = words.stops - words.starts
     # The last of a run of single letters may carry a punctuation mark.
@@ -149,7 +180,7 @@ def _suspicious_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     is_spaced = np.diff(runs) >= _MIN_SPACED_LETTERS
     run_firsts, run_lasts = singles[runs[:-1][is_spaced]], singles[runs[1:][is_spaced] - 1]
 
-    marked = np.searchsorted(words.stops, _signs_of_disguise(words, traits), side="right")
+    marked = np.searchsorted(words.stops, _forks(words), side="right")
     marked = np.setdiff1d(marked, ranges(run_firsts, run_lasts - run_firsts + 1))
     starts = words.starts[np.sort(np.append(marked, run_firsts))]
     stops = words.stops[np.sort(np.append(marked, run_lasts))]
@@ -159,18 +190,10 @@ def _suspicious_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.minimum(np.repeat(stops, pieces) - starts, _PIECE_BYTES)
 
 
-def _signs_of_disguise(words: Words, traits: np.ndarray) -> np.ndarray:
-    """Where a lookalike touches a letter, a spacer stands between two, or a letter is tripled."""
+def _forks(words: Words) -> np.ndarray:
+    """Where a byte of a word has more than one reading."""
     data = words.data
-    is_candidate = traits > _LETTER
-    is_candidate[1:-1] |= (data[:-2] == data[1:-1]) & (data[2:] == data[1:-1]) & (traits[1:-1] == _LETTER)
-    places = np.flatnonzero(is_candidate)
-    own = traits[places]
-    before = traits[places - 1] * ~np.isin(places, words.byte_offsets)
-    after = traits.take(places + 1, mode="clip") * ~np.isin(places + 1, words.byte_offsets)
-    is_between = (before & (_LETTER | _FINAL_SIGN) > 0) & (after & (_LETTER | _FINAL_SIGN) > 0)
-    return places[
-        ((own & _SIGN > 0) & (after == _LETTER))
-        | ((own & _FINAL_SIGN > 0) & (before == _LETTER))
-        | ((own & (_JOINER | _LETTER) > 0) & is_between & ((before | after) & _LETTER > 0))
-    ]
+    is_repeat = ~starts_run(data)
+    is_repeat[words.starts] = False
+    forks = translate(data, _FORKS_ALONE) | (translate(data, _FORKS_REPEATED) & is_repeat)
+    return np.flatnonzero(forks & is_solid(data))

@@ -24,6 +24,9 @@ DISGUISES = {
     "b.l.o.c.k.h.e.a.d": "blockhead",
     "niiiiitwittt": "nitwit",
     "buffffoooooon": "buffoon",
+    "nitwiit": "nitwit",
+    "bblockheadd": "blockhead",
+    "nniittwwiitt": "nitwit",
 }
 LABELS = "doc_id long, label int"
 
@@ -38,6 +41,11 @@ def test_disguises_are_undone(costs, disguise):
     assert restore(pa.array([f"bakemi {disguise} lorusa"]), costs)[0].as_py() == f"bakemi {DISGUISES[disguise]} lorusa"
 
 
+def test_words_made_only_of_lookalikes_are_undone():
+    costs = smoothed_costs(count_grams(pa.array([prose(random.Random(13), 5_000), "ass sot " * 30])))
+    assert restore(pa.array(["bakemi @$$ lorusa", "507"]), costs).to_pylist() == ["bakemi ass lorusa", "sot"]
+
+
 def test_ordinary_text_is_only_lowered(costs):
     texts = ["Bakemi, LORUSA!  mp3\nin 2024.", None, "", "n", "i", "t", "日本語 é"]
     assert restore(pa.array(texts), costs).to_pylist() == [(text or "").lower() for text in texts]
