@@ -3,6 +3,7 @@
 Each character of a suspicious span may stand for itself, for a letter that it resembles, or for
 nothing. The Viterbi algorithm picks the path through that lattice with the lowest sum of channel
 costs and character-model costs. All spans of a block advance together, one character per step.
+A span is split only where all its paths meet, so it is decoded exactly however long it is.
 A word without a lookalike, a spacer or a repeated letter has only one path and is copied.
 """
 
@@ -20,7 +21,7 @@ from starmart.llm.arrays import (
     starts_run,
     to_binary,
 )
-from starmart.llm.character_model import BOUNDARY, STATES, SYMBOL_OF_BYTE, SYMBOLS, translate
+from starmart.llm.character_model import BOUNDARY, ORDER, STATES, SYMBOL_OF_BYTE, SYMBOLS, translate
 from starmart.llm.words import Words, is_solid
 
 # The letters that each sign is used for.
@@ -52,8 +53,6 @@ _SUBSTITUTION, _SPACING, _DOUBLING, _STRETCHING = 0.7, 0.7, 4.0, 1.0
 _BARE_MARK = np.log(32)
 
 _SKIP = -1
-# Longer spans are decoded in pieces, which bounds the number of steps.
-_PIECE_BYTES = 64
 _MIN_SPACED_LETTERS = 3
 
 _LETTER, _SIGN, _FINAL_SIGN = 1, 2, 4
@@ -111,11 +110,12 @@ def viterbi(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray, is_bare: n
     A mark that `is_bare` is charged for standing for itself.
     """
     kinds = data + 256 * _repeats(data, offsets)
+    places, states = _meeting_points(data, offsets, _ARC_COUNTS[kinds] == 1)
+    # Ending a word where paths meet costs all of them the same, so each piece can be treated as a span.
     ends_span = np.zeros(len(data), bool)
-    ends_span[offsets[1:] - 1] = True
+    ends_span[places - 1] = True
 
-    places = offsets[:-1]
-    states, origins, totals = np.zeros_like(places), np.zeros_like(places), np.zeros(len(places), np.float32)
+    origins, totals = np.zeros_like(places), np.zeros(len(places))
     steps = []
     while len(places):
         counts = _ARC_COUNTS[kinds[places]]
@@ -141,6 +141,22 @@ def viterbi(data: np.ndarray, offsets: np.ndarray, costs: np.ndarray, is_bare: n
     return decoded
 
 
+def _meeting_points(data: np.ndarray, offsets: np.ndarray, is_plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places that every path reaches in the same state, and those states.
+
+    They follow the start of a span, a word boundary or a state's worth of bytes, with only plain
+    bytes since: those that have a single reading.
+    """
+    symbols = translate(data, SYMBOL_OF_BYTE).astype(np.int32)
+    starts_word = np.roll(is_plain & (symbols == BOUNDARY), 1)
+    starts_word[offsets[:-1]] = True
+    is_known, states = np.ones(len(data), bool), np.zeros_like(symbols)
+    for _ in range(ORDER - 1):
+        is_known = starts_word | np.roll(is_known & is_plain, 1)
+        states = np.roll(states * SYMBOLS + symbols, 1) * ~starts_word
+    return np.flatnonzero(is_known), states[is_known]
+
+
 def _cheapest_of_equals(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     keys, totals = keys[order], totals[order]
@@ -184,10 +200,7 @@ def _suspicious_spans(words: Words) -> tuple[np.ndarray, np.ndarray]:
     marked = np.setdiff1d(marked, ranges(run_firsts, run_lasts - run_firsts + 1))
     starts = words.starts[np.sort(np.append(marked, run_firsts))]
     stops = words.stops[np.sort(np.append(marked, run_lasts))]
-
-    pieces = -((starts - stops) // _PIECE_BYTES)
-    starts = np.repeat(starts, pieces) + _PIECE_BYTES * ranges(np.zeros_like(pieces), pieces)
-    return starts, np.minimum(np.repeat(stops, pieces) - starts, _PIECE_BYTES)
+    return starts, stops - starts
 
 
 def _forks(words: Words) -> np.ndarray:

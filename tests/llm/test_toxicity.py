@@ -46,6 +46,17 @@ def test_words_made_only_of_lookalikes_are_undone():
     assert restore(pa.array(["bakemi @$$ lorusa", "507"]), costs).to_pylist() == ["bakemi ass lorusa", "sot"]
 
 
+@pytest.mark.parametrize("letters_before", [*range(26, 33), 61, 1_021])
+def test_an_insult_is_restored_wherever_it_lies_in_a_spaced_out_sentence(costs, letters_before):
+    letters = ("bakemilorusa" * 100)[-letters_before:] + "nitwit" + "lorusa"
+    assert "nitwit" in restore(pa.array([" ".join(letters)]), costs)[0].as_py().split()
+
+
+def test_a_long_unspaced_span_is_decoded_like_its_words(costs):
+    words = [disguise for disguise in DISGUISES if " " not in disguise] * 50
+    assert restore(pa.array([",".join(words)]), costs)[0].as_py() == ",".join(map(DISGUISES.get, words))
+
+
 def test_ordinary_text_is_only_lowered(costs):
     texts = ["Bakemi, LORUSA!  mp3\nin 2024.", None, "", "n", "i", "t", "日本語 é"]
     assert restore(pa.array(texts), costs).to_pylist() == [(text or "").lower() for text in texts]
