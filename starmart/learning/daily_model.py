@@ -33,12 +33,6 @@ def _cross_products(terms: np.ndarray, weights: np.ndarray | float = 1.0) -> np.
     return np.einsum("id,dj->ij", terms.T * weights, terms)
 
 
-def separable_terms(terms: np.ndarray) -> np.ndarray:
-    """Whether each term's effect can be told apart: no combination of the others equals it."""
-    products = _cross_products(terms)
-    return np.isclose(np.einsum("ij,ji->i", np.linalg.pinv(products, rcond=_SINGULAR), products), 1)
-
-
 def _combine(terms: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", terms, factors)
 
@@ -52,6 +46,8 @@ class DailyFit:
     covariance: np.ndarray
     # For each fitted day: 1 or -1 if it lies far above or below the model, else 0.
     surprises: np.ndarray
+    # The variance of a coefficient about which the days say nothing.
+    prior_variance: float
 
     def predict(self, terms: np.ndarray) -> np.ndarray:
         """The expected total of each row of terms."""
@@ -80,4 +76,5 @@ def fit_daily(terms: np.ndarray, totals: np.ndarray, usual_lines: np.ndarray | N
 
     spare_share = max(len(totals) - np.linalg.matrix_rank(_cross_products(terms), rtol=_SINGULAR), 1) / len(totals)
     dispersion = ((weights * excess_lines) ** 2).sum() / (lines.sum() * spare_share)
-    return DailyFit(level, coefficients, dispersion * np.linalg.inv(information), np.sign(excess_lines) * (weights < 1))
+    surprises = np.sign(excess_lines) * (weights < 1)
+    return DailyFit(level, coefficients, dispersion * np.linalg.inv(information), surprises, float(dispersion / _RIDGE))

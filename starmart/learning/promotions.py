@@ -8,37 +8,39 @@ fitted jointly, so overlapping promotions are told apart by the days that they d
 Results have the columns `promotion`, `promotion_id`, `first_date`, `last_date`, `day_count` observed,
 `status`, and `extra_units` and `extra_net` with their standard errors. Effects may be negative.
 They are null unless the status is 'estimated': a promotion is 'unobserved' without a trading day,
-and 'inseparable' if its days coincide with another's or with all days. The estimate is observational:
+and 'inseparable' if its days coincide with those of others or with all days. Codes that are quoted far
+more rarely don't make it inseparable; they widen its standard error. The estimate is observational:
 it assumes that nothing but the season decided when promotions ran.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.sales import net
 from starmart.functions.text import fold_code
-from starmart.learning.daily_model import fit_daily, season_terms, separable_terms
+from starmart.learning.daily_model import fit_daily, season_terms
+from starmart.learning.exposures import Exposures, with_running_totals
 from starmart.mart import SalesMart
 from starmart.operators.calendar import DateRange
-from starmart.operators.lookup import lookup
 from starmart.runtime import materialize
 
 # Codes are folded to lower case, so this name cannot be one of them.
 VOUCHERS = "Vouchers"
 
-_RESULT = (
-    "promotion string, promotion_id long, first_date date, last_date date, day_count int, status string, "
-    "extra_units double, extra_units_error double, extra_net double, extra_net_error double"
-)
+_MEASURES = ("units", "net")
 # A code that goes unquoted for longer than this has stopped running.
 _LONGEST_PAUSE_DAYS = 7
 # Before the first and after the last day with this share of a usual day's lines, dates are taken for typos.
 _TRADING_SHARE = 0.1
+# A promotion is separable if the fit credits it with this much of its own effect.
+_RESOLVED = 0.99
+# A rarer code is allowed as large an effect as one with this share of the lines, so that rounding cannot lose it.
+_LEAST_SCALE = 1e-3
 
 
 def scheduled_uplift(mart: SalesMart, sales: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -47,33 +49,26 @@ def scheduled_uplift(mart: SalesMart, sales: DataFrame, promotions: DataFrame) -
     The mart supplies products and states. Its calendar is widened to cover all promotions.
     """
     runs = F.array(F.struct("first_day", "last_day")).alias("runs")
-    # A calendar is drawn up by hand, and more promotions than days could never be told apart.
-    listed = promotions.select(F.col("promotion_code").alias("promotion"), "promotion_id", runs).collect()
-    days = [mart.calendar.first, mart.calendar.last, *(day for row in listed for day in row.runs[0])]
+    listed = promotions.select(F.col("promotion_code").alias("promotion"), "promotion_id", runs)
+    ends = promotions.agg(F.min(F.least("first_day", "last_day")), F.max(F.greatest("first_day", "last_day"))).first()
+    days = [mart.calendar.first, mart.calendar.last, *filter(None, ends)]
     facts = replace(mart, calendar=DateRange(min(days), max(days))).facts_among(sales)
-    return _estimate(_totals(facts, "order_date"), listed)
+    return _estimate(facts.groupBy("order_date").agg(*_totals()), listed)
 
 
-def promotion_uplift(mart: SalesMart, min_lines: int = 20, min_share: float = 0.02) -> DataFrame:
+def promotion_uplift(mart: SalesMart) -> DataFrame:
     """The effects in sales without a promotion calendar. A code runs from week to week while it is quoted.
 
-    Spellings of a code count as one. A code is a campaign of its own if it has `min_lines` and
-    reaches `min_share` of some week's lines. All others are pooled as vouchers. A promotion's strength
-    in each month of the year follows the share of lines that quote it then.
+    Spellings of a code count as one. Codes used by a single order, on one day, are pooled as vouchers.
+    Every other code has a row of its own. A promotion's strength in each month of the year follows
+    the share of lines that quote it then.
     """
-    coded = mart.facts().withColumns({"code": fold_code("promotion_code"), "week": F.trunc("order_date", "week")})
-    cells = materialize(_totals(coded, "week", "order_date", "code"))
-    quoted = cells.dropna(subset="code")
-    weeks = cells.groupBy("week").agg(F.sum("lines").alias("week_lines"))
-    campaigns = (
-        lookup(quoted.groupBy("code", "week").agg(F.sum("lines").alias("lines")), weeks, "week")
-        .groupBy("code", F.col("code").alias("campaign"))
-        .agg(F.sum("lines").alias("total"), F.max(F.col("lines") / F.col("week_lines")).alias("share"))
-        .where((F.col("total") >= min_lines) & (F.col("share") >= min_share))
-    )
-    promotion = F.coalesce("campaign", F.lit(VOUCHERS)).alias("promotion")
-    used = lookup(quoted, materialize(campaigns), "code", "left").groupBy(promotion, "order_date")
-    used = materialize(used.agg(F.sum("lines").alias("lines")))
+    orders = F.min("order_number").alias("first_order"), F.max("order_number").alias("last_order")
+    coded = mart.facts().groupBy("order_date", fold_code("promotion_code").alias("code"))
+    cells = materialize(coded.agg(*_totals(), *orders))
+    is_single_use = (F.count("*").over(Window.partitionBy("code")) == 1) & F.expr("first_order = last_order")
+    named = cells.dropna(subset="code").withColumn("promotion", F.when(is_single_use, VOUCHERS).otherwise(cells.code))
+    used = materialize(named.groupBy("promotion", "order_date").agg(F.sum("lines").alias("quotes")))
 
     in_order = Window.partitionBy("promotion").orderBy("order_date")
     pause = F.datediff("order_date", F.lag("order_date").over(in_order))
@@ -81,45 +76,65 @@ def promotion_uplift(mart: SalesMart, min_lines: int = 20, min_share: float = 0.
         used.withColumn("starts_run", pause > _LONGEST_PAUSE_DAYS)
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy("promotion", "run")
-        .agg(F.struct(F.min("order_date"), F.max("order_date")).alias("days"))
+        .agg(F.struct(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day")).alias("days"))
         .groupBy("promotion")
-        .agg(F.lit(None).alias("promotion_id"), F.collect_list("days").alias("runs"))
+        .agg(F.lit(None).cast("long").alias("promotion_id"), F.collect_list("days").alias("runs"))
     )
-    # At most 1 / `min_share` campaigns per week.
-    by_month = used.groupBy("promotion", F.month("order_date")).sum("lines").collect()
-    return _estimate(cells, runs.collect(), {(name, month): lines for name, month, lines in by_month})
+    return _estimate(cells, runs, used)
 
 
-def _totals(facts: DataFrame, *groups: str) -> DataFrame:
-    return facts.groupBy(*groups).agg(
-        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(net()).alias("net")
-    )
+def _totals() -> list[Column]:
+    return [F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(net()).alias("net")]
 
 
-def _estimate(totals: DataFrame, promotions: Sequence[Row], quotes: Mapping[tuple, int] | None = None) -> DataFrame:
-    sums = (F.zeroifnull(F.sum(name)).cast("double") for name in ("lines", "units", "net"))
+def _estimate(totals: DataFrame, promotions: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
+    sums = (F.zeroifnull(F.sum(name)).cast("double") for name in ("lines", *_MEASURES))
     # One row per day of the calendar.
     daily = {day: values for day, *values in totals.groupBy("order_date").agg(*sums).collect()}
     days = _trading_days({day: values[0] for day, values in daily.items()})
-    lines, *measures = np.array([daily.get(day, (0, 0, 0)) for day in days]).reshape(-1, 3).T
-
-    exposures = np.array([any(first <= day <= last for first, last in row.runs) for day in days for row in promotions])
-    years = np.array([day.year for day in days])
-    baseline = [season_terms(days), years[:, None] == np.unique(years)[1:], np.linspace(0, 1, len(days))]
-    terms = np.column_stack([exposures.reshape(len(days), len(promotions)), *baseline])
-    is_separable, day_counts = separable_terms(terms), terms.sum(axis=0)
-    if quotes:
-        for number in np.flatnonzero(is_separable[: len(promotions)]):
-            terms[:, number] *= _strengths(promotions[number].promotion, days, terms[:, number] * lines, quotes)
-    effects = [_effects(terms, values, lines, len(promotions)) for values in measures]
-
-    rows = []
-    for number, (name, promotion_id, runs) in enumerate(promotions):
-        day_count = int(day_counts[number])
-        status = "estimated" if is_separable[number] else "inseparable" if day_count else "unobserved"
-        figures = [value if is_separable[number] else None for of_measure in effects for value in of_measure[number]]
-        rows.append((name, promotion_id, min(runs)[0], max(runs)[1], day_count, status, *figures))
-    return totals.sparkSession.createDataFrame(rows, _RESULT)
+    rows = materialize(promotions.withColumn("factor", F.monotonically_increasing_id()))
+    if days:
+        series = np.array([daily.get(day, (0, 0, 0)) for day in days]).T
+        rows = rows.join(_fit(_edges(rows, days), days, series, quotes), "factor", "left")
+
+    figures = [f"extra_{measure}{part}" for measure in _MEASURES for part in ("", "_error")]
+    unfitted = [name for name in ("day_count", "resolution", *figures) if name not in rows.columns]
+    day_count = F.zeroifnull("day_count").cast("int")
+    status = F.when(_is_separable(), "estimated").when(day_count > 0, "inseparable").otherwise("unobserved")
+    return rows.withColumns(dict.fromkeys(unfitted, F.lit(None).cast("double"))).select(
+        "promotion",
+        "promotion_id",
+        F.array_min("runs").first_day.alias("first_date"),
+        F.array_max("runs").last_day.alias("last_date"),
+        day_count.alias("day_count"),
+        status.alias("status"),
+        *(F.when(_is_separable(), F.col(name)).alias(name) for name in figures),
+    )
+
+
+def _fit(edges: DataFrame, days: Sequence[date], series: np.ndarray, quotes: DataFrame | None) -> DataFrame:
+    """Each factor's `day_count` and `resolution`, and its effects on those measures whose sum is positive."""
+    lines, *measures = series
+    years, trend = np.array([day.year for day in days]), np.linspace(0, 1, len(days))
+    baseline = np.column_stack([season_terms(days), years[:, None] == np.unique(years)[1:], trend])
+    edges = materialize(edges if quotes is None else _as_quoted(edges, days, lines, quotes))
+    exposures = Exposures.of(edges, baseline)
+    day_counts = edges.groupBy("factor").agg(F.expr("sum(sign * day) AS day_count"))
+    factors = materialize(day_counts.join(exposures.resolutions(), "factor"))
+    if quotes is not None:
+        exposure = F.col("exposure") * F.when(_is_separable(), F.col("strength")).otherwise(1)
+        exposures = Exposures.of(materialize(edges.join(factors, "factor").withColumn("exposure", exposure)), baseline)
+
+    usual_lines = fit_daily(exposures.axes, lines).predict(exposures.axes)
+    for measure, values in zip(_MEASURES, measures):
+        if values.sum() > 0:
+            effects = exposures.effects(values, usual_lines)
+            factors = factors.join(effects.toDF("factor", f"extra_{measure}", f"extra_{measure}_error"), "factor")
+    return factors
+
+
+def _is_separable() -> Column:
+    return F.col("resolution") >= _RESOLVED
 
 
 def _trading_days(lines: dict[date, float]) -> list[date]:
@@ -132,22 +147,37 @@ def _trading_days(lines: dict[date, float]) -> list[date]:
     return [period.first + timedelta(number) for number in range(period.day_count)]
 
 
-def _strengths(name: str, days: Sequence[date], lines: np.ndarray, quotes: Mapping[tuple, int]) -> np.ndarray:
-    """For each day, how widely the promotion is quoted in that month among the `lines` of its running days."""
-    months = np.array([day.month for day in days])
-    shares = np.array([quotes.get((name, month), 0) for month in range(13)]) / np.bincount(months, lines, 13).clip(1)
-    return shares[months] / shares.max()
-
-
-def _effects(terms: np.ndarray, totals: np.ndarray, lines: np.ndarray, promotions: int) -> list[tuple]:
-    """What each of the first terms adds to the sum of the totals, with its standard error by the delta method."""
-    if totals.sum() <= 0:
-        return [(None, None)] * promotions
-    fit, effects = fit_daily(terms, totals, fit_daily(terms, lines).predict(terms)), []
-    expected = fit.predict(terms)
-    for number in range(promotions):
-        extra = -expected * np.expm1(-fit.coefficients[number] * terms[:, number])
-        gradient = (extra[:, None] * terms).sum(axis=0)
-        gradient[number] = expected @ terms[:, number]
-        effects.append((float(extra.sum()), float(np.sqrt(abs(gradient @ fit.covariance @ gradient)))))
-    return effects
+def _edges(promotions: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The edges of each promotion's stretches: the trading days of one run in one month, at full exposure."""
+    first, last = F.greatest("first_day", F.lit(days[0])), F.least("last_day", F.lit(days[-1]))
+    months = F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("INTERVAL 1 MONTH")))
+    ends = {-1: F.greatest(first, "month"), 1: F.date_add(F.least(last, F.last_day("month")), 1)}
+    edges = [
+        F.struct(F.datediff(day, F.lit(days[0])).alias("day"), F.lit(sign).alias("sign")) for sign, day in ends.items()
+    ]
+    return (
+        promotions.select("factor", "promotion", F.inline("runs"))
+        .where(first <= last)
+        .withColumn("month", months)
+        .select("factor", "promotion", F.month("month").alias("month"), F.inline(F.array(*edges)))
+        .withColumn("exposure", F.lit(1.0))
+    )
+
+
+def _as_quoted(edges: DataFrame, days: Sequence[date], lines: np.ndarray, quotes: DataFrame) -> DataFrame:
+    """Scale each exposure to the promotion's best monthly share of the `lines` on its running days.
+
+    `strength` is each month's share relative to that one.
+    """
+    traded = quotes.where(F.col("order_date").between(days[0], days[-1]))
+    by_month = traded.groupBy("promotion", F.month("order_date").alias("month")).agg(F.sum("quotes").alias("quotes"))
+    running_lines = F.sum("lines").over(Window.partitionBy("promotion", "month"))
+    best = F.max("share").over(Window.partitionBy("promotion"))
+    return (
+        with_running_totals(edges, {"lines": lines})
+        .join(by_month, ["promotion", "month"], "left")
+        .withColumn("share", F.zeroifnull(F.try_divide("quotes", running_lines)))
+        .withColumn("exposure", F.greatest(best, F.lit(_LEAST_SCALE)))
+        .withColumn("strength", F.coalesce(F.try_divide("share", best), F.lit(1.0)))
+        .select("factor", "day", "sign", "exposure", "strength")
+    )

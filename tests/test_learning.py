@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starmart.dataset import CALENDAR, Dataset
 from starmart.learning import queries
 from starmart.learning.catalog import suggest_categories
+from starmart.learning.daily_model import fit_daily
 from starmart.learning.demand import forecast_regions
+from starmart.learning.exposures import Exposures
 from starmart.learning.promotions import VOUCHERS, promotion_uplift, scheduled_uplift
 from starmart.learning.shipping import predict_lead_days
 from starmart.mart import SalesMart
@@ -199,6 +201,53 @@ def test_each_overlapping_promotion_gets_its_own_effect(spark, promoted_sales, h
     assert not has_calendar or (found["future"].status, found["future"].extra_net) == ("unobserved", None)
 
 
+def daily_orders(day_count: int, codes_of_day) -> list[dict]:
+    """A hundred plain orders a day, and one more for each of the day's codes."""
+    return [
+        sale(f"{number}-{order}", order_date=CALENDAR.first + timedelta(number), promotion_code=code)
+        for number in range(day_count)
+        for order, code in enumerate([None] * 100 + codes_of_day(number))
+    ]
+
+
+def test_only_codes_of_a_single_order_are_pooled(spark):
+    sales = daily_orders(120, lambda number: ["thin"] * (20 <= number < 70) + ["pair"] * 2 * (number == 80))
+    sales += [sale("large", order_date=CALENDAR.first + timedelta(100), promotion_code="once")] * 30
+    uplift = promotion_uplift(SalesMart(small_sources(spark, src_sales=sales), CALENDAR))
+    found = {row.promotion: row.extra_units for row in uplift.collect()}
+    assert found == pytest.approx({"thin": 50, "pair": 2, VOUCHERS: 30}, rel=0.1, abs=0.5)
+
+
+def test_more_codes_than_days_all_get_rows_and_do_not_hide_a_campaign(spark):
+    def codes(number: int) -> list[str]:
+        return [f"friend {number}", f"club {number}"] * 2 + ["big"] * 50 * (20 <= number < 45)
+
+    uplift = promotion_uplift(SalesMart(small_sources(spark, src_sales=daily_orders(90, codes)), CALENDAR))
+    found = {row.promotion: row for row in uplift.collect()}
+    assert found.keys() == {code for number in range(90) for code in codes(number)}
+    assert found.pop("big").extra_units == pytest.approx(50 * 25, rel=0.02)
+    assert {(row.status, row.day_count) for row in found.values()} == {("inseparable", 1)}
+
+
+def test_effects_from_edges_equal_those_of_a_fit_with_one_column_per_factor(spark):
+    rng, baseline = np.random.default_rng(6), np.column_stack([np.ones(40), np.linspace(0, 1, 40)])
+    terms, edges = np.column_stack([np.zeros((40, 50)), baseline]), []
+    for factor in range(50):
+        for first, stop in np.sort(rng.choice(41, 4, replace=False)).reshape(2, 2).tolist():
+            terms[first:stop, factor] = exposure = rng.uniform(0.001, 1)
+            edges += [(factor, first, -1, exposure), (factor, stop, 1, exposure)]
+    totals, lines = rng.poisson(300, 40).astype(float), np.full(40, 100.0)
+    exposures = Exposures.of(spark.createDataFrame(edges, "factor long, day int, sign int, exposure double"), baseline)
+
+    fit, found = fit_daily(terms, totals, lines), exposures.effects(totals, lines).collect()
+    assert len(found) == 50
+    for factor, *figures in found:
+        extra = -fit.predict(terms) * np.expm1(-fit.coefficients[factor] * terms[:, factor])
+        gradient = extra @ terms
+        gradient[factor] = fit.predict(terms) @ terms[:, factor]
+        assert figures == pytest.approx([extra.sum(), np.sqrt(gradient @ fit.covariance @ gradient)], rel=1e-5)
+
+
 def test_one_day_less_hardly_changes_an_uplift(spark, promoted_sales):
     sources, effects = small_sources(spark, src_sales=promoted_sales[0]), []
     for days in (729, 730):
