@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.screening import screen_by_keys
 from starmart.operators.skew import (
     KeySample,
     find_hot_keys,
@@ -83,7 +84,8 @@ def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The `stored` rows that match a row of `keys` on all its columns; null matches null.
 
     The keys are also pushed into the scan, so that files sorted by them are read only where they
-    can match: each value of a column if they are few, and otherwise their range.
+    can match: each value of a column if they are few, and otherwise their range. Keys that are too
+    many to broadcast screen the rows first, so that little more than the matches is shuffled.
     """
     for name in keys.columns:
         column, known = F.col(name), keys.select(name).dropna()
@@ -91,6 +93,8 @@ def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
         if len(tests) > _PUSHED_VALUES:
             tests = [column.between(*known.agg(F.min(name), F.max(name)).first())]
         stored = stored.where(_any_of([column.isNull(), *tests]))
+    if not fits_one_task(stored) and not fits_broadcast(keys):
+        stored, _ = screen_by_keys(stored, keys)
     return lookup(stored, keys, keys.columns, "semi", null_safe=True)
 
 

@@ -32,6 +32,11 @@ def scan_partition_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """How many bytes the session lets a broadcast table take in memory."""
+    return _settings(rows).autoBroadcastJoinThreshold() * _MAX_EXPANSION
+
+
 def looks_small(rows: DataFrame) -> bool:
     """Whether Spark, going by compressed files, puts the rows within `spark.sql.autoBroadcastJoinThreshold`."""
     return _size(rows._jdf.queryExecution().optimizedPlan()) <= _settings(rows).autoBroadcastJoinThreshold()
@@ -39,7 +44,7 @@ def looks_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows look small, and their measured size in memory is at most eight times the threshold."""
-    return looks_small(rows) and _measure(rows) <= _settings(rows).autoBroadcastJoinThreshold() * _MAX_EXPANSION
+    return looks_small(rows) and _measure(rows) <= broadcast_bytes(rows)
 
 
 def may_fit_broadcast(rows: DataFrame) -> bool:

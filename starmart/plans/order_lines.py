@@ -7,7 +7,9 @@ from starmart.functions.dates import month_key
 from starmart.functions.sales import sale_measures
 from starmart.operators.changes import CHANGE_ORDER, is_delete, latest_per_key
 from starmart.operators.lookup import lookup
+from starmart.operators.screening import screen_by_keys
 from starmart.operators.skew import fits_broadcast
+from starmart.runtime import settings
 from starmart.sources.keyed_table import KeyedTable
 from starmart.sources.schemas import SALE_COLUMNS
 from starmart.sources.warehouse import Transaction, Warehouse
@@ -17,6 +19,8 @@ ORDER_LINES = "order_lines"
 LINE_KEY = ("order_number", "product_id")
 
 _APPLIED_CHANGES = KeyedTable("order_lines_changes", LINE_KEY)
+# A task that holds only a few months keeps one writer open for each, instead of sorting all its rows.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
 
 
 def accept_changes(change: Transaction, applied: KeyedTable, delivery: DataFrame) -> DataFrame:
@@ -34,9 +38,11 @@ def accept_changes(change: Transaction, applied: KeyedTable, delivery: DataFrame
 
 def start_order_lines(warehouse: Warehouse, sales: DataFrame) -> None:
     """Write `sales` as the table that changes are merged into, forgetting any earlier changes."""
+    # The amounts are derived after the shuffle, which then need not carry them.
+    by_month = sales.withColumn("order_month", month_key("order_date")).hint("rebalance", *BY_MONTH)
     with warehouse.transaction() as change:
-        change.forget(_APPLIED_CHANGES.name)
-        change.replace(ORDER_LINES, _as_lines(sales, F.lit(None).cast("long")), BY_MONTH)
+        change.forget(ORDER_LINES, _APPLIED_CHANGES.name)
+        _write_months(change, _as_lines(by_month, F.lit(None).cast("long")), replaced=[])
 
 
 def merge_order_changes(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
@@ -49,15 +55,23 @@ def merge_order_changes(warehouse: Warehouse, delivery: DataFrame) -> DataFrame:
         lines = change.read(ORDER_LINES)
         incoming = _as_lines(accepted.where(~is_delete()), F.col("change_id"))
         keys = accepted.select(*LINE_KEY)
-        if months := months_in(lookup(lines, keys, LINE_KEY, "semi").unionByName(incoming)):
-            kept = lookup(lines.where(in_months(months)), keys, LINE_KEY, "anti")
-            # A broadcast join leaves the kept rows in their months, so only the incoming ones have to move.
-            in_place = fits_broadcast(keys)
-            merged = kept.unionByName(incoming.hint("rebalance", *BY_MONTH) if in_place else incoming)
-            change.replace_partitions(ORDER_LINES, merged, "order_month", months, rebalance=not in_place)
+        is_small = fits_broadcast(keys)
+        candidates, others = (lines, None) if is_small else screen_by_keys(lines, keys)
+        if months := months_in(lookup(candidates, keys, LINE_KEY, "semi").unionByName(incoming)):
+            touched = in_months(months)
+            kept = lookup(candidates.where(touched), keys, LINE_KEY, "anti")
+            # A broadcast join leaves rows in their months, so only the incoming and the shuffled ones have to move.
+            staying, moving = (kept, incoming) if is_small else (others.where(touched), kept.unionByName(incoming))
+            _write_months(change, staying.unionByName(moving.hint("rebalance", *BY_MONTH)), replaced=months)
     return warehouse.read(ORDER_LINES).drop(*BY_MONTH)
 
 
+def _write_months(change: Transaction, lines: DataFrame, replaced: list[int | None]) -> None:
+    """Write lines that already lie together by month."""
+    with settings(change.spark, _UNSORTED_WRITE):
+        change.replace_partitions(ORDER_LINES, lines, "order_month", replaced, rebalance=False)
+
+
 def _as_lines(sales: DataFrame, change_id: Column) -> DataFrame:
     added = {**sale_measures(), "last_change_id": change_id, "order_month": month_key("order_date")}
     return sales.withColumns(added).select(*SALE_COLUMNS, *added)

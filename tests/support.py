@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -155,14 +156,26 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def counted_reads(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that gets, when the block ends, the number of rows that tasks have read from files inside it."""
-    context, total = spark.sparkContext._jsc.sc(), []
+def recorded_stages(spark: SparkSession) -> Iterator[list[JavaObject]]:
+    """A list that gets, when the block ends, the metrics of the stages that have run inside it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
     first_stage = context.dagScheduler().nextStageId()
-    yield total
+    yield stages
     context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    total.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+    numbers = range(first_stage, context.dagScheduler().nextStageId())
+    # Spark trims its list from 1,000 stages to 900: first the skipped ones, which did no work, then the oldest.
+    assert len(numbers) < 900
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages.extend(map(context.statusStore().lastStageAttempt, known))
+
+
+@contextmanager
+def counted_reads(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of rows that tasks have read from files inside it."""
+    total = []
+    with recorded_stages(spark) as stages:
+        yield total
+    total.append(sum(stage.inputRecords() for stage in stages))
 
 
 @contextmanager
