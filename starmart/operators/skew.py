@@ -18,6 +18,8 @@ _SAMPLE_FRACTION = 0.01
 _PIECES_PER_PARTITION = 2
 
 _MAX_EXPANSION = 8
+# Rows in a hash table take up to about this many times the bytes of their files.
+_HASH_TABLE_EXPANSION = 16
 
 _measured: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
@@ -32,6 +34,18 @@ def scan_partition_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def partitions_to_hold(rows: DataFrame) -> int:
+    """How many tasks must share the input of `rows` for each to hash about `spark.sql.files.maxPartitionBytes`.
+
+    There is at least one per core. Input of unknown size gets the session's number of shuffle partitions.
+    """
+    spark, size = rows.sparkSession, _input_size(rows)
+    if size >= _settings(rows).defaultSizeInBytes():
+        return shuffle_partitions(rows)
+    needed = math.ceil(size * _HASH_TABLE_EXPANSION / scan_partition_bytes(spark))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def broadcast_bytes(rows: DataFrame) -> int:
     """How many bytes the session lets a broadcast table take in memory."""
     return _settings(rows).autoBroadcastJoinThreshold() * _MAX_EXPANSION

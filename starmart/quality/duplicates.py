@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.grouping import aggregate_mostly_unique
 from starmart.operators.keys import duplicate_keys
 from starmart.operators.lookup import lookup
 from starmart.runtime import materialize
@@ -12,11 +13,13 @@ from starmart.sources.warehouse import Warehouse
 CLEAN_SALES = "clean_sales"
 
 
-def distinct_sales(sales: DataFrame) -> DataFrame:
-    """One row per distinct sale, with its first arrival and its number of copies."""
-    return sales.groupBy(*SALE_COLUMNS).agg(
-        F.min("recorded_at").alias("first_recorded_at"), F.count("*").alias("copies")
-    )
+def distinct_sales(sales: DataFrame, skew_of: DataFrame | None = None) -> DataFrame:
+    """One row per distinct sale, with its first arrival and its number of copies.
+
+    `skew_of` names a cheaper DataFrame in which to look for sales with very many copies.
+    """
+    totals = F.min("recorded_at").alias("first_recorded_at"), F.count("*").alias("copies")
+    return aggregate_mostly_unique(sales, SALE_COLUMNS, *totals, skew_of=skew_of)
 
 
 def drop_resent_sales(sales: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -29,5 +32,5 @@ def duplicate_sale_keys(sales: DataFrame) -> DataFrame:
     keys = ["order_number", "product_id"]
     # Only two columns of all sales are shuffled; the other seven only for the few keys that repeat.
     repeated = lookup(sales, materialize(duplicate_keys(sales, keys)), keys, "semi", null_safe=True)
-    variants = distinct_sales(repeated).groupBy(*keys)
+    variants = distinct_sales(repeated, skew_of=sales).groupBy(*keys)
     return variants.agg(F.sum("copies").alias("occurrences"), F.count("*").alias("variants"))
