sales_cube: shuffle each order once, in narrow rows

Symptom: sales_cube shuffled 921 MB for 0.07 GB of input (5.0 million sales).
Evidence: Orders moved twice, by order and cell (165 MB) and by order (631 MB), the second time with comparison structs that each held a copy of the order number.
Fix: Shuffle the plain columns by order once and group and mark them there, comparing axes one by one; orders too large for a task still shrink before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1000 -> 610 s, shuffle 8.05 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.48 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 885 -> 655 MB; at 6 GB of input CPU 5733 -> 3402 s, shuffle 58.20 -> 14.91 GB, spill 43.68 -> 0.00 GB, read 3.18 -> 3.62 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 1980 -> 941 MB; with hot keys, at 1 GB of input CPU 1012 -> 575 s, shuffle 8.08 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.48 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 885 -> 655 MB.

@@ -7,6 +7,7 @@ from starmart.functions.dates import is_weekend, month_key, week_of_year
 from starmart.functions.sales import MONEY_TOTAL, count_total, gross, money_total, net, sale_flags
 from starmart.mart import SalesMart
 from starmart.operators.series import fill_gaps
+from starmart.operators.skew import find_hot_keys, partitions_to_hold
 from starmart.star import FLAGS
 
 _AXIS_BITS = {"order_year": 4, "region_id": 2, "product_category": 1}
@@ -18,19 +19,24 @@ def sales_cube(mart: SalesMart) -> DataFrame:
     The sales first shrink to one row per order and cell, so even the largest order has no more rows
     than the cube. An order is then counted on just one of its rows in each subtotal. That makes the
     counts additive, so only the finest cells are multiplied by the eight levels, and never the orders.
+
+    One shuffle by order serves both steps. Only orders too large for a task shrink before they move.
     """
     measures = {"facts": F.lit(1), "units": F.col("quantity"), "gross": gross(), "net": net()}
-    by_order_and_cell = (
-        mart.facts("region_id", "product_category")
-        .withColumn("order_year", F.year("order_date"))
-        .groupBy("order_number", *_AXIS_BITS)
-        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
-    )
+    facts = mart.facts("region_id", "product_category").withColumn("order_year", F.year("order_date"))
     firsts = {f"is_first_{level}": is_first for level, is_first in sorted(_first_rows_of_orders().items())}
-    cells = (
-        by_order_and_cell.withColumns(firsts)
-        .groupBy(*_AXIS_BITS)
-        .agg(F.array(*map(F.count_if, firsts)).alias("orders"), *(F.sum(name).alias(name) for name in measures))
+
+    def by_order_and_cell(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(value).alias(name) for name, value in measures.items())
+        return rows.groupBy("order_number", *_AXIS_BITS).agg(*totals).withColumns(firsts)
+
+    hot = find_hot_keys(mart.sales(), ["order_number"])
+    ordinary = facts.where(~hot.is_hot()) if hot else facts
+    marked = by_order_and_cell(ordinary.repartition(partitions_to_hold(facts), "order_number"))
+    if hot:
+        marked = marked.unionByName(by_order_and_cell(facts.where(hot.is_hot())))
+    cells = marked.groupBy(*_AXIS_BITS).agg(
+        F.array(*map(F.count_if, firsts)).alias("orders"), *(F.sum(name).alias(name) for name in measures)
     )
     kept_axes = {axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in _AXIS_BITS.items()}
     return (
@@ -51,14 +57,16 @@ def _first_rows_of_orders() -> dict[int, Column]:
     """For each value of `rolled_up`, whether a row is its order's first in its cell at that level.
 
     Every subset of three axes is a prefix of one of their rotations, so three sorts serve all levels.
+    Axes are compared one by one: Spark would build a struct of them ahead of the sorts and carry it along.
     """
     axes, firsts = list(_AXIS_BITS), {0: F.lit(True)}
     for turn in range(len(axes)):
         rotated = axes[turn:] + axes[:turn]
         in_order = Window.partitionBy("order_number").orderBy(*rotated)
-        for kept in range(len(axes)):
-            cell = F.struct("order_number", *rotated[:kept])
-            firsts[sum(_AXIS_BITS[axis] for axis in rotated[kept:])] = ~cell.eqNullSafe(F.lag(cell).over(in_order))
+        is_first = F.row_number().over(in_order) == 1
+        for kept, next_axis in enumerate(rotated):
+            firsts[sum(_AXIS_BITS[axis] for axis in rotated[kept:])] = is_first
+            is_first = is_first | ~F.col(next_axis).eqNullSafe(F.lag(next_axis).over(in_order))
     return firsts
 
 
