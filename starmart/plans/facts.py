reload_changed_months: stop scanning the sales again for each step

Symptom: reload_changed_months read 76.6 million rows for 5.0 million sales, and scanned the sales 13 times.
Evidence: Five scans each searched the whole source for the same 81,250 new sales, and the facts and the unmatched sales each ran their own search for hot keys, in the first load and in the reload.
Fix: Let the steps share what they read: a reload copies the sales since the mark to scratch once, and facts and unmatched sales use one hot-key sample.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1223 -> 1143 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.86 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7868 -> 6981 s, shuffle 62.74 -> 62.68 GB, spill 0.00 -> 0.00 GB, read 44.86 -> 29.21 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 773 -> 739 MB; with hot keys, at 1 GB of input CPU 1330 -> 1303 s, shuffle 3.43 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.02 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -10,6 +10,7 @@ from starmart.functions.dates import time_literal
 from starmart.functions.sales import sale_measures
 from starmart.operators.as_of import DailyVersions
 from starmart.operators.calendar import DateRange
+from starmart.operators.skew import KeySample
 from starmart.quality.reconciliation import find_rejects
 from starmart.runtime import in_parallel
 from starmart.sources import schemas
@@ -47,10 +48,10 @@ def recorded_before(cutoff: datetime | str) -> Column:
     return F.col("recorded_at") < time_literal(cutoff)
 
 
-def calendar_facts(snapshot: Snapshot, sales: DataFrame) -> DataFrame:
+def calendar_facts(snapshot: Snapshot, sales: DataFrame, skew_of: KeySample | None = None) -> DataFrame:
     """The rows that the fact table stores for those `sales` that were ordered within the calendar."""
     dated = order_date_gate(sales_extract(sales), snapshot.read(DIM_DATE))
-    return by_month(Dimensions.read(snapshot).facts_of(dated))
+    return by_month(Dimensions.read(snapshot).facts_of(dated, skew_of=skew_of))
 
 
 def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None = None) -> None:
@@ -66,11 +67,13 @@ def load_facts(sources: Sources, warehouse: Warehouse, cutoff: datetime | None =
 def rebuild_facts(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> None:
     """Do the work of `load_facts` as part of a larger transaction."""
     _start_over(change, sales, cutoff)
+    sample = None
     if cutoff:
         sales = sales.where(recorded_before(cutoff))
         change.marks[HIGH_WATER_MARK] = str(cutoff)
-        set_aside_unmatched(change, sales)
-    change.replace(FACT_SALES, calendar_facts(change, sales), BY_MONTH)
+        sample = Dimensions.read(change).key_sample(sales)
+        set_aside_unmatched(change, sales, sample)
+    change.replace(FACT_SALES, calendar_facts(change, sales, sample), BY_MONTH)
 
 
 def load_facts_staged(sources: Sources, warehouse: Warehouse) -> None:
@@ -87,9 +90,9 @@ def can_match() -> Column:
     return F.isnotnull("order_date") & F.isnotnull("product_id") & F.isnotnull("customer_state_id")
 
 
-def set_aside_unmatched(change: Transaction, sales: DataFrame) -> None:
+def set_aside_unmatched(change: Transaction, sales: DataFrame, skew_of: KeySample | None = None) -> None:
     """Record those of `sales` that give no fact. The ones with `can_retry` replace the earlier ones with it."""
-    rejects = find_rejects(sales, Dimensions.read(change), change.read(DIM_DATE))
+    rejects = find_rejects(sales, Dimensions.read(change), change.read(DIM_DATE), skew_of)
     rejects = rejects.withColumn("can_retry", can_match().cast("int"))
     change.replace_partitions(UNMATCHED_SALES, rejects, "can_retry", [1])
 

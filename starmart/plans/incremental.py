@@ -25,11 +25,11 @@ from starmart.plans.facts import (
     retire_live_facts,
     set_aside_unmatched,
 )
-from starmart.runtime import in_parallel
+from starmart.runtime import in_parallel, materialize, scratch_scope
 from starmart.sources import schemas
 from starmart.sources.catalog import Sources
 from starmart.sources.warehouse import Transaction, Warehouse
-from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, months_in, order_date_gate
+from starmart.star import BY_MONTH, DIM_DATE, FACT_SALES, Dimensions, months_in, order_date_gate
 
 _INSTANT = timedelta(microseconds=1)
 
@@ -56,22 +56,24 @@ def reload_changed_months(sources: Sources, warehouse: Warehouse, cutoff: dateti
     Unlike appending, this leaves each month in well-sized files and repoints it to current versions.
     """
     sales = sources.read_verified(schemas.SALES)
-    with warehouse.transaction() as change:
-        arrivals = _advance_mark(change, sales, cutoff)
+    with scratch_scope(), warehouse.transaction() as change:
+        # A first load finds all sales new, and a copy of them would be no cheaper to read than the source.
+        arrivals = _advance_mark(change, sales, cutoff, read_once=FACT_SALES in change)
         if arrivals is None:
             return []
         retried = _to_retry(change, sales)
         dated = order_date_gate(arrivals, change.read(DIM_DATE)).select(month_key("order_date").alias("order_month"))
         months = sorted(months_in(dated.unionByName(calendar_facts(change, retried).select(*BY_MONTH))))
-        judged = arrivals.unionByName(retried)
+        judged, sample = arrivals.unionByName(retried), None
         if months:
             # The plain bound on the date lets the scan skip older files.
             recent = sales.where(F.col("order_date") >= date_of_key(F.lit(months[0] * 100 + 1)))
             is_reloaded = can_match() & month_key("order_date").isin(months)
             due = recent.where(is_reloaded & recorded_before(change.marks[HIGH_WATER_MARK]))
-            change.replace_partitions(FACT_SALES, calendar_facts(change, due), "order_month", months)
             judged = judged.where(~is_reloaded).unionByName(due)
-        set_aside_unmatched(change, judged)
+            sample = Dimensions.read(change).key_sample(judged)
+            change.replace_partitions(FACT_SALES, calendar_facts(change, due, sample), "order_month", months)
+        set_aside_unmatched(change, judged, sample)
     return months
 
 
@@ -81,13 +83,21 @@ def _to_retry(change: Transaction, sales: DataFrame) -> DataFrame:
     return change.read(UNMATCHED_SALES).where("can_retry = 1").select(*sales.columns)
 
 
-def _advance_mark(change: Transaction, sales: DataFrame, cutoff: datetime | None) -> DataFrame | None:
-    """Move the mark to the cutoff and return the sales that no load has seen, or None if it is there already."""
+def _advance_mark(
+    change: Transaction, sales: DataFrame, cutoff: datetime | None, read_once: bool = False
+) -> DataFrame | None:
+    """Move the mark to the cutoff and return the sales that no load has seen, or None if it is there already.
+
+    With `read_once`, one scan copies the sales since the mark, so that no later step searches the source for them.
+    """
     if HIGH_WATER_MARK not in change.marks and FACT_SALES in change:
         raise ValueError(f"{FACT_SALES} was loaded without a cutoff, so its last sale is unknown")
     mark = datetime.fromisoformat(change.marks.get(HIGH_WATER_MARK, str(datetime.min)))
     if cutoff and cutoff <= mark:
         return None
+    if read_once:
+        sales = sales.where(~recorded_before(mark - _INSTANT if NEWEST_SALES in change else mark))
+        sales = materialize(sales.where(recorded_before(cutoff)) if cutoff else sales)
 
     def recorded_at(instant: datetime) -> DataFrame:
         return sales.where(F.col("recorded_at") == time_literal(instant))

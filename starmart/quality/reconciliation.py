@@ -16,22 +16,26 @@ REJECTED_SALES = "rejected_sales"
 _MATCHED = ("product", "state", "flags", "order_date")
 
 
-def with_match_counts(sales: DataFrame, dimensions: Dimensions, calendar: DataFrame) -> DataFrame:
+def with_match_counts(
+    sales: DataFrame, dimensions: Dimensions, calendar: DataFrame, skew_of: KeySample | None = None
+) -> DataFrame:
     """Add how many current rows a sale matches in each dimension and in the calendar, as `<name>_matches`."""
     flagged, links = dimensions.flagged(sales), dimensions.links()
-    sample = KeySample(flagged, *(link.on for link in links.values()))
+    sample = skew_of or KeySample(flagged, *(link.on for link in links.values()))
     days = calendar.select(F.col("date").alias("order_date"), F.lit(1).alias("order_date_matches"))
-    counted = lookup(flagged, days, "order_date", "left")
+    counted = lookup(flagged, days, "order_date", "left", skew_of=skew_of)
     for name, link in links.items():
         counts = link.members.groupBy(*link.on).agg(F.count("*").alias(f"{name}_matches"))
         counted = lookup(counted, counts, link.on, "left", null_safe=link.null_safe, skew_of=sample)
     return counted.fillna(0, [f"{name}_matches" for name in _MATCHED])
 
 
-def find_rejects(sales: DataFrame, dimensions: Dimensions, calendar: DataFrame) -> DataFrame:
+def find_rejects(
+    sales: DataFrame, dimensions: Dimensions, calendar: DataFrame, skew_of: KeySample | None = None
+) -> DataFrame:
     """The sales that give no fact, each with every reason."""
     reasons = {f"no_{name}": F.col(f"{name}_matches") == 0 for name in _MATCHED}
-    judged = with_match_counts(sales, dimensions, calendar).withColumns(reasons)
+    judged = with_match_counts(sales, dimensions, calendar, skew_of).withColumns(reasons)
     return judged.where(F.greatest(*reasons)).select(*sales.columns, *reasons)
 
 

@@ -196,10 +196,14 @@ class Dimensions:
             "product": Link(PRODUCT.key, ["product_id"], products),
         }
 
-    def facts_of(self, sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def key_sample(self, sales: DataFrame) -> KeySample:
+        """The hot order dates and link keys, which steps over all or some of `sales` can share as their `skew_of`."""
+        return KeySample(self.flagged(sales), ["order_date"], *(link.on for link in self.links().values()))
+
+    def facts_of(self, sales: DataFrame, keep: Sequence[str] = (), skew_of: KeySample | None = None) -> DataFrame:
         """The facts of `sales`, pointing to today's versions, followed by the sale columns in `keep`."""
         keyed, links = self.flagged(sales), self.links().values()
-        sample = KeySample(keyed, *(link.on for link in links))
+        sample = skew_of or KeySample(keyed, *(link.on for link in links))
         # Measurements are remembered, so the lookups need not wait for theirs one after another.
         in_parallel(sales.sparkSession, [partial(fits_broadcast, link.members) for link in links])
         for link in links:
