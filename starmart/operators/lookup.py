@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.screening import screen_by_keys
 from starmart.operators.skew import (
+    EvenKeys,
     KeySample,
     find_hot_keys,
     fits_broadcast,
@@ -80,22 +81,25 @@ def lookup(
     return join(rows.withColumn(salt, hot.salt(rows)), repeated, [*keys, salt]).drop(salt)
 
 
-def rows_of_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+def rows_of_keys(stored: DataFrame, keys: DataFrame, few_per_key: bool = False) -> DataFrame:
     """The `stored` rows that match a row of `keys` on all its columns; null matches null.
 
     The keys are also pushed into the scan, so that files sorted by them are read only where they
     can match: each value of a column if they are few, and otherwise their range. Keys that are too
     many to broadcast screen the rows first, so that little more than the matches is shuffled.
+    `few_per_key` promises that no key has many stored rows, which saves scanning them for hot keys.
     """
-    for name in keys.columns:
-        column, known = F.col(name), keys.select(name).dropna()
-        tests = [column == value for (value,) in known.distinct().take(_PUSHED_VALUES + 1)]
-        if len(tests) > _PUSHED_VALUES:
-            tests = [column.between(*known.agg(F.min(name), F.max(name)).first())]
+    summaries = (F.struct(F.min(name), F.max(name), F.approx_count_distinct(name)) for name in keys.columns)
+    key_count, *extents = keys.agg(F.count("*"), *summaries).first()
+    few = [name for name, (_, _, value_count) in zip(keys.columns, extents) if value_count <= _PUSHED_VALUES]
+    values = dict(zip(few, keys.agg(*map(F.collect_set, few)).first())) if few else {}
+    for name, (lowest, highest, _) in zip(keys.columns, extents):
+        column = F.col(name)
+        tests = [column == value for value in values[name]] if name in values else [column.between(lowest, highest)]
         stored = stored.where(_any_of([column.isNull(), *tests]))
     if not fits_one_task(stored) and not fits_broadcast(keys):
-        stored, _ = screen_by_keys(stored, keys)
-    return lookup(stored, keys, keys.columns, "semi", null_safe=True)
+        stored, _ = screen_by_keys(stored, keys, key_count)
+    return lookup(stored, keys, keys.columns, "semi", null_safe=True, skew_of=EvenKeys(stored) if few_per_key else None)
 
 
 def _any_of(tests: Sequence[Column]) -> Column:

@@ -13,13 +13,15 @@ _BITS_PER_KEY = 5
 _WORD_BYTES = 32
 
 
-def screen_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def screen_by_keys(rows: DataFrame, keys: DataFrame, key_count: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Split `rows`, without a shuffle, into those that may match a row of `keys` and those that cannot.
 
     Both need the same types in the columns of `keys`; null matches null. The first part still needs an
     exact join. The filter never outgrows a broadcast: with more keys than suit it, that part gets larger.
+    A known `key_count` saves a scan of the keys.
     """
-    words = max(1, min(keys.count() // _KEYS_PER_WORD, broadcast_bytes(keys) // _WORD_BYTES))
+    key_count = keys.count() if key_count is None else key_count
+    words = max(1, min(key_count // _KEYS_PER_WORD, broadcast_bytes(keys) // _WORD_BYTES))
 
     def places(frame: DataFrame) -> tuple[Column, list[Column]]:
         hashed = F.xxhash64(*(frame[f"`{name}`"] for name in keys.columns))

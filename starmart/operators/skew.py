@@ -178,6 +178,14 @@ class KeySample:
         return counts.withColumn("share", share).withColumn("pieces", pieces).where("pieces > 1").collect()
 
 
+class EvenKeys(KeySample):
+    """Stands in for a sample of rows that, by how they are built, hold each key only a few times."""
+
+    def hot_keys(self, columns: Sequence[str]) -> HotKeys:
+        """None, without a scan."""
+        return HotKeys(columns, {}, 0)
+
+
 def find_hot_keys(rows: DataFrame | KeySample, columns: Sequence[str]) -> HotKeys:
     """The hot keys of one set of columns, as `KeySample.hot_keys` defines them."""
     return (rows if isinstance(rows, KeySample) else KeySample(rows, columns)).hot_keys(columns)

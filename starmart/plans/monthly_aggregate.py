@@ -13,6 +13,7 @@ from starmart.functions.dates import month_key
 from starmart.functions.sales import count_total, money_total, net
 from starmart.operators.changes import is_delete
 from starmart.operators.lookup import lookup, rows_of_keys
+from starmart.operators.skew import EvenKeys
 from starmart.plans.order_lines import LINE_KEY, accept_changes
 from starmart.runtime import materialize
 from starmart.sources.keyed_table import KeyedTable
@@ -56,11 +57,13 @@ def read_aggregate(snapshot: Snapshot) -> DataFrame:
 
 def _so_far(snapshot: Snapshot, lines: DataFrame) -> DataFrame:
     """What `lines` contribute: by their last applied change, or else by their original sales."""
-    original = rows_of_keys(snapshot.read(_ORIGINAL_LINES), lines)
+    # However often a line was sold, its totals have one row per month, so no key is hot.
+    original = rows_of_keys(snapshot.read(_ORIGINAL_LINES), lines, few_per_key=True)
     if _APPLIED_CHANGES.name not in snapshot:
         return original
     changed = materialize(_APPLIED_CHANGES.read(snapshot, only=lines))
-    return lookup(original, changed, LINE_KEY, "anti").unionByName(_contributions(changed.where(~is_delete())))
+    unchanged = lookup(original, changed, LINE_KEY, "anti", skew_of=EvenKeys(original))
+    return unchanged.unionByName(_contributions(changed.where(~is_delete())))
 
 
 def _contributions(sales: DataFrame) -> DataFrame:

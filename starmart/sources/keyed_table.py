@@ -28,7 +28,8 @@ class KeyedTable:
         """The current rows; with `only`, those that match one of its rows on its key columns."""
         rows = snapshot.read(self.name)
         if only is not None:
-            rows = rows_of_keys(rows, only)
+            # A whole key has at most one row in each of the few revisions that are not merged yet.
+            rows = rows_of_keys(rows, only, few_per_key=set(self.keys) <= set(only.columns))
         return (self._latest(rows) if snapshot.revisions(self.name) > 1 else rows).drop(_REVISION)
 
     def upsert(self, change: Transaction, rows: DataFrame) -> DataFrame:
